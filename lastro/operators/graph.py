@@ -107,8 +107,9 @@ def _small_star(links: DataFrame, busiest: int) -> DataFrame:
 
 
 def _doubling_progress(state: DataFrame) -> Row:
-    arrivals = state.where("jump IS NOT NULL").groupBy("jump").agg(F.count("*").alias("n"), F.max("improved").alias("i"))
-    return arrivals.selectExpr("count(*) AS targets", "max(n) AS busiest", "max(i) AS improved").first()
+    jumping = state.where("jump IS NOT NULL")
+    arrivals = jumping.groupBy("jump").agg(F.count("*").alias("arrivals"), F.max("improved").alias("improved"))
+    return arrivals.selectExpr("count(*) AS targets", "max(arrivals) AS busiest", "max(improved) AS improved").first()
 
 
 def _double(state: DataFrame, busiest: int) -> DataFrame:

@@ -56,7 +56,8 @@ def _pieces(texts: DataFrame, column: str) -> DataFrame:
 
 def _candidate_pieces(candidates: DataFrame, max_distance: int) -> DataFrame:
     """The pieces of each candidate, in every length that a name within reach of it would use."""
-    shortest, longest = (_piece_length(F.length("candidate") + gap, max_distance) for gap in (-max_distance, max_distance))
+    shortest = _piece_length(F.length("candidate") - max_distance, max_distance)
+    longest = _piece_length(F.length("candidate") + max_distance, max_distance)
     return _pieces(candidates.withColumn("width", F.explode(F.sequence(shortest, longest))), "candidate").drop("width")
 
 

@@ -13,12 +13,10 @@ from lastro.functions.dates import parse_day, parse_period
 from lastro.operators.combine import tagged_union
 from lastro.operators.quality import fill_rates
 from lastro.operators.temporal import calendar
-from lastro.plans.companies.registry import read_registry
 from lastro.plans.ingest.backfill import FIRST_SNAPSHOT, LAST_SNAPSHOT
-from lastro.plans.statements.cleaning import read_statements
 from lastro.schemas.feeds import FEEDS
 from lastro.schemas.statements import LINES, SUBTOTALS, TOTAL
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_registry, read_statements, read_table
 
 # The quarters for which statements are published.
 FIRST_PERIOD = date(2000, 3, 1)

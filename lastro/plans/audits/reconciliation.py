@@ -13,11 +13,11 @@ from lastro.operators.dedup import greatest_per_key
 from lastro.operators.similarity import nearest_matches
 from lastro.operators.temporal import as_of
 from lastro.plans.audits.tax_ids import registered_roots
-from lastro.plans.companies.registry import read_registry, screen_registry
-from lastro.plans.statements.cleaning import IDENTITY, read_statements, screen_statements
+from lastro.plans.companies.registry import screen_registry
+from lastro.plans.statements.cleaning import IDENTITY, screen_statements
 from lastro.runtime import run_together
 from lastro.schemas.spec import TableSpec, text_columns
-from lastro.sources.tables import read_head_offices
+from lastro.sources.tables import read_head_offices, read_registry, read_statements
 from lastro.warehouse import Warehouse
 
 RECONCILIATION = TableSpec(

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import evaluated_once
 from lastro.functions.tax_ids import branch_code, check_digits, head_office_tax_id, tax_root
 from lastro.operators.combine import union_all
-from lastro.plans.companies.registry import read_registry, with_root_and_day
-from lastro.plans.statements.cleaning import read_statements
+from lastro.plans.companies.registry import with_root_and_day
 from lastro.schemas.feeds import BRANCHES
 from lastro.schemas.statements import STATEMENTS
-from lastro.sources.tables import read_address_columns, read_table
+from lastro.sources.tables import read_address_columns, read_registry, read_statements, read_table
 
 
 def registered_roots(registry: DataFrame) -> DataFrame:

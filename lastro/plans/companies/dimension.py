@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lastro.functions.tax_ids import head_office_tax_id
 from lastro.functions.text import normalize
 from lastro.operators.history import END, build_versions, label_actions
-from lastro.plans.companies.registry import read_registry, screen_registry
+from lastro.plans.companies.registry import screen_registry
 from lastro.runtime import run_together
 from lastro.schemas.feeds import REGISTRY, REPLIES
 from lastro.schemas.star import COMPANY_HISTORY
 from lastro.sinks.load_log import COMPANY_LOAD
 from lastro.sources.replies import feed_records
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_registry, read_table
 from lastro.warehouse import Warehouse
 
 # Dimension attributes and the registry columns that they are normalised from.

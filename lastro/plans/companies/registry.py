@@ -13,7 +13,7 @@ from lastro.operators.cleaning import normalize_text
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.quality import screen
 from lastro.schemas.feeds import REGISTRY
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_registry
 
 ENTITY_CODE = "codigo_cadastro_bacen"
 
@@ -31,11 +31,6 @@ COMPANY_COLUMNS = (
 )
 
 
-def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's staging table."""
-    return read_table(spark, data_dir, REGISTRY.table)
-
-
 def with_root_and_day(registry: DataFrame) -> DataFrame:
     """Add each row's padded `root` and its `day`; either is null where the text is malformed."""
     return registry.withColumns({"root": tax_root("cnpj_raiz"), "day": parse_day("data")})

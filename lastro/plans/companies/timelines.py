@@ -13,8 +13,7 @@ from lastro.operators.history import END, START, keep_changes
 from lastro.operators.temporal import overlap
 from lastro.plans.addresses.dimension import HEAD_OFFICE, head_office_history
 from lastro.plans.companies.dimension import company_history
-from lastro.plans.companies.registry import read_registry
-from lastro.sources.tables import read_head_offices
+from lastro.sources.tables import read_head_offices, read_registry
 
 # The whole quarters that the registry's snapshots cover.
 FIRST_QUARTER_END = date(2017, 3, 31)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import clamp, ratio
 from lastro.functions.dates import day_literal, month_number
-from lastro.plans.statements.cleaning import one_per_period, read_statements, revenue
+from lastro.plans.statements.cleaning import one_per_period, revenue
 from lastro.runtime import materialize, scratch_folder
 from lastro.schemas.statements import NET_INCOME
+from lastro.sources.tables import read_statements
 
 LAST_TRAINING_PERIOD = date(2022, 9, 1)
 
@@ -100,7 +101,8 @@ def train_revenue_model(examples: DataFrame, model_path: str) -> None:
 def forecast_revenue(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the stored model's `forecast` of next quarter's revenue."""
     scored = LinearRegressionModel.load(model_path).transform(_with_features(examples, REVENUE_FEATURES))
-    return scored.select("root", "period", "next_revenue", F.exp(F.col("level") + F.col("prediction")).alias("forecast"))
+    forecast = F.exp(F.col("level") + F.col("prediction"))
+    return scored.select("root", "period", "next_revenue", forecast.alias("forecast"))
 
 
 def loss_next_quarter_model(spark: SparkSession, data_dir: str) -> DataFrame:

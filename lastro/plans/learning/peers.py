@@ -11,9 +11,10 @@ from lastro.functions.amounts import ratio, row_total
 from lastro.functions.text import trimmed
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import greatest_per_key
-from lastro.plans.statements.cleaning import one_per_period, read_statements, revenue
+from lastro.plans.statements.cleaning import one_per_period, revenue
 from lastro.runtime import materialize
 from lastro.schemas.statements import CREDIT_REVENUE, LINES, NET_INCOME, REVENUE_COLUMNS
+from lastro.sources.tables import read_statements
 
 PEER_GROUPS = 5
 CLUSTERING_SEED = 7

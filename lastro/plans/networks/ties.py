@@ -9,9 +9,8 @@ from lastro.functions.tax_ids import tax_root
 from lastro.functions.text import trimmed
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.graph import groups_sharing_tokens, resolve_hierarchy
-from lastro.plans.statements.cleaning import read_statements
 from lastro.schemas.feeds import CREDIT_UNIONS
-from lastro.sources.tables import read_head_offices, read_table
+from lastro.sources.tables import read_head_offices, read_statements, read_table
 
 
 def credit_union_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

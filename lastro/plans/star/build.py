@@ -16,16 +16,14 @@ from lastro.operators.combine import tagged_union, union_all
 from lastro.operators.quality import id_metrics, interval_metrics, require_sound
 from lastro.plans.addresses.dimension import load_head_office_addresses
 from lastro.plans.companies.dimension import load_companies
-from lastro.plans.companies.registry import read_registry
 from lastro.plans.star.conglomerates import load_conglomerates
 from lastro.plans.star.fact import key_metrics, load_facts
-from lastro.plans.statements.cleaning import read_statements
 from lastro.runtime import materialize, run_together
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, FACTS, FOREIGN_KEYS
 from lastro.sinks.load_log import COMPANY_LOAD, CONGLOMERATE_LOAD, FACT_LOAD, HEAD_OFFICE_LOAD, Target
 from lastro.sources.database import Database
-from lastro.sources.tables import read_head_offices
+from lastro.sources.tables import read_head_offices, read_registry, read_statements
 from lastro.warehouse import Warehouse
 
 STAR_TABLES = (*FOREIGN_KEYS.values(), FACTS)

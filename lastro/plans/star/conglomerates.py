@@ -10,11 +10,12 @@ from lastro.functions.text import is_filled, trimmed
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import greatest_per_key, unseen_rows
 from lastro.operators.numbering import highest_id, number_rows
-from lastro.plans.companies.registry import read_registry, with_root_and_day
-from lastro.plans.statements.cleaning import one_per_period, read_statements, revenue, with_root_and_period
+from lastro.plans.companies.registry import with_root_and_day
+from lastro.plans.statements.cleaning import one_per_period, revenue, with_root_and_period
 from lastro.runtime import materialize
 from lastro.schemas.star import CONGLOMERATES
 from lastro.sinks.load_log import CONGLOMERATE_LOAD
+from lastro.sources.tables import read_registry, read_statements
 from lastro.warehouse import Warehouse
 
 MEMBERSHIP = ["institution_cnpj", "institution_name", "name"]
@@ -23,7 +24,9 @@ MEMBERSHIP = ["institution_cnpj", "institution_name", "name"]
 def memberships(statements: DataFrame) -> DataFrame:
     """Each distinct tax ID, institution name and group name that a statement of any period shows."""
     members = statements.where(is_filled("conglomerado")).select(
-        tax_root("codigo").alias("root"), F.col("instituicao").alias("institution_name"), F.col("conglomerado").alias("name")
+        tax_root("codigo").alias("root"),
+        F.col("instituicao").alias("institution_name"),
+        F.col("conglomerado").alias("name"),
     )
     distinct = members.where("root IS NOT NULL").distinct()
     return distinct.withColumn("institution_cnpj", head_office_tax_id("root")).select(MEMBERSHIP)

@@ -13,13 +13,12 @@ from lastro.operators.quality import foreign_key_metrics, require_sound
 from lastro.operators.temporal import valid_on
 from lastro.plans.addresses.dimension import head_office_history
 from lastro.plans.companies.dimension import company_history
-from lastro.plans.companies.registry import read_registry
 from lastro.plans.companies.timelines import companies_by_root, head_offices_by_root
-from lastro.plans.statements.cleaning import one_per_period, read_statements
-from lastro.schemas.star import CONGLOMERATES, FACT_LINES, FACTS, FOREIGN_KEYS
+from lastro.plans.statements.cleaning import one_per_period
+from lastro.schemas.star import CONGLOMERATES, FACTS, FACT_LINES, FOREIGN_KEYS
 from lastro.schemas.statements import LINES
 from lastro.sinks.load_log import FACT_LOAD
-from lastro.sources.tables import read_head_offices
+from lastro.sources.tables import read_head_offices, read_registry, read_statements
 from lastro.warehouse import Warehouse
 
 REVENUE_MEASURES = [measure for measure in FACT_LINES if measure != "net_income"]

@@ -15,7 +15,7 @@ from lastro.operators.quality import screen
 from lastro.runtime import run_together
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.statements import AMOUNT, MEASURES, NET_INCOME, REVENUE_COLUMNS, STATEMENTS
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_statements
 from lastro.warehouse import Warehouse
 
 CLEAN_STATEMENTS = TableSpec(
@@ -37,11 +37,6 @@ SORTED_EXPORT = TableSpec(
 )
 
 
-def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement table as it was loaded, with repeats and bad rows."""
-    return read_table(spark, data_dir, STATEMENTS)
-
-
 def with_root_and_period(statements: DataFrame) -> DataFrame:
     """Add each row's padded `root` and its `period`; either is null where the text is malformed."""
     return statements.withColumns({"root": tax_root("codigo"), "period": parse_period("data")})
@@ -92,9 +87,9 @@ def export_sorted(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
     dated = with_root_and_period(statements).where("period IS NOT NULL")
     rows = dated.select("root", "period", *IDENTITY, F.col(NET_INCOME).alias("net_income"))
     order = [F.desc_nulls_last("root"), *(F.asc_nulls_last(column) for column in rows.columns[1:])]
-    numbered = SORTED_EXPORT.conform(number_rows(rows, order, "position").withColumn("cnpj", head_office_tax_id("root")))
+    numbered = number_rows(rows, order, "position").withColumn("cnpj", head_office_tax_id("root"))
     warehouse.table(SORTED_EXPORT).replace(numbered)
-    return numbered
+    return SORTED_EXPORT.conform(numbered)
 
 
 def clean_statements(spark: SparkSession, data_dir: str) -> DataFrame:

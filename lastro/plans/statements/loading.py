@@ -9,7 +9,7 @@ from lastro.functions.columns import record
 from lastro.functions.tax_ids import tax_root
 from lastro.operators.combine import broadcast_if_few, union_all
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.statements import MEASURES, NET_INCOME, STATEMENT_FILES, STATEMENTS
+from lastro.schemas.statements import MEASURES, NET_INCOME, STATEMENTS, STATEMENT_FILES
 from lastro.sources.reports import (
     EXPORT_COLUMNS,
     EXPORT_NAME,

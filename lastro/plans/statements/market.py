@@ -10,9 +10,10 @@ from lastro.functions.dates import month_number
 from lastro.functions.text import trimmed
 from lastro.operators.combine import null_safe_join
 from lastro.operators.numbering import rank_descending
-from lastro.plans.statements.cleaning import one_per_period, read_statements, revenue
+from lastro.plans.statements.cleaning import one_per_period, revenue
 from lastro.runtime import materialize
 from lastro.schemas.statements import CREDIT_REVENUE, NET_INCOME
+from lastro.sources.tables import read_statements
 
 LEADING_COMPETITORS = 5
 

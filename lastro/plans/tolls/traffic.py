@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from lastro.functions.text import trimmed
 from lastro.operators.combine import zip_by_position
 from lastro.plans.tolls.extracts import payment_rows, plaza_rows, typed_plaza_rows, typed_vehicle_rows, vehicle_rows
-from lastro.schemas.tolls import (
-    PAYMENT_FILE,
-    PAYMENT_ROWID_SPAN,
-    PLAZA_FILE,
-    TOLL_FILES,
-    VEHICLE_FILE,
-    VEHICLE_HEADERS,
-)
+from lastro.schemas.tolls import PAYMENT_FILE, PAYMENT_ROWID_SPAN, PLAZA_FILE, TOLL_FILES, VEHICLE_FILE, VEHICLE_HEADERS
 from lastro.sources.tables import read_table
 
 POSITION = ["delivery_id", "line_no"]

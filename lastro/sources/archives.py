@@ -92,6 +92,6 @@ def _member_rows(archive_id: int, archive: bytes) -> list[dict]:
     least_paths = {posixpath.basename(path): path for path in sorted(members, reverse=True)}
     names = {path: name for name, path in least_paths.items()}
     return [
-        {"archive_id": archive_id, "member": path, "file_name": names.get(path), "content": data.decode(errors="replace")}
+        dict(archive_id=archive_id, member=path, file_name=names.get(path), content=data.decode(errors="replace"))
         for path, data in members.items()
     ]

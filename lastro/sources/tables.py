@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import filesystem
 from lastro.operators.combine import tagged_union
-from lastro.schemas.feeds import ADDRESS_FEEDS, HEAD_OFFICE_FEEDS
+from lastro.schemas.feeds import ADDRESS_FEEDS, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.spec import TableSpec
+from lastro.schemas.statements import STATEMENTS
 from lastro.sinks.table import Table
 
 
@@ -33,6 +34,16 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
     return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 
 
+def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's staging table."""
+    return read_table(spark, data_dir, REGISTRY.table)
+
+
+def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement table as it was loaded, with repeats and bad rows."""
+    return read_table(spark, data_dir, STATEMENTS)
+
+
 def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four head-office tables as one, with the table's name in `source`."""
     return _head_offices(lambda spec: read_table(spark, data_dir, spec))

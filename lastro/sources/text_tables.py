@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastro.functions.lines import filled_lines, fixed_field, split_fields
 from lastro.functions.text import non_empty
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def number_lines(files: DataFrame, lines: Column) -> DataFrame:
@@ -35,7 +35,8 @@ def headed_rows(files: DataFrame, headers: Mapping[str, str], separator: str, qu
     placed = lines.withColumn("_header", header).withColumns(places).drop("_header")
     rows = number_lines(placed, F.slice("content", 2, F.array_size("content")))
     fields = rows.withColumn("line", split_fields("line", separator, quoted))
-    return fields.withColumns({column: non_empty(F.get("line", column)) for column in headers}).drop("line")
+    kept = [column for column in rows.columns if column != "line" and column not in headers]
+    return fields.select(*kept, *(non_empty(F.get("line", column)).alias(column) for column in headers))
 
 
 def fixed_width_rows(files: DataFrame, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
