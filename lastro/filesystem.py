@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,6 +23,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs that `scan.inputFiles()` gives, fetched from the JVM in one call instead of one per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    joined = strings.join("\n", scan._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _locate(spark, path)

@@ -51,8 +51,8 @@ NUMBER_PATTERNS = {
     "first_digits": r"\A([^0-9]*+)([0-9]+(?:\.[0-9]+)?)",
 }
 
-# Anything but a letter, combining mark or number. Unicode counts º and ª as letters; addresses do not.
-SYMBOL = r"[[^\p{L}\p{M}\p{N}]ºª]"
+# A letter, combining mark or number; all else is a symbol. Unicode counts º and ª as letters; addresses do not.
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}&&[^ºª]]"
 
 
 def expand_street_type(address: ColumnOrName) -> Column:
@@ -100,12 +100,12 @@ def house_number(text: ColumnOrName) -> Column:
 
 def strip_leading_symbols(text: ColumnOrName) -> Column:
     """Remove punctuation and spaces from the start."""
-    return F.regexp_replace(text, rf"\A{SYMBOL}+", "")
+    return F.regexp_extract(text, rf"(?s){WORD_CHARACTER}.*", 0)
 
 
 def strip_trailing_symbols(text: ColumnOrName) -> Column:
-    """Remove punctuation and spaces from the end. The look-behind keeps the search linear on long texts."""
-    return F.regexp_replace(text, rf"{SYMBOL}(?<!{SYMBOL}{{2}}){SYMBOL}*+\z", "")
+    """Remove punctuation and spaces from the end."""
+    return F.regexp_extract(text, rf"(?s)\A.*{WORD_CHARACTER}", 0)
 
 
 def postal_code(text: ColumnOrName) -> Column:

@@ -22,10 +22,10 @@ def if_matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """The value as a column that later filters use as it is; one per `select`.
+    """The value as a column that later steps use as it is; one per `select`.
 
-    Spark pushes a filter below a projection by copying the column's expression into it, once per mention.
-    For a costly expression that multiplies the work. Filters do not move through a generator.
+    Spark copies a column's expression into the filters and aggregates that mention it, and into each branch
+    of a union below it. For a costly expression that multiplies the work. Nothing is copied out of a generator.
     """
     return F.explode(F.array(value))
 
@@ -36,5 +36,6 @@ def record(columns: Iterable[str]) -> Column:
 
 
 def record_hash(columns: Iterable[str]) -> Column:
-    """SHA-256 of a record, in hex. Values are hashed with their column names, so a null cannot slip sideways."""
-    return F.sha2(F.to_json(record(columns), {"ignoreNullFields": "true"}), 256)
+    """SHA-256, in hex, of a record of text columns. Each value follows its length, so none can slip sideways."""
+    fields = (f"string(nvl(octet_length(`{column}`), -1)), `{column}`" for column in columns)
+    return F.sha2(F.expr(f"concat_ws(':', {', '.join(fields)})"), 256)

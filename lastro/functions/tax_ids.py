@@ -49,7 +49,7 @@ def _padded(code: ColumnOrName, width: int) -> Column:
 
 
 def _digits(column: str, width: int) -> list[str]:
-    return [f"(try_cast(`{column}` AS INT) DIV {10**power} % 10)" for power in reversed(range(width))]
+    return [f"(ascii(substr(`{column}`, {place}, 1)) - ascii('0'))" for place in range(1, width + 1)]
 
 
 def _check_digits(digits: Sequence[str]) -> Column:

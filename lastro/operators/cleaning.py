@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions import addresses
+from lastro.functions.columns import evaluated_once
 from lastro.functions.text import fold, non_empty, normalize
 
 
@@ -19,7 +20,7 @@ def split_addresses(rows: DataFrame, column: str = "endereco") -> DataFrame:
     found = F.col("number_text").isNotNull()
     head = F.when(found, addresses.text_before_number("expanded", "_rule")).otherwise(F.col("expanded"))
     return (
-        rows.withColumn("expanded", addresses.expand_street_type(column))
+        rows.withColumn("expanded", evaluated_once(addresses.expand_street_type(column)))
         .withColumn("_rule", addresses.number_rule("expanded"))
         .withColumn("number_text", non_empty(addresses.number_text("expanded", "_rule")))
         .withColumn("head", head)

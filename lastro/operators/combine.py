@@ -38,13 +38,18 @@ def zip_by_position(parts: Sequence[DataFrame], position: Sequence[str]) -> Data
     return stacked.groupBy(*position).agg(*(F.max(column).alias(column) for column in values))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count the rows, and tell whether a few fixed-width columns of them may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Compute a table of fixed-width columns, count it, and mark it for broadcast only if it is small.
+    """Compute a table of fixed-width columns, and mark it for broadcast only if it is small.
 
     Use it when the other side of a join is too bulky to shuffle without need, such as whole files.
     """
     stored = materialize(ids)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,32 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.columns import record, record_hash
+from lastro.functions.columns import evaluated_once, record, record_hash
+from lastro.operators.combine import fits_broadcast
+from lastro.runtime import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key: the `order` columns of its greatest row, nulls lowest, then any further aggregates."""
-    grouped = rows.groupBy(*keys).agg(F.max(record(order)).alias("_kept"), *aggregates)
-    return grouped.selectExpr(*keys, "_kept.*", *grouped.columns[len(keys) + 1 :])
+    packed = rows.withColumn("_row", evaluated_once(record(order)))
+    grouped = packed.groupBy(*keys).agg(F.max("_row").alias("_kept"), *aggregates)
+    return grouped.select(*keys, "_kept.*", *grouped.columns[len(keys) + 1 :])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the `order` columns of its least row, nulls last."""
-    grouped = rows.groupBy(*keys).agg(F.min(nulls_last(order)).alias("_kept"))
+    fields = ", ".join(f"`{column}` IS NULL AS `_no_{column}`, `{column}`" for column in order)
+    grouped = rows.groupBy(*keys).agg(F.expr(f"min(struct({fields})) AS _kept"))
     return grouped.selectExpr(*keys, *(f"_kept.`{column}`" for column in order))
 
 
-def nulls_last(columns: Sequence[str]) -> Column:
-    """A struct that sorts like the named columns, but with nulls after all values."""
-    fields = (f"`{column}` IS NULL AS `_no_{column}`, `{column}`" for column in columns)
-    return F.expr(f"struct({', '.join(fields)})")
-
-
 def unseen_rows(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The incoming rows that equal no stored row in the given columns, null equal to null.
+    """The incoming rows that equal no stored row in the given text columns, null equal to null.
 
-    The stored side is by far the larger, so only a 32-byte digest of each distinct record is shuffled.
+    The stored side is by far the larger, so only a 32-byte digest of each distinct record is shuffled. If the
+    incoming rows are few, their checksums are broadcast, and stored rows that match none never leave the scan.
     """
+    incoming = materialize(incoming)
+    if fits_broadcast(incoming):
+        checksum = F.xxhash64(*columns).alias("_checksum")
+        stored = stored.select("*", checksum).join(F.broadcast(incoming.select(checksum)), "_checksum", "left_semi")
     digest = F.unhex(record_hash(columns)).alias("_digest")
     known = stored.select(digest).distinct()
     return incoming.select("*", digest).join(known, "_digest", "left_anti").drop("_digest")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import record
-from lastro.operators.combine import null_safe_join, union_all
+from lastro.operators.combine import union_all
 from lastro.operators.dedup import greatest_per_key
 from lastro.schemas.star import HistorySpec
 
@@ -32,25 +32,24 @@ def build_versions(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     return _close_intervals(keep_changes(states, spec.key, "day", spec.attributes), spec.key)
 
 
-def merge_versions(stored: DataFrame, observations: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The whole new history of each key that the observations change; other keys give no rows.
+def merge_versions(stored: DataFrame, states: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The whole new history of each key that some batches of `daily_states` change; other keys give no rows.
 
     Stored versions count as observations of their first day and lose to new ones of that day. A version
     keeps the id of the stored one with the same start, and otherwise has a null id. The result is exact
-    if, for each key, the observations are complete from their earliest day on.
+    if, for each key, the states are complete from their earliest day on.
     """
-    touched = null_safe_join(stored, observations.select(*spec.key).distinct(), spec.key, "left_semi")
-    old = touched.select(
+    old = stored.select(
         *spec.key, F.col(START).alias("day"), "id", *spec.attributes, record(spec.attributes).alias("_stored")
     )
-    states = greatest_per_key(
-        union_all([observations.withColumn("_incoming", F.lit(True)), old]),
+    days = greatest_per_key(
+        union_all([states.withColumn("_incoming", F.lit(True)), old]).repartition(*spec.key),
         [*spec.key, "day"],
         ["_incoming", "precedence", *spec.attributes],
         F.max("id").alias("id"),
         F.max("_stored").alias("_stored"),
     )
-    marked = states.withColumn("_starts", differs_from_previous(spec.key, "day", spec.attributes))
+    marked = days.withColumn("_starts", differs_from_previous(spec.key, "day", spec.attributes))
     revised = ~F.when(F.col("_starts"), record(spec.attributes)).eqNullSafe(F.col("_stored"))
     starts = marked.withColumn("_revised", F.max(revised).over(Window.partitionBy(*spec.key)))
     return _close_intervals(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ class ConstraintViolation(RuntimeError):
     """A table failed a check, so it was not made visible."""
 
 
-def screen(rows: DataFrame, requirements: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that meet all requirements and the others, which gain a `reason`.
+class Screened(NamedTuple):
+    """The rows that a load can use, and the others with a `reason`."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def screen(rows: DataFrame, requirements: Mapping[str, Column]) -> Screened:
+    """Split rows into those that meet all requirements and the others.
 
     `requirements` maps the reason for a rejection to the condition that avoids it; the first unmet one is given.
     """
     accepted = rows.where(reduce(lambda left, right: left & right, requirements.values()))
     reason = F.coalesce(*(F.when(met, None).otherwise(reason) for reason, met in requirements.items()))
-    return accepted, rows.withColumn("reason", reason).where("reason IS NOT NULL")
+    return Screened(accepted, rows.withColumn("reason", reason).where("reason IS NOT NULL"))
 
 
 def fill_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

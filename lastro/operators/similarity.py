@@ -1,7 +1,8 @@
 """Exact nearest-neighbour search by edit distance, without comparing all pairs.
 
-If two texts are at most k edits apart, then of any k + 1 pieces of the first that do not overlap, one is
-untouched and stands in the second at most k places away. So candidates come from an equi-join on pieces.
+Number any k + 1 pieces of a name that do not overlap from 0 to k. In a text at most k edits away, some piece
+i is untouched, with at most i edits before it and k - i after it (Li et al., "PASS-JOIN", 2011). That leaves
+few choices for its place and for the text's length, so candidates come from an equi-join on all three.
 Each name uses its rarest pieces, which keeps boilerplate such as "COOPERATIVA DE CREDITO" out of the join.
 """
 
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.columns import evaluated_once
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import first_per_key
-from lastro.runtime import materialize
+from lastro.runtime import materialize, task_count
 
 # The length of a piece. Names too short for k + 1 such pieces use shorter ones.
 PIECE_LENGTH = 4
@@ -23,23 +25,22 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
 
     Ties go to the least label, then the least candidate. All three are null if no candidate is near enough.
     """
-    candidates = materialize(candidates.groupBy("candidate").agg(F.min("label").alias("label")))
+    # Each text grows into many pieces, so the texts are spread over all cores however little room they take.
+    tasks = task_count(names.sparkSession)
+    labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label"))
+    candidates = materialize(labelled.repartition(tasks, "candidate"))
     equal = F.col("name") == F.col("candidate")
-    looked_up = materialize(names.select("name").distinct().join(candidates, equal, "left"))
-    inexact = looked_up.where("candidate IS NULL").select("name")
+    looked_up = materialize(names.select("name").distinct().join(candidates, equal, "left").repartition(tasks, "name"))
 
     index = _candidate_pieces(candidates, max_distance)
-    probes = _rarest_pieces(inexact, index, max_distance).withColumn(
-        "shift", F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
-    )
-    pairs = salted_join(index, probes.withColumn("place", F.col("place") + F.col("shift")), ["piece", "place"])
-    # The edits before the piece explain its shift, and those after it the rest of the difference in length.
-    fewest_edits = F.abs("shift") + F.abs(F.length("candidate") - F.length("name") - F.col("shift"))
-    distance = F.levenshtein("name", "candidate", max_distance)
-    near = pairs.where((fewest_edits <= max_distance) & (distance >= 0)).withColumn("distance", distance)
+    chosen = _rarest_pieces(looked_up.where("candidate IS NULL").select("name"), index, max_distance)
+    # Spark would judge the probes' size by the few names behind them, and might broadcast far too many.
+    pairs = index.join(_probes(chosen, max_distance).hint("merge"), ["piece", "place", "length"])
+    near = pairs.withColumn("distance", evaluated_once(F.levenshtein("name", "candidate", max_distance)))
 
     found = looked_up.withColumn("distance", F.when(equal, 0))
-    return first_per_key(found.unionByName(near.select(found.columns)), ["name"], ["distance", "label", "candidate"])
+    matches = found.unionByName(near.where("distance >= 0").select(found.columns))
+    return first_per_key(matches, ["name"], ["distance", "label", "candidate"])
 
 
 def _piece_length(text_length: Column, max_distance: int) -> Column:
@@ -55,22 +56,34 @@ def _pieces(texts: DataFrame, column: str) -> DataFrame:
 
 
 def _candidate_pieces(candidates: DataFrame, max_distance: int) -> DataFrame:
-    """The pieces of each candidate, in every length that a name within reach of it would use."""
-    shortest = _piece_length(F.length("candidate") - max_distance, max_distance)
-    longest = _piece_length(F.length("candidate") + max_distance, max_distance)
-    return _pieces(candidates.withColumn("width", F.explode(F.sequence(shortest, longest))), "candidate").drop("width")
+    """The pieces of each candidate, in every width that a name within reach of it would use."""
+    length = F.length("candidate")
+    widths = F.sequence(*(_piece_length(length + edits, max_distance) for edits in (-max_distance, max_distance)))
+    return _pieces(candidates.withColumns({"length": length, "width": F.explode(widths)}), "candidate").drop("width")
 
 
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
-    """Choose k + 1 pieces per name: of all ways to tile it, the one whose rarest tiles are rarest in the index."""
+    """Choose k + 1 `tiles` per name: of all ways to tile it, the one whose rarest tiles are rarest in the index."""
     needed = max_distance + 1
     pieces = _pieces(names.withColumn("width", _piece_length(F.length("name"), max_distance)), "name")
     frequencies = index.groupBy("piece").agg(F.count("*").alias("uses"))
     priced = salted_join(pieces, frequencies, ["piece"], "left").fillna(0, "uses")
+    # A group holds the tiles of one name, so it is no larger than that name.
     tilings = priced.groupBy("name", "width", F.try_mod("place", "width")).agg(
         F.slice(F.sort_array(F.collect_list(F.struct("uses", "place", "piece"))), 1, needed).alias("tiles")
     )
     cost = F.aggregate("tiles.uses", F.lit(0).cast("bigint"), lambda total, uses: total + uses)
     usable = tilings.where((F.array_size("tiles") == needed) | (F.col("width") == 0))
-    chosen = usable.groupBy("name").agg(F.min(F.struct(cost, "tiles"))["tiles"].alias("tiles"))
-    return chosen.select("name", F.inline("tiles")).drop("uses")
+    return usable.groupBy("name").agg(F.min(F.struct(cost, "tiles"))["tiles"].alias("tiles"))
+
+
+def _probes(names: DataFrame, max_distance: int) -> DataFrame:
+    """For each of a name's tiles, every `place` that it may have in a near text, with that text's `length`."""
+    in_order = F.sort_array(F.transform("tiles", lambda tile: tile.dropFields("uses")))
+    before, after = F.col("number"), max_distance - F.col("number")
+    return (
+        names.select("name", F.posexplode(in_order).alias("number", "tile"))
+        .withColumn("shift", F.explode(F.sequence(-before, before)))
+        .withColumn("stretch", F.explode(F.sequence(-after, after)))
+        .selectExpr("name", "tile.piece", "tile.place + shift AS place", "length(name) + shift + stretch AS length")
+    )

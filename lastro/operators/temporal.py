@@ -52,7 +52,7 @@ def overlap(histories: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def calendar(spark: SparkSession, first: date, last: date, step: str = "1 day") -> DataFrame:
     """One `day` per step from the first date through the last."""
-    days = F.sequence(day_literal(first), day_literal(last), F.expr(f"INTERVAL {step}"))
+    days = F.sequence(day_literal(first), day_literal(max(first, last)), F.expr(f"INTERVAL {step}"))
     return spark.range(1 if first <= last else 0, numPartitions=1).select(F.explode(days).alias("day"))
 
 

@@ -1,4 +1,4 @@
--- The address history of branches and then of head offices.
+-- The address history of branches and head offices, numbered by key and day.
 WITH branch_versions AS (
     WITH staged AS (
         SELECT * REPLACE (sequencial_cnpj AS branch_code), 'AGENCIA' AS address_type, day AS seen_at
@@ -11,5 +11,5 @@ WITH branch_versions AS (
     )
     SELECT * FROM {{ address_versions }}
 )
-SELECT row_number() OVER (ORDER BY address_type, cnpj, branch_code, registration_date) AS id, *
+SELECT row_number() OVER (ORDER BY cnpj, address_type, branch_code, registration_date) AS id, *
 FROM (SELECT * FROM branch_versions UNION ALL SELECT * EXCLUDE (id) FROM {{ address_dimension }})

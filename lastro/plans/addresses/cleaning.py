@@ -13,16 +13,14 @@ from lastro.functions.columns import evaluated_once
 from lastro.operators.cleaning import split_addresses, standardize_addresses
 from lastro.operators.combine import union_all
 from lastro.operators.numbering import rank_descending
-from lastro.runtime import scratch_folder
+from lastro.runtime import scratch_folder, task_count
 from lastro.schemas.feeds import ADDRESS_FEEDS
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import ADDRESS_HISTORY
 from lastro.sinks.catalog import create_table, insert_select
 from lastro.sources.tables import read_address_columns, read_head_offices
 
-DISTINCT_ADDRESSES = TableSpec(
-    "distinct_addresses", {column: kind for column, kind in ADDRESS_HISTORY.table.types.items() if column != "id"}
-)
+DISTINCT_ADDRESSES = TableSpec("distinct_addresses", ADDRESS_HISTORY.table.types_without("id"))
 
 FIRST_SIGHTINGS_QUERY = """
 SELECT cnpj, 'SEDE' AS address_type, CAST(min(data) AS DATE) AS registration_date, CAST(NULL AS DATE) AS date_end,
@@ -105,6 +103,14 @@ def approx_frequent_address_words(spark: SparkSession, data_dir: str) -> DataFra
     addresses = read_address_columns(spark, data_dir, ["endereco"])
     words = addresses.select(F.explode(F.regexp_extract_all("endereco", F.lit("[^ ,]+"), 0)).alias("word"))
     most_reported = int(1 / FREQUENT_WORD_SHARE) * 2
-    sketch = words.selectExpr("count(*) AS words", f"approx_top_k(word, {most_reported}, {TRACKED_WORDS}) AS top")
-    estimates = sketch.select("words", F.inline("top").alias("word", "occurrences"))
+    # Sketches are merged in two steps, so that no task has to merge those of all others.
+    partial_sketches = words.groupBy(F.spark_partition_id() % task_count(spark)).agg(
+        F.count("*").alias("words"), F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS}) AS sketch")
+    )
+    # Without a grouping key, Spark fails on a partition that has no sketch to merge.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
+        F.sum("words").alias("words"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) AS sketch")
+    )
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
+    estimates = merged.select("words", F.inline(top).alias("word", "occurrences"))
     return estimates.where(F.col("occurrences") >= F.col("words") * FREQUENT_WORD_SHARE).drop("words")

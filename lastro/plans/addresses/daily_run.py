@@ -9,22 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import within_days
-from lastro.plans.addresses.dimension import load_head_office_addresses
-from lastro.plans.ingest.feeds import ingest_feed
+from lastro.plans.addresses.dimension import load_addresses
+from lastro.plans.ingest.feeds import ingest_feeds
 from lastro.runtime import run_together
 from lastro.schemas.feeds import HEAD_OFFICE_FEEDS, REPLIES
 from lastro.sinks.load_log import HEAD_OFFICE_LOAD
-from lastro.sources.replies import usable_replies
 from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 
 
-def collection_span(replies: DataFrame) -> tuple[date | None, date | None]:
-    """The first day with a usable head-office reply, and the last day on which all four feeds gave one."""
-    entity_sets = [feed.entity_set for feed in HEAD_OFFICE_FEEDS]
-    usable = usable_replies(replies.where(F.col("entity_set").isin(entity_sets)))
-    days = usable.groupBy(F.col("fetched_at").cast("date").alias("day")).agg(
-        (F.count_distinct("entity_set") == len(entity_sets)).alias("complete")
+def collection_span(answered: DataFrame) -> tuple[date | None, date | None]:
+    """The first day on which a head-office request was answered, and the last on which all four feeds were."""
+    days = answered.groupBy(F.col("fetched_at").cast("date").alias("day")).agg(
+        (F.count_distinct("entity_set") == len(HEAD_OFFICE_FEEDS)).alias("complete")
     )
     return tuple(days.agg(F.min("day"), F.max(F.when(F.col("complete"), F.col("day")))).first())
 
@@ -38,18 +35,14 @@ def run_days(
     could hold that day's winning row; later rows wait in staging. A range is done in one pass, which gives the
     same versions as going day by day. Every step can be repeated, so after a stop the same days are run again.
     """
-    replies = replies.where(within_days("fetched_at", first_day, last_day))
-    (first_fetch, last_complete), *_ = run_together(
-        warehouse.spark,
-        partial(collection_span, replies),
-        *(partial(ingest_feed, replies, feed, warehouse) for feed in HEAD_OFFICE_FEEDS),
-    )
+    ingested = ingest_feeds(replies.where(within_days("fetched_at", first_day, last_day)), HEAD_OFFICE_FEEDS, warehouse)
+    first_fetch, last_complete = collection_span(ingested.answered)
     if last_complete is None:
         return
     # Days may be run late or again, so the load goes back to the last one logged before these replies.
     since = warehouse.log.mark(HEAD_OFFICE_LOAD, not_after=first_fetch)
     staged = read_head_offices(warehouse.spark, warehouse.root)
-    load_head_office_addresses(staged.where(within_days("data", since, last_complete)), warehouse)
+    load_addresses(staged.where(within_days("data", since, last_complete)), warehouse)
 
 
 def daily_head_office_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +51,7 @@ def daily_head_office_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: warehouse.adopt(data_dir, *(feed.table for feed in HEAD_OFFICE_FEEDS)),
-        lambda: load_head_office_addresses(read_head_offices(spark, data_dir), warehouse),
+        lambda: load_addresses(read_head_offices(spark, data_dir), warehouse),
     )
     run_days(read_table(spark, data_dir, REPLIES), warehouse)
     return warehouse.addresses.read()

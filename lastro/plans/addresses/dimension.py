@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from lastro.functions.text import digits_to_int, is_filled
 from lastro.operators.cleaning import standardize_addresses
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.history import END, START, build_versions, label_actions, open_versions
-from lastro.operators.quality import screen
+from lastro.operators.quality import Screened, screen
 from lastro.plans.ingest.staging import screen_branches
 from lastro.runtime import run_together
 from lastro.schemas.feeds import BRANCHES
+from lastro.schemas.rejects import REJECTED_BRANCHES, REJECTED_HEAD_OFFICES
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import ADDRESS_HISTORY, LOAD_LOG
 from lastro.sinks.load_log import BRANCH_LOAD, HEAD_OFFICE_LOAD, mark_of
@@ -24,6 +26,7 @@ from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 
 HEAD_OFFICE, BRANCH = "SEDE", "AGENCIA"
+LOADS = {HEAD_OFFICE: HEAD_OFFICE_LOAD, BRANCH: BRANCH_LOAD}
 
 CURRENT_ADDRESSES = TableSpec(
     "current_addresses",
@@ -31,14 +34,14 @@ CURRENT_ADDRESSES = TableSpec(
 )
 
 
-def screen_head_offices(head_offices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_head_offices(head_offices: DataFrame) -> Screened:
     """Split head-office rows into those that can be placed in a history and those that cannot."""
     return screen(head_offices, {"no tax root": is_filled("cnpj"), "no load time": F.col("data").isNotNull()})
 
 
 def head_office_observations(head_offices: DataFrame) -> DataFrame:
     """Cleaned head-office addresses as observations; within a day, the latest load wins."""
-    usable, _ = screen_head_offices(head_offices)
+    usable = screen_head_offices(head_offices).accepted
     placed = {
         "address_type": F.lit(HEAD_OFFICE),
         "branch_code": F.lit(None),
@@ -50,7 +53,7 @@ def head_office_observations(head_offices: DataFrame) -> DataFrame:
 
 def branch_observations(branches: DataFrame) -> DataFrame:
     """Cleaned branch addresses as observations. A plain number in `numero` beats one found in the street."""
-    usable, _ = screen_branches(branches)
+    usable = screen_branches(branches).accepted
     placed = {
         "address_type": F.lit(BRANCH),
         "branch_code": F.col("sequencial_cnpj"),
@@ -65,35 +68,27 @@ def head_office_history(head_offices: DataFrame) -> DataFrame:
     return build_versions(head_office_observations(head_offices), ADDRESS_HISTORY)
 
 
-def load_head_office_addresses(head_offices: DataFrame, warehouse: Warehouse) -> None:
-    """Merge head-office rows into the dimension, then log their latest day. The first load is such a merge."""
-    _, unusable = screen_head_offices(head_offices)
-    last_day, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.addresses.merge(head_office_observations(head_offices)),
-        lambda: warehouse.set_aside("head_offices", unusable, key=["source", "data"]),
-    )
-    warehouse.log.record(HEAD_OFFICE_LOAD, last_day)
-
-
-def load_branch_addresses(branches: DataFrame, warehouse: Warehouse) -> None:
-    """Merge branch rows into the dimension, then log their latest day."""
-    _, unusable = screen_branches(branches)
-    last_day, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.addresses.merge(branch_observations(branches)),
-        lambda: warehouse.set_aside("branches", unusable, key=["data"]),
-    )
-    warehouse.log.record(BRANCH_LOAD, last_day)
+def load_addresses(head_offices: DataFrame, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
+    """Merge staged rows into the dimension, then log the latest day of each kind. The first load is such a merge."""
+    observations = head_office_observations(head_offices)
+    rejections = [partial(warehouse.set_aside, REJECTED_HEAD_OFFICES, screen_head_offices(head_offices).rejected)]
+    if branches is not None:
+        observations = observations.unionByName(branch_observations(branches))
+        rejections.append(partial(warehouse.set_aside, REJECTED_BRANCHES, screen_branches(branches).rejected))
+    batch, *_ = run_together(warehouse.spark, partial(warehouse.addresses.merge, observations), *rejections)
+    for address_type, day in batch.groupBy("address_type").agg(F.max("day")).take(len(LOADS)):
+        warehouse.log.record(LOADS[address_type], day)
 
 
-def load_new_addresses(head_offices: DataFrame, warehouse: Warehouse) -> None:
-    """The daily load: merge the staged rows from the mark's day on, or all of them if there is no mark.
+def load_new_addresses(head_offices: DataFrame, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
+    """The daily load: merge the staged rows from their mark's day on, or all of them if there is no mark.
 
     The mark's own day is read again, because rows of that day may have come after it was logged.
     """
-    mark = warehouse.log.mark(HEAD_OFFICE_LOAD)
-    load_head_office_addresses(head_offices.where(within_days("data", first=mark)), warehouse)
+    head_offices = head_offices.where(within_days("data", first=warehouse.log.mark(HEAD_OFFICE_LOAD)))
+    if branches is not None and (mark := warehouse.log.mark(BRANCH_LOAD)):
+        branches = branches.where(F.col("data") >= mark.isoformat())  # Valid days sort as text.
+    load_addresses(head_offices, warehouse, branches)
 
 
 def preview_changes(versions: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -142,15 +137,14 @@ def loaded_and_waiting(head_offices: DataFrame, mark: date | None) -> tuple[Data
 def address_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every head office's address, as the first load stores it."""
     warehouse = Warehouse.scratch(spark)
-    load_head_office_addresses(read_head_offices(spark, data_dir), warehouse)
+    load_addresses(read_head_offices(spark, data_dir), warehouse)
     return warehouse.addresses.read()
 
 
 def address_dimension_with_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address history of head offices and of every branch, in one dimension."""
     warehouse = Warehouse.scratch(spark)
-    load_branch_addresses(read_table(spark, data_dir, BRANCHES.table), warehouse)
-    load_head_office_addresses(read_head_offices(spark, data_dir), warehouse)
+    load_addresses(read_head_offices(spark, data_dir), warehouse, read_table(spark, data_dir, BRANCHES.table))
     return warehouse.addresses.read()
 
 

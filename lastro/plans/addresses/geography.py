@@ -58,7 +58,7 @@ def branch_network_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_branches_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct branches per state and year. The all-years row, with a null year, merges the sketches."""
-    branches, _ = screen_branches(read_table(spark, data_dir, BRANCHES.table))
+    branches = screen_branches(read_table(spark, data_dir, BRANCHES.table)).accepted
     yearly = branches.groupBy(F.upper(trimmed("uf")).alias("state"), F.year("day").alias("year")).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(*BRANCH_KEY), SKETCH_BITS).alias("sketch")
     )

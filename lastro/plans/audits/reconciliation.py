@@ -16,6 +16,7 @@ from lastro.plans.audits.tax_ids import registered_roots
 from lastro.plans.companies.registry import screen_registry
 from lastro.plans.statements.cleaning import IDENTITY, screen_statements
 from lastro.runtime import run_together
+from lastro.schemas.rejects import REJECTED_REGISTRY, REJECTED_STATEMENTS
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.sources.tables import read_head_offices, read_registry, read_statements
 from lastro.warehouse import Warehouse
@@ -36,8 +37,8 @@ def reconcile(registry: DataFrame, statements: DataFrame) -> DataFrame:
     Each side is reduced to one row per key before the full outer join, so no key can be hot in it.
     """
     key = ["root", "period"]
-    listed = screen_registry(registry)[0].withColumn("period", F.trunc("day", "month"))
-    reported = screen_statements(statements)[0]
+    listed = screen_registry(registry).accepted.withColumn("period", F.trunc("day", "month"))
+    reported = screen_statements(statements).accepted
     joined = greatest_per_key(listed, key, ["day", "nome_entidade"]).join(
         greatest_per_key(reported, key, IDENTITY), key, "full"
     )
@@ -56,8 +57,8 @@ def deliver_reconciliation(registry: DataFrame, statements: DataFrame, warehouse
     stored, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.table(RECONCILIATION).replace(reconcile(registry, statements)),
-        lambda: warehouse.set_aside("reconciliation_registry", screen_registry(registry)[1]),
-        lambda: warehouse.set_aside("reconciliation_statements", screen_statements(statements)[1]),
+        lambda: warehouse.set_aside(REJECTED_REGISTRY, screen_registry(registry).rejected),
+        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected),
     )
     return stored
 
@@ -87,7 +88,7 @@ def head_office_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("data").cast("date").alias("day"),
         trimmed("municipio_ibge").alias("feed_city"),
     )
-    listed = screen_registry(read_registry(spark, data_dir))[0].where(is_filled("codigo_municipio_sede"))
+    listed = screen_registry(read_registry(spark, data_dir)).accepted.where(is_filled("codigo_municipio_sede"))
     cities = listed.groupBy("root", F.col("day").alias("registry_day")).agg(
         F.max(F.trim("codigo_municipio_sede")).alias("registry_city")
     )

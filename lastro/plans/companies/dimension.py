@@ -11,8 +11,10 @@ from lastro.operators.history import END, build_versions, label_actions
 from lastro.plans.companies.registry import screen_registry
 from lastro.runtime import run_together
 from lastro.schemas.feeds import REGISTRY, REPLIES
+from lastro.schemas.rejects import REJECTED_RECORDS, REJECTED_REGISTRY
+from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import COMPANY_HISTORY
-from lastro.sinks.load_log import COMPANY_LOAD
+from lastro.sinks.load_log import COMPANY_LOAD, latest_day
 from lastro.sources.replies import feed_records
 from lastro.sources.tables import read_registry, read_table
 from lastro.warehouse import Warehouse
@@ -34,7 +36,7 @@ STAGED, REFETCHED = 0, 1
 
 def company_observations(registry: DataFrame, precedence: int = STAGED) -> DataFrame:
     """Registry rows as observations. The tax ID is computed from the root, as declared ones are often wrong."""
-    usable, _ = screen_registry(registry)
+    usable = screen_registry(registry).accepted
     return usable.select(
         head_office_tax_id("root").alias("cnpj"),
         "day",
@@ -51,13 +53,13 @@ def company_history(registry: DataFrame) -> DataFrame:
 
 def load_companies(registry: DataFrame, warehouse: Warehouse) -> None:
     """Merge staged registry rows into the dimension, then log their latest day."""
-    _merge(registry, warehouse, STAGED, rejected_as="registry", rejected_by="data")
+    _merge(registry, warehouse, STAGED, REJECTED_REGISTRY)
 
 
 def merge_snapshots(replies: DataFrame, warehouse: Warehouse) -> None:
     """Merge registry replies of any age into the dimension. Companies that they do not change are not rewritten."""
     records = feed_records(replies, REGISTRY)
-    _merge(records, warehouse, REFETCHED, rejected_as="registry_records", rejected_by="response_id")
+    _merge(records, warehouse, REFETCHED, REJECTED_RECORDS)
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +78,10 @@ def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_actions(before, warehouse.companies.read(), [END, *COMPANY_HISTORY.attributes], revised="updated")
 
 
-def _merge(records: DataFrame, warehouse: Warehouse, precedence: int, rejected_as: str, rejected_by: str) -> None:
-    _, unusable = screen_registry(records)
-    last_day, _ = run_together(
+def _merge(records: DataFrame, warehouse: Warehouse, precedence: int, rejects: TableSpec) -> None:
+    batch, _ = run_together(
         warehouse.spark,
         lambda: warehouse.companies.merge(company_observations(records, precedence)),
-        lambda: warehouse.set_aside(rejected_as, unusable, key=[rejected_by]),
+        lambda: warehouse.set_aside(rejects, screen_registry(records).rejected),
     )
-    warehouse.log.record(COMPANY_LOAD, last_day)
+    warehouse.log.record(COMPANY_LOAD, latest_day(batch))

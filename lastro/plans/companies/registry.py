@@ -11,7 +11,7 @@ from lastro.functions.tax_ids import tax_root
 from lastro.functions.text import is_filled
 from lastro.operators.cleaning import normalize_text
 from lastro.operators.dedup import greatest_per_key
-from lastro.operators.quality import screen
+from lastro.operators.quality import Screened, screen
 from lastro.schemas.feeds import REGISTRY
 from lastro.sources.tables import read_registry
 
@@ -36,7 +36,7 @@ def with_root_and_day(registry: DataFrame) -> DataFrame:
     return registry.withColumns({"root": tax_root("cnpj_raiz"), "day": parse_day("data")})
 
 
-def screen_registry(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_registry(registry: DataFrame) -> Screened:
     """Split registry rows into those with a `root` and a `day`, which are added, and the others."""
     return screen(
         with_root_and_day(registry),

@@ -1,4 +1,4 @@
--- Each entity's daily record compared with the one before. The hash is that of the record's JSON without its nulls.
+-- Each entity's daily record compared with the one before. The hash is that of its values, each after its length.
 WITH daily AS (
     SELECT codigo_cadastro_bacen, day,
         to_json(struct_pack(*COLUMNS(* EXCLUDE (data, codigo_cadastro_bacen, root, day)))) AS record
@@ -19,5 +19,7 @@ SELECT codigo_cadastro_bacen, day,
     CASE WHEN change = 'changed' THEN array_to_string(
         [name FOR name IN json_keys(record) IF (record ->> name) IS DISTINCT FROM (previous ->> name)], ','
     ) END AS changed_columns,
-    sha256(json_merge_patch('{}', record)::VARCHAR) AS record_hash
+    sha256(array_to_string(
+        [coalesce(strlen(record ->> name) || ':' || (record ->> name), '-1') FOR name IN json_keys(record)], ':'
+    )) AS record_hash
 FROM paired

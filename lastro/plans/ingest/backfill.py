@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from lastro.functions.columns import record_hash
 from lastro.functions.dates import day_literal
 from lastro.operators.dedup import first_per_key
 from lastro.plans.ingest.bronze import append_new_replies
+from lastro.plans.ingest.feeds import set_aside_unusable
 from lastro.runtime import run_together
 from lastro.schemas.feeds import DATE_COLUMN, REGISTRY, REPLIES
 from lastro.schemas.spec import TableSpec
 from lastro.sinks.load_log import Target, logged_days
-from lastro.sources.replies import feed_records, replies_of, unusable_replies, usable_replies
+from lastro.sources.replies import feed_records, replies_of
 from lastro.sources.tables import read_table
 from lastro.warehouse import Warehouse
 
@@ -61,13 +63,10 @@ def backfill(snapshots: DataFrame, warehouse: Warehouse, first_day: date, last_d
         .join(known, "record_hash", "left")
         .where("known_since IS NULL OR first_snapshot < known_since")
     )
-    run_together(
-        warehouse.spark,
-        lambda: target.upsert(news),
-        lambda: warehouse.set_aside(SNAPSHOTS.name, unusable_replies(pending), key=["response_id"]),
+    _, answered = run_together(
+        warehouse.spark, partial(target.upsert, news), partial(set_aside_unusable, pending, warehouse)
     )
-    loaded = usable_replies(pending).select(F.col("as_of_date").alias("load_date")).distinct()
-    warehouse.log.record_days(BACKFILL_LOAD, loaded)
+    warehouse.log.record_days(BACKFILL_LOAD, answered.select(F.col("as_of_date").alias("load_date")).distinct())
 
 
 def backfill_registry(spark: SparkSession, data_dir: str) -> DataFrame:

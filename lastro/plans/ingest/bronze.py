@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.schemas.feeds import REPLIES
+from lastro.schemas.rejects import REJECTED_REQUESTS
 from lastro.sinks.table import Table
 from lastro.sources.odata import ODataSource, incomplete_replies, institutions_within_cap
 from lastro.sources.replies import judge_replies
@@ -49,8 +50,8 @@ def collect_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
 def scan_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
     """List the institution behind each of a source's records, setting failed and capped requests aside."""
     replies = source.replies(warehouse.spark)
-    warehouse.set_aside("incomplete_replies", incomplete_replies(replies), key=["response_id"])
-    return institutions_within_cap(replies, source.feeds)
+    warehouse.set_aside(REJECTED_REQUESTS, incomplete_replies(replies))
+    return institutions_within_cap(replies)
 
 
 def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,14 @@ from lastro.functions.dates import day_literal, parse_day
 from lastro.functions.text import is_filled
 from lastro.operators.cleaning import normalize_text
 from lastro.operators.numbering import highest_id, number_rows
-from lastro.operators.quality import screen
-from lastro.schemas.feeds import BRANCHES, FINANCE_COMPANIES
+from lastro.operators.quality import Screened, screen
+from lastro.schemas.feeds import BRANCHES, HEAD_OFFICE_COLUMNS
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.star import LOAD_LOG
 from lastro.sinks.load_log import BRANCH_LOAD, mark_of
 from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 
-# The columns that all four feeds share, and the segment; finance companies have exactly these.
-HEAD_OFFICE_COLUMNS = FINANCE_COMPANIES.business_columns
 HEAD_OFFICES = TableSpec(
     "head_offices",
     {"source": "string", "day": "date", **text_columns(HEAD_OFFICE_COLUMNS), "copies": "bigint"},
@@ -40,7 +38,7 @@ BRANCH_IDS = TableSpec(
 )
 
 
-def screen_branches(branches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_branches(branches: DataFrame) -> Screened:
     """Split branch rows into those with a key and a valid `day`, which is added, and the others."""
     return screen(
         branches.withColumn("day", parse_day("data")),
@@ -100,7 +98,7 @@ def compact_branch_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids for all branches, given out in one load up to the branches' mark and one after it."""
     warehouse = Warehouse.scratch(spark)
-    branches, _ = screen_branches(read_table(spark, data_dir, BRANCHES.table))
+    branches = screen_branches(read_table(spark, data_dir, BRANCHES.table)).accepted
     mark = mark_of(read_table(spark, data_dir, LOAD_LOG), BRANCH_LOAD)
     if mark is not None:
         assign_branch_ids(branches.where(F.col("day") <= day_literal(mark)), warehouse, load_no=1)

@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 
 from lastro.operators.combine import tagged_union, union_all
 from lastro.operators.quality import id_metrics, interval_metrics, require_sound
-from lastro.plans.addresses.dimension import load_head_office_addresses
+from lastro.plans.addresses.dimension import load_addresses
 from lastro.plans.companies.dimension import load_companies
 from lastro.plans.star.conglomerates import load_conglomerates
 from lastro.plans.star.fact import key_metrics, load_facts
 from lastro.runtime import materialize, run_together
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, FACTS, FOREIGN_KEYS
+from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, FACTS, STAR_TABLES
 from lastro.sinks.load_log import COMPANY_LOAD, CONGLOMERATE_LOAD, FACT_LOAD, HEAD_OFFICE_LOAD, Target
 from lastro.sources.database import Database
-from lastro.sources.tables import read_head_offices, read_registry, read_statements
+from lastro.sources.tables import read_head_offices, read_registry, read_statements, read_table
 from lastro.warehouse import Warehouse
 
-STAR_TABLES = (*FOREIGN_KEYS.values(), FACTS)
 PUBLISHED = TableSpec("published_build", {"build": "string"})
 
 
@@ -34,7 +33,7 @@ def dimension_loads(data_dir: str, warehouse: Warehouse) -> dict[Target, Callabl
     """The loads of the three dimensions from the tables in a folder. They do not depend on each other."""
     spark = warehouse.spark
     return {
-        HEAD_OFFICE_LOAD: partial(load_head_office_addresses, read_head_offices(spark, data_dir), warehouse),
+        HEAD_OFFICE_LOAD: partial(load_addresses, read_head_offices(spark, data_dir), warehouse),
         COMPANY_LOAD: partial(load_companies, read_registry(spark, data_dir), warehouse),
         CONGLOMERATE_LOAD: partial(load_conglomerates, read_statements(spark, data_dir), warehouse),
     }
@@ -72,16 +71,17 @@ def build_star(data_dir: str, warehouse: Warehouse, name: str) -> DataFrame:
     return metrics
 
 
-def published_star(warehouse: Warehouse) -> Warehouse | None:
-    """The warehouse of the build that was published last, or None if there is none."""
-    published = warehouse.table(PUBLISHED).read().first()
-    return published and _build_warehouse(warehouse, published.build)
+def current_star(warehouse: Warehouse) -> Warehouse:
+    """Where readers find the star: in the build that was published last or, without one, in the warehouse itself."""
+    pointer = warehouse.table(PUBLISHED)
+    return _build_warehouse(warehouse, pointer.read().first().build) if pointer.exists() else warehouse
 
 
 def copy_star(star: Warehouse, database: Database) -> None:
     """Replace the star's four tables in a relational database, dimensions first, for tools that read from there."""
-    for spec in STAR_TABLES:
-        database.overwrite(star.table(spec).read(), spec.name)
+    tables = {spec.name: read_table(star.spark, star.root, spec) for spec in STAR_TABLES}  # All four, or nothing.
+    for name, rows in tables.items():
+        database.overwrite(rows, name)
 
 
 def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:

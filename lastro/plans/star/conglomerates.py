@@ -14,7 +14,7 @@ from lastro.plans.companies.registry import with_root_and_day
 from lastro.plans.statements.cleaning import one_per_period, revenue, with_root_and_period
 from lastro.runtime import materialize
 from lastro.schemas.star import CONGLOMERATES
-from lastro.sinks.load_log import CONGLOMERATE_LOAD
+from lastro.sinks.load_log import CONGLOMERATE_LOAD, latest_day
 from lastro.sources.tables import read_registry, read_statements
 from lastro.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def load_conglomerates(statements: DataFrame, warehouse: Warehouse) -> None:
     if table.exists():
         added, last_id = unseen_rows(added, table.read(), MEMBERSHIP), highest_id(table.read())
     table.append(number_rows(added, MEMBERSHIP, "id", after=last_id).withColumn("conglomerate_cnpj", F.lit(None)))
-    warehouse.log.record(CONGLOMERATE_LOAD, with_root_and_period(statements).agg(F.max("period")).first()[0])
+    warehouse.log.record(CONGLOMERATE_LOAD, latest_day(with_root_and_period(statements), "period"))
 
 
 def leaders(statements: DataFrame, registry: DataFrame) -> DataFrame:

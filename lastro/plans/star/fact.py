@@ -1,29 +1,22 @@
-"""The revenue and profit fact, and the reports that cut it by dimension."""
+"""The revenue and profit fact: one row per institution and period, linked to the three dimensions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.amounts import ratio, row_total, total
 from lastro.functions.tax_ids import head_office_tax_id
 from lastro.operators.combine import null_safe_join, union_all
 from lastro.operators.history import START
 from lastro.operators.quality import foreign_key_metrics, require_sound
 from lastro.operators.temporal import valid_on
-from lastro.plans.addresses.dimension import head_office_history
-from lastro.plans.companies.dimension import company_history
 from lastro.plans.companies.timelines import companies_by_root, head_offices_by_root
 from lastro.plans.statements.cleaning import one_per_period
-from lastro.schemas.star import CONGLOMERATES, FACTS, FACT_LINES, FOREIGN_KEYS
+from lastro.schemas.star import CONGLOMERATES, FACT_LINES, FACTS, FOREIGN_KEYS
 from lastro.schemas.statements import LINES
-from lastro.sinks.load_log import FACT_LOAD
-from lastro.sources.tables import read_head_offices, read_registry, read_statements
+from lastro.sinks.load_log import FACT_LOAD, latest_day
 from lastro.warehouse import Warehouse
 
-REVENUE_MEASURES = [measure for measure in FACT_LINES if measure != "net_income"]
-FEE_MEASURES = ["service_provision_revenue", "bank_fee_revenue"]
-
 
 def unlinked_facts(statements: DataFrame) -> DataFrame:
     """One row per `root` and `date` with the fact's measures and the names that its group is found by."""
@@ -69,31 +62,5 @@ def load_facts(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.table(FACTS).upsert(
         link_facts(statements, *dimensions), lambda facts: require_sound(key_metrics(facts, warehouse), FACTS.name)
     )
-    warehouse.log.record(FACT_LOAD, stored.agg(F.max("date")).first()[0])
+    warehouse.log.record(FACT_LOAD, latest_day(stored, "date"))
     return stored
-
-
-def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and profit per period by the state where each head office was at the time."""
-    addresses = head_offices_by_root(head_office_history(read_head_offices(spark, data_dir)), "state")
-    facts = valid_on(unlinked_facts(read_statements(spark, data_dir)), "root", "date", {"address": addresses})
-    return facts.groupBy("date", "address.state").agg(
-        F.count("*").alias("institutions"),
-        F.count_if(F.col("net_income") < 0).alias("loss_makers"),
-        total(row_total(REVENUE_MEASURES)).alias("revenue"),
-        total("net_income").alias("net_income"),
-    )
-
-
-def revenue_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, its sources, profit and margin per period by the entity and control type valid at the time."""
-    companies = companies_by_root(company_history(read_registry(spark, data_dir)), "entity_type", "control_type")
-    facts = valid_on(unlinked_facts(read_statements(spark, data_dir)), "root", "date", {"company": companies})
-    totals = facts.groupBy("date", "company.entity_type", "company.control_type").agg(
-        F.count("*").alias("institutions"),
-        total(row_total(REVENUE_MEASURES)).alias("revenue"),
-        total("credit_operations_revenue").alias("credit_revenue"),
-        total(row_total(FEE_MEASURES)).alias("fee_revenue"),
-        total("net_income").alias("net_income"),
-    )
-    return totals.withColumn("margin", ratio("net_income", "revenue"))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import row_total
-from lastro.functions.columns import record
+from lastro.functions.columns import evaluated_once, record
 from lastro.functions.dates import parse_period
 from lastro.functions.tax_ids import ROOT_DIGITS, head_office_tax_id, tax_root
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.numbering import number_rows
-from lastro.operators.quality import screen
+from lastro.operators.quality import Screened, screen
 from lastro.runtime import run_together
+from lastro.schemas.rejects import REJECTED_STATEMENTS
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.statements import AMOUNT, MEASURES, NET_INCOME, REVENUE_COLUMNS, STATEMENTS
 from lastro.sources.tables import read_statements
@@ -21,7 +22,7 @@ from lastro.warehouse import Warehouse
 CLEAN_STATEMENTS = TableSpec(
     "statements",
     {"root": "string", "period": "date"}
-    | {column: kind for column, kind in STATEMENTS.types.items() if column not in ("codigo", "data")}
+    | STATEMENTS.types_without("codigo", "data")
     | {"source_rows": "bigint", "conflicting": "boolean"},
     key=("period",),
     partition_by=("period",),
@@ -42,7 +43,7 @@ def with_root_and_period(statements: DataFrame) -> DataFrame:
     return statements.withColumns({"root": tax_root("codigo"), "period": parse_period("data")})
 
 
-def screen_statements(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_statements(statements: DataFrame) -> Screened:
     """Split statement rows into those with a `root` and a `period`, which are added, and the others."""
     return screen(
         with_root_and_period(statements),
@@ -50,20 +51,14 @@ def screen_statements(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def one_per_period(statements: DataFrame) -> DataFrame:
-    """One statement per root and period, with the rows behind it and whether their figures conflict.
+def one_per_period(statements: DataFrame, *aggregates: Column, through: str = MEASURES[-1]) -> DataFrame:
+    """One statement per root and period, with its columns up to `through` and any aggregates of the rows behind it.
 
     Nothing tells which of several rows is newer, so the greatest is kept, which is at least repeatable.
     """
-    usable, _ = screen_statements(statements)
-    figures = record(MEASURES)
-    return greatest_per_key(
-        usable,
-        ["root", "period"],
-        STATEMENTS.columns,
-        F.count("*").alias("source_rows"),
-        (F.min(figures) != F.max(figures)).alias("conflicting"),
-    ).drop("codigo", "data")
+    columns = STATEMENTS.columns[: STATEMENTS.columns.index(through) + 1]
+    kept = greatest_per_key(screen_statements(statements).accepted, ["root", "period"], columns, *aggregates)
+    return kept.drop("codigo", "data")
 
 
 def revenue() -> Column:
@@ -73,11 +68,15 @@ def revenue() -> Column:
 
 def load_clean_statements(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store one statement per institution for each period given, in place of that period's earlier ones."""
-    _, unusable = screen_statements(statements)
+    cleaned = one_per_period(
+        statements.withColumn("figures", evaluated_once(record(MEASURES))),
+        F.count("*").alias("source_rows"),
+        (F.min("figures") != F.max("figures")).alias("conflicting"),
+    )
     stored, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(CLEAN_STATEMENTS).upsert(one_per_period(statements)),
-        lambda: warehouse.set_aside(CLEAN_STATEMENTS.name, unusable, key=["data"]),
+        lambda: warehouse.table(CLEAN_STATEMENTS).upsert(cleaned),
+        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected),
     )
     return stored
 
@@ -107,7 +106,7 @@ def institution_lookup(spark: SparkSession, data_dir: str, tax_id: str = "990004
     root = tax_id[:ROOT_DIGITS]
     # However a code is padded it contains the root's significant digits, and that test reaches the scan.
     narrowed = read_statements(spark, data_dir).where(F.col("codigo").contains(root.lstrip("0")))
-    reports = screen_statements(narrowed)[0].where(F.col("root") == root)
+    reports = screen_statements(narrowed).accepted.where(F.col("root") == root)
     spans = reports.groupBy("root", *IDENTITY).agg(
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),

@@ -9,7 +9,7 @@ from lastro.functions.columns import record
 from lastro.functions.tax_ids import tax_root
 from lastro.operators.combine import broadcast_if_few, union_all
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.statements import MEASURES, NET_INCOME, STATEMENTS, STATEMENT_FILES
+from lastro.schemas.statements import MEASURES, NET_INCOME, REPORT_KEY, REPORTS, STATEMENT_FILES, STATEMENTS
 from lastro.sources.reports import (
     EXPORT_COLUMNS,
     EXPORT_NAME,
@@ -22,17 +22,8 @@ from lastro.sources.reports import (
 from lastro.sources.tables import read_table
 from lastro.warehouse import Warehouse
 
-REPORT_KEY = ("folder", "file_name")
 DOWNLOAD_ORDER = ("downloaded_at", "file_id")
 
-# Besides its lines, each report has a receipt: a row with a null `line_no`. Receipts tell which download
-# is stored, and let a download without any lines withdraw those of the one before.
-REPORTS = TableSpec(
-    "statement_reports",
-    {column: kind for column, kind in STATEMENT_FILES.types.items() if column != "content"}
-    | {"line_no": "int", **STATEMENTS.types},
-    key=REPORT_KEY,
-)
 EXPORTS = TableSpec(
     "statement_exports", {"file_id": "bigint", "row_no": "int", **dict(list(STATEMENTS.types.items())[:EXPORT_COLUMNS])}
 )

@@ -41,7 +41,7 @@ def credit_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     A financial conglomerate counts as one competitor.
     """
     market = ["period", "state"]
-    lenders = one_per_period(read_statements(spark, data_dir)).where(F.col(CREDIT_REVENUE) > 0)
+    lenders = one_per_period(read_statements(spark, data_dir), through=CREDIT_REVENUE).where(F.col(CREDIT_REVENUE) > 0)
     group = trimmed("codigo_conglomerado_financeiro")
     competitors = lenders.groupBy(
         "period",

@@ -12,6 +12,7 @@ from lastro.functions.lines import split_lines
 from lastro.operators.combine import zip_by_position
 from lastro.plans.tolls.extracts import payment_rows, plaza_rows, vehicle_rows, write_csv
 from lastro.runtime import materialize, run_together
+from lastro.schemas.rejects import REJECTED_ARCHIVES
 from lastro.sources.archives import unpack_archives
 from lastro.sources.files import read_files
 from lastro.sources.text_tables import number_lines
@@ -33,7 +34,7 @@ def unpack_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     archives = read_files(warehouse.spark, folder).withColumnRenamed("file_id", "archive_id")
     unpacked = materialize(unpack_archives(archives))
     unreadable = unpacked.where("reason IS NOT NULL").select("archive_id", "reason")
-    warehouse.set_aside("toll_archives", archives.drop("content").join(unreadable, "archive_id"))
+    warehouse.set_aside(REJECTED_ARCHIVES, archives.drop("content").join(unreadable, "archive_id"))
     return unpacked.where("reason IS NULL").drop("reason")
 
 

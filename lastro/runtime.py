@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,6 +22,27 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage should have: the session's shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have readers list folders with one task per core, unless the session has its own setting for that.
+
+    By default Spark starts a task for every folder, which costs far more than listing it.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as the session names it.
 

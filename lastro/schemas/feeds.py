@@ -13,7 +13,7 @@ DATE_COLUMN = "data"
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """An API entity set and the staging table that it fills.
+    """An entity set of one of the API's services, and the staging table that it fills.
 
     `fields` maps each column to its API key, and `fallback_fields` to a second spelling of that key.
     A feed whose records carry no date of their own is dated by the time of the fetch. A feed with
@@ -24,6 +24,7 @@ class Feed:
     entity_set: str
     fields: Mapping[str, str]
     fallback_fields: Mapping[str, str] = field(default_factory=dict)
+    service: str = "Instituicoes_em_funcionamento/versao/v1"
     root_column: str = "cnpj"
     name_column: str = "nome_instituicao"
     dated_requests: bool = False
@@ -43,7 +44,7 @@ class Feed:
         return TableSpec(self.name, text_columns(self.fields) | load_time)
 
 
-# Entity sets and keys are those of the central bank's open-data API; columns are in table order.
+# Services, entity sets and keys are those of the central bank's open-data API; columns are in table order.
 BANKS = Feed(
     name="bancos",
     entity_set="SedesBancoComMultCE",
@@ -135,6 +136,7 @@ CONSORTIUM_ADMINS = Feed(
 BRANCHES = Feed(
     name="agencias",
     entity_set="Agencias",
+    service="Informes_Agencias/versao/v1",
     name_column="nome_da_instituicao",
     fields={
         "cnpj": "CnpjBase",
@@ -162,6 +164,7 @@ BRANCHES = Feed(
 REGISTRY = Feed(
     name="info_cadastral_entidades",
     entity_set="EntidadesSupervisionadas",
+    service="BcBase/versao/v2",
     root_column="cnpj_raiz",
     name_column="nome_entidade",
     dated_requests=True,
@@ -197,6 +200,9 @@ HEAD_OFFICE_FEEDS = (BANKS, CREDIT_UNIONS, FINANCE_COMPANIES, CONSORTIUM_ADMINS)
 ADDRESS_FEEDS = (*HEAD_OFFICE_FEEDS, BRANCHES)
 FEEDS = (*ADDRESS_FEEDS, REGISTRY)
 
+# The columns that all four head-office feeds share, and the segment; finance companies have exactly these.
+HEAD_OFFICE_COLUMNS = FINANCE_COMPANIES.business_columns
+
 # One row per API request, with the reply as it came.
 REPLIES = TableSpec(
     "feed_responses",

@@ -35,6 +35,10 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    def types_without(self, *columns: str) -> dict[str, str]:
+        """The types of all other columns, for declaring a table that is derived from this one."""
+        return {column: kind for column, kind in self.types.items() if column not in columns}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns, in order and with their types."""
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.types.items()))

@@ -86,3 +86,12 @@ STATEMENT_FILES = TableSpec(
         "content": "string",
     },
 )
+
+# The lines of the loaded reports. Each report also has a receipt: a row with a null `line_no`. Receipts tell
+# which download is stored, and let a download without any lines withdraw those of the one before.
+REPORT_KEY = ("folder", "file_name")
+REPORTS = TableSpec(
+    "statement_reports",
+    {**STATEMENT_FILES.types_without("content"), "line_no": "int", **STATEMENTS.types},
+    key=REPORT_KEY,
+)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from lastro.operators.combine import null_safe_join
 from lastro.operators.history import START, build_versions, daily_states, merge_versions
 from lastro.operators.numbering import highest_id, number_rows
 from lastro.operators.quality import interval_metrics, require_sound
-from lastro.runtime import materialize
+from lastro.runtime import materialize, run_together
 from lastro.schemas.star import HistorySpec
 from lastro.sinks.table import Table
 
@@ -33,30 +31,39 @@ class Dimension:
         """All versions as of now."""
         return self.versions.read()
 
-    def merge(self, observations: DataFrame) -> date | None:
-        """Apply a batch of observations and return its latest day, or None if it is empty.
+    def merge(self, observations: DataFrame) -> DataFrame:
+        """Apply a batch of observations, and return its winning one for each key and day.
 
         Only the keys whose history changes are written, in one commit that is checked first. A version
         keeps its id for as long as it keeps its start, and new ids continue the series. Merging a batch
         again changes nothing, so a stopped load is simply run again.
         """
         batch = self.observations.append(daily_states(observations, self.spec))
-        first_day, last_day = batch.agg(F.min("day"), F.max("day")).first()
-        if not self.versions.exists():
-            versions = build_versions(self.observations.read(), self.spec)
-            self.versions.replace(self._with_ids(versions, after=0), self._check)
-        elif first_day is not None:
-            self._revise(batch, first_day)
-        return last_day
+        if self.versions.exists():
+            self._revise(batch)
+        else:
+            # One shuffle by ranges of the key serves both the windows and the order of the ids.
+            in_order = self.observations.read().repartitionByRange(*self.spec.key)
+            self.versions.replace(self._with_ids(build_versions(in_order, self.spec), after=0), self._check)
+        return batch
+
+    def _revise(self, batch: DataFrame) -> None:
+        revised, last_id = run_together(
+            batch.sparkSession,
+            lambda: materialize(self._revised_histories(batch)),
+            lambda: highest_id(self.versions.read_with_hidden()),
+        )
+        if not revised.isEmpty():
+            added = self._with_ids(revised.where("id IS NULL"), after=last_id)
+            self.versions.upsert(revised.where("id IS NOT NULL").unionByName(added), self._check)
 
-    def _revise(self, batch: DataFrame, first_day: date) -> None:
+    def _revised_histories(self, batch: DataFrame) -> DataFrame:
+        """Rebuild the batch's keys from its first day on. Older observations are skipped by the scan."""
+        first_day = batch.agg(F.min("day")).first()[0]
         recent = self.observations.read().where(F.col("day") >= day_literal(first_day))
-        affected = null_safe_join(recent, batch.select(*self.spec.key).distinct(), self.spec.key, "left_semi")
-        revised = materialize(merge_versions(self.read(), affected, self.spec))
-        if revised.isEmpty():
-            return
-        added = self._with_ids(revised.where("id IS NULL"), after=highest_id(self.versions.read_with_hidden()))
-        self.versions.upsert(revised.where("id IS NOT NULL").unionByName(added), self._check)
+        keys = batch.select(*self.spec.key).distinct()
+        stored, states = (null_safe_join(rows, keys, self.spec.key, "left_semi") for rows in (self.read(), recent))
+        return merge_versions(stored, states, self.spec)
 
     def _with_ids(self, versions: DataFrame, after: int) -> DataFrame:
         return number_rows(versions, [*self.spec.key, START], "id", after)

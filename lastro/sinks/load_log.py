@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,11 @@ CONGLOMERATE_LOAD = Target(CONGLOMERATES.name, "trimestral")
 FACT_LOAD = Target(FACTS.name, "trimestral")
 
 
+def latest_day(rows: DataFrame, column: str = "day") -> date | None:
+    """The latest date in a column, or None if there is none."""
+    return rows.agg(F.max(column)).first()[0]
+
+
 def logged_days(log: DataFrame, target: Target) -> DataFrame:
     """The `load_date` of each dated entry of the target."""
     own = (F.col("table_name") == target.table_name) & (F.col("data_type") == target.data_type)
@@ -36,7 +40,7 @@ def logged_days(log: DataFrame, target: Target) -> DataFrame:
 
 def mark_of(log: DataFrame, target: Target) -> date | None:
     """The target's mark, or None if it was never loaded."""
-    return logged_days(log, target).agg(F.max("load_date")).first()[0]
+    return latest_day(logged_days(log, target), "load_date")
 
 
 class LoadLog(Table):
@@ -44,7 +48,6 @@ class LoadLog(Table):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, LOAD_LOG)
-        self._writing = Lock()  # Loads of different tables run side by side and share this log.
 
     def mark(self, target: Target, not_after: date | None = None) -> date | None:
         """The target's latest logged day, optionally among those up to `not_after`."""
@@ -60,5 +63,4 @@ class LoadLog(Table):
 
     def record_days(self, target: Target, days: DataFrame) -> None:
         """Log one entry for each `load_date`."""
-        with self._writing:
-            self.append(days.withColumns({column: F.lit(value) for column, value in target._asdict().items()}))
+        self.append(days.withColumns({column: F.lit(value) for column, value in target._asdict().items()}))

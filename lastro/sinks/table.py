@@ -1,19 +1,21 @@
 """A folder of Parquet or CSV files that can be changed safely.
 
 Spark cannot overwrite files that it is reading, and a stopped overwrite loses data. So every write goes
-to a new `commit=<n>` folder, which counts only once a marker file says how it relates to the earlier ones:
+to a new `commit=<time>` folder, which counts only once a marker file says how it relates to the earlier ones:
 
 * `_append` adds its rows;
 * `_upsert` also hides the earlier rows that share a key with one of its own;
 * `_replace` hides all earlier rows.
 
 A reader sees a whole write or none of it, and a DataFrame stays valid across later writes. Nothing is ever
-deleted here; `superseded` lists what a retention policy may expire. One writer at a time is assumed.
+deleted here; `superseded` lists what a retention policy may expire. Jobs may write different rows to one
+table at the same time, but a job that derives its rows from the table must be its only writer.
 """
 
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lastro import filesystem
 from lastro.operators.combine import null_safe_join
+from lastro.runtime import batched_listing, task_count
 from lastro.schemas.spec import TableSpec
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
@@ -92,13 +95,17 @@ class Table:
             raise ValueError(f"{self.spec.name} declares no key to upsert by.")
         written = self._write(rows, UPSERT, check)
         if list(self._live_commits().values()).count(UPSERT) >= UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read())
+            self.compact()
         return written
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make the rows, which may be computed from this table, its whole contents."""
         return self._write(rows, REPLACE, check)
 
+    def compact(self) -> None:
+        """Rewrite the table as one commit, so that readers no longer have to put many together."""
+        self.replace(self.read())
+
     def folders(self) -> list[str]:
         """The folders that readers use, oldest first."""
         return [self._folder(number) for number in self._live_commits()]
@@ -109,7 +116,7 @@ class Table:
         return [self._folder(n) for n in self._started_commits() if n not in live and n < max(live, default=0)]
 
     def _write(self, rows: DataFrame, kind: str, check: Check | None, *labels: str) -> DataFrame:
-        number = max(self._started_commits(), default=0) + 1
+        number = max(max(self._started_commits(), default=0) + 1, time.time_ns())
         writer = self._cluster(self.spec.conform(rows)).write.format(self.spec.file_format).options(**self._options)
         writer.partitionBy(*self.spec.partition_by).save(self._folder(number))
         written = self._scan([number]).selectExpr(*self.spec.columns)
@@ -123,15 +130,15 @@ class Table:
         """Give each task few partition folders to write, while a huge folder is shared by many tasks."""
         if not self.spec.partition_by:
             return rows
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(tasks, *self.spec.partition_by, F.xxhash64(*self.spec.columns))
+        return rows.repartitionByRange(task_count(self.spark), *self.spec.partition_by, F.xxhash64(*self.spec.columns))
 
     def _scan(self, commits: Iterable[int]) -> DataFrame:
-        reader = self.spark.read.format(self.spec.file_format).schema(f"{self.spec.ddl}, commit int")
+        reader = self.spark.read.format(self.spec.file_format).schema(f"{self.spec.ddl}, commit bigint")
         folders = [self._folder(number) for number in commits]
         if folders:
             reader = reader.options(basePath=self.path, **self._options)
-        return reader.load(folders)
+        with batched_listing(self.spark):
+            return reader.load(folders)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"

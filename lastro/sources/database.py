@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Environment variables and the JDBC options that they set.
 ENVIRONMENT = {
@@ -35,7 +35,10 @@ class Database:
         return cls(options.pop("url"), options) if "url" in options else None
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add the rows to the table, creating it if it is absent."""
+        """Add the rows to the table, creating it if it is absent.
+
+        Each task is one transaction, so a task that is lost on the way leaves no rows and can run again.
+        """
         self._write(rows, table, "append")
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
@@ -43,7 +46,7 @@ class Database:
         self._write(rows, table, "overwrite")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """Read the table, in parallel ranges of the integer, date or time column `split_by` if one is named.
+        """Read the table, in parallel ranges of the column `split_by` if one is named.
 
         Filters and column choices on the result are sent to the database.
         """
@@ -59,17 +62,22 @@ class Database:
         rows.write.jdbc(self.url, table, mode, options)
 
     def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
-        """Conditions that every row meets exactly once, nulls included.
+        """Conditions that every row meets exactly once, nulls included, whatever order the database gives text.
 
-        Spark's own `partitionColumn` does not accept times without a zone, which is what load times are.
+        Each covers about as many distinct values. Spark's own `partitionColumn` cuts equal widths, which one
+        stray date would spoil, and accepts neither text nor times without a zone.
         """
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        name = dialect.quoteIdentifier(column)
-        bounds = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) bounds"
-        low, high = spark.read.jdbc(self.url, bounds, properties=self._options).first()
-        if low == high or self.connections < 2:
+        name = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+        distinct = f"(SELECT DISTINCT {name} FROM {table} WHERE {name} IS NOT NULL) distinct_values"
+        spread = self.read(spark, distinct).repartitionByRange(self.connections, column)
+        starts = spread.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).take(self.connections)
+        cuts = [_literal(start) for start in sorted(row.start for row in starts)[1:]]
+        if not cuts:
             return None
-        cuts = sorted({low + (high - low) * step // self.connections for step in range(1, self.connections)})
-        literals = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
-        between = (f"{name} >= {start} AND {name} < {end}" for start, end in pairwise(literals))
-        return [f"{name} < {literals[0]} OR {name} IS NULL", *between, f"{name} >= {literals[-1]}"]
+        passed = [f"{name} >= {cut}" for cut in cuts]
+        below = (" AND ".join([*passed[:index], f"{name} < {cut}"]) for index, cut in enumerate(cuts))
+        return [*below, f"({' AND '.join(passed)}) OR {name} IS NULL"]
+
+
+def _literal(value: object) -> str:
+    return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import filesystem
+from lastro.runtime import batched_listing, materialize, task_count
 
 STAMP_TIME_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
 STAMPED_NAME = r"\A(-?[0-9]+)@([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{6}\.[0-9]{6})@(.*)\z"
@@ -28,12 +29,11 @@ def read_files(spark: SparkSession, root: str, name_glob: str = "*") -> DataFram
     `folder` is relative to `root`. A file without a stamp arrived when it was last modified, and its id
     is a hash of its path and that time. Files whose name does not match the glob are never opened.
     """
-    found = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
-        .load(root)
-    )
-    files = found.select(_bare_path(F.col("_metadata.file_path")), "modificationTime", "content")
+    reader = spark.read.format("binaryFile")
+    with batched_listing(spark):
+        found = reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
+    # Spark puts at most 32 files in a task, however small they are, and each task would write a file of its own.
+    files = found.select(_bare_path("_metadata.file_path"), "modificationTime", "content").coalesce(task_count(spark))
     root_path = re.sub(URI_PREFIX, "", filesystem.qualified(spark, root)).rstrip("/")
     relative = F.substr("path", F.lit(len(root_path) + 2))
     name = F.substring_index("path", "/", -1)
@@ -62,12 +62,12 @@ def as_text(content: str) -> Column:
 
 def _empty_files(found: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spark lists empty files but scans none, and an empty download must still be seen and reported."""
-    listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(_bare_path(F.col("uri"))).join(scanned.select("path"), "path", "left_anti")
+    listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(found), "string")}))
+    empty = materialize(listed.select(_bare_path("uri")).join(scanned.select("path"), "path", "left_anti"))
     return empty.withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
 
 
-def _bare_path(uri: Column) -> Column:
+def _bare_path(uri: str) -> Column:
     return _percent_decoded(F.regexp_replace(uri, URI_PREFIX, "")).alias("path")
 
 

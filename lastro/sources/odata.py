@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import parse_day
-from lastro.operators.combine import union_all
 from lastro.runtime import materialize
 from lastro.schemas.feeds import FEEDS, REPLIES, Feed
 from lastro.sinks.files import land_files
 from lastro.sources.files import as_text, read_files
 from lastro.sources.http import fetch_urls
-from lastro.sources.replies import CAPPED, HTTP_ERROR, HTTP_OK, MALFORMED, feed_records, judge_replies
+from lastro.sources.replies import (
+    CAPPED,
+    HTTP_ERROR,
+    HTTP_OK,
+    MALFORMED,
+    feed_records,
+    judge_replies,
+    replies_of,
+    reply_records,
+)
 
 DEFAULT_ROW_CAP = 100_000
 
@@ -28,8 +36,9 @@ RECORDED_NAME = r"\A([^_]*)(?:_top(-?[0-9]+))?(?:_http(-?[0-9]+))?\.json\z"
 class ODataSource:
     """The entity sets under one base address.
 
-    `base` is an `http(s)` service root, or a folder of recorded replies. `entity_sets` and `as_of_dates`
-    choose what is read: by default all six entity sets, and every recorded day or, live, today's snapshot.
+    `base` is the `http(s)` address that the API's services lie under, or a folder of recorded replies.
+    `entity_sets` and `as_of_dates` choose what is read: by default all six entity sets, and every recorded
+    day or, live, today's snapshot.
     `row_cap` is the most records taken from one reply, on top of the cap that a recorded request had.
     """
 
@@ -59,7 +68,7 @@ class ODataSource:
         cap = DEFAULT_ROW_CAP if self.row_cap is None else self.row_cap
         days = self.as_of_dates or [datetime.now(UTC).date()]
         requests = [
-            (feed.entity_set, day, cap, request_url(self.base, feed.entity_set, day, cap))
+            (feed.entity_set, day, cap, request_url(self.base, feed, day, cap))
             for feed in self.feeds
             for day in (days if feed.dated_requests else [None])
         ]
@@ -85,30 +94,30 @@ def records_within_cap(replies: DataFrame, feed: Feed) -> DataFrame:
     return feed_records(replies, feed).where("position <= row_cap")
 
 
-def institutions_within_cap(replies: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The tax root and name of every record, under one schema for all entity sets."""
-    return union_all(
-        records_within_cap(replies, feed).selectExpr(
-            "response_id",
-            "position",
-            "entity_set",
-            "as_of_date",
-            f"{feed.root_column} AS cnpj",
-            f"{feed.name_column} AS name",
-        )
-        for feed in feeds
+def institutions_within_cap(replies: DataFrame) -> DataFrame:
+    """The tax root and name of every record, under one schema for all entity sets and in one pass."""
+    keys = {
+        "cnpj": {feed.entity_set: feed.fields[feed.root_column] for feed in FEEDS},
+        "name": {feed.entity_set: feed.fields[feed.name_column] for feed in FEEDS},
+    }
+    records = reply_records(replies_of(replies, *FEEDS), {key: key for own in keys.values() for key in own.values()})
+    values = (
+        F.coalesce(*(F.when(F.col("entity_set") == name, F.col(key)) for name, key in own.items())).alias(column)
+        for column, own in keys.items()
     )
+    return records.where("position <= row_cap").select("response_id", "position", "entity_set", "as_of_date", *values)
 
 
 def incomplete_replies(replies: DataFrame) -> DataFrame:
-    """The requests to make again: those that failed, and those whose reply reached its cap."""
-    return judge_replies(replies).where(F.col("verdict").isin(HTTP_ERROR, MALFORMED, CAPPED)).drop("body")
+    """The requests to make again, with a `reason`: those that failed, and those whose reply reached its cap."""
+    judged = judge_replies(replies).withColumnRenamed("verdict", "reason")
+    return judged.where(F.col("reason").isin(HTTP_ERROR, MALFORMED, CAPPED)).drop("body")
 
 
-def request_url(base: str, entity_set: str, as_of: date | None, row_cap: int) -> str:
+def request_url(base: str, feed: Feed, as_of: date | None, row_cap: int) -> str:
     """The address of one request. The API wants snapshot days month first."""
     snapshot = f"(dataBase=@dataBase)?@dataBase='{as_of:%m-%d-%Y}'&" if as_of else "?"
-    return f"{base.rstrip('/')}/{entity_set}{snapshot}$top={row_cap}&$format=json"
+    return f"{base.rstrip('/')}/{feed.service}/odata/{feed.entity_set}{snapshot}$top={row_cap}&$format=json"
 
 
 def fetch_replies(requests: DataFrame, timeout_seconds: float) -> DataFrame:

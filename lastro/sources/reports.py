@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.amounts import BRAZILIAN, PLAIN, NumberFormat, parse_amount
 from lastro.functions.lines import LINE_END, before_line, filled_lines, split_fields
-from lastro.functions.text import is_filled
+from lastro.functions.text import is_filled, non_empty
 from lastro.schemas.statements import DESCRIPTORS, MEASURES
 from lastro.sources.files import as_text, read_files
 from lastro.sources.text_tables import number_lines
@@ -51,12 +51,16 @@ def export_rows(files: DataFrame, rows: int = EXPORT_ROWS, columns: int = EXPORT
 
 
 def _typed(lines: DataFrame, fields: Column, measures: Sequence[str], number_format: NumberFormat) -> DataFrame:
-    written = F.slice("_fields", len(DESCRIPTORS) + 1, len(measures))
-    parsed = lines.withColumn("_fields", fields).withColumn(
-        "_amounts", F.transform(written, lambda text: parse_amount(text, number_format))
+    texts = F.slice("_fields", 1, len(DESCRIPTORS))
+    figures = F.slice("_fields", len(DESCRIPTORS) + 1, len(measures))
+    parsed = lines.withColumn("_fields", fields).withColumns(
+        {
+            "_texts": F.transform(texts, non_empty),
+            "_amounts": F.transform(figures, lambda text: parse_amount(text, number_format)),
+        }
     )
     return parsed.selectExpr(
         *(column for column in lines.columns if column != "line"),
-        *(f"nullif(get(_fields, {index}), '') AS {column}" for index, column in enumerate(DESCRIPTORS)),
+        *(f"get(_texts, {index}) AS {column}" for index, column in enumerate(DESCRIPTORS)),
         *(f"get(_amounts, {index}) AS {column}" for index, column in enumerate(measures)),
     )

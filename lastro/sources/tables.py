@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro import filesystem
-from lastro.operators.combine import tagged_union
+from lastro.operators.combine import tagged_union, union_all
 from lastro.schemas.feeds import ADDRESS_FEEDS, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.statements import STATEMENTS
+from lastro.schemas.statements import REPORTS, STATEMENTS
 from lastro.sinks.table import Table
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Tell whether `read_table` would find the table."""
+    return filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet") or Table(spark, data_dir, spec).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read `<name>.parquet`, a file or a folder, or else the stored table of a warehouse rooted at `data_dir`."""
     plain = f"{data_dir}/{spec.name}.parquet"
@@ -25,6 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return stored.read()
 
 
+def create_views(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> None:
+    """Offer those of the tables that the folder has to SQL, each under its own name."""
+    for spec in specs:
+        if has_table(spark, data_dir, spec):
+            read_table(spark, data_dir, spec).createOrReplaceTempView(spec.name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """Read `<name>.parquet` as a stream; if it is a folder, files that are added later are picked up."""
     reader = spark.readStream.schema(spec.ddl)
@@ -40,8 +52,12 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement table as it was loaded, with repeats and bad rows."""
-    return read_table(spark, data_dir, STATEMENTS)
+    """All statements as they were loaded, with repeats and bad rows: the statement table and any loaded reports."""
+    reports = Table(spark, data_dir, REPORTS)
+    if not reports.exists():
+        return read_table(spark, data_dir, STATEMENTS)
+    earlier = [read_table(spark, data_dir, STATEMENTS)] if has_table(spark, data_dir, STATEMENTS) else []
+    return union_all([*earlier, STATEMENTS.conform(reports.read().where("line_no IS NOT NULL"))])
 
 
 def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +12,7 @@ from lastro.operators.combine import tagged_union
 from lastro.operators.dedup import greatest_per_key
 from lastro.plans.addresses.dimension import head_office_observations
 from lastro.plans.companies.registry import ENTITY_CODE, dated_entities
-from lastro.plans.ingest.feeds import ingest_feed
-from lastro.runtime import run_together
+from lastro.plans.ingest.feeds import ingest_feeds
 from lastro.schemas.feeds import FEEDS, REGISTRY, REPLIES
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.sources.tables import read_table, stream_head_offices, stream_table
@@ -45,17 +42,14 @@ WEEKLY_VOLUME = TableSpec(
     key=WEEK,
 )
 # Each batch's figures per week and institution, from which a week's distinct institutions are counted exactly.
-WEEKLY_PARTS = TableSpec(
-    "weekly_feed_volume_parts",
-    {"cnpj": "string"} | {column: kind for column, kind in WEEKLY_VOLUME.types.items() if column != "institutions"},
-)
+WEEKLY_PARTS = TableSpec("weekly_feed_volume_parts", {"cnpj": "string", **WEEKLY_VOLUME.types_without("institutions")})
 
 
 def start_feed_ingest(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep all six staging tables up to date from a stream of replies, storing each unseen record once."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        run_together(batch.sparkSession, *(partial(ingest_feed, batch, feed, warehouse) for feed in FEEDS))
+        ingest_feeds(batch, FEEDS, warehouse)
 
     return start_stream(replies, warehouse, "feed_ingest", apply_batch, every)
 
@@ -118,6 +112,12 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staging table and institution, the rows that the stream of replies added and the rows now stored."""
     warehouse = Warehouse.scratch(spark).adopt(data_dir, *(feed.table for feed in FEEDS))
     start_feed_ingest(stream_table(spark, data_dir, REPLIES), warehouse).awaitTermination()
+    return staging_growth(data_dir, warehouse)
+
+
+def staging_growth(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """The institutions that have more staged rows in the warehouse than in the folder that it started from."""
+    spark = warehouse.spark
     rows = tagged_union({"before": _staged_roots(spark, data_dir), "after": _staged_roots(spark, warehouse.root)})
     before, after = (F.count_if(F.col("source") == moment) for moment in ("before", "after"))
     counted = rows.groupBy("target", "cnpj").agg((after - before).alias("added_rows"), after.alias("stored_rows"))

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lastro.functions.amounts import total
 from lastro.functions.dates import parse_period
 from lastro.operators.dedup import greatest_per_key
-from lastro.plans.statements.loading import REPORT_KEY, load_reports
+from lastro.plans.statements.loading import load_reports
 from lastro.plans.tolls.consolidation import consolidate, text_extracts
 from lastro.runtime import materialize
 from lastro.schemas.spec import TableSpec, text_columns
-from lastro.schemas.statements import LINES, NET_INCOME, STATEMENT_FILES, TOTAL
+from lastro.schemas.statements import LINES, NET_INCOME, REPORT_KEY, STATEMENT_FILES, TOTAL
 from lastro.schemas.tolls import DELIVERY_FILES, PAYMENT_SPANS, PLAZA_HEADERS, TOLL_FILES, VEHICLE_HEADERS
 from lastro.sources.tables import stream_table
 from lastro.streaming.runner import start_stream

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +42,10 @@ class Warehouse:
         )
         return self
 
-    def set_aside(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Keep rows that a load could not use, under `rejected/<name>`.
-
-        They replace the earlier ones with the same key, or all earlier ones if there is no key,
-        so a rerun sets nothing aside twice.
-        """
-        table = self.rejected(name, rows, key)
-        return table.upsert(rows) if key else table.replace(rows)
-
-    def rejected(self, name: str, like: DataFrame, key: Sequence[str] = ()) -> Table:
-        """The table of rows set aside under the name."""
-        return Table(self.spark, f"{self.root}/rejected", TableSpec.like(name, like, key=tuple(key)))
+    def set_aside(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Keep rows that a load could not use, in place of those that an earlier run set aside from that input."""
+        table = self.table(spec)
+        return table.upsert(rows) if spec.key else table.replace(rows)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the named stream keeps its progress: beside the tables that it writes."""
