@@ -12,21 +12,23 @@ from pyspark.sql import SparkSession
 from lastro.operators import combine
 from lastro.session import build_session
 from lastro.warehouse import Warehouse
-from tests.support.compare import configured
+from tests.support.builders import write_tables
+from tests.support.compare import SPREAD_OUT, configured
+from tests.support.hostile import hostile_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def datasets(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """Three folders of all input tables: realistic ones, awkward ones and empty ones."""
+    return {
+        "sample": data_root / "sf0.01",
+        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -45,6 +57,5 @@ def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Ite
     """Treat small data as large: keep all shuffle partitions, broadcast nothing unasked and salt early."""
     monkeypatch.setattr(combine, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(combine, "BROADCAST_ROWS", 0)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, settings):
+    with configured(spark, SPREAD_OUT):
         yield

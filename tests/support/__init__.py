@@ -1 +1,5 @@
 """Builders and assertions shared by the tests. All names, addresses and figures in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -17,23 +17,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.schemas.feeds import FEEDS, REPLIES, Feed
+from lastro.operators.combine import tagged_union
+from lastro.schemas.feeds import BANKS, Feed
+from lastro.schemas.inputs import INPUT_TABLES
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.star import LOAD_LOG
-from lastro.schemas.statements import LINES, STATEMENTS, STATEMENT_FILES
-from lastro.schemas.tolls import TOLL_ARCHIVES, TOLL_FILES
+from lastro.schemas.statements import LINES
 from lastro.sources.reports import REPORT_FOOTER
 
-INPUT_TABLES = (
-    *(feed.table for feed in FEEDS),
-    REPLIES,
-    STATEMENTS,
-    STATEMENT_FILES,
-    LOAD_LOG,
-    TOLL_ARCHIVES,
-    TOLL_FILES,
-)
-
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -56,6 +46,17 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows), spec.ddl)
 
 
+def table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples, for a schema written as `name type, name type`."""
+    spec = TableSpec("rows", dict(column.split() for column in ddl.split(", ")))
+    return frame(spark, spec, (dict(zip(spec.columns, row, strict=True)) for row in rows))
+
+
+def head_offices(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    """Staged bank rows, as they are read together with the other head offices."""
+    return tagged_union({BANKS.name: frame(spark, BANKS.table, rows)})
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> Path:
     """Write all input tables to a folder; those that are not given are empty."""
     folder.mkdir(exist_ok=True)

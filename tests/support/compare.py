@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from lastro.runtime import run_together
 
 # DuckDB's names for the types that Spark calls otherwise.
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Settings under which small data is shuffled and joined as large data would be.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Steps that no plan may have: row-at-a-time Python, and joins that pair all rows.
+FORBIDDEN_STEPS = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function gives for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return dict(rows.select("text", function("text")).collect())
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as tuples in a fixed order."""
@@ -45,6 +61,29 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, datasets: Mapping[str, Path]) -> None:
+    """Run the query on all datasets at once. The awkward one gets many partitions and a time zone with summer time."""
+    elsewhere = spark.newSession()
+    for name, value in {**SPREAD_OUT, "spark.sql.session.timeZone": "America/Sao_Paulo"}.items():
+        elsewhere.conf.set(name, value)
+
+    def check(dataset: str, folder: Path) -> None:
+        try:
+            result = query(elsewhere if dataset == "hostile" else spark, str(folder))
+            assert_matches_sql(result, sql, folder)
+            assert not [step for step in FORBIDDEN_STEPS if step in plan_of(result)]
+        except Exception as error:
+            error.add_note(f"on the {dataset} tables")
+            raise
+
+    run_together(spark, *(partial(check, *dataset) for dataset in datasets.items()))
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task holds."""
+    return max(size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

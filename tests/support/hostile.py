@@ -14,7 +14,7 @@ from random import Random
 from lastro.schemas.feeds import BRANCHES, FEEDS, HEAD_OFFICE_FEEDS, REGISTRY, REPLIES, Feed
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import LOAD_LOG
-from lastro.schemas.statements import MEASURES, STATEMENTS, STATEMENT_FILES
+from lastro.schemas.statements import MEASURES, STATEMENT_FILES, STATEMENTS
 from lastro.schemas.tolls import (
     PAYMENT_FILE,
     PLAZA_FILE,
