@@ -26,7 +26,8 @@ def toll_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "plaza": (PLAZA_FILE, plaza_rows(files, rowid_header)),
         "payment": (PAYMENT_FILE, payment_rows(files, {"rowid": PAYMENT_ROWID_SPAN})),
     }
-    ids = [rows.select(*POSITION, F.coalesce("rowid", F.lit("")).alias(kind)) for kind, (_, rows) in kinds.items()]
+    rowid = F.coalesce(F.trim("rowid"), F.lit(""))
+    ids = [rows.select(*POSITION, rowid.alias(kind)) for kind, (_, rows) in kinds.items()]
     aligned = (F.col("vehicle") == F.col("plaza")) & (F.col("plaza") == F.col("payment"))
     misaligned_at = F.when(aligned, None).otherwise(F.col("line_no"))
     findings = (

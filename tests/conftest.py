@@ -42,7 +42,7 @@ def datasets(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[
     """Three folders of all input tables: realistic ones, awkward ones and empty ones."""
     return {
         "sample": data_root / "sf0.01",
-        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1)),
+        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1, families=20)),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

@@ -1,4 +1,4 @@
-"""A small set of input tables drawn from awkward values.
+"""Input tables drawn from awkward values.
 
 Everything here is made up and corrupted on purpose. The pools are small, so that repeats, same-day ties
 and changes that are undone are common.
@@ -29,8 +29,7 @@ from lastro.sources.reports import EXPORT_NAME, REPORT_FOOTER
 from tests.support.builders import download, payment_line, reply, tar_archive, toll_file, zip_archive
 
 BLANKS = [None, "", "  "]
-ROOTS = ["00000000", "00000001", "00000002", "00000003", "99000417", "1", " 2 ", "77", "00000078"]
-CODES = [*ROOTS * 3, *BLANKS, "123456789", "12A", "1.234", "12\n", "١٢"]
+BAD_CODES = [*BLANKS, "123456789", "12A", "1.234", "12\n", "١٢"]
 NAMES = [
     *BLANKS,
     "Banco São João S.A.",
@@ -90,9 +89,6 @@ BAD_BODIES = [
 ]
 
 POOLS = {
-    **dict.fromkeys(("cnpj", "codigo"), [*CODES, "404", "00000404"]),
-    "cnpj_raiz": CODES,
-    "filiacao": [*CODES, "500"],
     **dict.fromkeys(("nome", "nome_instituicao", "nome_entidade", "instituicao", "complemento"), NAMES),
     **dict.fromkeys(("municipio", "descricao_situacao", "conglomerado"), [*BLANKS, "Belém", " BELÉM", "Natal", "Rio"]),
     "endereco": STREETS,
@@ -100,40 +96,61 @@ POOLS = {
     "sequencial_cnpj": [*BLANKS, "0001", "1", "0002", "0002", "12345"],
     "digitos_verificadores_cnpj": [None, "91", "36", "00"],
     "numero": [*BLANKS, " 12 ", "S/N", "12A", "1234567890"],
-    "email": [*BLANKS * 30, "a@mail.example", " A@MAIL.EXAMPLE"],
-    "telefone": [*BLANKS * 10, "1", "11"],
-    "codigo_conglomerado_financeiro": [*BLANKS * 20, "1", " 1", "00000002"],
-    "codigo_conglomerado_prudencial": [*BLANKS * 30, "1"],
     **dict.fromkeys(MEASURES, AMOUNTS),
 }
 OTHER_VALUES = [None, "", " 1", "1", "1", "11", "é"]
 
 
-def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for every input table."""
+def hostile_tables(seed: int, families: int = 1) -> dict[str, list[dict]]:
+    """Rows for every input table, on some unrelated families of a few institutions each."""
     random = Random(seed)
-    tables = {feed.name: _rows(random, feed.table, 40, [*TIMES, None]) for feed in HEAD_OFFICE_FEEDS}
-    tables |= {feed.name: _rows(random, feed.table, 150, DAY_TEXTS) for feed in (BRANCHES, REGISTRY)}
     marks = [("2023-06-30", HEAD_OFFICE_LOAD), ("2020-01-01", HEAD_OFFICE_LOAD), ("2023-03-31", BRANCH_LOAD)]
-    deliveries = [_delivery(random) for _ in range(14)]
+    log = [{"load_date": date.fromisoformat(day), **target._asdict()} for day, target in marks]
+    parts = [_family(random, family) for family in range(families)]
+    tables = {name: [row for part in parts for row in part[name]] for name in parts[0]}
+    return tables | {LOAD_LOG.name: [*log, COMPANY_LOAD._asdict()]}
+
+
+def _family(random: Random, family: int) -> dict[str, list[dict]]:
+    pools, size = POOLS | _linking_pools(family), 40 // (family % 4 + 1)
+    tables = {feed.name: _rows(random, feed.table, size, pools, [*TIMES, None]) for feed in HEAD_OFFICE_FEEDS}
+    tables |= {feed.name: _rows(random, feed.table, size * 4, pools, DAY_TEXTS) for feed in (BRANCHES, REGISTRY)}
+    deliveries = {family * 100 + number: _delivery(random) for number in range(14)}
     return tables | {
-        STATEMENTS.name: _rows(random, STATEMENTS, 150, PERIOD_TEXTS),
-        LOAD_LOG.name: [
-            *({"load_date": date.fromisoformat(day), **target._asdict()} for day, target in marks),
-            COMPANY_LOAD._asdict(),
-        ],
+        STATEMENTS.name: _rows(random, STATEMENTS, size * 4, pools, PERIOD_TEXTS),
         REPLIES.name: [_reply(random, feed, tables[feed.name], day) for feed in FEEDS for day in [1, 1, 2, 2, 3, 3, 4]],
-        STATEMENT_FILES.name: [_download(random) for _ in range(30)],
-        TOLL_FILES.name: [toll_file(number, *file) for number, files in enumerate(deliveries) for file in files],
-        TOLL_ARCHIVES.name: [_archive(random, number, files) for number, files in enumerate(deliveries)],
+        STATEMENT_FILES.name: [_download(random, family) for _ in range(30)],
+        TOLL_FILES.name: [toll_file(number, *file) for number, files in deliveries.items() for file in files],
+        TOLL_ARCHIVES.name: [_archive(random, number, files) for number, files in deliveries.items()],
+    }
+
+
+def _linking_pools(family: int) -> dict[str, list]:
+    """The values that tie the rows of one family together."""
+    one, two, three, four, five, unregistered, missing = range(family * 100, family * 100 + 7)
+    roots = [*(f"{root:08}" for root in (one, two, three, five, 99000417 + family)), f"{two}", f" {three} ", f"{four}"]
+    codes = [*roots * 3, *BAD_CODES]
+    return {
+        **dict.fromkeys(("cnpj", "codigo"), [*codes, f"{unregistered}", f"{unregistered:08}"]),
+        "cnpj_raiz": codes,
+        "codigo_cadastro_bacen": [*BLANKS, *roots],
+        "filiacao": [*codes, f"{missing}"],
+        "email": [*BLANKS * 30, f"a{family}@mail.example", f" A{family}@MAIL.EXAMPLE"],
+        "telefone": [*BLANKS * 10, f"{family}1", f"1{family}1"],
+        "codigo_conglomerado_financeiro": [*BLANKS * 20, f"{two}", f" {two}", f"{three:08}"],
+        "codigo_conglomerado_prudencial": [*BLANKS * 30, f"{two}"],
     }
 
 
-def _rows(random: Random, spec: TableSpec, size: int, dates: list) -> list[dict]:
-    pools = POOLS | {"data": dates}
+def _rows(random: Random, spec: TableSpec, size: int, pools: dict[str, list], dates: list) -> list[dict]:
+    pools = pools | {"data": dates}
     rows = [{column: random.choice(pools.get(column, OTHER_VALUES)) for column in spec.columns} for _ in range(size)]
     seen_again = [row | {"data": random.choice(dates)} for row in random.choices(rows, k=size)]
-    return [*rows, *seen_again, *random.choices(rows, k=size // 5)]
+    retouched = [
+        row | {column: random.choice(pools.get(column, OTHER_VALUES))}
+        for row, column in zip(random.choices(rows, k=size // 2), random.choices(spec.columns, k=size), strict=False)
+    ]
+    return [*rows, *seen_again, *retouched, *random.choices(rows, k=size // 5)]
 
 
 def _reply(random: Random, feed: Feed, staged: list[dict], day: int) -> dict:
@@ -149,7 +166,7 @@ def _reply(random: Random, feed: Feed, staged: list[dict], day: int) -> dict:
     return answer | random.choice([{}] * 6 + flaws)
 
 
-def _download(random: Random) -> dict:
+def _download(random: Random, family: int) -> dict:
     name = random.choice(["dados_03-2023.csv", "dados_06-2023.csv", "dados_a b%.csv", "dados_.csv.tmp", EXPORT_NAME])
     separator = "," if name == EXPORT_NAME else ";"
     lines = ["\N{BYTE ORDER MARK}title", "", "header"]
@@ -159,7 +176,7 @@ def _download(random: Random) -> dict:
         fields += random.choices(AMOUNT_TEXTS, k=random.choice([0, 30, 30, 33]))
         lines.append(random.choice([separator.join(fields)] * 10 + ["", "   ", f"{REPORT_FOOTER};;"]))
     content = random.choice(["\n", "\r\n"]).join(lines) + random.choice(["", "\n"])
-    folder = random.choice(["lote", "_lote é+1", ""])
+    folder = random.choice([f"lote{family}", f"_lote é+{family}", ""])
     return download(f"2024-06-0{random.randrange(1, 4)}", random.choice([content] * 6 + [""]), name, folder)
 
 
