@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from argparse import SUPPRESS, ArgumentParser
+import logging
+from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,7 +20,7 @@ from lastro.warehouse import Warehouse
 SHOWN_ROWS = 40
 
 ARGUMENTS = {
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "load": {"choices": list(STREAMS)},
     "statement": {"help": "the SQL text"},
     "tax_id": {"help": "the 14 digits of a head office's tax ID"},
@@ -28,8 +29,8 @@ ARGUMENTS = {
 OPTIONS = {
     "data": {"help": "the folder of input tables, which may be a warehouse"},
     "warehouse": {"help": "the root folder of the warehouse"},
-    "folder": {"help": "the folder of input files, searched to any depth"},
-    "base": {"help": "the address that the API's services lie under, or a folder of recorded replies"},
+    "folder": {"help": "a folder of files, with any subfolders"},
+    "base": {"help": "the address that the API's services lie under, or a folder of kept replies"},
     "feeds": {"nargs": "+", "choices": [feed.name for feed in FEEDS], "help": "default: all"},
     "tables": {"nargs": "+", "choices": [spec.name for spec in STAGED_TABLES], "help": "default: all"},
     "as_of": {"nargs": "+", "type": date.fromisoformat, "help": "the days of the registry snapshots to ask for"},
@@ -51,12 +52,15 @@ def build_parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         _add_parameters(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    _list_queries(subparsers.choices["query"])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is written to `--output`, or else its first rows are shown."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lastro").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     output, file_format = options.pop("output", None), options.pop("format", None)
     if "warehouse" in options:
@@ -68,6 +72,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
+def _list_queries(parser: ArgumentParser) -> None:
+    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in sorted(all_queries().items()))
+    parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, "\n".join(["queries:", *summaries])
+
+
 def _add_parameters(parser: ArgumentParser, command: Command) -> None:
     signature = inspect.signature(command)
     for name, parameter in list(signature.parameters.items())[1:]:

@@ -14,13 +14,13 @@ from lastro.functions.dates import within_days
 from lastro.plans.addresses.daily_run import run_days
 from lastro.plans.addresses.dimension import load_addresses, load_new_addresses, refresh_current_addresses
 from lastro.plans.audits.reconciliation import deliver_reconciliation
-from lastro.plans.companies.dimension import load_companies, merge_snapshots
+from lastro.plans.companies.dimension import load_companies, load_new_companies, merge_snapshots
 from lastro.plans.ingest.backfill import SNAPSHOTS, backfill, land_snapshots
-from lastro.plans.ingest.bronze import collect_feeds
+from lastro.plans.ingest.bronze import collect_feeds, read_replies
 from lastro.plans.ingest.database import import_tables
 from lastro.plans.ingest.feeds import ingest_daily
 from lastro.plans.ingest.staging import compact_branches, load_head_offices
-from lastro.plans.star.build import build_star, copy_star, current_star
+from lastro.plans.star.build import build_star, copy_star, current_star, load_star
 from lastro.plans.star.reports import star_report
 from lastro.plans.statements.cleaning import export_sorted, institution_lookup, load_clean_statements
 from lastro.plans.statements.loading import load_export_folder, load_report_folder
@@ -34,7 +34,7 @@ from lastro.schemas.star import LOAD_LOG, STAR_TABLES
 from lastro.schemas.statements import REPORTS, STATEMENT_FILES
 from lastro.schemas.tolls import TOLL_FILES
 from lastro.sources.database import Database
-from lastro.sources.odata import ODataSource
+from lastro.sources.odata import ODataSource, record_replies
 from lastro.sources.tables import (
     create_views,
     read_head_offices,
@@ -92,7 +92,7 @@ def ingest(
     last_day: date | None = None,
 ) -> None:
     """Add the records that staging has never seen, from the replies fetched on the given days."""
-    replies = read_table(spark, data, REPLIES).where(within_days("fetched_at", first_day, last_day))
+    replies = read_replies(spark, data, first_day, last_day)
     ingest_daily(replies, [feed for feed in FEEDS if not feeds or feed.name in feeds], warehouse)
 
 
@@ -149,13 +149,14 @@ def daily(
     spark: SparkSession, data: str, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
 ) -> None:
     """Ingest the four head-office feeds, then load their addresses if all four have answered."""
-    run_days(read_table(spark, data, REPLIES), warehouse, first_day, last_day)
+    run_days(read_replies(spark, data, first_day, last_day), warehouse)
 
 
 @command
-def companies(spark: SparkSession, data: str, warehouse: Warehouse) -> None:
-    """Merge the staged registry into the company history."""
-    load_companies(read_registry(spark, data), warehouse)
+def companies(spark: SparkSession, data: str, warehouse: Warehouse, full: bool = False) -> None:
+    """Bring the company history up to date from the staged registry."""
+    load = load_companies if full else load_new_companies
+    load(read_registry(spark, data), warehouse)
 
 
 @command
@@ -163,7 +164,7 @@ def merge_companies(
     spark: SparkSession, data: str, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
 ) -> None:
     """Merge the registry snapshots fetched on the given days, however old they are, into the company history."""
-    merge_snapshots(read_table(spark, data, REPLIES).where(within_days("fetched_at", first_day, last_day)), warehouse)
+    merge_snapshots(read_replies(spark, data, first_day, last_day), warehouse)
 
 
 @command
@@ -179,6 +180,12 @@ def build(spark: SparkSession, data: str, warehouse: Warehouse, label: str) -> D
     return build_star(data, warehouse, label)
 
 
+@command
+def update_star(spark: SparkSession, data: str, warehouse: Warehouse) -> None:
+    """Bring the current star up to date in place, table by table, keeping its ids."""
+    load_star(data, current_star(warehouse))
+
+
 @command
 def report(spark: SparkSession, warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
     """Report the star's revenue and profit per period and the given attributes."""
@@ -191,6 +198,14 @@ def export_star(spark: SparkSession, warehouse: Warehouse) -> None:
     copy_star(current_star(warehouse), _configured_database())
 
 
+@command
+def export_replies(
+    spark: SparkSession, data: str, folder: str, first_day: date | None = None, last_day: date | None = None
+) -> None:
+    """Write the replies fetched on the given days as JSON files, one each, which `collect` can replay."""
+    record_replies(read_replies(spark, data, first_day, last_day), folder)
+
+
 @command
 def export_statements(spark: SparkSession, data: str, warehouse: Warehouse) -> None:
     """Write all dated statements as CSV files in one total order."""

@@ -68,3 +68,8 @@ def within_days(moment: ColumnOrName, first: date | None = None, last: date | No
     if last is not None:
         inside &= moment <= end_of(last)
     return inside
+
+
+def written_since(text: ColumnOrName, first: date | None) -> Column:
+    """True for `yyyy-MM-dd` text from the day on, or always without a day. As a test of text it reaches the scan."""
+    return F.lit(True) if first is None else as_column(text) >= first.isoformat()

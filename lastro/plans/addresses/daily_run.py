@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from lastro.sinks.load_log import HEAD_OFFICE_LOAD
 from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def collection_span(answered: DataFrame) -> tuple[date | None, date | None]:
     """The first day on which a head-office request was answered, and the last on which all four feeds were."""
@@ -38,6 +40,7 @@ def run_days(
     ingested = ingest_feeds(replies.where(within_days("fetched_at", first_day, last_day)), HEAD_OFFICE_FEEDS, warehouse)
     first_fetch, last_complete = collection_span(ingested.answered)
     if last_complete is None:
+        logger.warning("On none of these days did all four feeds answer, so their addresses wait in staging")
         return
     # Days may be run late or again, so the load goes back to the last one logged before these replies.
     since = warehouse.log.mark(HEAD_OFFICE_LOAD, not_after=first_fetch)

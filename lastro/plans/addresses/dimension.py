@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import record
-from lastro.functions.dates import end_of, within_days
+from lastro.functions.dates import end_of, within_days, written_since
 from lastro.functions.text import digits_to_int, is_filled
 from lastro.operators.cleaning import standardize_addresses
 from lastro.operators.dedup import greatest_per_key
@@ -86,8 +86,8 @@ def load_new_addresses(head_offices: DataFrame, warehouse: Warehouse, branches:
     The mark's own day is read again, because rows of that day may have come after it was logged.
     """
     head_offices = head_offices.where(within_days("data", first=warehouse.log.mark(HEAD_OFFICE_LOAD)))
-    if branches is not None and (mark := warehouse.log.mark(BRANCH_LOAD)):
-        branches = branches.where(F.col("data") >= mark.isoformat())  # Valid days sort as text.
+    if branches is not None:
+        branches = branches.where(written_since("data", warehouse.log.mark(BRANCH_LOAD)))
     load_addresses(head_offices, warehouse, branches)
 
 

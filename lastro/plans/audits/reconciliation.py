@@ -15,7 +15,7 @@ from lastro.operators.temporal import as_of
 from lastro.plans.audits.tax_ids import registered_roots
 from lastro.plans.companies.registry import screen_registry
 from lastro.plans.statements.cleaning import IDENTITY, screen_statements
-from lastro.runtime import run_together
+from lastro.runtime import materialize, run_together
 from lastro.schemas.rejects import REJECTED_REGISTRY, REJECTED_STATEMENTS
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.sources.tables import read_head_offices, read_registry, read_statements
@@ -92,7 +92,7 @@ def head_office_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = listed.groupBy("root", F.col("day").alias("registry_day")).agg(
         F.max(F.trim("codigo_municipio_sede")).alias("registry_city")
     )
-    sightings = feeds.dropna().distinct()
+    sightings = materialize(feeds.dropna().distinct())
     days = as_of(sightings.select("root", "day").distinct(), "root", "day", {"registry": cities}, "registry_day")
     compared = salted_join(sightings, days.select("root", "day", "registry.*"), ["root", "day"])
     return compared.where("feed_city != registry_city")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import written_since
 from lastro.functions.tax_ids import head_office_tax_id
 from lastro.functions.text import normalize
 from lastro.operators.history import END, build_versions, label_actions
@@ -56,6 +57,11 @@ def load_companies(registry: DataFrame, warehouse: Warehouse) -> None:
     _merge(registry, warehouse, STAGED, REJECTED_REGISTRY)
 
 
+def load_new_companies(registry: DataFrame, warehouse: Warehouse) -> None:
+    """The daily load: merge the staged rows from the mark's day on, or all of them if there is no mark."""
+    load_companies(registry.where(written_since("data", warehouse.log.mark(COMPANY_LOAD))), warehouse)
+
+
 def merge_snapshots(replies: DataFrame, warehouse: Warehouse) -> None:
     """Merge registry replies of any age into the dimension. Companies that they do not change are not rewritten."""
     records = feed_records(replies, REGISTRY)

@@ -94,5 +94,10 @@ def earliest_registry_rows(spark: SparkSession, data_dir: str, count: int = 50)
 
 
 def registry_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A sample of registry rows without replacement, drawn during the scan; the same seed draws it again."""
-    return read_registry(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A sample of registry rows without replacement, drawn during the scan.
+
+    A row's lot depends on the seed and its place in its file, so the same files give the same sample on any
+    cluster. Spark's own `sample` would give another one whenever the files are split differently.
+    """
+    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
+    return read_registry(spark, data_dir).where(lot < fraction)

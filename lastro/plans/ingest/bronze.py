@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import day_literal, within_days
 from lastro.schemas.feeds import REPLIES
 from lastro.schemas.rejects import REJECTED_REQUESTS
 from lastro.sinks.table import Table
@@ -20,6 +22,15 @@ BRONZE = replace(
 )
 
 
+def read_replies(spark: SparkSession, folder: str, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The replies fetched in a range of days, which may be open. In a warehouse, only their folders are read."""
+    bronze = Table(spark, folder, BRONZE)
+    if not bronze.exists():
+        return read_table(spark, folder, REPLIES).where(within_days("fetched_at", first_day, last_day))
+    first, last = day_literal(first_day or date.min), day_literal(last_day or date.max)
+    return REPLIES.conform(bronze.read().where(F.col("snapshot_date").between(first, last)))
+
+
 def append_new_replies(replies: DataFrame, table: Table) -> DataFrame:
     """Append the replies whose `response_id` the table lacks, and return them as stored."""
     if table.exists():
@@ -57,3 +68,8 @@ def scan_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
 def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every reply in bronze and give each its size, number of records and verdict."""
     return land_replies(read_table(spark, data_dir, REPLIES), Warehouse.scratch(spark))
+
+
+def odata_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the six entity sets with its tax root and name, replayed from the replies kept in a folder."""
+    return scan_feeds(ODataSource(data_dir), Warehouse.scratch(spark))

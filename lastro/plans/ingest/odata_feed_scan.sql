@@ -1,4 +1,4 @@
--- What scanning the recorded replies gives.
+-- The tax root and name of each record of the usable replies, up to their caps.
 WITH keys (entity_set, root_key, name_key) AS (
     VALUES
         ('SedesBancoComMultCE', 'CNPJ', 'NOME_INSTITUICAO'),

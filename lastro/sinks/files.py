@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import filesystem
-from lastro.sources.files import STAMP_TIME_FORMAT
+from lastro.sources.files import stamp
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,8 +28,8 @@ def land_files(files: DataFrame, root: str) -> None:
     Executors do the writing. A file appears under its name only when whole, and a retried task
     writes the same names again, so nothing is landed in part or twice.
     """
-    stamp = F.concat_ws("@", F.col("file_id").cast("string"), F.date_format("arrived_at", STAMP_TIME_FORMAT))
-    rows = files.select("folder", stamp.alias("stamp"), "file_name", F.col("content").cast("binary"))
+    stamped = files.withColumn("stamp", stamp("file_id", "arrived_at"))
+    rows = stamped.select("folder", "stamp", "file_name", F.col("content").cast("binary"))
     write = partial(_write_batches, root=filesystem.qualified(files.sparkSession, root))
     rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 

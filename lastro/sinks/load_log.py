@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from lastro.functions.dates import day_literal
 from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, CONGLOMERATES, FACTS, LOAD_LOG
 from lastro.sinks.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 class Target(NamedTuple):
     """A table and one kind of load into it. Each has its own mark."""
@@ -60,6 +63,7 @@ class LoadLog(Table):
         """Log that the target is loaded through the day. An empty load (None) or a replay logs nothing."""
         if day is not None and self.mark(target, not_after=day) != day:
             self.record_days(target, self.spark.range(1, numPartitions=1).select(day_literal(day).alias("load_date")))
+            logger.info("%s (%s) is loaded through %s", *target, day)
 
     def record_days(self, target: Target, days: DataFrame) -> None:
         """Log one entry for each `load_date`."""

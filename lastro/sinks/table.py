@@ -14,6 +14,7 @@ table at the same time, but a job that derives its rows from the table must be i
 
 from __future__ import annotations
 
+import logging
 import re
 import time
 from collections.abc import Callable, Iterable
@@ -26,6 +27,8 @@ from lastro.operators.combine import null_safe_join
 from lastro.runtime import batched_listing, task_count
 from lastro.schemas.spec import TableSpec
 
+logger = logging.getLogger(__name__)
+
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 # Upserts are resolved when reading; after this many the table is rewritten as one commit.
@@ -76,18 +79,17 @@ class Table:
 
     def read_with_hidden(self) -> DataFrame:
         """The table's rows together with those that upserts have hidden since it was last replaced."""
-        return self._scan(self._live_commits()).selectExpr(*self.spec.columns)
+        return self._rows(self._live_commits())
 
     def append(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Add the rows."""
         return self._write(rows, APPEND, check)
 
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+    def append_once(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a stream's batch unless it was added before, as it is when a stopped stream replays it."""
-        label = f"_batch-{batch_id}"
-        labelled = filesystem.matching(self.spark, f"{self.path}/commit=*/{label}")
-        if not any(filesystem.exists(self.spark, path.replace(f"/{label}", f"/_{APPEND}")) for path in labelled):
-            self._write(rows, APPEND, None, label)
+        label = f"batch-{batch_id}"
+        earlier = self._marked(label).keys() & self._marked(APPEND).keys()
+        return self._rows(earlier) if earlier else self._write(rows, APPEND, None, label)
 
     def upsert(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Put the rows in the place of all stored rows that have one of their keys."""
@@ -119,11 +121,12 @@ class Table:
         number = max(max(self._started_commits(), default=0) + 1, time.time_ns())
         writer = self._cluster(self.spec.conform(rows)).write.format(self.spec.file_format).options(**self._options)
         writer.partitionBy(*self.spec.partition_by).save(self._folder(number))
-        written = self._scan([number]).selectExpr(*self.spec.columns)
+        written = self._rows([number])
         if check:
             check(written)
-        for marker in (*labels, f"_{kind}"):
-            filesystem.create_marker(self.spark, f"{self._folder(number)}/{marker}")
+        for marker in (*labels, kind):
+            filesystem.create_marker(self.spark, f"{self._folder(number)}/_{marker}")
+        logger.info("Committed %s (%s)", self._folder(number), kind)
         return written
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
@@ -132,6 +135,9 @@ class Table:
             return rows
         return rows.repartitionByRange(task_count(self.spark), *self.spec.partition_by, F.xxhash64(*self.spec.columns))
 
+    def _rows(self, commits: Iterable[int]) -> DataFrame:
+        return self._scan(commits).selectExpr(*self.spec.columns)
+
     def _scan(self, commits: Iterable[int]) -> DataFrame:
         reader = self.spark.read.format(self.spec.file_format).schema(f"{self.spec.ddl}, commit bigint")
         folders = [self._folder(number) for number in commits]
@@ -149,8 +155,11 @@ class Table:
 
     def _live_commits(self) -> dict[int, str]:
         """The completed commits from the last replacement on, in order, with their kinds."""
-        markers = filesystem.matching(self.spark, f"{self.path}/commit=*/_{{{APPEND},{UPSERT},{REPLACE}}}")
-        found = (re.search(r"commit=(\d+)/_(\w+)$", marker) for marker in markers)
-        commits = sorted((int(match[1]), match[2]) for match in found)
-        first = max((number for number, kind in commits if kind == REPLACE), default=0)
-        return {number: kind for number, kind in commits if number >= first}
+        commits = self._marked(APPEND, UPSERT, REPLACE)
+        first = max((number for number, kind in commits.items() if kind == REPLACE), default=0)
+        return {number: kind for number, kind in commits.items() if number >= first}
+
+    def _marked(self, *markers: str) -> dict[int, str]:
+        paths = filesystem.matching(self.spark, f"{self.path}/commit=*/_{{{','.join(markers)}}}")
+        found = (re.search(r"commit=(\d+)/_([^/]+)$", path) for path in paths)
+        return dict(sorted((int(match[1]), match[2]) for match in found))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +21,17 @@ ENVIRONMENT = {
 
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
+# How often the rows of one write are sent before it is given up.
+TRANSFER_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its connection properties. At most `connections` tasks use it at once."""
+    """A JDBC address with its connection properties. At most `connections` tasks use it at once.
+
+    Writes are all or nothing. Spark's tasks commit one by one, and a task whose executor is lost just after
+    its commit runs again. So they fill a work table, which is counted and then moved in one transaction.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -35,15 +44,12 @@ class Database:
         return cls(options.pop("url"), options) if "url" in options else None
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add the rows to the table, creating it if it is absent.
-
-        Each task is one transaction, so a task that is lost on the way leaves no rows and can run again.
-        """
-        self._write(rows, table, "append")
+        """Add the rows to the table, creating it if it is absent."""
+        self._write(rows, table)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace the table's rows, keeping its definition, indexes and grants."""
-        self._write(rows, table, "overwrite")
+        self._write(rows, table, f"DELETE FROM {table}")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read the table, in parallel ranges of the column `split_by` if one is named.
@@ -51,15 +57,43 @@ class Database:
         Filters and column choices on the result are sent to the database.
         """
         ranges = self._ranges(spark, table, split_by) if split_by else None
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options)
-
-    @property
-    def _options(self) -> dict[str, str]:
-        return {**TRANSFER_OPTIONS, **self.properties}
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {**self._options, "numPartitions": str(self.connections), "truncate": "true"}
-        rows.write.jdbc(self.url, table, mode, options)
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties={**TRANSFER_OPTIONS, **self.properties})
+
+    def _write(self, rows: DataFrame, table: str, *preparations: str) -> None:
+        spark, expected = rows.sparkSession, rows.count()
+        columns = ", ".join(self._quoted(spark, column) for column in rows.columns)
+        self._send(rows.limit(0), table)
+        for _ in range(TRANSFER_ATTEMPTS):
+            work = f"lastro_work_{uuid.uuid4().hex}"
+            self._send(rows.limit(0), work)
+            try:
+                self._send(rows, work)
+                if self.read(spark, f"(SELECT COUNT(*) AS sent FROM {work}) counted").first()[0] == expected:
+                    move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work}"
+                    self._transaction(spark, *preparations, move)
+                    return
+            finally:
+                self._transaction(spark, f"DROP TABLE {work}")
+        raise RuntimeError(f"The {expected} rows for {table} never arrived exactly once.")
+
+    def _send(self, rows: DataFrame, table: str) -> None:
+        options = {**TRANSFER_OPTIONS, **self.properties, "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, table, "append", options)
+
+    def _transaction(self, spark: SparkSession, *statements: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
 
     def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
         """Conditions that every row meets exactly once, nulls included, whatever order the database gives text.
@@ -67,7 +101,7 @@ class Database:
         Each covers about as many distinct values. Spark's own `partitionColumn` cuts equal widths, which one
         stray date would spoil, and accepts neither text nor times without a zone.
         """
-        name = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+        name = self._quoted(spark, column)
         distinct = f"(SELECT DISTINCT {name} FROM {table} WHERE {name} IS NOT NULL) distinct_values"
         spread = self.read(spark, distinct).repartitionByRange(self.connections, column)
         starts = spread.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).take(self.connections)

@@ -10,49 +10,46 @@ keep several downloads of the same name. In a stamped path, folder and name are
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import filesystem
+from lastro.functions.columns import evaluated_once
 from lastro.runtime import batched_listing, materialize, task_count
 
-STAMP_TIME_FORMAT = "yyyy-MM-dd'T'HHmmss.SSSSSS"
-STAMPED_NAME = r"\A(-?[0-9]+)@([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{6}\.[0-9]{6})@(.*)\z"
+# File systems refuse colons, so a stamp spells `2024-06-01 08:30:00` as `2024-06-01T08_30_00`.
+TIME_MARKS, STAMP_MARKS = " :", "T_"
+STAMPED_NAME = r"\A(-?[0-9]{1,19})@([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9_.]+)@(.*)\z"
 URI_PREFIX = r"\A[^/:]+:(//[^/]*)?"
 
 
-def read_files(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
+def read_files(spark: SparkSession, root: str, name_glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
     """One row per file under `root`: `file_id`, `folder`, `file_name`, `arrived_at` and binary `content`.
 
-    `folder` is relative to `root`. A file without a stamp arrived when it was last modified, and its id
-    is a hash of its path and that time. Files whose name does not match the glob are never opened.
+    `folder` is relative to `root`. A file without a stamp arrived when it was last modified, and its id is a
+    hash of its path and that time. Only files that match the glob are opened, and only in `folders`, if given.
     """
+    wanted = (f"{root}/{folder}" for folder in folders)
+    paths = [path for path in wanted if filesystem.exists(spark, path)] if folders else root
     reader = spark.read.format("binaryFile")
     with batched_listing(spark):
-        found = reader.load(root, recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
+        found = reader.load(paths, recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
     # Spark puts at most 32 files in a task, however small they are, and each task would write a file of its own.
-    files = found.select(_bare_path("_metadata.file_path"), "modificationTime", "content").coalesce(task_count(spark))
+    scanned = found.select(_uri_path("_metadata.file_path"), "modificationTime", "content").coalesce(task_count(spark))
+    files = scanned.unionByName(_empty_files(found, scanned))
+
     root_path = re.sub(URI_PREFIX, "", filesystem.qualified(spark, root)).rstrip("/")
-    relative = F.substr("path", F.lit(len(root_path) + 2))
-    name = F.substring_index("path", "/", -1)
-    folder = F.regexp_replace(relative, r"/?[^/]*\z", "")
-    stamp_id, stamp_time, stamp_name = (F.regexp_extract(name, STAMPED_NAME, group) for group in (1, 2, 3))
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    stamped_or_plain = {
-        "file_id": (stamp_id.try_cast("bigint"), F.xxhash64(relative, "modificationTime")),
-        "folder": (_percent_decoded(folder), folder),
-        "file_name": (_percent_decoded(stamp_name), name),
-        "arrived_at": (F.to_timestamp_ntz(stamp_time, F.lit(STAMP_TIME_FORMAT)), modified_at),
-    }
-    return files.unionByName(_empty_files(found, files)).select(
-        *(
-            F.when(name.rlike(STAMPED_NAME), stamped).otherwise(plain).alias(column)
-            for column, (stamped, plain) in stamped_or_plain.items()
-        ),
-        "content",
-    )
+    relative = files.withColumn("path", evaluated_once(F.substr(_percent_decoded("path"), F.lit(len(root_path) + 2))))
+    return relative.select(F.inline(F.array(_identity("path", "modificationTime"))), "content")
+
+
+def stamp(file_id: str, arrived_at: str) -> Column:
+    """The first part of a stamped name, from the named columns."""
+    time = F.translate(F.col(arrived_at).cast("string"), TIME_MARKS, STAMP_MARKS)
+    return F.concat_ws("@", F.col(file_id).cast("string"), time)
 
 
 def as_text(content: str) -> Column:
@@ -60,16 +57,34 @@ def as_text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
+def _identity(path: str, modified_at: str) -> Column:
+    name, folder = F.substring_index(path, "/", -1), F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+    file_id, time, own_name = (F.regexp_extract(name, STAMPED_NAME, group) for group in (1, 2, 3))
+    stamped = F.struct(
+        file_id.try_cast("bigint").alias("file_id"),
+        _percent_decoded(folder).alias("folder"),
+        _percent_decoded(own_name).alias("file_name"),
+        F.translate(time, STAMP_MARKS, TIME_MARKS).try_cast("timestamp_ntz").alias("arrived_at"),
+    )
+    plain = F.struct(
+        F.xxhash64(path, modified_at).alias("file_id"),
+        folder.alias("folder"),
+        name.alias("file_name"),
+        F.col(modified_at).cast("timestamp_ntz").alias("arrived_at"),
+    )
+    return F.when(name.rlike(STAMPED_NAME), stamped).otherwise(plain)
+
+
 def _empty_files(found: DataFrame, scanned: DataFrame) -> DataFrame:
     """Spark lists empty files but scans none, and an empty download must still be seen and reported."""
     listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(found), "string")}))
-    empty = materialize(listed.select(_bare_path("uri")).join(scanned.select("path"), "path", "left_anti"))
+    empty = materialize(listed.select(_uri_path("uri")).join(scanned.select("path"), "path", "left_anti"))
     return empty.withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
 
 
-def _bare_path(uri: str) -> Column:
-    return _percent_decoded(F.regexp_replace(uri, URI_PREFIX, "")).alias("path")
+def _uri_path(uri: str) -> Column:
+    return F.regexp_replace(uri, URI_PREFIX, "").alias("path")
 
 
-def _percent_decoded(text: Column) -> Column:
+def _percent_decoded(text: Column | str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

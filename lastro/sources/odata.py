@@ -1,4 +1,4 @@
-"""The open-data API as a source: fetched live on the executors, or replayed from recorded files."""
+"""The open-data API as a source: fetched live on the executors, or replayed from replies that were kept."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import parse_day
+from lastro.functions.dates import day_literal, parse_day
 from lastro.runtime import materialize
 from lastro.schemas.feeds import FEEDS, REPLIES, Feed
 from lastro.sinks.files import land_files
@@ -25,10 +25,11 @@ from lastro.sources.replies import (
     replies_of,
     reply_records,
 )
+from lastro.sources.tables import has_table, read_table
 
 DEFAULT_ROW_CAP = 100_000
 
-# A recorded reply is `<entity set>/<as-of day or "current">[_top<row cap>][_http<status>].json`.
+# A reply's JSON file is `<entity set>/<as-of day or "current">[_top<row cap>][_http<status>].json`.
 RECORDED_NAME = r"\A([^_]*)(?:_top(-?[0-9]+))?(?:_http(-?[0-9]+))?\.json\z"
 
 
@@ -36,10 +37,10 @@ RECORDED_NAME = r"\A([^_]*)(?:_top(-?[0-9]+))?(?:_http(-?[0-9]+))?\.json\z"
 class ODataSource:
     """The entity sets under one base address.
 
-    `base` is the `http(s)` address that the API's services lie under, or a folder of recorded replies.
-    `entity_sets` and `as_of_dates` choose what is read: by default all six entity sets, and every recorded
-    day or, live, today's snapshot.
-    `row_cap` is the most records taken from one reply, on top of the cap that a recorded request had.
+    `base` is the `http(s)` address that the API's services lie under, or a folder with replies that were kept:
+    as a `feed_responses` table, or as JSON files. `entity_sets` and `as_of_dates` choose what is read: by default
+    all six entity sets, and every kept day or, live, today's snapshot. `row_cap` is the most records taken from
+    one reply, on top of the cap that a kept request had.
     """
 
     base: str
@@ -61,7 +62,11 @@ class ODataSource:
         """One row per request with its raw reply, failed ones included."""
         if self.base.startswith(("http://", "https://")):
             return fetch_replies(self.requests(spark), self.timeout_seconds)
-        return self._recorded_replies(spark)
+        in_table = has_table(spark, self.base, REPLIES)
+        kept = replies_of(read_table(spark, self.base, REPLIES), *self.feeds) if in_table else self._json_files(spark)
+        if self.as_of_dates:
+            kept = kept.where(F.col("as_of_date").isin([day_literal(day) for day in self.as_of_dates]))
+        return kept.withColumn("row_cap", F.coalesce(F.least("row_cap", F.lit(self.row_cap)), F.lit(DEFAULT_ROW_CAP)))
 
     def requests(self, spark: SparkSession) -> DataFrame:
         """What a live read asks for: one `url` per entity set and, where the set has snapshots, per day."""
@@ -74,15 +79,15 @@ class ODataSource:
         ]
         return spark.createDataFrame(requests, "entity_set string, as_of_date date, row_cap int, url string")
 
-    def _recorded_replies(self, spark: SparkSession) -> DataFrame:
+    def _json_files(self, spark: SparkSession) -> DataFrame:
         day, cap, status = (F.regexp_extract("file_name", RECORDED_NAME, group) for group in (1, 2, 3))
         days = "{" + ",".join(map(date.isoformat, self.as_of_dates)) + "}" if self.as_of_dates else ""
-        files = read_files(spark, self.base, f"{days}*.json")
-        return files.where(F.col("folder").isin([feed.entity_set for feed in self.feeds])).select(
+        files = read_files(spark, self.base, f"{days}*.json", folders=[feed.entity_set for feed in self.feeds])
+        return files.select(
             F.col("file_id").alias("response_id"),
             F.col("folder").alias("entity_set"),
             parse_day(day).alias("as_of_date"),
-            F.coalesce(F.least(cap.try_cast("int"), F.lit(self.row_cap)), F.lit(DEFAULT_ROW_CAP)).alias("row_cap"),
+            cap.try_cast("int").alias("row_cap"),
             F.col("arrived_at").alias("fetched_at"),
             F.coalesce(status.try_cast("int"), F.lit(HTTP_OK)).alias("http_status"),
             as_text("content").alias("body"),

@@ -89,10 +89,10 @@ def start_weekly_volume(head_offices: DataFrame, warehouse: Warehouse, every: st
             F.count_if(~is_filled("endereco")).alias("blank_addresses"),
             F.max("data").alias("last_load"),
         )
-        parts.append_once(per_institution, batch_id)
-        earliest = batch.agg(F.min("week_start")).first()[0]
+        added = parts.append_once(per_institution, batch_id)
+        earliest = added.agg(F.min("week_start")).first()[0]
         recent = parts.read().where(F.col("week_start") >= day_literal(earliest))
-        touched = F.broadcast(batch.select(*WEEK).distinct())  # At most four rows per calendar week.
+        touched = F.broadcast(added.select(*WEEK).distinct())  # At most four rows per calendar week.
         weeks.upsert(
             recent.join(touched, list(WEEK), "left_semi")
             .groupBy(*WEEK)

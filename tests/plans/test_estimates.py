@@ -3,18 +3,19 @@
 from collections import Counter
 from math import sqrt
 
+import pyarrow.parquet as pq
 import pytest
 
 from lastro.plans.addresses.cleaning import approx_frequent_address_words
 from lastro.plans.addresses.geography import approx_branches_per_state
 from lastro.plans.companies.registry import registry_sample
 from lastro.plans.statements.market import QUANTILES, approx_net_income_quantiles
-from lastro.schemas.feeds import BANKS
+from lastro.schemas.feeds import BANKS, REGISTRY
 from lastro.schemas.statements import NET_INCOME
 from lastro.sources.tables import read_registry
 from lastro.sql_specs import sql_for
-from tests.support.builders import write_tables
-from tests.support.compare import rows_of, run_sql
+from tests.support.builders import arrow_table, write_tables
+from tests.support.compare import configured, rows_of, run_sql
 
 
 @pytest.fixture(params=["large", "hostile", "empty"])
@@ -66,6 +67,14 @@ def test_quantiles_are_own_values_near_their_rank(spark, data_dir):
             assert min(abs(rank - quantile * size) for rank in ranks) <= 0.01 * size + 1
 
 
+def test_a_sample_does_not_depend_on_how_the_files_are_split(spark, tmp_path):
+    copies = arrow_table(REGISTRY.table, [{"cnpj_raiz": str(number // 10)} for number in range(5000)])
+    pq.write_table(copies, tmp_path / f"{REGISTRY.name}.parquet", row_group_size=500)
+    whole = rows_of(registry_sample(spark, str(tmp_path)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert rows_of(registry_sample(spark, str(tmp_path))) == whole
+
+
 def test_a_sample_is_a_repeatable_tenth_without_replacement(spark, data_dir):
     registry = Counter(rows_of(read_registry(spark, str(data_dir))))
     sample = rows_of(registry_sample(spark, str(data_dir)))

@@ -53,6 +53,28 @@ def test_the_database_picks_the_recent_rows(spark, database, name):
     assert "*GreaterThan(data" in plan_of(recent)
 
 
+def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark, database, name, monkeypatch):
+    send, doubled = Database._send, []
+
+    def send_twice_the_first_time(self, rows, target):
+        send(self, rows, target)
+        if not doubled and not rows.isEmpty():
+            doubled.append(target)
+            send(self, rows, target)
+
+    monkeypatch.setattr(Database, "_send", send_twice_the_first_time)
+    database.append(table(spark, "value int", [(1,), (1,), (2,)]), name)
+    assert doubled
+    assert rows_of(database.read(spark, name)) == [(1,), (1,), (2,)]
+
+
+def test_an_overwrite_that_the_database_refuses_leaves_the_old_rows(spark, database, name):
+    database.append(table(spark, "value int", [(1,)]), name)
+    with pytest.raises(Exception, match="outside the range"):
+        database.overwrite(table(spark, "value bigint", [(2,), (2**40,)]), name)
+    assert rows_of(database.read(spark, name)) == [(1,)]
+
+
 def test_an_overwritten_table_is_imported_as_it_now_stands(spark, warehouse, database, name):
     for root in ("old", "new"):
         database.overwrite(frame(spark, BANKS.table, [office(root, "2024-01-02"), office(root, None)]), name)

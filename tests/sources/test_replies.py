@@ -8,7 +8,7 @@ from lastro.schemas.feeds import BANKS, BRANCHES, REGISTRY, REPLIES
 from lastro.sources import http
 from lastro.sources.odata import ODataSource, fetch_replies, incomplete_replies, record_replies, records_within_cap
 from lastro.sources.replies import feed_records, judge_replies
-from tests.support.builders import frame, reply, table
+from tests.support.builders import frame, reply, table, write_tables
 from tests.support.compare import rows_of
 from tests.support.hostile import BAD_BODIES
 
@@ -40,15 +40,18 @@ def test_records_are_mapped_by_key_and_not_cleaned(spark):
     ]
 
 
-@pytest.fixture
-def recorded(spark, tmp_path) -> str:
+@pytest.fixture(params=["json files", "table"])
+def recorded(request, spark, tmp_path) -> str:
     replies = [
         reply(BANKS, FETCHED, [{"cnpj": "1", "nome_instituicao": "A"}, {"cnpj": "2"}, {"cnpj": "3"}], row_cap=2),
         reply(BRANCHES, FETCHED, [{"cnpj": "4"}], http_status=500),
         reply(REGISTRY, FETCHED, [{"cnpj_raiz": "5", "nome_entidade": "E"}, {"cnpj_raiz": "6"}], as_of="2020-01-01"),
         reply(REGISTRY, FETCHED, [{"cnpj_raiz": "7"}], as_of="2020-01-02"),
     ]
-    record_replies(frame(spark, REPLIES, replies), str(tmp_path / "recorded"))
+    if request.param == "table":
+        write_tables(tmp_path / "recorded", {REPLIES.name: replies})
+    else:
+        record_replies(frame(spark, REPLIES, replies), str(tmp_path / "recorded"))
     return str(tmp_path / "recorded")
 
 
