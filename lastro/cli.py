@@ -11,7 +11,7 @@ from datetime import date
 from lastro.commands import COMMANDS, STREAMS, Command
 from lastro.plans.star.reports import REPORT_ATTRIBUTES
 from lastro.queries import all_queries
-from lastro.schemas.feeds import FEEDS
+from lastro.schemas.feeds import FEEDS_BY_NAME
 from lastro.schemas.inputs import STAGED_TABLES
 from lastro.session import build_session
 from lastro.sinks.table import CSV_OPTIONS
@@ -22,6 +22,7 @@ SHOWN_ROWS = 40
 ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of the queries below"},
     "load": {"choices": list(STREAMS)},
+    "feed": {"choices": list(FEEDS_BY_NAME)},
     "statement": {"help": "the SQL text"},
     "tax_id": {"help": "the 14 digits of a head office's tax ID"},
 }
@@ -31,7 +32,7 @@ OPTIONS = {
     "warehouse": {"help": "the root folder of the warehouse"},
     "folder": {"help": "a folder of files, with any subfolders"},
     "base": {"help": "the address that the API's services lie under, or a folder of kept replies"},
-    "feeds": {"nargs": "+", "choices": [feed.name for feed in FEEDS], "help": "default: all"},
+    "feeds": {"nargs": "+", "choices": list(FEEDS_BY_NAME), "help": "default: all"},
     "tables": {"nargs": "+", "choices": [spec.name for spec in STAGED_TABLES], "help": "default: all"},
     "as_of": {"nargs": "+", "type": date.fromisoformat, "help": "the days of the registry snapshots to ask for"},
     "row_cap": {"type": int, "help": "the most records to ask for in one request"},
@@ -41,6 +42,7 @@ OPTIONS = {
     "full": {"action": "store_true", "help": "read all of staging, not only the rows from the mark on"},
     "label": {"help": "the name of the build, such as its date"},
     "by": {"nargs": "+", "choices": REPORT_ATTRIBUTES},
+    "files": {"type": int, "help": "the most files of each table to take in one batch; default: all that are new"},
     "every": {"help": "keep running at an interval such as '5 minutes'; default: take what is there and end"},
 }
 

@@ -27,7 +27,7 @@ from lastro.plans.statements.loading import load_export_folder, load_report_fold
 from lastro.plans.tolls.consolidation import consolidate_folder
 from lastro.plans.tolls.extracts import EXTRACTS, extract_folder
 from lastro.queries import all_queries
-from lastro.schemas.feeds import BRANCHES, FEEDS, REGISTRY, REPLIES
+from lastro.schemas.feeds import BRANCHES, FEEDS, FEEDS_BY_NAME, REGISTRY, REPLIES
 from lastro.schemas.inputs import INPUT_TABLES, STAGED_TABLES
 from lastro.schemas.rejects import REJECT_TABLES
 from lastro.schemas.star import LOAD_LOG, STAR_TABLES
@@ -78,10 +78,18 @@ def collect(
     row_cap: int | None = None,
 ) -> DataFrame:
     """Ask the API for its feeds, land the replies unchanged, and tell which of them can be loaded."""
-    entity_sets = [feed.entity_set for feed in FEEDS if feed.name in feeds]
+    entity_sets = [FEEDS_BY_NAME[name].entity_set for name in feeds]
     return collect_feeds(ODataSource(base, entity_sets, as_of, row_cap), warehouse)
 
 
+@command
+def scan(
+    spark: SparkSession, feed: str, base: str, as_of: Sequence[date] = (), row_cap: int | None = None
+) -> DataFrame:
+    """Read one feed's records with all their fields, without storing anything."""
+    return ODataSource(base, as_of_dates=as_of, row_cap=row_cap).records(spark, FEEDS_BY_NAME[feed])
+
+
 @command
 def ingest(
     spark: SparkSession,
@@ -226,10 +234,12 @@ def toll_extracts(spark: SparkSession, folder: str, warehouse: Warehouse) -> Non
 
 
 @command
-def stream(spark: SparkSession, load: str, data: str, warehouse: Warehouse, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession, load: str, data: str, warehouse: Warehouse, every: str | None = None, files: int | None = None
+) -> None:
     """Run a load as a stream, from where it last stopped."""
     start, spec = STREAMS[load]
-    rows = stream_table(spark, data, spec) if spec else stream_head_offices(spark, data)
+    rows = stream_table(spark, data, spec, files) if spec else stream_head_offices(spark, data, files)
     start(rows, warehouse, every).awaitTermination()
 
 

@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import ColumnOrName, as_column
 from lastro.functions.text import trimmed
 
-LINE_END = r"\r?\n"
 QUOTE = '"'
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
+def cut_at_line_ends(content: ColumnOrName) -> Column:
+    """The pieces of a text between its LF or CRLF line ends. Splitting at one character needs no regex."""
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def split_lines(content: ColumnOrName) -> Column:
-    """The lines of a text, without their LF or CRLF. A final line end starts no further line."""
+    """The lines of a text. A final line end starts no further line."""
     content = as_column(content)
-    lines = F.split(F.regexp_replace(content, rf"{LINE_END}\z", ""), LINE_END)
+    ending = F.when(content.endswith("\r\n"), 2).when(content.endswith("\n"), 1).otherwise(0)
+    lines = cut_at_line_ends(F.left(content, F.length(content) - ending))
     return F.when(content == "", F.array().cast("array<string>")).otherwise(lines)
 
 
 def filled_lines(content: ColumnOrName) -> Column:
     """The lines of a text that hold more than spaces."""
-    return F.filter(F.split(content, LINE_END), lambda line: F.trim(line) != "")
+    return F.filter(cut_at_line_ends(content), lambda line: F.trim(line) != "")
 
 
 def before_line(content: ColumnOrName, prefix: str) -> Column:

@@ -62,7 +62,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", busiest: int | None = None
 ) -> DataFrame:
-    """A null-safe inner or left join that spreads the hot keys of `rows` over many tasks.
+    """A `null_safe_join` that spreads the hot keys of `rows` over many tasks.
 
     Adaptive execution cannot split a skewed join when one side is an aggregate on the join key, which
     is the usual way to attach a group's figure to its members. Here hot keys are counted first; their

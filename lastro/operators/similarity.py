@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import evaluated_once
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import first_per_key
-from lastro.runtime import materialize, task_count
+from lastro.runtime import materialize
 
 # The length of a piece. Names too short for k + 1 such pieces use shorter ones.
 PIECE_LENGTH = 4
@@ -26,7 +26,7 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
     Ties go to the least label, then the least candidate. All three are null if no candidate is near enough.
     """
     # Each text grows into many pieces, so the texts are spread over all cores however little room they take.
-    tasks = task_count(names.sparkSession)
+    tasks = names.sparkSession.sparkContext.defaultParallelism
     labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label"))
     candidates = materialize(labelled.repartition(tasks, "candidate"))
     equal = F.col("name") == F.col("candidate")
@@ -34,7 +34,7 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
 
     index = _candidate_pieces(candidates, max_distance)
     chosen = _rarest_pieces(looked_up.where("candidate IS NULL").select("name"), index, max_distance)
-    # Spark would judge the probes' size by the few names behind them, and might broadcast far too many.
+    # Spark would estimate the probes' size from the few names behind them, and might broadcast far too many.
     pairs = index.join(_probes(chosen, max_distance).hint("merge"), ["piece", "place", "length"])
     near = pairs.withColumn("distance", evaluated_once(F.levenshtein("name", "candidate", max_distance)))
 

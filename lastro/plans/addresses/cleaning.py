@@ -45,27 +45,40 @@ def insert_addresses(cleaned: DataFrame, table: str, location: str) -> None:
 
 
 def house_number_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct raw address with its street type expanded, cut at its house number."""
+    """Every distinct raw address with its street type expanded, cut at its house number.
+
+    It shows what the rules make of each spelling before any text is folded. `head` and `tail` are not trimmed.
+    """
     addresses = read_address_columns(spark, data_dir, ["endereco"]).select("endereco")
     split = split_addresses(addresses.where("endereco IS NOT NULL").distinct())
     return split.select("endereco", "expanded", "head", "number_text", "tail")
 
 
 def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every head-office row with its address in the warehouse's seven columns."""
+    """Every head-office row with its address in the warehouse's seven columns.
+
+    Spelling is evened out, so that the history sees a move only where the address really changed.
+    """
     cleaned = standardize_addresses(read_head_offices(spark, data_dir))
     return cleaned.select("source", "cnpj", "data", *ADDRESS_HISTORY.attributes)
 
 
 def sql_insert_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new catalog table after the SQL load: each institution's distinct addresses with their first day."""
+    """A new catalog table after the SQL load: each institution's distinct addresses with their first day.
+
+    This is the way in for SQL users. It keeps no history: nothing is closed, and an address that returns is one
+    row.
+    """
     table = f"{DISTINCT_ADDRESSES.name}_{uuid.uuid4().hex}"
     insert_addresses(clean_addresses(spark, data_dir), table, scratch_folder(spark, DISTINCT_ADDRESSES.name))
     return spark.table(table)
 
 
 def house_number_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of addresses in which the rules find a house number, per feed and for `all`."""
+    """The share of addresses in which the rules find a house number, per feed and for `all`.
+
+    A drop after a change of rules or of a feed's format shows here first.
+    """
     split = split_addresses(read_address_columns(spark, data_dir, ["endereco"]))
     counted = split.groupBy("source").agg(F.count("*").alias("rows"), F.count("number_text").alias("numbered"))
     every_feed = spark.range(1).select(F.explode(F.lit([feed.name for feed in ADDRESS_FEEDS])).alias("source"))
@@ -84,7 +97,10 @@ def house_number_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_tail_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that follows a house number, with how often it does and its rank by that."""
+    """Everything that follows a house number, with how often it does and its rank by that.
+
+    The commonest tails are the best candidates for new cleaning rules. Equal counts share a rank.
+    """
     split = split_addresses(read_address_columns(spark, data_dir, ["endereco"]))
     tails = split.select(evaluated_once(strip_leading_symbols("tail")).alias("tail"))
     counted = tails.where("tail != ''").groupBy("tail").agg(F.count("*").alias("freq"))
@@ -92,14 +108,20 @@ def address_tail_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postal codes that hold anything but letters and digits once hyphens are gone, per feed and institution."""
+    """Postal codes that hold anything but letters and digits once hyphens are gone, per feed and institution.
+
+    Such codes reach the dimension unrepaired and make false moves. Missing and short codes are not listed.
+    """
     codes = read_address_columns(spark, data_dir, ["cnpj", "cep"]).withColumn("postalcode", postal_code("cep"))
     malformed = codes.where(F.col("postalcode").rlike("[^a-zA-Z0-9]"))
     return malformed.groupBy("source", "cnpj", "postalcode").agg(F.count("*").alias("row_count"))
 
 
 def approx_frequent_address_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest words of raw addresses, from one pass with a fixed-size sketch and no shuffle of words."""
+    """The commonest words of raw addresses, from one pass with a fixed-size sketch and no shuffle of words.
+
+    They reveal the street types and abbreviations that the cleaning rules do not know yet.
+    """
     addresses = read_address_columns(spark, data_dir, ["endereco"])
     words = addresses.select(F.explode(F.regexp_extract_all("endereco", F.lit("[^ ,]+"), 0)).alias("word"))
     most_reported = int(1 / FREQUENT_WORD_SHARE) * 2

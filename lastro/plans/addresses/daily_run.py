@@ -49,7 +49,10 @@ def run_days(
 
 
 def daily_head_office_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address dimension of the staged head offices, after the daily chain has run over all replies."""
+    """The address dimension of the staged head offices, after the daily chain has run over all replies.
+
+    Rows from after the last day on which all four feeds answered are staged but not yet in the dimension.
+    """
     warehouse = Warehouse.scratch(spark)
     run_together(
         spark,

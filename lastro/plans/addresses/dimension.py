@@ -135,21 +135,30 @@ def loaded_and_waiting(head_offices: DataFrame, mark: date | None) -> tuple[Data
 
 
 def address_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of every head office's address, as the first load stores it."""
+    """The history of every head office's address, as the first load stores it.
+
+    One row per version. An institution is its `cnpj` as written, in whichever of the four feeds it appears.
+    """
     warehouse = Warehouse.scratch(spark)
     load_addresses(read_head_offices(spark, data_dir), warehouse)
     return warehouse.addresses.read()
 
 
 def address_dimension_with_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address history of head offices and of every branch, in one dimension."""
+    """The address history of head offices and of every branch, in one dimension.
+
+    `address_type` tells the two kinds apart, and each `branch_code` of an institution has a history of its own.
+    """
     warehouse = Warehouse.scratch(spark)
     load_addresses(read_head_offices(spark, data_dir), warehouse, read_table(spark, data_dir, BRANCHES.table))
     return warehouse.addresses.read()
 
 
 def address_dimension_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dimension that stood at the logged mark, after the daily load, with what the load did to each version."""
+    """A dimension that stood at the logged mark, after the daily load, with what the load did to each version.
+
+    `action` is `inserted`, `closed` or `kept`. Apart from ids, the versions equal those of a full load.
+    """
     head_offices = read_head_offices(spark, data_dir)
     warehouse = Warehouse.scratch(spark).adopt(data_dir, LOAD_LOG)
     loaded, _ = loaded_and_waiting(head_offices, warehouse.log.mark(HEAD_OFFICE_LOAD))
@@ -160,14 +169,20 @@ def address_dimension_daily_load(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def pending_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the daily load: per institution, whether the rows past the mark are news."""
+    """A preview of the daily load: per institution, whether the rows past the mark are news.
+
+    Nothing is stored, so it can be looked at before a suspicious batch is let in.
+    """
     mark = mark_of(read_table(spark, data_dir, LOAD_LOG), HEAD_OFFICE_LOAD)
     loaded, waiting = loaded_and_waiting(read_head_offices(spark, data_dir), mark)
     return preview_changes(head_office_history(loaded), waiting)
 
 
 def current_addresses_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of current addresses that stood at the logged mark, after a refresh from all staged rows."""
+    """A table of current addresses that stood at the logged mark, after a refresh from all staged rows.
+
+    One row per institution, for readers that have no use for history.
+    """
     head_offices = read_head_offices(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     loaded, _ = loaded_and_waiting(head_offices, mark_of(read_table(spark, data_dir, LOAD_LOG), HEAD_OFFICE_LOAD))

@@ -34,12 +34,18 @@ def relocations(versions: DataFrame) -> DataFrame:
 
 
 def head_office_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many head offices moved from which city to which, per year."""
+    """How many head offices moved from which city to which, per year.
+
+    A new address in the same city is no move, and moving back is another one.
+    """
     return relocations(head_office_history(read_head_offices(spark, data_dir)))
 
 
 def branch_network_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's branches, competing institutions and leader, with every branch where it was last seen."""
+    """Each city's branches, competing institutions and leader, with every branch where it was last seen.
+
+    The leader has the most branches there; of equals, the one with the least tax root.
+    """
     sightings = read_table(spark, data_dir, BRANCHES.table).select(
         tax_root("cnpj").alias("root"),
         branch_code("sequencial_cnpj").alias("branch_code"),
@@ -57,7 +63,10 @@ def branch_network_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_branches_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct branches per state and year. The all-years row, with a null year, merges the sketches."""
+    """Estimated distinct branches per state and year. The all-years row, with a null year, merges the sketches.
+
+    So a branch that was seen in several years counts once in it, without a shuffle of all branch keys.
+    """
     branches = screen_branches(read_table(spark, data_dir, BRANCHES.table)).accepted
     yearly = branches.groupBy(F.upper(trimmed("uf")).alias("state"), F.year("day").alias("year")).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(*BRANCH_KEY), SKETCH_BITS).alias("sketch")

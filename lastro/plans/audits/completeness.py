@@ -27,7 +27,10 @@ ROUNDING_TOLERANCE = Decimal("1.00")
 
 
 def staging_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, blank and filled values of every business column of the six staging tables."""
+    """Null, blank and filled values of every business column of the six staging tables.
+
+    A column that empties out usually means that the API has renamed its key.
+    """
     return tagged_union(
         {feed.name: fill_rates(read_table(spark, data_dir, feed.table), feed.business_columns) for feed in FEEDS}
     )
@@ -64,7 +67,10 @@ def staging_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_subtotal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per period and subtotal, the statements whose lines do not add up to it. Rows with a null line are skipped."""
+    """Per period and subtotal, the statements whose lines do not add up to it. Rows with a null line are skipped.
+
+    Many broken sums in one period point to shifted columns in its report. Gaps up to 1.00 count as rounding.
+    """
     gaps = ", ".join(
         f"'{subtotal}', CAST(abs({' - '.join(LINES[line] for line in (subtotal, *parts))}) AS {TOTAL})"
         for subtotal, parts in SUBTOTALS.items()

@@ -64,7 +64,10 @@ def deliver_reconciliation(registry: DataFrame, statements: DataFrame, warehouse
 
 
 def reconcile_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which institution-months are in the registry, in the statements, or in both."""
+    """Which institution-months are in the registry, in the statements, or in both.
+
+    It shows how much of each source the star can link. A blank name makes a row `unclassified`.
+    """
     registry, statements = read_registry(spark, data_dir), read_statements(spark, data_dir)
     return deliver_reconciliation(registry, statements, Warehouse.scratch(spark))
 
@@ -82,7 +85,10 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_office_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a head-office feed and the registry, as it then stood, name different cities."""
+    """Days on which a head-office feed and the registry, as it then stood, name different cities.
+
+    One of the two is stale or wrong. Cities are compared by their official codes.
+    """
     feeds = read_head_offices(spark, data_dir).select(
         tax_root("cnpj").alias("root"),
         F.col("data").cast("date").alias("day"),
@@ -99,12 +105,13 @@ def head_office_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_unregistered_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each statement name whose code is malformed or unregistered, the registry's nearest name, if any is near."""
+    """For each statement name whose code is malformed or unregistered, the registry's nearest name, if any is near.
+
+    These are suggestions for a person to confirm; `distance` counts the characters that have to change.
+    """
     registry = read_registry(spark, data_dir)
     reported = _named_roots(read_statements(spark, data_dir), "codigo", "instituicao")
-    # Rows without a root would all meet in one task of the join, so they go around it.
-    unknown = reported.where("root IS NOT NULL").join(registered_roots(registry), "root", "left_anti")
-    names = unknown.unionByName(reported.where("root IS NULL"))
+    names = salted_join(reported, registered_roots(registry), ["root"], "left_anti")
     candidates = _named_roots(registry, "cnpj_raiz", "nome_entidade").where("root IS NOT NULL")
     matches = nearest_matches(names, candidates.selectExpr("name AS candidate", "root AS label"), MAX_NAME_EDITS)
     return matches.selectExpr("name AS statement_name", "label AS root", "candidate AS registry_name", "distance")

@@ -20,7 +20,10 @@ def registered_roots(registry: DataFrame) -> DataFrame:
 
 
 def complete_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every institution code in the registry and the statements, with its padded root and head-office tax ID."""
+    """Every institution code in the registry and the statements, with its padded root and head-office tax ID.
+
+    The sources pad their codes differently, and this is the key on which they meet. A malformed code gives nulls.
+    """
     codes = union_all(
         [
             read_registry(spark, data_dir).select(F.col("cnpj_raiz").alias("code")),
@@ -32,7 +35,10 @@ def complete_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared tax IDs that are not the head-office ID of their root, with when they were seen."""
+    """Declared tax IDs that are not the head-office ID of their root, with when they were seen.
+
+    The warehouse uses the computed ID, so these are the companies that a lookup by declared ID would miss.
+    """
     declarations = (
         with_root_and_day(read_registry(spark, data_dir))
         .groupBy("root", F.col("cnpj").alias("declared"))
@@ -43,7 +49,10 @@ def tax_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roots_with_several_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roots that the registry has declared under more than one tax ID."""
+    """Roots that the registry has declared under more than one tax ID.
+
+    A root should have one. IDs are compared as written, so punctuation also makes a second.
+    """
     declared = read_registry(spark, data_dir).select(tax_root("cnpj_raiz").alias("root"), "cnpj").dropna().distinct()
     per_root = declared.groupBy("root").agg(
         F.count("*").alias("tax_ids"), F.min("cnpj").alias("least_tax_id"), F.max("cnpj").alias("greatest_tax_id")
@@ -52,7 +61,10 @@ def roots_with_several_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_check_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Branches whose declared check digits are missing or wrong."""
+    """Branches whose declared check digits are missing or wrong.
+
+    A failed check usually means a typing error somewhere in the ID, so the branch may be filed under another.
+    """
     declarations = (
         read_table(spark, data_dir, BRANCHES.table)
         .groupBy(
@@ -68,7 +80,10 @@ def branch_check_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roots that a feed or the statements refer to but the registry has never listed."""
+    """Roots that a feed or the statements refer to but the registry has never listed.
+
+    Their rows will find no company in the star, so run this before a build.
+    """
     statements = read_statements(spark, data_dir).selectExpr(f"'{STATEMENTS.name}' AS source", "codigo AS cnpj")
     referring = read_address_columns(spark, data_dir, ["cnpj"]).unionByName(statements)
     counted = referring.groupBy("source", tax_root("cnpj").alias("root")).agg(F.count("*").alias("row_count"))

@@ -69,14 +69,20 @@ def merge_snapshots(replies: DataFrame, warehouse: Warehouse) -> None:
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of every company, as the first load stores it."""
+    """The history of every company, as the first load stores it.
+
+    One row per version. Text is normalised first, so a respelling in case or accents starts no new one.
+    """
     warehouse = Warehouse.scratch(spark)
     load_companies(read_registry(spark, data_dir), warehouse)
     return warehouse.companies.read()
 
 
 def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company history after new and late snapshots are merged in, with what that did to each version."""
+    """The company history after new and late snapshots are merged in, with what that did to each version.
+
+    `action` is `inserted`, `updated` or `kept`. A late snapshot can also make a stored version disappear.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.companies.merge(company_observations(read_registry(spark, data_dir)))
     before = warehouse.companies.read()

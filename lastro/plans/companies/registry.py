@@ -13,7 +13,7 @@ from lastro.operators.cleaning import normalize_text
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.quality import Screened, screen
 from lastro.schemas.feeds import REGISTRY
-from lastro.sources.tables import read_registry
+from lastro.sources.tables import read_registry, read_table
 
 ENTITY_CODE = "codigo_cadastro_bacen"
 
@@ -71,17 +71,26 @@ def change_feed(registry: DataFrame) -> DataFrame:
 
 
 def normalize_registry_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry with every column trimmed, in upper case and without accents, and blanks as null."""
+    """The registry with every column trimmed, in upper case and without accents, and blanks as null.
+
+    Rows and columns stay as they are, so values can then be matched and grouped however they were typed.
+    """
     return normalize_text(read_registry(spark, data_dir))
 
 
 def registry_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each entity's daily record is new, changed or unchanged."""
+    """Whether each entity's daily record is new, changed or unchanged.
+
+    Consumers can skip the unchanged days, which are most, and see in `changed_columns` what to look at.
+    """
     return change_feed(read_registry(spark, data_dir))
 
 
 def registry_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct company record once, with the latest day on which it was seen."""
+    """Each distinct company record once, with the latest day on which it was seen.
+
+    Records are compared as written. An old `last_seen` marks one that the registry has since dropped or changed.
+    """
     companies = read_registry(spark, data_dir).where("cnpj_raiz IS NOT NULL")
     return companies.groupBy(*COMPANY_COLUMNS).agg(F.max(parse_day("data")).alias("last_seen"))
 
@@ -94,10 +103,10 @@ def earliest_registry_rows(spark: SparkSession, data_dir: str, count: int = 50)
 
 
 def registry_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A sample of registry rows without replacement, drawn during the scan.
+    """A sample of staged registry rows without replacement, drawn during the scan.
 
     A row's lot depends on the seed and its place in its file, so the same files give the same sample on any
     cluster. Spark's own `sample` would give another one whenever the files are split differently.
     """
     lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
-    return read_registry(spark, data_dir).where(lot < fraction)
+    return read_table(spark, data_dir, REGISTRY.table).where(lot < fraction)

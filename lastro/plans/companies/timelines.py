@@ -98,18 +98,27 @@ def transitions(companies: DataFrame) -> DataFrame:
 
 
 def company_address_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who each institution was and where it sat, as one timeline."""
+    """Who each institution was and where it sat, as one timeline.
+
+    A new row starts whenever either history changes. Days that only one of them covers are left out.
+    """
     companies = company_history(read_registry(spark, data_dir))
     return timeline(companies, head_office_history(read_head_offices(spark, data_dir)))
 
 
 def institutions_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supervised institutions at each quarter's end, as they then stood."""
+    """The supervised institutions at each quarter's end, as they then stood.
+
+    One row per quarter, entity type, control type and status; `newcomers` were first listed in that quarter.
+    """
     return census(company_history(read_registry(spark, data_dir)), FIRST_QUARTER_END, LAST_QUARTER_END)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How institutions pass between legal statuses, and how long they stayed before each change."""
+    """How institutions pass between legal statuses, and how long they stayed before each change.
+
+    A company's current status has not ended yet, so it counts towards no length.
+    """
     return transitions(company_history(read_registry(spark, data_dir)))
 
 

@@ -15,8 +15,7 @@ from lastro.operators.dedup import first_per_key
 from lastro.plans.ingest.bronze import append_new_replies
 from lastro.plans.ingest.feeds import set_aside_unusable
 from lastro.runtime import run_together
-from lastro.schemas.feeds import DATE_COLUMN, REGISTRY, REPLIES
-from lastro.schemas.spec import TableSpec
+from lastro.schemas.feeds import BACKFILLED, DATE_COLUMN, REGISTRY, REPLIES
 from lastro.sinks.load_log import Target, logged_days
 from lastro.sources.replies import feed_records, replies_of
 from lastro.sources.tables import read_table
@@ -27,11 +26,6 @@ FIRST_SNAPSHOT = date(2017, 1, 1)
 LAST_SNAPSHOT = date(2024, 5, 8)
 
 SNAPSHOTS = replace(REPLIES, name="registry_snapshots", partition_by=("as_of_date",))
-BACKFILLED = TableSpec(
-    "registry_backfill",
-    {**REGISTRY.table.types, "first_snapshot": "date", "record_hash": "string"},
-    key=("record_hash",),
-)
 BACKFILL_LOAD = Target(BACKFILLED.name, "snapshot")
 
 
@@ -70,7 +64,10 @@ def backfill(snapshots: DataFrame, warehouse: Warehouse, first_day: date, last_d
 
 
 def backfill_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry table that the snapshots from before daily collection give, with each record's first one."""
+    """The registry table that the snapshots from before daily collection give, with each record's first one.
+
+    One row per distinct record, so years of almost equal snapshots take little more room than one.
+    """
     warehouse = Warehouse.scratch(spark)
     snapshots = land_snapshots(read_table(spark, data_dir, REPLIES), warehouse)
     backfill(snapshots, warehouse, FIRST_SNAPSHOT, LAST_SNAPSHOT)

@@ -13,7 +13,7 @@ from lastro.schemas.feeds import REPLIES
 from lastro.schemas.rejects import REJECTED_REQUESTS
 from lastro.sinks.table import Table
 from lastro.sources.odata import ODataSource, incomplete_replies, institutions_within_cap
-from lastro.sources.replies import judge_replies
+from lastro.sources.replies import assess_replies
 from lastro.sources.tables import read_table
 from lastro.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def land_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Land the replies that are not in bronze yet, and report from the landed copy which of them can be loaded."""
     dated = replies.withColumn("snapshot_date", F.col("fetched_at").cast("date"))
     landed = append_new_replies(dated, warehouse.table(BRONZE))
-    return judge_replies(landed).select(
+    return assess_replies(landed).select(
         "response_id",
         # A partition folder cannot tell empty text from null, and an entity set is never null.
         F.coalesce("entity_set", F.lit("")).alias("entity_set"),
@@ -66,7 +66,10 @@ def scan_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
 
 
 def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every reply in bronze and give each its size, number of records and verdict."""
+    """Land every reply in bronze and give each its size, number of records and verdict.
+
+    Keeping replies as they came means that any later step can be run again without asking the API.
+    """
     return land_replies(read_table(spark, data_dir, REPLIES), Warehouse.scratch(spark))
 
 

@@ -55,7 +55,10 @@ def advance_marks(days: Mapping[Target, DataFrame], warehouse: Warehouse) -> Dat
 
 
 def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mark of every target in the load log, with its number of entries and of undated ones."""
+    """The mark of every target in the load log, with its number of entries and of undated ones.
+
+    This is where to look first when a table seems stale. Names are compared exactly, case included.
+    """
     entries = read_table(spark, data_dir, LOAD_LOG).groupBy("table_name", "data_type")
     return entries.agg(
         F.max("load_date").alias("last_load_date"),
@@ -65,5 +68,8 @@ def load_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog of the head-office, branch and company loads, with their marks before and after."""
+    """The backlog of the head-office, branch and company loads, with their marks before and after.
+
+    `undated_rows` are those that no incremental load will ever pick up.
+    """
     return advance_marks(staged_days(spark, data_dir), Warehouse.scratch(spark).adopt(data_dir, LOAD_LOG))

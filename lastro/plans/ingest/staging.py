@@ -86,17 +86,26 @@ def assign_branch_ids(dated_branches: DataFrame, warehouse: Warehouse, load_no:
 
 
 def integrate_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four head-office feeds under one schema, normalised and without repeats within a day."""
+    """The four head-office feeds under one schema, normalised and without repeats within a day.
+
+    Later steps then need not know the feeds apart. `copies` counts the staged rows behind each row.
+    """
     return load_head_offices(read_head_offices(spark, data_dir), Warehouse.scratch(spark))
 
 
 def compact_branch_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Branch staging after compaction: each distinct record with its first and last day and its copies."""
+    """Branch staging after compaction: each distinct record with its first and last day and its copies.
+
+    The largest table is mostly the same records collected again, and every ingest has to scan it.
+    """
     return compact_branches(Warehouse.scratch(spark).adopt(data_dir, BRANCHES.table)).drop("data")
 
 
 def branch_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serial ids for all branches, given out in one load up to the branches' mark and one after it."""
+    """Serial ids for all branches, given out in one load up to the branches' mark and one after it.
+
+    Ids have no gaps and follow first day, tax root and branch code, so a rebuild gives the same ones.
+    """
     warehouse = Warehouse.scratch(spark)
     branches = screen_branches(read_table(spark, data_dir, BRANCHES.table)).accepted
     mark = mark_of(read_table(spark, data_dir, LOAD_LOG), BRANCH_LOAD)

@@ -7,17 +7,18 @@ learn only from examples up to a cut-off, so no later statement can leak into a
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import clamp, ratio
 from lastro.functions.dates import day_literal, month_number
+from lastro.operators.dedup import greatest_per_key
 from lastro.plans.statements.cleaning import one_per_period, revenue
-from lastro.runtime import materialize, scratch_folder
+from lastro.runtime import materialize, run_together, scratch_folder
 from lastro.schemas.statements import NET_INCOME
 from lastro.sources.tables import read_statements
 
@@ -46,7 +47,7 @@ def loss_examples(statements: DataFrame) -> DataFrame:
     # Short histories are drawn towards a margin of 0 with a spread of 0.1.
     spread = F.sqrt((F.zeroifnull(F.var_samp(margin).over(_past(LONG_TERM))) + 0.01) / 2)
     long_margin = F.sum(margin).over(_past(LONG_TERM)) / (F.count(margin).over(_past(LONG_TERM)) + 1)
-    return signals.withColumns(
+    examples = signals.withColumns(
         {
             "short_margin": F.avg(margin).over(_past(SHORT_TERM)),
             "long_margin": long_margin,
@@ -55,6 +56,7 @@ def loss_examples(statements: DataFrame) -> DataFrame:
             "next_loss": _quarter_away("is_loss", 1) == 1,
         }
     )
+    return materialize(examples)
 
 
 def revenue_examples(statements: DataFrame) -> DataFrame:
@@ -79,42 +81,68 @@ def revenue_examples(statements: DataFrame) -> DataFrame:
 
 def train_loss_model(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the examples with an outcome, and store it."""
-    known = examples.where("next_loss IS NOT NULL").withColumn("label", F.col("next_loss").cast("double"))
-    training = _training_set(known, LOSS_FEATURES, neutral_labels=[0.0, 1.0])
-    LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(training).save(model_path)
+    labelled = examples.withColumn("label", F.col("next_loss").cast("double"))
+    _fit(labelled, LOSS_FEATURES, "binomial", neutral_labels=[0.0, 1.0]).save(model_path)
 
 
 def score_losses(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's `probability` of a loss in the next quarter."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(examples, LOSS_FEATURES))
-    return scored.select("root", "period", "next_loss", vector_to_array("probability")[1].alias("probability"))
+    """Give each example the stored model's `probability` of a loss in the next quarter."""
+    scored = _predict(examples, LOSS_FEATURES, model_path)
+    return scored.select("root", "period", "next_loss", F.col("prediction").alias("probability"))
 
 
 def train_revenue_model(examples: DataFrame, model_path: str) -> None:
     """Fit a ridge regression of next quarter's log growth to the examples with an outcome, and store it."""
-    growth = clamp(F.log("next_revenue") - F.col("level"), MAX_LOG_RATIO)
-    known = examples.where("next_revenue IS NOT NULL").withColumn("label", growth)
-    training = _training_set(known, REVENUE_FEATURES, neutral_labels=[0.0])
-    LinearRegression(regParam=0.001, solver="normal").fit(training).save(model_path)
+    labelled = examples.withColumn("label", clamp(F.log("next_revenue") - F.col("level"), MAX_LOG_RATIO))
+    _fit(labelled, REVENUE_FEATURES, "gaussian", neutral_labels=[-0.1, 0.1]).save(model_path)
 
 
 def forecast_revenue(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's `forecast` of next quarter's revenue."""
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(examples, REVENUE_FEATURES))
+    """Give each example the stored model's `forecast` of next quarter's revenue."""
+    scored = _predict(examples, REVENUE_FEATURES, model_path)
     forecast = F.exp(F.col("level") + F.col("prediction"))
     return scored.select("root", "period", "next_revenue", forecast.alias("forecast"))
 
 
+def outlook(statements: DataFrame, model_folder: str) -> DataFrame:
+    """Train both models on all that is known, store them in a new folder, and score each root's latest statement."""
+    losses, revenues = loss_examples(statements), revenue_examples(statements)
+    loss_model, revenue_model = f"{model_folder}/loss", f"{model_folder}/revenue"
+    run_together(
+        statements.sparkSession,
+        partial(train_loss_model, losses, loss_model),
+        partial(train_revenue_model, revenues, revenue_model),
+    )
+    risks, forecasts = score_losses(losses, loss_model), forecast_revenue(revenues, revenue_model)
+    scores = risks.join(forecasts, ["root", "period"], "full")
+    latest = greatest_per_key(scores, ["root"], ["period", "probability", "forecast"])
+    return latest.withColumnsRenamed({"probability": "loss_probability", "forecast": "revenue_forecast"})
+
+
+def next_quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each institution's loss risk and revenue for the quarter after its latest `period`, which nobody knows yet.
+
+    The first is null if that statement has no net income, and the second if it has no revenue.
+    """
+    return outlook(read_statements(spark, data_dir), scratch_folder(spark, "outlook-models"))
+
+
 def loss_next_quarter_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a loss in the next quarter, for the held-out periods, beside what then happened."""
-    past, held_out = _split_in_time(materialize(loss_examples(read_statements(spark, data_dir))))
+    """The chance of a loss in the next quarter, for the held-out periods, beside what then happened.
+
+    The model is stored and the stored copy does the scoring, as it would in later quarters.
+    """
+    past, held_out = _split_in_time(loss_examples(read_statements(spark, data_dir)))
     model_path = scratch_folder(spark, "loss-model")
     train_loss_model(past, model_path)
     return score_losses(held_out.where("next_loss IS NOT NULL"), model_path)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next quarter's forecast revenue, for the held-out periods, beside what was then reported."""
+    """Next quarter's forecast revenue, for the held-out periods, beside what was then reported.
+
+    It predicts growth rather than level, so that one model serves institutions of every size.
+    """
     past, held_out = _split_in_time(revenue_examples(read_statements(spark, data_dir)))
     model_path = scratch_folder(spark, "revenue-model")
     train_revenue_model(past, model_path)
@@ -143,9 +171,16 @@ def _with_features(examples: DataFrame, features: tuple[str, ...]) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def _training_set(examples: DataFrame, features: tuple[str, ...], neutral_labels: list[float]) -> DataFrame:
-    """The examples plus a weak prior: one featureless example per neutral label, so any history can be fitted."""
+def _fit(
+    examples: DataFrame, features: tuple[str, ...], family: str, neutral_labels: list[float]
+) -> GeneralizedLinearRegressionModel:
+    """Fit to the labelled examples and one featureless example per neutral label, so that any history will do."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(0.0).alias(feature) for feature in features), F.explode(F.lit(neutral_labels)).alias("label")
     )
-    return _with_features(examples.select(prior.columns).unionByName(prior), features).select("features", "label")
+    training = examples.where("label IS NOT NULL").select(prior.columns).unionByName(prior)
+    return GeneralizedLinearRegression(family=family, regParam=0.001, tol=1e-3).fit(_with_features(training, features))
+
+
+def _predict(examples: DataFrame, features: tuple[str, ...], model_path: str) -> DataFrame:
+    return GeneralizedLinearRegressionModel.load(model_path).transform(_with_features(examples, features))

@@ -23,7 +23,7 @@ CLUSTERING_SEED = 7
 NORMAL_IQR = 1.349
 # A spread is taken to be at least this, so that a tiny change in a flat series is no anomaly.
 MIN_SPREAD = 0.05
-# A history or peer group needs this many values to judge by.
+# A history or peer group needs this many values to compare with.
 MIN_VALUES = 5
 # The usual threshold for robust z-scores (Iglewicz and Hoaglin, 1993).
 REVIEW_THRESHOLD = 3.5
@@ -39,7 +39,10 @@ def revenue_mixes(statements: DataFrame) -> DataFrame:
 
 
 def revenue_mix_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five k-means groups of institutions by where their revenue comes from, with the distance to the group's mean."""
+    """Five k-means groups of institutions by where their revenue comes from, with the distance to the group's mean.
+
+    Shares are used instead of amounts, so a small lender's peers are lenders, not other small firms.
+    """
     mixes = materialize(revenue_mixes(read_statements(spark, data_dir))).withColumn("features", array_to_vector("mix"))
     if mixes.isEmpty():
         grouped = mixes.withColumn("peer_group", F.lit(0))

@@ -25,7 +25,10 @@ def credit_union_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wider groups formed by institutions that ever shared a financial or a prudential conglomerate."""
+    """The wider groups formed by institutions that ever shared a financial or a prudential conglomerate.
+
+    One row per institution. Ties carry over any number of steps, and a group is named by its least root.
+    """
     groups = _tied_by(
         read_statements(spark, data_dir),
         "codigo",
@@ -36,7 +39,10 @@ def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters formed by institutions that ever gave the same e-mail address or phone number."""
+    """The clusters formed by institutions that ever gave the same e-mail address or phone number.
+
+    They hint at common owners or accountants. One row per institution; a cluster is named by its least root.
+    """
     area_code = trimmed("ddd")
     # The area code's length comes first, so that 11 with 2345 and 112 with 345 stay different.
     phone = F.concat(F.length(area_code).cast("string"), F.lit(":"), area_code, trimmed("telefone"))

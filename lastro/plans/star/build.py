@@ -85,12 +85,18 @@ def copy_star(star: Warehouse, database: Database) -> None:
 
 
 def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statement's revenue and profit, linked to the address, company and group valid on its date."""
+    """Every statement's revenue and profit, linked to the address, company and group valid on its date.
+
+    A statement from before a history begins keeps a null key, so the lookups neither lose nor add rows.
+    """
     return load_star(data_dir, Warehouse.scratch(spark))
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and interval metrics of a newly built and published star."""
+    """The key and interval metrics of a newly built and published star.
+
+    One row per table and metric. Those that start with `repeated_`, `broken_` or `orphan_` must be 0.
+    """
     return build_star(data_dir, Warehouse.scratch(spark), "full")
 
 

@@ -68,7 +68,10 @@ def leaders(statements: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def conglomerate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group-membership dimension as its load stores it."""
+    """The group-membership dimension as its load stores it.
+
+    An institution has one row for each name and group that it has had. `conglomerate_cnpj` is in no source.
+    """
     warehouse = Warehouse.scratch(spark)
     load_conglomerates(read_statements(spark, data_dir), warehouse)
     return warehouse.table(CONGLOMERATES).read()

@@ -49,7 +49,10 @@ def revenue_by_group_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and profit per period by the state where each head office was at the time."""
+    """Revenue and profit per period by the state where each head office was at the time.
+
+    Statements without a known state share the null one, so each period still adds up to the whole market.
+    """
     addresses = head_offices_by_root(head_office_history(read_head_offices(spark, data_dir)), "state")
     facts = valid_on(unlinked_facts(read_statements(spark, data_dir)), "root", "date", {"address": addresses})
     return facts.groupBy("date", "address.state").agg(
@@ -61,7 +64,10 @@ def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, its sources, profit and margin per period by the entity and control type valid at the time."""
+    """Revenue, its sources, profit and margin per period by the entity and control type valid at the time.
+
+    Statements from before a company's first version share null types, so each period adds up to the whole market.
+    """
     companies = companies_by_root(company_history(read_registry(spark, data_dir)), "entity_type", "control_type")
     facts = valid_on(unlinked_facts(read_statements(spark, data_dir)), "root", "date", {"company": companies})
     totals = facts.groupBy("date", "company.entity_type", "company.control_type").agg(

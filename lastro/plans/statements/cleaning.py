@@ -92,17 +92,26 @@ def export_sorted(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def clean_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One statement per institution and period, with padded codes and real dates; other rows are set aside."""
+    """One statement per institution and period, with padded codes and real dates; other rows are set aside.
+
+    `source_rows` counts the loaded rows behind each, and `conflicting` tells whether their figures disagree.
+    """
     return load_clean_statements(read_statements(spark, data_dir), Warehouse.scratch(spark))
 
 
 def sorted_statement_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dated statements as they are exported: in one total order, by tax ID descending."""
+    """All dated statements as they are exported: in one total order, by tax ID descending.
+
+    `position` numbers the lines across all files, so that a receiver can tell whether one is missing.
+    """
     return export_sorted(read_statements(spark, data_dir), Warehouse.scratch(spark))
 
 
 def institution_lookup(spark: SparkSession, data_dir: str, tax_id: str = "99000417000111") -> DataFrame:
-    """The names, control types and groups under which one head-office tax ID has reported, and when."""
+    """The names, control types and groups under which one head-office tax ID has reported, and when.
+
+    An ID whose check digits are wrong, or that has never reported, gives no rows.
+    """
     root = tax_id[:ROOT_DIGITS]
     # However a code is padded it contains the root's significant digits, and that test reaches the scan.
     narrowed = read_statements(spark, data_dir).where(F.col("codigo").contains(root.lstrip("0")))

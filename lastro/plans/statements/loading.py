@@ -98,5 +98,8 @@ def restatements(files: DataFrame) -> DataFrame:
 
 
 def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between the first and the latest download of each quarterly report."""
+    """What changed between the first and the latest download of each quarterly report.
+
+    Figures that were reported from an earlier download may have to be corrected. Only amounts are compared.
+    """
     return restatements(read_table(spark, data_dir, STATEMENT_FILES))

@@ -23,7 +23,10 @@ QUANTILE_ACCURACY = 1000
 
 
 def conglomerate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conglomerates ranked by their members' revenue in each period, with profit and share of the whole market."""
+    """Conglomerates ranked by their members' revenue in each period, with profit and share of the whole market.
+
+    Group names are matched regardless of case. Institutions without a group count in the market but get no rank.
+    """
     statements = one_per_period(read_statements(spark, data_dir))
     groups = materialize(
         statements.groupBy("period", F.upper(trimmed("conglomerado")).alias("conglomerate")).agg(
@@ -67,7 +70,10 @@ def credit_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def net_income_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net income against the same quarter a year before, and the length of the current run of losses."""
+    """Net income against the same quarter a year before, and the length of the current run of losses.
+
+    A missing quarter is never bridged: it gives no growth figure, and it ends a run.
+    """
     incomes = one_per_period(read_statements(spark, data_dir)).select(
         "root", "period", F.col(NET_INCOME).alias("net_income"), month_number("period").alias("month")
     )
@@ -93,7 +99,10 @@ def net_income_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_net_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of net income per period, from a mergeable sketch."""
+    """Estimated quantiles of net income per period, from a mergeable sketch.
+
+    A few very large institutions make the mean useless. Each estimate is an amount that was really reported.
+    """
     incomes = materialize(
         one_per_period(read_statements(spark, data_dir)).select("period", F.col(NET_INCOME).alias("income")).dropna()
     )

@@ -17,7 +17,8 @@ WITH downloads AS (
     QUALIFY row_number() OVER (PARTITION BY file_id, root ORDER BY line_no) = 1
 )
 SELECT folder, file_name, root,
-    CASE WHEN earlier.file_id IS NULL THEN 'added' WHEN later.file_id IS NULL THEN 'dropped' ELSE 'restated' END AS change,
+    CASE WHEN earlier.file_id IS NULL THEN 'added' WHEN later.file_id IS NULL THEN 'dropped' ELSE 'restated'
+    END AS change,
     CASE WHEN change = 'restated'
         THEN len([i FOR i IN range(1, 31) IF earlier.amounts[i] IS DISTINCT FROM later.amounts[i]])::INT
     END AS changed_measures,

@@ -51,7 +51,10 @@ def toll_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toll_plaza_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages, distinct vehicles, axles and vehicle types per plaza, day of passage and payment code."""
+    """Passages, distinct vehicles, axles and vehicle types per plaza, day of passage and payment code.
+
+    A passage needs a valid time and plaza. One without a payment row counts under the null code.
+    """
     files = read_table(spark, data_dir, TOLL_FILES).drop("toll_file_id")
     rows = zip_by_position([typed_vehicle_rows(files), typed_plaza_rows(files), payment_rows(files)], POSITION)
     passages = rows.where("passage_time IS NOT NULL AND plaza_id IS NOT NULL")

@@ -199,6 +199,7 @@ REGISTRY = Feed(
 HEAD_OFFICE_FEEDS = (BANKS, CREDIT_UNIONS, FINANCE_COMPANIES, CONSORTIUM_ADMINS)
 ADDRESS_FEEDS = (*HEAD_OFFICE_FEEDS, BRANCHES)
 FEEDS = (*ADDRESS_FEEDS, REGISTRY)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 # The columns that all four head-office feeds share, and the segment; finance companies have exactly these.
 HEAD_OFFICE_COLUMNS = FINANCE_COMPANIES.business_columns
@@ -216,3 +217,10 @@ REPLIES = TableSpec(
         "body": "string",
     },
 )
+
+# The registry's records from before daily collection, each with the first snapshot that held it.
+BACKFILLED = TableSpec(
+    "registry_backfill",
+    {**REGISTRY.table.types, "first_snapshot": "date", "record_hash": "string"},
+    key=("record_hash",),
+)

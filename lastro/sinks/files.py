@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -30,7 +31,8 @@ def land_files(files: DataFrame, root: str) -> None:
     """
     stamped = files.withColumn("stamp", stamp("file_id", "arrived_at"))
     rows = stamped.select("folder", "stamp", "file_name", F.col("content").cast("binary"))
-    write = partial(_write_batches, root=filesystem.qualified(files.sparkSession, root))
+    uri = re.sub(r"\As3a:", "s3:", filesystem.qualified(files.sparkSession, root))  # Arrow's name for the scheme.
+    write = partial(_write_batches, root=uri)
     rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from lastro.sources.replies import (
     HTTP_ERROR,
     HTTP_OK,
     MALFORMED,
+    assess_replies,
     feed_records,
-    judge_replies,
     replies_of,
     reply_records,
 )
@@ -68,6 +68,11 @@ class ODataSource:
             kept = kept.where(F.col("as_of_date").isin([day_literal(day) for day in self.as_of_dates]))
         return kept.withColumn("row_cap", F.coalesce(F.least("row_cap", F.lit(self.row_cap)), F.lit(DEFAULT_ROW_CAP)))
 
+    def records(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """One feed's records with all their fields, up to each request's row cap."""
+        replies = replace(self, entity_sets=[feed.entity_set]).replies(spark)
+        return feed_records(replies, feed).where("position <= row_cap")
+
     def requests(self, spark: SparkSession) -> DataFrame:
         """What a live read asks for: one `url` per entity set and, where the set has snapshots, per day."""
         cap = DEFAULT_ROW_CAP if self.row_cap is None else self.row_cap
@@ -94,11 +99,6 @@ class ODataSource:
         )
 
 
-def records_within_cap(replies: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's records with all their fields, up to each request's row cap."""
-    return feed_records(replies, feed).where("position <= row_cap")
-
-
 def institutions_within_cap(replies: DataFrame) -> DataFrame:
     """The tax root and name of every record, under one schema for all entity sets and in one pass."""
     keys = {
@@ -115,8 +115,8 @@ def institutions_within_cap(replies: DataFrame) -> DataFrame:
 
 def incomplete_replies(replies: DataFrame) -> DataFrame:
     """The requests to make again, with a `reason`: those that failed, and those whose reply reached its cap."""
-    judged = judge_replies(replies).withColumnRenamed("verdict", "reason")
-    return judged.where(F.col("reason").isin(HTTP_ERROR, MALFORMED, CAPPED)).drop("body")
+    assessed = assess_replies(replies).withColumnRenamed("verdict", "reason")
+    return assessed.where(F.col("reason").isin(HTTP_ERROR, MALFORMED, CAPPED)).drop("body")
 
 
 def request_url(base: str, feed: Feed, as_of: date | None, row_cap: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import BRAZILIAN, PLAIN, NumberFormat, parse_amount
-from lastro.functions.lines import LINE_END, before_line, filled_lines, split_fields
+from lastro.functions.lines import before_line, cut_at_line_ends, filled_lines, split_fields
 from lastro.functions.text import is_filled, non_empty
 from lastro.schemas.statements import DESCRIPTORS, MEASURES
 from lastro.sources.files import as_text, read_files
@@ -39,7 +39,7 @@ def is_report() -> Column:
 
 def report_rows(files: DataFrame, number_format: NumberFormat = BRAZILIAN) -> DataFrame:
     """One typed row per data line of each report; `line_no` counts all of the file's lines."""
-    lines = number_lines(files, F.split(before_line("content", REPORT_FOOTER), LINE_END))
+    lines = number_lines(files, cut_at_line_ends(before_line("content", REPORT_FOOTER)))
     data = lines.where((F.col("line_no") > REPORT_PREAMBLE_LINES) & is_filled("line"))
     return _typed(data, split_fields(F.trim("line"), ";"), MEASURES, number_format)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import filesystem
 from lastro.operators.combine import tagged_union, union_all
-from lastro.schemas.feeds import ADDRESS_FEEDS, HEAD_OFFICE_FEEDS, REGISTRY
+from lastro.schemas.feeds import ADDRESS_FEEDS, BACKFILLED, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.statements import REPORTS, STATEMENTS
 from lastro.sinks.table import Table
@@ -47,17 +47,16 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's staging table."""
-    return read_table(spark, data_dir, REGISTRY.table)
+    """All registry records: the staging table and any that were backfilled."""
+    backfilled = Table(spark, data_dir, BACKFILLED)
+    return _read_with(spark, data_dir, REGISTRY.table, backfilled.read() if backfilled.exists() else None)
 
 
 def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements as they were loaded, with repeats and bad rows: the statement table and any loaded reports."""
     reports = Table(spark, data_dir, REPORTS)
-    if not reports.exists():
-        return read_table(spark, data_dir, STATEMENTS)
-    earlier = [read_table(spark, data_dir, STATEMENTS)] if has_table(spark, data_dir, STATEMENTS) else []
-    return union_all([*earlier, STATEMENTS.conform(reports.read().where("line_no IS NOT NULL"))])
+    lines = reports.read().where("line_no IS NOT NULL") if reports.exists() else None
+    return _read_with(spark, data_dir, STATEMENTS, lines)
 
 
 def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +74,14 @@ def read_address_columns(spark: SparkSession, data_dir: str, columns: Sequence[s
     return tagged_union({feed.name: read_table(spark, data_dir, feed.table).select(*columns) for feed in ADDRESS_FEEDS})
 
 
+def _read_with(spark: SparkSession, data_dir: str, spec: TableSpec, more: DataFrame | None) -> DataFrame:
+    """The table together with more rows of its kind. Where there are such rows, the table itself may be missing."""
+    parts = [] if more is None else [spec.conform(more)]
+    if not parts or has_table(spark, data_dir, spec):
+        parts.append(read_table(spark, data_dir, spec))
+    return union_all(parts)
+
+
 def _head_offices(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     return tagged_union(
         {

@@ -125,21 +125,30 @@ def staging_growth(data_dir: str, warehouse: Warehouse) -> DataFrame:
 
 
 def stream_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address dimension once the head-office tables have streamed into it."""
+    """The address dimension once the head-office tables have streamed into it.
+
+    Apart from ids it equals that of a batch load, whatever order the rows came in.
+    """
     warehouse = Warehouse.scratch(spark)
     start_address_history(stream_head_offices(spark, data_dir), warehouse).awaitTermination()
     return warehouse.addresses.read()
 
 
 def stream_registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supervised entity's latest record, first and last day and number of rows, from the streamed registry."""
+    """Each supervised entity's latest record, first and last day and number of rows, from the streamed registry.
+
+    Latest means by the record's own day, so one that arrives late never overwrites a newer one.
+    """
     warehouse = Warehouse.scratch(spark)
     start_registry_state(stream_table(spark, data_dir, REGISTRY.table), warehouse).awaitTermination()
     return warehouse.table(REGISTRY_STATE).read()
 
 
 def stream_weekly_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, institutions and missing addresses per head-office feed and week, from the streamed tables."""
+    """Rows, institutions and missing addresses per head-office feed and week, from the streamed tables.
+
+    A feed that thins out or stops sending addresses shows here. Weeks start on Monday.
+    """
     warehouse = Warehouse.scratch(spark)
     start_weekly_volume(stream_head_offices(spark, data_dir), warehouse).awaitTermination()
     return warehouse.table(WEEKLY_VOLUME).read()

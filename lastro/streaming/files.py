@@ -92,7 +92,10 @@ def stream_statement_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_toll_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of every delivery whose three files have streamed in."""
+    """The passages of every delivery whose three files have streamed in.
+
+    Deliveries that still lack a file give no rows; `waiting_deliveries` lists them.
+    """
     warehouse = Warehouse.scratch(spark)
     start_toll_deliveries(stream_table(spark, data_dir, TOLL_FILES), warehouse).awaitTermination()
     return warehouse.table(PASSAGES).read()

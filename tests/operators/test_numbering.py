@@ -1,5 +1,6 @@
 from random import Random
 
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,16 @@ def test_a_huge_group_of_equal_rows_spans_partitions(spark, many_partitions):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_tasks_that_fail_and_run_again_change_no_number(spark, many_partitions):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor was lost")
+
+    flaky = spark.range(100, numPartitions=2).mapInArrow(fail_after_first_attempt, "id bigint")
+    assert rows_of(number_rows(flaky, [F.desc("id")], "number")) == [(value, 100 - value) for value in range(100)]
+
+
 def test_no_rows_take_no_numbers(spark):
     assert highest_id(number_rows(table(spark, "value int", []), ["value"], "id")) == 0
 

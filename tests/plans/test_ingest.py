@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
-from lastro.plans.ingest.backfill import BACKFILL_LOAD, BACKFILLED, SNAPSHOTS, backfill, land_snapshots
+from lastro.plans.ingest.backfill import BACKFILL_LOAD, SNAPSHOTS, backfill, land_snapshots
 from lastro.plans.ingest.bronze import BRONZE, land_replies
 from lastro.plans.ingest.feeds import ingest_daily, ingest_feeds
 from lastro.plans.ingest.marks import advance_marks
@@ -15,10 +15,11 @@ from lastro.plans.ingest.staging import (
     load_head_offices,
     screen_branches,
 )
-from lastro.schemas.feeds import BANKS, BRANCHES, REGISTRY, REPLIES
+from lastro.schemas.feeds import BACKFILLED, BANKS, BRANCHES, REGISTRY, REPLIES
 from lastro.schemas.rejects import REJECTED_REPLIES
 from lastro.schemas.star import LOAD_LOG
 from lastro.sinks.load_log import BRANCH_LOAD, logged_days
+from lastro.sources.tables import read_registry
 from tests.support.builders import frame, head_offices, office, reply, table
 from tests.support.compare import rows_of
 from tests.support.stops import stopped_before_commit
@@ -81,6 +82,7 @@ def test_a_backfill_takes_its_days_in_any_order_and_resumes(spark, warehouse):
         (root, f"2020-01-0{day}", date(2020, 1, day)) for day, root in enumerate("abc", start=1)
     ]
     assert logged_days(warehouse.log.read(), BACKFILL_LOAD).count() == 3
+    assert rows_of(read_registry(spark, warehouse.root), "cnpj_raiz") == [("a",), ("b",), ("c",)]
 
 
 def test_reloading_a_day_of_head_offices_replaces_only_that_day(spark, warehouse):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.plans.learning.outlook import loss_next_quarter_model, revenue_forecast
+from lastro.plans.learning.outlook import loss_next_quarter_model, next_quarter_outlook, outlook, revenue_forecast
 from lastro.plans.learning.peers import PEER_GROUPS, revenue_mix_peer_groups, revenue_mixes, statement_anomaly_scores
 from lastro.plans.statements.cleaning import one_per_period, revenue
 from lastro.schemas.statements import CREDIT_REVENUE, NET_INCOME, STATEMENTS
@@ -60,6 +60,17 @@ def test_later_statements_never_change_a_score(spark, sample, tmp_path, model, s
     assert {root: after[root] for root in before} == pytest.approx(before, rel=1e-6)
 
 
+def test_an_outlook_foresees_a_quarter_that_was_held_back(spark, sample, own_figures, tmp_path):
+    known = read_statements(spark, sample).where("NOT data <=> '03/2024'")
+    foreseen = outlook(known, str(tmp_path)).where("period = '2023-12-01'").toPandas().merge(own_figures)
+    compared = foreseen.merge(own_figures[own_figures.period == date(2024, 3, 1)], on="root", suffixes=("", "_next"))
+    revenues = compared[["revenue_forecast", "own", "own_next"]].astype(float).query("own > 0 and own_next > 0")
+    errors = np.log(revenues.div(revenues.own_next, axis=0)).abs().mean()
+    assert errors.revenue_forecast < errors.own
+    risks = compared.dropna(subset=["loss", "loss_next"]).astype({"loss": bool, "loss_next": bool})
+    assert area_under_curve(risks.loss_next, risks.loss_probability) > area_under_curve(risks.loss_next, risks.loss)
+
+
 def test_peer_groups_explain_most_of_the_spread(spark, sample):
     groups = revenue_mix_peer_groups(spark, sample).toPandas()
     placed = groups.merge(revenue_mixes(read_statements(spark, sample)).toPandas(), validate="one_to_one")
@@ -78,7 +89,8 @@ def test_one_odd_statement_stands_out_and_a_shock_to_all_does_not(spark, tmp_pat
             size *= 100 if (code, year) == (7, 2015) else 1
             statements.append(statement(str(code), f"12/{year}", a1=round(size), j=round(size / 10)))
     scores = statement_anomaly_scores(spark, str(write_tables(tmp_path, {STATEMENTS.name: statements})))
-    assert rows_of(scores.where("needs_review"), "root", "period", "signal") == [("00000007", date(2015, 12, 1), "size")]
+    flagged = scores.where("needs_review")
+    assert rows_of(flagged, "root", "period", "signal") == [("00000007", date(2015, 12, 1), "size")]
 
 
 @pytest.mark.parametrize("dataset", ["hostile", "empty"])
@@ -87,6 +99,7 @@ def test_one_odd_statement_stands_out_and_a_shock_to_all_does_not(spark, tmp_pat
     [
         (loss_next_quarter_model, "probability BETWEEN 0 AND 1"),
         (revenue_forecast, "forecast > 0 AND forecast < double('inf')"),
+        (next_quarter_outlook, "loss_probability >= 0 OR revenue_forecast > 0"),
         (revenue_mix_peer_groups, "distance BETWEEN 0 AND 2"),
         (statement_anomaly_scores, "score >= 0 AND score < double('inf')"),
     ],

@@ -6,8 +6,8 @@ import pytest
 from lastro.plans.ingest.bronze import scan_feeds
 from lastro.schemas.feeds import BANKS, BRANCHES, REGISTRY, REPLIES
 from lastro.sources import http
-from lastro.sources.odata import ODataSource, fetch_replies, incomplete_replies, record_replies, records_within_cap
-from lastro.sources.replies import feed_records, judge_replies
+from lastro.sources.odata import ODataSource, fetch_replies, incomplete_replies, record_replies
+from lastro.sources.replies import assess_replies, feed_records
 from tests.support.builders import frame, reply, table, write_tables
 from tests.support.compare import rows_of
 from tests.support.hostile import BAD_BODIES
@@ -26,7 +26,7 @@ def test_verdicts(spark):
     ]
     replies = frame(spark, REPLIES, [answer for answer, _, _ in cases])
     expected = [(answer["response_id"], *outcome) for answer, *outcome in cases]
-    assert rows_of(judge_replies(replies), "response_id", "verdict", "records") == expected
+    assert rows_of(assess_replies(replies), "response_id", "verdict", "records") == expected
     assert feed_records(replies, BANKS).count() == 4
 
 
@@ -64,7 +64,7 @@ def test_a_scan_stops_at_each_cap_and_reports_what_to_fetch_again(spark, warehou
 
 def test_options_narrow_a_scan(spark, recorded):
     source = ODataSource(recorded, [REGISTRY.entity_set], [date(2020, 1, 1)], row_cap=1)
-    records = records_within_cap(source.replies(spark), REGISTRY)
+    records = source.records(spark, REGISTRY)
     assert rows_of(records, "cnpj_raiz") == [("5",)]
     assert set(REGISTRY.fields) < set(records.columns)
 
@@ -83,7 +83,7 @@ def test_a_failed_fetch_is_a_row(spark, tmp_path):
     (tmp_path / "there").write_text('{"value": [{"CNPJ": "1"}]}')
     requests = [(BANKS.entity_set, None, 9, (tmp_path / name).as_uri()) for name in ("there", "missing")]
     replies = fetch_replies(table(spark, "entity_set string, as_of_date date, row_cap int, url string", requests), 5)
-    assert rows_of(judge_replies(replies), "http_status", "verdict") == [(http.NO_ANSWER, "http_error"), (200, "ok")]
+    assert rows_of(assess_replies(replies), "http_status", "verdict") == [(http.NO_ANSWER, "http_error"), (200, "ok")]
 
 
 def test_an_error_status_is_kept(monkeypatch):

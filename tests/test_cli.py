@@ -10,8 +10,7 @@ from lastro.commands import COMMANDS
 from lastro.plans.ingest.database import embedded_database
 from lastro.schemas.feeds import BANKS, FEEDS, REGISTRY, REPLIES
 from lastro.schemas.star import FACTS
-from lastro.sources.odata import record_replies
-from tests.support.builders import entity, frame, reply, report_line, report_text
+from tests.support.builders import entity, reply, report_line, report_text, write_tables
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -24,7 +23,10 @@ def test_every_command_explains_itself(command, capsys):
 def test_from_raw_files_to_a_report(spark, tmp_path, capsys, monkeypatch):
     records = {BANKS: [{"cnpj": "00000001", "endereco": "R. A, 1", "uf": "sp"}], REGISTRY: [entity("1", "2024-02-01")]}
     replies = [reply(feed, "2024-02-01 08:00", records.get(feed, []), as_of="2024-02-01") for feed in FEEDS]
-    record_replies(frame(spark, REPLIES, replies), str(tmp_path / "api"))
+    kept = str(write_tables(tmp_path / "kept", {REPLIES.name: replies}))
+    main(["export-replies", "--data", kept, "--folder", str(tmp_path / "api")])
+    main(["scan", BANKS.name, "--base", str(tmp_path / "api")])
+    assert "R. A, 1" in capsys.readouterr().out
     (tmp_path / "reports").mkdir()
     (tmp_path / "reports" / "dados_03-2024.csv").write_text(report_text(report_line("1", net_income="1.250,75")))
     database = embedded_database(spark)
@@ -44,13 +46,35 @@ def test_from_raw_files_to_a_report(spark, tmp_path, capsys, monkeypatch):
     ]:
         main([*arguments, "--warehouse", root])
 
-    reported = [json.loads(line) for file in (tmp_path / "out").glob("*.json") for line in file.read_text().splitlines()]
+    reported = [json.loads(line) for file in tmp_path.glob("out/*.json") for line in file.read_text().splitlines()]
     assert reported == [{"date": "2024-03-01", "state": "SP", "institutions": 1, "revenue": 0, "net_income": 1250.75}]
     assert database.read(spark, FACTS.name).count() == 1
     main(["sql", "SELECT street FROM fato_receita_lucro JOIN dim_endereco d ON d.id = address_id", "--data", root])
     assert "RUA A" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        (["backfill-registry", "--first-day", "2017-01-01", "--last-day", "2024-05-08"], "registry_backfill"),
+        (["integrate", "--first-day", "2024-01-01"], "head_offices"),
+        (["clean-statements"], "statements"),
+        (["companies"], "dim_empresa"),
+        (["merge-companies", "--last-day", "2024-06-15"], "dim_empresa"),
+        (["reconcile"], "reconciliation"),
+        (["update-star"], "fato_receita_lucro"),
+        (["export-statements"], "statement_export_csv"),
+        (["stream", "weekly-volume", "--files", "1"], "weekly_feed_volume"),
+        (["stream", "tolls"], "toll_passages"),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else value,
+)
+def test_loads_fill_their_tables(spark, data_root, tmp_path, arguments, written):
+    main([*arguments, "--data", str(data_root / "sf0.001"), "--warehouse", str(tmp_path)])
+    file_format = "csv" if written.endswith("csv") else "parquet"
+    assert spark.read.load(str(tmp_path / written), file_format, header=True).count() > 0
+
+
 def test_a_query_is_written_whole_and_never_over_existing_files(spark, data_root, tmp_path):
     arguments = ["query", "earliest_registry_rows", "--data", str(data_root / "sf0.001"), "--output", f"{tmp_path}/out"]
     main(arguments)
