@@ -28,7 +28,7 @@ ARGUMENTS = {
 }
 
 OPTIONS = {
-    "data": {"help": "the folder of input tables, which may be a warehouse"},
+    "data": {"help": "the input tables: a folder, a warehouse or a jdbc: address"},
     "warehouse": {"help": "the root folder of the warehouse"},
     "folder": {"help": "a folder of files, with any subfolders"},
     "base": {"help": "the address that the API's services lie under, or a folder of kept replies"},

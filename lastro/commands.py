@@ -17,23 +17,23 @@ from lastro.plans.audits.reconciliation import deliver_reconciliation
 from lastro.plans.companies.dimension import load_companies, load_new_companies, merge_snapshots
 from lastro.plans.ingest.backfill import SNAPSHOTS, backfill, land_snapshots
 from lastro.plans.ingest.bronze import collect_feeds, read_replies
-from lastro.plans.ingest.database import import_tables
 from lastro.plans.ingest.feeds import ingest_daily
-from lastro.plans.ingest.staging import compact_branches, load_head_offices
+from lastro.plans.ingest.staging import load_head_offices
 from lastro.plans.star.build import build_star, copy_star, current_star, load_star
 from lastro.plans.star.reports import star_report
 from lastro.plans.statements.cleaning import export_sorted, institution_lookup, load_clean_statements
 from lastro.plans.statements.loading import load_export_folder, load_report_folder
 from lastro.plans.tolls.consolidation import consolidate_folder
 from lastro.plans.tolls.extracts import EXTRACTS, extract_folder
+from lastro.plans.upkeep import compact_warehouse
 from lastro.queries import all_queries
 from lastro.schemas.feeds import BRANCHES, FEEDS, FEEDS_BY_NAME, REGISTRY, REPLIES
 from lastro.schemas.inputs import INPUT_TABLES, STAGED_TABLES
 from lastro.schemas.rejects import REJECT_TABLES
-from lastro.schemas.star import LOAD_LOG, STAR_TABLES
-from lastro.schemas.statements import REPORTS, STATEMENT_FILES
+from lastro.schemas.star import STAR_TABLES
+from lastro.schemas.statements import STATEMENT_FILES
 from lastro.schemas.tolls import TOLL_FILES
-from lastro.sources.database import Database
+from lastro.sources.database import URL_VARIABLE, Database
 from lastro.sources.odata import ODataSource, record_replies
 from lastro.sources.tables import (
     create_views,
@@ -124,10 +124,9 @@ def load_exports(spark: SparkSession, folder: str, warehouse: Warehouse) -> None
 
 
 @command
-def import_staging(spark: SparkSession, warehouse: Warehouse, tables: Sequence[str] = ()) -> None:
-    """Copy staging tables and the statement table from the configured database."""
-    chosen = [spec for spec in STAGED_TABLES if not tables or spec.name in tables]
-    import_tables(_configured_database(), chosen, warehouse)
+def adopt(spark: SparkSession, data: str, warehouse: Warehouse, tables: Sequence[str] = ()) -> None:
+    """Start the warehouse's staging and statement tables as copies of existing ones. Tables that it has are kept."""
+    warehouse.adopt(data, *(spec for spec in STAGED_TABLES if not tables or spec.name in tables))
 
 
 @command
@@ -245,12 +244,9 @@ def stream(
 
 @command
 def compact(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Rewrite the tables that many small loads have changed, and fold repeated branch records."""
-    for table in map(warehouse.table, (*STAR_TABLES, REPORTS, LOAD_LOG)):
-        if len(table.folders()) > 1:
-            table.compact()
-    if warehouse.table(BRANCHES.table).exists():
-        compact_branches(warehouse)
+    """Rewrite the tables that many small loads have changed, and list the folders that may then be expired."""
+    for folder in compact_warehouse(warehouse):
+        print(folder)
 
 
 @command
@@ -276,5 +272,5 @@ def sql(spark: SparkSession, statement: str, data: str) -> DataFrame:
 def _configured_database() -> Database:
     database = Database.from_environment()
     if database is None:
-        raise SystemExit("Set LASTRO_JDBC_URL to the database's JDBC address.")
+        raise SystemExit(f"Set {URL_VARIABLE} to the database's JDBC address.")
     return database

@@ -14,7 +14,7 @@ from lastro.schemas.rejects import REJECTED_REQUESTS
 from lastro.sinks.table import Table
 from lastro.sources.odata import ODataSource, incomplete_replies, institutions_within_cap
 from lastro.sources.replies import assess_replies
-from lastro.sources.tables import read_table
+from lastro.sources.tables import in_warehouse, read_table
 from lastro.warehouse import Warehouse
 
 BRONZE = replace(
@@ -24,11 +24,10 @@ BRONZE = replace(
 
 def read_replies(spark: SparkSession, folder: str, first_day: date | None, last_day: date | None) -> DataFrame:
     """The replies fetched in a range of days, which may be open. In a warehouse, only their folders are read."""
-    bronze = Table(spark, folder, BRONZE)
-    if not bronze.exists():
+    if not in_warehouse(spark, folder, BRONZE):
         return read_table(spark, folder, REPLIES).where(within_days("fetched_at", first_day, last_day))
     first, last = day_literal(first_day or date.min), day_literal(last_day or date.max)
-    return REPLIES.conform(bronze.read().where(F.col("snapshot_date").between(first, last)))
+    return REPLIES.conform(read_table(spark, folder, BRONZE).where(F.col("snapshot_date").between(first, last)))
 
 
 def append_new_replies(replies: DataFrame, table: Table) -> DataFrame:

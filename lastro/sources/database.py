@@ -11,13 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Environment variables and the JDBC options that they set.
-ENVIRONMENT = {
-    "LASTRO_JDBC_URL": "url",
-    "LASTRO_JDBC_USER": "user",
-    "LASTRO_JDBC_PASSWORD": "password",
-    "LASTRO_JDBC_CLASS": "driver",
-}
+# The environment variable with the database's address, and those with its JDBC properties.
+URL_VARIABLE = "LASTRO_JDBC_URL"
+PROPERTY_VARIABLES = {"user": "LASTRO_JDBC_USER", "password": "LASTRO_JDBC_PASSWORD", "driver": "LASTRO_JDBC_CLASS"}
 
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -25,6 +21,11 @@ TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestamp
 TRANSFER_ATTEMPTS = 3
 
 
+def is_database(address: str) -> bool:
+    """Tell a database's address from a path."""
+    return address.startswith("jdbc:")
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC address with its connection properties. At most `connections` tasks use it at once.
@@ -38,10 +39,14 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Database | None:
-        """The database that the `LASTRO_JDBC_*` variables name, or None if they name none."""
-        options = {option: environment[name] for name, option in ENVIRONMENT.items() if environment.get(name)}
-        return cls(options.pop("url"), options) if "url" in options else None
+    def from_environment(cls, url: str | None = None) -> Database | None:
+        """The database at the address, or else at the environment's; None if there is neither.
+
+        Credentials always come from the environment, so that they stay out of code and command lines.
+        """
+        url = url or os.environ.get(URL_VARIABLE)
+        properties = {name: os.environ[key] for name, key in PROPERTY_VARIABLES.items() if os.environ.get(key)}
+        return cls(url, properties) if url else None
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add the rows to the table, creating it if it is absent."""

@@ -25,7 +25,7 @@ from lastro.sources.replies import (
     replies_of,
     reply_records,
 )
-from lastro.sources.tables import has_table, read_table
+from lastro.sources.tables import in_folder, read_table
 
 DEFAULT_ROW_CAP = 100_000
 
@@ -62,7 +62,7 @@ class ODataSource:
         """One row per request with its raw reply, failed ones included."""
         if self.base.startswith(("http://", "https://")):
             return fetch_replies(self.requests(spark), self.timeout_seconds)
-        in_table = has_table(spark, self.base, REPLIES)
+        in_table = in_folder(spark, self.base, REPLIES)
         kept = replies_of(read_table(spark, self.base, REPLIES), *self.feeds) if in_table else self._json_files(spark)
         if self.as_of_dates:
             kept = kept.where(F.col("as_of_date").isin([day_literal(day) for day in self.as_of_dates]))

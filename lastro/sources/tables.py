@@ -1,4 +1,7 @@
-"""Reading input tables with their declared schemas."""
+"""Reading input tables with their declared schemas.
+
+A `data_dir` is a folder with one `<name>.parquet` per table, the root of a warehouse, or a `jdbc:` address.
+"""
 
 from __future__ import annotations
 
@@ -8,55 +11,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import filesystem
 from lastro.operators.combine import tagged_union, union_all
-from lastro.schemas.feeds import ADDRESS_FEEDS, BACKFILLED, HEAD_OFFICE_FEEDS, REGISTRY
+from lastro.schemas.feeds import ADDRESS_FEEDS, BACKFILLED, DATE_COLUMN, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.statements import REPORTS, STATEMENTS
 from lastro.sinks.table import Table
-
-
-def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
-    """Tell whether `read_table` would find the table."""
-    return filesystem.exists(spark, f"{data_dir}/{spec.name}.parquet") or Table(spark, data_dir, spec).exists()
+from lastro.sources.database import Database, is_database
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read `<name>.parquet`, a file or a folder, or else the stored table of a warehouse rooted at `data_dir`."""
-    plain = f"{data_dir}/{spec.name}.parquet"
-    if filesystem.exists(spark, plain):
-        return spark.read.schema(spec.ddl).parquet(plain)
-    stored = Table(spark, data_dir, spec)
-    if not stored.exists():
+    """Read the declared columns of a table. Filters and column choices reach its files or its database."""
+    if is_database(data_dir):
+        split_by = DATE_COLUMN if DATE_COLUMN in spec.types else None
+        return spec.conform(Database.from_environment(data_dir).read(spark, spec.name, split_by))
+    if filesystem.exists(spark, _plain_path(data_dir, spec)):
+        return spark.read.schema(spec.ddl).parquet(_plain_path(data_dir, spec))
+    if not in_warehouse(spark, data_dir, spec):
         raise FileNotFoundError(f"There is no table {spec.name} in {data_dir}.")
-    return stored.read()
+    return Table(spark, data_dir, spec).read()
+
+
+def in_warehouse(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Tell whether `data_dir` is a warehouse that has the table."""
+    return not is_database(data_dir) and Table(spark, data_dir, spec).exists()
 
 
-def create_views(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> None:
+def in_folder(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    """Tell whether the folder has the table, as plain Parquet or as a warehouse."""
+    return filesystem.exists(spark, _plain_path(folder, spec)) or in_warehouse(spark, folder, spec)
+
+
+def create_views(spark: SparkSession, folder: str, specs: Iterable[TableSpec]) -> None:
     """Offer those of the tables that the folder has to SQL, each under its own name."""
     for spec in specs:
-        if has_table(spark, data_dir, spec):
-            read_table(spark, data_dir, spec).createOrReplaceTempView(spec.name)
+        if in_folder(spark, folder, spec):
+            read_table(spark, folder, spec).createOrReplaceTempView(spec.name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """Read `<name>.parquet` as a stream; if it is a folder, files that are added later are picked up."""
+    if not filesystem.exists(spark, _plain_path(folder, spec)):
+        raise FileNotFoundError(f"There is no {spec.name}.parquet to follow in {folder}.")
     reader = spark.readStream.schema(spec.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only as a glob.
-    return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All registry records: the staging table and any that were backfilled."""
-    backfilled = Table(spark, data_dir, BACKFILLED)
-    return _read_with(spark, data_dir, REGISTRY.table, backfilled.read() if backfilled.exists() else None)
+    if not in_warehouse(spark, data_dir, BACKFILLED):
+        return read_table(spark, data_dir, REGISTRY.table)
+    return _together_with(read_table(spark, data_dir, BACKFILLED), data_dir, REGISTRY.table)
 
 
 def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statements as they were loaded, with repeats and bad rows: the statement table and any loaded reports."""
-    reports = Table(spark, data_dir, REPORTS)
-    lines = reports.read().where("line_no IS NOT NULL") if reports.exists() else None
-    return _read_with(spark, data_dir, STATEMENTS, lines)
+    if not in_warehouse(spark, data_dir, REPORTS):
+        return read_table(spark, data_dir, STATEMENTS)
+    return _together_with(read_table(spark, data_dir, REPORTS).where("line_no IS NOT NULL"), data_dir, STATEMENTS)
 
 
 def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +77,9 @@ def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _head_offices(lambda spec: read_table(spark, data_dir, spec))
 
 
-def stream_head_offices(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_head_offices(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_head_offices` as a stream."""
-    return _head_offices(lambda spec: stream_table(spark, data_dir, spec, files_per_batch))
+    return _head_offices(lambda spec: stream_table(spark, folder, spec, files_per_batch))
 
 
 def read_address_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -74,12 +87,15 @@ def read_address_columns(spark: SparkSession, data_dir: str, columns: Sequence[s
     return tagged_union({feed.name: read_table(spark, data_dir, feed.table).select(*columns) for feed in ADDRESS_FEEDS})
 
 
-def _read_with(spark: SparkSession, data_dir: str, spec: TableSpec, more: DataFrame | None) -> DataFrame:
-    """The table together with more rows of its kind. Where there are such rows, the table itself may be missing."""
-    parts = [] if more is None else [spec.conform(more)]
-    if not parts or has_table(spark, data_dir, spec):
-        parts.append(read_table(spark, data_dir, spec))
-    return union_all(parts)
+def _plain_path(folder: str, spec: TableSpec) -> str:
+    return f"{folder}/{spec.name}.parquet"
+
+
+def _together_with(rows: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
+    """The rows in the layout of a table, and that table's own rows if the folder has it."""
+    spark = rows.sparkSession
+    own = [read_table(spark, folder, spec)] if in_folder(spark, folder, spec) else []
+    return union_all([*own, spec.conform(rows)])
 
 
 def _head_offices(read: Callable[[TableSpec], DataFrame]) -> DataFrame:

@@ -35,7 +35,7 @@ class Warehouse:
         return Table(self.spark, self.root, spec)
 
     def adopt(self, data_dir: str, *specs: TableSpec) -> Warehouse:
-        """Start the given tables as copies of those in another folder, unless they exist here already."""
+        """Start the given tables as copies of those in another folder or a database, unless they exist here already."""
         missing = [spec for spec in specs if not self.table(spec).exists()]
         run_together(
             self.spark, *(partial(self.table(spec).replace, read_table(self.spark, data_dir, spec)) for spec in missing)

@@ -1,0 +1,20 @@
+import shutil
+from urllib.parse import urlparse
+
+from lastro.plans.addresses.dimension import load_addresses
+from lastro.plans.upkeep import compact_warehouse
+from tests.support.builders import head_offices, office
+from tests.support.compare import rows_of
+
+
+def test_nothing_is_lost_when_the_listed_folders_are_expired(spark, warehouse):
+    for day in (1, 9):
+        load_addresses(head_offices(spark, office("1", f"2024-01-0{day}", f"RUA A, {day}")), warehouse)
+    before = rows_of(warehouse.addresses.read()), rows_of(warehouse.log.read())
+    expired = compact_warehouse(warehouse)
+    for folder in expired:
+        shutil.rmtree(urlparse(folder).path)
+    assert expired
+    assert (rows_of(warehouse.addresses.read()), rows_of(warehouse.log.read())) == before
+    load_addresses(head_offices(spark, office("1", "2024-01-05", "RUA A, 5")), warehouse)
+    assert rows_of(warehouse.addresses.read(), "id", "number") == [(1, 1), (2, 9), (3, 5)]

@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from lastro.plans.ingest.database import embedded_database, import_tables, split_at_mark
+from lastro.plans.ingest.database import embedded_database, split_at_mark
 from lastro.schemas.feeds import BANKS
 from lastro.schemas.spec import TableSpec
 from lastro.sources.database import Database
+from lastro.sources.tables import read_table
 from tests.support.builders import frame, office, table
 from tests.support.compare import in_order, largest_partition, plan_of, rows_of
 
@@ -23,12 +24,14 @@ def name() -> str:
     return f"rows_{uuid.uuid4().hex}"
 
 
-def test_settings_come_from_the_environment_and_the_password_is_not_shown():
+def test_settings_come_from_the_environment_and_the_password_is_not_shown(monkeypatch):
     # The address and password are made up for the test.
-    database = Database.from_environment({"LASTRO_JDBC_URL": "jdbc:x://db.example/a", "LASTRO_JDBC_PASSWORD": "s3cret"})
-    assert database == Database("jdbc:x://db.example/a", {"password": "s3cret"})
-    assert "s3cret" not in repr(database)
-    assert Database.from_environment({}) is None
+    monkeypatch.setenv("LASTRO_JDBC_URL", "jdbc:x://db.example/a")
+    monkeypatch.setenv("LASTRO_JDBC_PASSWORD", "s3cret")
+    assert Database.from_environment() == Database("jdbc:x://db.example/a", {"password": "s3cret"})
+    assert "s3cret" not in repr(Database.from_environment())
+    monkeypatch.delenv("LASTRO_JDBC_URL")
+    assert Database.from_environment() is None
 
 
 def test_a_stray_date_neither_gets_lost_nor_spoils_the_split(spark, database, name):
@@ -46,9 +49,9 @@ def test_text_can_be_split_by(spark, database, name):
     assert rows_of(database.read(spark, name, split_by="data")) == texts
 
 
-def test_the_database_picks_the_recent_rows(spark, database, name):
+def test_an_input_table_can_lie_in_a_database_which_then_picks_the_recent_rows(spark, database, name):
     database.append(frame(spark, BANKS.table, [office("1", "2024-01-02"), office("2", "2024-01-02 00:00:01")]), name)
-    _, recent = split_at_mark(database.read(spark, name), date(2024, 1, 2))
+    _, recent = split_at_mark(read_table(spark, database.url, TableSpec(name, BANKS.table.types)), date(2024, 1, 2))
     assert rows_of(recent, "cnpj") == [("2",)]
     assert "*GreaterThan(data" in plan_of(recent)
 
@@ -75,9 +78,9 @@ def test_an_overwrite_that_the_database_refuses_leaves_the_old_rows(spark, datab
     assert rows_of(database.read(spark, name)) == [(1,)]
 
 
-def test_an_overwritten_table_is_imported_as_it_now_stands(spark, warehouse, database, name):
+def test_an_overwritten_table_is_adopted_as_it_now_stands(spark, warehouse, database, name):
     for root in ("old", "new"):
         database.overwrite(frame(spark, BANKS.table, [office(root, "2024-01-02"), office(root, None)]), name)
     spec = TableSpec(name, BANKS.table.types)
-    import_tables(database, [spec], warehouse)
+    warehouse.adopt(database.url, spec)
     assert rows_of(warehouse.table(spec).read(), "cnpj", "data") == [("new", None), ("new", datetime(2024, 1, 2))]
