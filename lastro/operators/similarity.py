@@ -3,7 +3,8 @@
 Number any k + 1 pieces of a name that do not overlap from 0 to k. In a text at most k edits away, some piece
 i is untouched, with at most i edits before it and k - i after it (Li et al., "PASS-JOIN", 2011). That leaves
 few choices for its place and for the text's length, so candidates come from an equi-join on all three.
-Each name uses its rarest pieces, which keeps boilerplate such as "COOPERATIVA DE CREDITO" out of the join.
+Each name uses its rarest pieces, which keeps boilerplate such as "COOPERATIVA DE CREDITO" out of the join,
+and a comparison of bit signatures spares most of the remaining pairs the full computation.
 """
 
 from __future__ import annotations
@@ -17,7 +18,12 @@ from lastro.operators.dedup import first_per_key
 from lastro.runtime import materialize
 
 # The length of a piece. Names too short for k + 1 such pieces use shorter ones.
-PIECE_LENGTH = 4
+PIECE_LENGTH = 3
+PIECE_KEY = ["piece", "place", "length"]
+
+# A signature has this many 64-bit words. One edit removes at most two letter pairs and adds at most two.
+SIGNATURE_WORDS = 4
+FLIPS_PER_EDIT = 4
 
 
 def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
@@ -27,22 +33,37 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
     """
     # Each text grows into many pieces, so the texts are spread over all cores however little room they take.
     tasks = names.sparkSession.sparkContext.defaultParallelism
-    labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label"))
-    candidates = materialize(labelled.repartition(tasks, "candidate"))
+    labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label")).repartition(tasks, "candidate")
+    candidates = materialize(labelled.withColumn("candidate_bits", _signature("candidate")))
     equal = F.col("name") == F.col("candidate")
-    looked_up = materialize(names.select("name").distinct().join(candidates, equal, "left").repartition(tasks, "name"))
+    distinct = names.select("name").distinct().join(candidates.drop("candidate_bits"), equal, "left")
+    looked_up = materialize(distinct.repartition(tasks, "name"))
 
     index = _candidate_pieces(candidates, max_distance)
     chosen = _rarest_pieces(looked_up.where("candidate IS NULL").select("name"), index, max_distance)
+    probes = _probes(chosen.withColumn("name_bits", evaluated_once(_signature("name"))), max_distance)
     # Spark would estimate the probes' size from the few names behind them, and might broadcast far too many.
-    pairs = index.join(_probes(chosen, max_distance).hint("merge"), ["piece", "place", "length"])
-    near = pairs.withColumn("distance", evaluated_once(F.levenshtein("name", "candidate", max_distance)))
+    pairs = index.join(probes.hint("merge"), PIECE_KEY)
+    flips = sum(F.expr(f"bit_count(name_bits[{word}] ^ candidate_bits[{word}])") for word in range(SIGNATURE_WORDS))
+    distance = evaluated_once(F.levenshtein("name", "candidate", max_distance))
+    near = pairs.where(flips <= FLIPS_PER_EDIT * max_distance).withColumn("distance", distance)
 
     found = looked_up.withColumn("distance", F.when(equal, 0))
     matches = found.unionByName(near.where("distance >= 0").select(found.columns))
     return first_per_key(matches, ["name"], ["distance", "label", "candidate"])
 
 
+def _signature(text: str) -> Column:
+    """One bit per class of letter pairs, set if the text has an odd number of them. Shared boilerplate cancels out."""
+    pairs = F.transform(F.sequence(F.lit(1), F.length(text)), lambda place: F.hash(F.substring(text, place, 2)))
+
+    def flip(words: Column, pair: Column) -> Column:
+        word, bit = F.pmod(F.shiftright(pair, 6), SIGNATURE_WORDS), F.call_function("shiftleft", F.expr("1L"), pair)
+        return F.transform(words, lambda bits, index: F.when(index == word, bits.bitwiseXOR(bit)).otherwise(bits))
+
+    return F.aggregate(pairs, F.array_repeat(F.expr("0L"), SIGNATURE_WORDS), flip)
+
+
 def _piece_length(text_length: Column, max_distance: int) -> Column:
     fitting = F.floor(F.greatest(text_length, F.lit(0)) / (max_distance + 1))
     return F.least(fitting, F.lit(PIECE_LENGTH)).cast("int")
@@ -65,9 +86,10 @@ def _candidate_pieces(candidates: DataFrame, max_distance: int) -> DataFrame:
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
     """Choose k + 1 `tiles` per name: of all ways to tile it, the one whose rarest tiles are rarest in the index."""
     needed = max_distance + 1
-    pieces = _pieces(names.withColumn("width", _piece_length(F.length("name"), max_distance)), "name")
-    frequencies = index.groupBy("piece").agg(F.count("*").alias("uses"))
-    priced = salted_join(pieces, frequencies, ["piece"], "left").fillna(0, "uses")
+    length = F.length("name")
+    pieces = _pieces(names.withColumns({"length": length, "width": _piece_length(length, max_distance)}), "name")
+    frequencies = index.groupBy(*PIECE_KEY).agg(F.count("*").alias("uses"))
+    priced = salted_join(pieces, frequencies, PIECE_KEY, "left").fillna(0, "uses")
     # A group holds the tiles of one name, so it is no larger than that name.
     tilings = priced.groupBy("name", "width", F.try_mod("place", "width")).agg(
         F.slice(F.sort_array(F.collect_list(F.struct("uses", "place", "piece"))), 1, needed).alias("tiles")
@@ -82,8 +104,9 @@ def _probes(names: DataFrame, max_distance: int) -> DataFrame:
     in_order = F.sort_array(F.transform("tiles", lambda tile: tile.dropFields("uses")))
     before, after = F.col("number"), max_distance - F.col("number")
     return (
-        names.select("name", F.posexplode(in_order).alias("number", "tile"))
+        names.select("name", "name_bits", F.posexplode(in_order).alias("number", "tile"))
         .withColumn("shift", F.explode(F.sequence(-before, before)))
         .withColumn("stretch", F.explode(F.sequence(-after, after)))
-        .selectExpr("name", "tile.piece", "tile.place + shift AS place", "length(name) + shift + stretch AS length")
+        .withColumns({"place": F.expr("tile.place + shift"), "length": F.expr("length(name) + shift + stretch")})
+        .select("name", "name_bits", "tile.piece", "place", "length")
     )
