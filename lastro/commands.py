@@ -23,16 +23,15 @@ from lastro.plans.star.build import build_star, copy_star, current_star, load_st
 from lastro.plans.star.reports import star_report
 from lastro.plans.statements.cleaning import export_sorted, institution_lookup, load_clean_statements
 from lastro.plans.statements.loading import load_export_folder, load_report_folder
-from lastro.plans.tolls.consolidation import consolidate_folder
-from lastro.plans.tolls.extracts import EXTRACTS, extract_folder
-from lastro.plans.upkeep import compact_warehouse
+from lastro.plans.tolls.consolidation import archive_lines, consolidate_folder
+from lastro.plans.tolls.extracts import extract_folder
 from lastro.queries import all_queries
 from lastro.schemas.feeds import BRANCHES, FEEDS, FEEDS_BY_NAME, REGISTRY, REPLIES
 from lastro.schemas.inputs import INPUT_TABLES, STAGED_TABLES
 from lastro.schemas.rejects import REJECT_TABLES
 from lastro.schemas.star import STAR_TABLES
 from lastro.schemas.statements import STATEMENT_FILES
-from lastro.schemas.tolls import TOLL_FILES
+from lastro.schemas.tolls import DELIVERY_FILES, TOLL_FILES
 from lastro.sources.database import URL_VARIABLE, Database
 from lastro.sources.odata import ODataSource, record_replies
 from lastro.sources.tables import (
@@ -45,7 +44,8 @@ from lastro.sources.tables import (
     stream_table,
 )
 from lastro.streaming.feeds import start_address_history, start_feed_ingest, start_registry_state, start_weekly_volume
-from lastro.streaming.files import start_statement_reports, start_toll_deliveries
+from lastro.streaming.files import start_statement_reports, start_toll_deliveries, waiting_deliveries
+from lastro.upkeep import compact_warehouse
 from lastro.warehouse import Warehouse
 
 Command = Callable[..., DataFrame | None]
@@ -228,10 +228,22 @@ def tolls(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
 @command
 def toll_extracts(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
     """Write the typed vehicle, plaza and payment extracts of the unpacked deliveries under a folder as CSV."""
-    for kind in EXTRACTS:
+    for kind in DELIVERY_FILES:
         extract_folder(folder, warehouse, kind)
 
 
+@command
+def toll_lines(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+    """List every line of every file in the toll archives under a folder."""
+    return archive_lines(folder, warehouse)
+
+
+@command
+def tolls_waiting(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """List the deliveries for which the toll stream still waits, with their missing files."""
+    return waiting_deliveries(warehouse)
+
+
 @command
 def stream(
     spark: SparkSession, load: str, data: str, warehouse: Warehouse, every: str | None = None, files: int | None = None

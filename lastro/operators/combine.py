@@ -28,16 +28,6 @@ def tagged_union(parts: Mapping[str, DataFrame], tag: str = "source") -> DataFra
     return union_all(part.select(F.lit(name).alias(tag), "*") for name, part in parts.items())
 
 
-def zip_by_position(parts: Sequence[DataFrame], position: Sequence[str]) -> DataFrame:
-    """Lay parts side by side on their `position` columns; where a part is shorter, its columns are null.
-
-    This is a full outer join of all parts, done with a single shuffle.
-    """
-    stacked = union_all(parts)
-    values = [column for column in stacked.columns if column not in position]
-    return stacked.groupBy(*position).agg(*(F.max(column).alias(column) for column in values))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Count the rows, and tell whether a few fixed-width columns of them may be broadcast."""
     return rows.count() <= BROADCAST_ROWS

@@ -2,55 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.lines import split_lines
-from lastro.operators.combine import zip_by_position
-from lastro.plans.tolls.extracts import payment_rows, plaza_rows, vehicle_rows, write_csv
+from lastro.plans.tolls.deliveries import LAYOUTS
+from lastro.plans.tolls.extracts import write_csv
 from lastro.runtime import materialize, run_together
 from lastro.schemas.rejects import REJECTED_ARCHIVES
-from lastro.sources.archives import unpack_archives
+from lastro.schemas.tolls import DELIVERY_FILES
+from lastro.sources.archives import member_named, unpack_archives
 from lastro.sources.files import read_files
-from lastro.sources.text_tables import number_lines
+from lastro.sources.text_tables import number_lines, side_by_side
 from lastro.warehouse import Warehouse
 
 
-def text_extracts(files: DataFrame) -> dict[str, DataFrame]:
-    """The three extracts of the deliveries' files, with their values as written."""
-    return {"vehicles": vehicle_rows(files), "plazas": plaza_rows(files), "payments": payment_rows(files)}
-
-
-def consolidate(extracts: Iterable[DataFrame], delivery: str) -> DataFrame:
-    """One nine-column passage per `delivery` and line, up to its longest file, with the vehicle type in upper case."""
-    return zip_by_position(list(extracts), [delivery, "line_no"]).withColumn("vehicle_type", F.upper("vehicle_type"))
+def consolidate(deliveries: DataFrame) -> DataFrame:
+    """One nine-column passage per delivery and line, with the vehicle type in upper case and all else as written."""
+    return side_by_side(deliveries, LAYOUTS).withColumn("vehicle_type", F.upper("vehicle_type"))
 
 
 def unpack_folder(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Unpack every archive under a folder, once, and return their files. Unreadable archives are set aside."""
+    """Unpack every archive under a folder, once, and return their `members`. Unreadable archives are set aside."""
     archives = read_files(warehouse.spark, folder).withColumnRenamed("file_id", "archive_id")
     unpacked = materialize(unpack_archives(archives))
     unreadable = unpacked.where("reason IS NOT NULL").select("archive_id", "reason")
     warehouse.set_aside(REJECTED_ARCHIVES, archives.drop("content").join(unreadable, "archive_id"))
-    return unpacked.where("reason IS NULL").drop("reason")
+    return unpacked.drop("reason")
 
 
 def archive_lines(folder: str, warehouse: Warehouse) -> DataFrame:
     """Every line of every file in a folder's archives, numbered within its member, for searching or parsing."""
-    return number_lines(unpack_folder(folder, warehouse).drop("file_name"), split_lines("content"))
+    files = unpack_folder(folder, warehouse).select("archive_id", F.inline("members"))
+    return number_lines(files, split_lines("content"))
 
 
 def consolidate_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     """Write the three extracts and the consolidated passages of a folder's archives as CSV tables.
 
-    Each run publishes whole new tables, so running it again doubles nothing.
+    An archive is a whole delivery, so no line is shuffled. Each run publishes whole new tables, so running it
+    again doubles nothing.
     """
-    extracts = text_extracts(unpack_folder(folder, warehouse).drop("member"))
-    outputs = {"toll_consolidated": consolidate(extracts.values(), "archive_id")}
-    outputs |= {f"toll_archive_{kind}": rows for kind, rows in extracts.items()}
+    texts = (member_named(name).alias(kind) for kind, name in DELIVERY_FILES.items())
+    deliveries = unpack_folder(folder, warehouse).select("archive_id", *texts)
+    outputs = {"toll_consolidated": consolidate(deliveries)}
+    for kind, layout in LAYOUTS.items():
+        outputs[f"toll_archive_{kind}"] = side_by_side(deliveries.select("archive_id", kind), {kind: layout})
     consolidated, *_ = run_together(
         warehouse.spark, *(partial(write_csv, rows, warehouse, name) for name, rows in outputs.items())
     )

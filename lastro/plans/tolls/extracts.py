@@ -1,65 +1,26 @@
-"""The columns that each of a delivery's three files contributes.
-
-All take rows of `file_name` and `content`, and keep any other columns, such as the delivery's id.
-"""
+"""Typed extracts of one kind of file, from folders of unpacked deliveries."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import parse_time
-from lastro.functions.text import digits_to_int, digits_to_long
+from lastro.plans.tolls.deliveries import LAYOUTS, with_types
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.tolls import PAYMENT_FILE, PAYMENT_SPANS, PLAZA_FILE, PLAZA_HEADERS, VEHICLE_FILE, VEHICLE_HEADERS
+from lastro.schemas.tolls import DELIVERY_FILES
 from lastro.sources.files import as_text, read_files
-from lastro.sources.text_tables import fixed_width_rows, headed_rows
+from lastro.sources.text_tables import Layout, side_by_side
 from lastro.warehouse import Warehouse
 
 
-def vehicle_rows(files: DataFrame, headers: Mapping[str, str] = VEHICLE_HEADERS) -> DataFrame:
-    """The rows of the comma-separated vehicle files, as text."""
-    return headed_rows(_named(files, VEHICLE_FILE), headers, ",", quoted=True)
-
-
-def plaza_rows(files: DataFrame, headers: Mapping[str, str] = PLAZA_HEADERS) -> DataFrame:
-    """The rows of the tab-separated plaza files, as text."""
-    return headed_rows(_named(files, PLAZA_FILE), headers, "\t", quoted=False)
-
-
-def payment_rows(files: DataFrame, spans: Mapping[str, tuple[int, int]] = PAYMENT_SPANS) -> DataFrame:
-    """The rows of the fixed-width payment files."""
-    return fixed_width_rows(_named(files, PAYMENT_FILE), spans)
-
-
-def typed_vehicle_rows(files: DataFrame) -> DataFrame:
-    """`vehicle_rows` with numbers and times parsed; a malformed value is null and its row stays."""
-    numbers = {column: digits_to_long(column) for column in ("rowid", "vehicle_number")}
-    return vehicle_rows(files).withColumns({**numbers, "passage_time": parse_time("passage_time")})
-
-
-def typed_plaza_rows(files: DataFrame) -> DataFrame:
-    """`plaza_rows` with numbers parsed; a malformed value is null and its row stays."""
-    return plaza_rows(files).withColumns({column: digits_to_int(column) for column in ("axles", "plaza_id")})
-
-
-EXTRACTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "vehicles": (VEHICLE_FILE, typed_vehicle_rows),
-    "plazas": (PLAZA_FILE, typed_plaza_rows),
-    "payments": (PAYMENT_FILE, payment_rows),
-}
-
-
-def read_deliveries(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """The files under a folder that has one subfolder per delivery.
+def read_delivery_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The files of one kind under a folder that has one subfolder per delivery.
 
     A subfolder's name is its `delivery_id` if it is a number; otherwise the id is a hash of the name.
     """
     delivery_id = F.coalesce(F.col("folder").try_cast("bigint"), F.xxhash64("folder"))
-    files = read_files(spark, folder, name_glob)
-    return files.select(delivery_id.alias("delivery_id"), "file_name", as_text("content").alias("content"))
+    files = read_files(spark, folder, DELIVERY_FILES[kind])
+    return files.select(delivery_id.alias("delivery_id"), as_text("content").alias(kind))
 
 
 def write_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
@@ -67,11 +28,10 @@ def write_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.table(TableSpec.like(name, rows, file_format="csv")).replace(rows)
 
 
-def extract_folder(folder: str, warehouse: Warehouse, kind: str) -> DataFrame:
-    """Write one of the `EXTRACTS` from all deliveries under a folder as the CSV table `toll_<kind>`."""
-    file_name, extract = EXTRACTS[kind]
-    return write_csv(extract(read_deliveries(warehouse.spark, folder, file_name)), warehouse, f"toll_{kind}")
+def extract_folder(folder: str, warehouse: Warehouse, kind: str, layout: Layout | None = None) -> DataFrame:
+    """Write the `vehicles`, `plazas` or `payments` of all deliveries under a folder as the CSV table `toll_<kind>`.
 
-
-def _named(files: DataFrame, file_name: str) -> DataFrame:
-    return files.where(F.col("file_name") == file_name).drop("file_name")
+    One row per data line. Pass a `layout` to read other fields or positions than the usual ones.
+    """
+    rows = side_by_side(read_delivery_files(warehouse.spark, folder, kind), {kind: layout or LAYOUTS[kind]})
+    return write_csv(with_types(rows), warehouse, f"toll_{kind}")

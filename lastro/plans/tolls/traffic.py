@@ -2,52 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.columns import evaluated_once, record
 from lastro.functions.text import trimmed
-from lastro.operators.combine import zip_by_position
-from lastro.plans.tolls.extracts import payment_rows, plaza_rows, typed_plaza_rows, typed_vehicle_rows, vehicle_rows
-from lastro.schemas.tolls import PAYMENT_FILE, PAYMENT_ROWID_SPAN, PLAZA_FILE, TOLL_FILES, VEHICLE_FILE, VEHICLE_HEADERS
+from lastro.plans.tolls.deliveries import LAYOUTS, gather_deliveries, with_types
+from lastro.schemas.tolls import PAYMENT_ROWID_SPAN, TOLL_FILES, VEHICLE_HEADERS
 from lastro.sources.tables import read_table
+from lastro.sources.text_tables import side_by_side, side_by_side_with_counts
 
-POSITION = ["delivery_id", "line_no"]
+ROWID_LAYOUTS = {
+    "vehicles": replace(LAYOUTS["vehicles"], columns={"vehicle_rowid": VEHICLE_HEADERS["rowid"]}),
+    "plazas": replace(LAYOUTS["plazas"], columns={"plaza_rowid": VEHICLE_HEADERS["rowid"]}),
+    "payments": replace(LAYOUTS["payments"], columns={"payment_rowid": PAYMENT_ROWID_SPAN}),
+}
 
 
 def toll_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the positions at which its three files do not show the same row id.
 
-    From the first such position on, matching by position mixes different passages.
+    From the first such position on, matching by position mixes different passages. A missing file has null rows.
     """
-    files = read_table(spark, data_dir, TOLL_FILES).drop("toll_file_id")
-    rowid_header = {"rowid": VEHICLE_HEADERS["rowid"]}
-    kinds = {
-        "vehicle": (VEHICLE_FILE, vehicle_rows(files, rowid_header)),
-        "plaza": (PLAZA_FILE, plaza_rows(files, rowid_header)),
-        "payment": (PAYMENT_FILE, payment_rows(files, {"rowid": PAYMENT_ROWID_SPAN})),
-    }
-    rowid = F.coalesce(F.trim("rowid"), F.lit(""))
-    ids = [rows.select(*POSITION, rowid.alias(kind)) for kind, (_, rows) in kinds.items()]
-    aligned = (F.col("vehicle") == F.col("plaza")) & (F.col("plaza") == F.col("payment"))
-    misaligned_at = F.when(aligned, None).otherwise(F.col("line_no"))
-    findings = (
-        zip_by_position(ids, POSITION)
-        .groupBy("delivery_id")
-        .agg(
-            *(F.count(kind).alias(kind) for kind in kinds),
-            F.count(misaligned_at).alias("misaligned"),
-            F.min(misaligned_at).alias("first_misaligned"),
-        )
-    )
-    arrived = files.groupBy("delivery_id").agg(
-        *(F.max(F.col("file_name") == name).alias(f"has_{kind}") for kind, (name, _) in kinds.items())
-    )
-    return arrived.join(findings, "delivery_id", "left").select(
-        "delivery_id",
-        *(F.when(F.col(f"has_{kind}"), F.zeroifnull(kind)).cast("int").alias(f"{kind}_rows") for kind in kinds),
-        F.zeroifnull("misaligned").cast("int").alias("misaligned"),
-        "first_misaligned",
+    rows = side_by_side_with_counts(gather_deliveries(read_table(spark, data_dir, TOLL_FILES)), ROWID_LAYOUTS)
+    in_all_files = F.col("line_no") <= F.least(*map(F.zeroifnull, ROWID_LAYOUTS))
+    vehicle, plaza, payment = map(trimmed, ("vehicle_rowid", "plaza_rowid", "payment_rowid"))
+    misaligned_at = F.when(~(in_all_files & vehicle.eqNullSafe(plaza) & plaza.eqNullSafe(payment)), F.col("line_no"))
+    findings = rows.groupBy("delivery_id", *ROWID_LAYOUTS).agg(
+        F.count(misaligned_at).cast("int").alias("misaligned"), F.min(misaligned_at).alias("first_misaligned")
     )
+    return findings.withColumnsRenamed({"vehicles": "vehicle_rows", "plazas": "plaza_rows", "payments": "payment_rows"})
 
 
 def toll_plaza_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +41,10 @@ def toll_plaza_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A passage needs a valid time and plaza. One without a payment row counts under the null code.
     """
-    files = read_table(spark, data_dir, TOLL_FILES).drop("toll_file_id")
-    rows = zip_by_position([typed_vehicle_rows(files), typed_plaza_rows(files), payment_rows(files)], POSITION)
-    passages = rows.where("passage_time IS NOT NULL AND plaza_id IS NOT NULL")
-    return passages.groupBy("plaza_id", F.col("passage_time").cast("date").alias("day"), "payment_code").agg(
+    rows = with_types(side_by_side(gather_deliveries(read_table(spark, data_dir, TOLL_FILES)), LAYOUTS))
+    placed = rows.withColumn("at", evaluated_once(record(["plaza_id", "passage_time"])))
+    passages = placed.where("at.plaza_id IS NOT NULL AND at.passage_time IS NOT NULL")
+    return passages.groupBy("at.plaza_id", F.col("at.passage_time").cast("date").alias("day"), "payment_code").agg(
         F.count("*").alias("passages"),
         F.count_distinct("vehicle_number").alias("vehicles"),
         F.zeroifnull(F.sum("axles")).alias("axles"),

@@ -7,7 +7,9 @@ from lastro.schemas.spec import TableSpec
 VEHICLE_FILE = "vehicle-data.csv"
 PLAZA_FILE = "tollplaza-data.tsv"
 PAYMENT_FILE = "payment-data.txt"
-DELIVERY_FILES = (VEHICLE_FILE, PLAZA_FILE, PAYMENT_FILE)
+
+# A delivery is one row, with the text of each file in the column of its kind.
+DELIVERY_FILES = {"vehicles": VEHICLE_FILE, "plazas": PLAZA_FILE, "payments": PAYMENT_FILE}
 
 # Output columns and the header names that they are read from.
 VEHICLE_HEADERS = {

@@ -31,9 +31,6 @@ logger = logging.getLogger(__name__)
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
-# Upserts are resolved when reading; after this many the table is rewritten as one commit.
-UPSERTS_BEFORE_COMPACTION = 50
-
 # Headed CSV that gives back every non-empty value exactly as it was written.
 CSV_OPTIONS = {
     "header": "true",
@@ -95,18 +92,16 @@ class Table:
         """Put the rows in the place of all stored rows that have one of their keys."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} declares no key to upsert by.")
-        written = self._write(rows, UPSERT, check)
-        if list(self._live_commits().values()).count(UPSERT) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
-        return written
+        return self._write(rows, UPSERT, check)
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make the rows, which may be computed from this table, its whole contents."""
         return self._write(rows, REPLACE, check)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, so that readers no longer have to put many together."""
-        self.replace(self.read())
+        """Rewrite the table as one commit, so that readers no longer have to put several together."""
+        if len(self._live_commits()) > 1:
+            self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The folders that readers use, oldest first."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import gzip
 import io
 import lzma
-import posixpath
 import struct
 import sys
 import tarfile
@@ -15,15 +14,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TEXT_COLUMNS = ("member", "file_name", "content", "reason")
+MEMBER = pa.struct({"member": pa.string(), "content": pa.string()})
+UNPACKED = pa.schema({"archive_id": pa.int64(), "members": pa.list_(MEMBER), "reason": pa.string()})
+UNPACKED_DDL = "archive_id bigint, members array<struct<member: string, content: string>>, reason string"
+
 GZIP_MAGIC = b"\x1f\x8b"
-# Unpacked text is handed back to Spark in pieces of about this many characters.
-BATCH_CHARACTERS = 32_000_000
+# Unpacked archives are handed back to Spark whenever they add up to this size.
+BATCH_BYTES = 32_000_000
 
 # What the standard library raises on damaged, encrypted or unsupported archives.
 DAMAGE = (
@@ -41,14 +44,17 @@ DAMAGE = (
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Turn rows of `archive_id` and binary `content` into one row per file: `member` (its path) and text `content`.
+    """Turn each `archive_id`'s binary `content` into `members`: its files, as a `member` path and text `content`.
 
-    `file_name` is the member's base name; where several share one, only the least path has it. The kind
-    of archive is told from its bytes. One that cannot be read to its end gives none of its files, but
-    a single row with a null `member` and a `reason`.
+    The kind of archive is told from its bytes. One that cannot be read to its end has no members but a `reason`.
     """
-    schema = ", ".join(["archive_id bigint", *(f"{column} string" for column in TEXT_COLUMNS)])
-    return archives.select("archive_id", "content").mapInArrow(_unpack_batches, schema)
+    return archives.select("archive_id", "content").mapInArrow(_unpack_batches, UNPACKED_DDL)
+
+
+def member_named(file_name: str) -> Column:
+    """The text of the member with this base name, in whichever folder; of several, the one with the least path."""
+    named = F.filter("members", lambda file: F.substring_index(file["member"], "/", -1) == file_name)
+    return F.array_min(named)["content"]
 
 
 def read_members(archive: bytes) -> dict[str, bytes]:
@@ -71,27 +77,17 @@ def _read_tar(data: bytes) -> dict[str, bytes]:
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"archive_id": pa.int64(), **dict.fromkeys(TEXT_COLUMNS, pa.string())})
     rows, size = [], 0
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"], strict=True):
-            for row in _member_rows(archive_id, content.as_py()):
-                rows.append(row)
-                size += len(row.get("content", ""))
-                if size >= BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _member_rows(archive_id: int, archive: bytes) -> list[dict]:
-    try:
-        members = read_members(archive)
-    except DAMAGE as error:
-        return [{"archive_id": archive_id, "reason": f"{type(error).__name__}: {error}"}]
-    least_paths = {posixpath.basename(path): path for path in sorted(members, reverse=True)}
-    names = {path: name for name, path in least_paths.items()}
-    return [
-        dict(archive_id=archive_id, member=path, file_name=names.get(path), content=data.decode(errors="replace"))
-        for path, data in members.items()
-    ]
+            try:
+                members, reason = read_members(content.as_py()), None
+            except DAMAGE as error:
+                members, reason = {}, f"{type(error).__name__}: {error}"
+            texts = [(path, data.decode(errors="replace")) for path, data in members.items()]
+            rows.append({"archive_id": archive_id, "members": texts, "reason": reason})
+            size += sum(map(len, members.values()))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, UNPACKED)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, UNPACKED)

@@ -1,12 +1,14 @@
 """Numbered rows from whole text files: headed, delimited ones and fixed-width ones.
 
-Spark's own text readers give rows no order, and apply one header to all files. Here lines are numbered
-while the file is still one value, which needs no shuffle. Blank lines do not count.
+Spark's own text readers give rows no order, and apply one header to all files. Here lines are numbered, and
+the lines of several files are paired, while each file is still one value. That needs no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,40 @@ from lastro.functions.text import non_empty
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+@dataclass(frozen=True)
+class Delimited:
+    """A file whose own header tells where its fields are. `columns` maps the wanted columns to header names."""
+
+    columns: Mapping[str, str]
+    separator: str
+    quoted: bool = True
+    header_lines: ClassVar[int] = 1
+
+    def fields(self, line: Column) -> Column:
+        return split_fields(line, self.separator, self.quoted)
+
+    def places(self, first_line: Column) -> list[Column]:
+        header = self.fields(F.ltrim(first_line, F.lit(BYTE_ORDER_MARK)))
+        return [F.array_position(header, name).cast("int") - 1 for name in self.columns.values()]
+
+
+@dataclass(frozen=True)
+class FixedWidth:
+    """A file without a header. `columns` maps the wanted columns to their first and last character."""
+
+    columns: Mapping[str, tuple[int, int]]
+    header_lines: ClassVar[int] = 0
+
+    def fields(self, line: Column) -> Column:
+        return F.array(*(fixed_field(line, *span) for span in self.columns.values()))
+
+    def places(self, first_line: Column) -> list[Column]:
+        return [F.lit(place) for place in range(len(self.columns))]
+
+
+Layout = Delimited | FixedWidth
+
+
 def number_lines(files: DataFrame, lines: Column) -> DataFrame:
     """One row per element of `lines`: the file's columns but `content`, `line_no` from 1, and `line`."""
     kept = [column for column in files.columns if column != "content"]
@@ -24,22 +60,35 @@ def number_lines(files: DataFrame, lines: Column) -> DataFrame:
     return exploded.withColumn("line_no", F.col("line_no") + 1)
 
 
-def headed_rows(files: DataFrame, headers: Mapping[str, str], separator: str, quoted: bool) -> DataFrame:
-    """The data rows of each file's `content`, with the columns that its own header names.
+def side_by_side(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Read the files in the columns that `layouts` names, and make one row of their nth data rows.
+
+    Gives the other columns of `files`, `line_no` up to the longest file, and the layouts' columns. Blank lines do
+    not count. Missing files, rows and fields and empty fields give nulls.
+    """
+    return side_by_side_with_counts(files, layouts).where("line_no IS NOT NULL").drop(*layouts)
+
+
+def side_by_side_with_counts(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """`side_by_side` with each file's column holding its number of data rows.
 
-    `headers` maps output columns to header names. Missing and empty fields are null.
+    Files that have no data rows at all still give one row, with a null `line_no`.
     """
-    lines = files.withColumn("content", filled_lines("content"))
-    header = split_fields(F.ltrim(F.get("content", 0), F.lit(BYTE_ORDER_MARK)), separator, quoted)
-    places = {column: (F.array_position("_header", name) - 1).cast("int") for column, name in headers.items()}
-    placed = lines.withColumn("_header", header).withColumns(places).drop("_header")
-    rows = number_lines(placed, F.slice("content", 2, F.array_size("content")))
-    fields = rows.withColumn("line", split_fields("line", separator, quoted))
-    kept = [column for column in rows.columns if column != "line" and column not in headers]
-    return fields.select(*kept, *(non_empty(F.get("line", column)).alias(column) for column in headers))
-
-
-def fixed_width_rows(files: DataFrame, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """The rows of each file's `content`, cut at each column's first and last character and trimmed."""
-    rows = number_lines(files, filled_lines("content"))
-    return rows.withColumns({column: fixed_field("line", *span) for column, span in spans.items()}).drop("line")
+    lines = files.withColumns({file: filled_lines(file) for file in layouts})
+    places = {
+        column: place
+        for file, layout in layouts.items()
+        for column, place in zip(layout.columns, layout.places(F.get(file, 0)), strict=True)
+    }
+    data = {file: F.slice(file, layout.header_lines + 1, F.array_size(file)) for file, layout in layouts.items()}
+    paired = F.arrays_zip(*(F.coalesce(file, F.array()).alias(file) for file in layouts))
+    counts = {file: F.array_size(file) for file in layouts}
+    counted = lines.withColumns(places | data).withColumns({"_paired": paired, **counts})
+    rows = counted.select(*files.columns, *places, F.posexplode_outer("_paired").alias("line_no", "_lines"))
+    fields = rows.withColumns({f"_{file}": layout.fields(F.col("_lines")[file]) for file, layout in layouts.items()})
+    values = (
+        non_empty(F.get(f"_{file}", column)).alias(column)
+        for file, layout in layouts.items()
+        for column in layout.columns
+    )
+    return fields.select(*files.columns, (F.col("line_no") + 1).alias("line_no"), *values)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastro.functions.amounts import total
 from lastro.functions.dates import parse_period
-from lastro.operators.dedup import greatest_per_key
 from lastro.plans.statements.loading import load_reports
-from lastro.plans.tolls.consolidation import consolidate, text_extracts
+from lastro.plans.tolls.consolidation import consolidate
+from lastro.plans.tolls.deliveries import gather_deliveries, missing_files
 from lastro.runtime import materialize
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.statements import LINES, NET_INCOME, REPORT_KEY, STATEMENT_FILES, TOTAL
@@ -31,7 +29,7 @@ PASSAGES = TableSpec(
     {"delivery_id": "bigint", "line_no": "int", **text_columns((*VEHICLE_HEADERS, *PLAZA_HEADERS, *PAYMENT_SPANS))},
 )
 DELIVERED = TableSpec("toll_delivered", {"delivery_id": "bigint"})
-WAITING_FILES = replace(TOLL_FILES, name="toll_waiting_files")
+WAITING_FILES = TableSpec("toll_waiting_files", {"delivery_id": "bigint", **text_columns(DELIVERY_FILES)})
 
 
 def start_statement_reports(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -65,23 +63,20 @@ def start_toll_deliveries(files: DataFrame, warehouse: Warehouse, every: str | N
     passages, delivered, waiting = (warehouse.table(spec) for spec in (PASSAGES, DELIVERED, WAITING_FILES))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        undelivered = waiting.read().unionByName(batch).join(delivered.read(), "delivery_id", "left_anti")
-        latest = greatest_per_key(undelivered, ["delivery_id", "file_name"], ["toll_file_id", "content"])
-        is_complete = F.count("*").over(Window.partitionBy("delivery_id")) == len(DELIVERY_FILES)
-        pool = materialize(latest.withColumn("complete", is_complete))
-        complete = pool.where("complete").select("delivery_id", "file_name", "content")
-        passages.append_once(consolidate(text_extracts(complete).values(), "delivery_id"), batch_id)
-        delivered.append_once(complete.where(F.col("file_name") == DELIVERY_FILES[0]), batch_id)
+        undelivered = gather_deliveries(batch, waiting.read()).join(delivered.read(), "delivery_id", "left_anti")
+        pool = materialize(undelivered.withColumn("complete", F.array_size(missing_files()) == 0))
+        complete = pool.where("complete").drop("complete")
+        passages.append_once(consolidate(complete), batch_id)
+        delivered.append_once(complete, batch_id)
         waiting.replace(pool.where("NOT complete"))
 
-    expected = files.where(F.col("file_name").isin(*DELIVERY_FILES))
+    expected = files.where(F.col("file_name").isin(*DELIVERY_FILES.values()))
     return start_stream(expected, warehouse, "toll_deliveries", apply_batch, every)
 
 
 def waiting_deliveries(warehouse: Warehouse) -> DataFrame:
     """The deliveries that are still incomplete, with the names of their `missing_files`."""
-    arrived = warehouse.table(WAITING_FILES).read().groupBy("delivery_id")
-    return arrived.agg(F.array_except(F.lit(list(DELIVERY_FILES)), F.collect_set("file_name")).alias("missing_files"))
+    return warehouse.table(WAITING_FILES).read().select("delivery_id", missing_files().alias("missing_files"))
 
 
 def stream_statement_reports(spark: SparkSession, data_dir: str) -> DataFrame:

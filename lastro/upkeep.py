@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from lastro.plans.ingest.staging import compact_branches
+from lastro.plans.ingest.staging import HEAD_OFFICES, compact_branches
 from lastro.plans.star.build import current_star
+from lastro.plans.statements.cleaning import CLEAN_STATEMENTS
 from lastro.schemas.feeds import BACKFILLED, BRANCHES, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.rejects import REJECT_TABLES
 from lastro.schemas.star import LOAD_LOG, STAR_TABLES
 from lastro.schemas.statements import REPORTS
+from lastro.streaming.feeds import REGISTRY_STATE, WEEKLY_VOLUME
+from lastro.streaming.files import PERIOD_TOTALS, REPORT_TOTALS, WAITING_FILES
 from lastro.warehouse import Warehouse
 
 # Tables that are read whole. Bronze and the observations are read by day, so their daily commits do no harm.
 REWRITTEN = (
     *(feed.table for feed in (*HEAD_OFFICE_FEEDS, REGISTRY)),
-    BACKFILLED,
-    REPORTS,
-    LOAD_LOG,
+    *(BACKFILLED, HEAD_OFFICES, REPORTS, CLEAN_STATEMENTS, LOAD_LOG),
+    *(REGISTRY_STATE, WEEKLY_VOLUME, REPORT_TOTALS, PERIOD_TOTALS, WAITING_FILES),
     *STAR_TABLES,
     *REJECT_TABLES,
 )
@@ -24,13 +26,12 @@ REWRITTEN = (
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Rewrite each table that has several commits as one, and fold repeated branch records.
 
-    Returns the folders of these tables that no new reader will open. No load may run at the same time.
+    Returns the folders of these tables that no new reader will open. No load or stream may run at the same time.
     """
     places = {place.root: place for place in (warehouse, current_star(warehouse))}
     tables = [place.table(spec) for place in places.values() for spec in REWRITTEN]
     for table in tables:
-        if len(table.folders()) > 1:
-            table.compact()
+        table.compact()
     branches = warehouse.table(BRANCHES.table)
     if branches.exists():
         compact_branches(warehouse)

@@ -1,7 +1,7 @@
 import pytest
 
 from lastro.operators import combine
-from lastro.operators.combine import broadcast_if_few, null_safe_join, salted_join, tagged_union, zip_by_position
+from lastro.operators.combine import broadcast_if_few, null_safe_join, salted_join, tagged_union
 from tests.support.builders import table
 from tests.support.compare import largest_partition, plan_of, rows_of
 
@@ -11,12 +11,6 @@ def test_a_union_matches_columns_by_name(spark):
     assert rows_of(tagged_union(parts)) == [("a", 1, 2), ("b", None, 3), ("b", None, 3)]
 
 
-def test_shorter_parts_are_padded_with_nulls(spark):
-    left = table(spark, "line int, x string", [(1, "a"), (2, None), (3, "c")])
-    right = table(spark, "line int, y string", [(1, "z")])
-    assert rows_of(zip_by_position([left, right], ["line"])) == [(1, "a", "z"), (2, None, None), (3, "c", None)]
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, many_partitions, how):
     keys = ["hot"] * 200 + [None] * 30 + ["cold", "unmatched"]

@@ -7,7 +7,6 @@ import pytest
 
 from lastro.runtime import run_together
 from lastro.schemas.spec import TableSpec
-from lastro.sinks import table as table_module
 from lastro.sinks.load_log import BRANCH_LOAD, HEAD_OFFICE_LOAD
 from tests.support.builders import table
 from tests.support.compare import in_order, rows_of
@@ -70,11 +69,11 @@ def test_a_batch_is_appended_once_even_after_a_stop(warehouse, notes):
     assert rows_of(stored.read()) == [(1, "a"), (11, "a")]
 
 
-def test_many_upserts_are_compacted(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_BEFORE_COMPACTION", 3)
+def test_compaction_keeps_only_the_visible_rows(warehouse, notes):
     stored = warehouse.table(NOTES)
     for row in [(1, "a"), (2, "b"), (1, "c")]:
         stored.upsert(notes(row))
+    stored.compact()
     assert len(stored.folders()) == 1
     assert rows_of(stored.read()) == [(1, "c"), (2, "b")]
 

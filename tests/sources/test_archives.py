@@ -1,6 +1,6 @@
 import pytest
 
-from lastro.sources.archives import unpack_archives
+from lastro.sources.archives import member_named, unpack_archives
 from tests.support.builders import table, tar_archive, zip_archive
 from tests.support.compare import rows_of
 
@@ -12,11 +12,9 @@ def unpack(spark, *archives: bytes):
 @pytest.mark.parametrize("pack", [zip_archive, tar_archive])
 def test_the_last_member_of_a_path_and_the_least_path_of_a_name_count(spark, pack):
     archive = pack([("b/x.txt", b"shadowed"), ("a/x.txt", b"first"), ("a/x.txt", b"last \xff"), ("é", b"")])
-    assert rows_of(unpack(spark, archive), "member", "file_name", "content") == [
-        ("a/x.txt", "x.txt", "last \N{REPLACEMENT CHARACTER}"),
-        ("b/x.txt", None, "shadowed"),
-        ("é", "é", ""),
-    ]
+    ((members, named),) = unpack(spark, archive).select("members", member_named("x.txt")).collect()
+    assert dict(members) == {"a/x.txt": "last \N{REPLACEMENT CHARACTER}", "b/x.txt": "shadowed", "é": ""}
+    assert named == "last \N{REPLACEMENT CHARACTER}"
 
 
 @pytest.mark.parametrize("pack", [zip_archive, tar_archive])
@@ -25,5 +23,5 @@ def test_a_damaged_archive_gives_a_reason_and_none_of_its_files(spark, pack):
     # Made-up damage: cut off at many places, bytes changed in the middle, and files that are no archives.
     damaged = [*(whole[:end] for end in range(0, len(whole), 37)), whole[:-1], b"<html>error</html>"]
     damaged.append(whole[:200] + b"\0" * 8 + whole[208:])
-    unpacked = unpack(spark, *damaged).selectExpr("archive_id", "member", "reason IS NOT NULL")
-    assert rows_of(unpacked) == [(number, None, True) for number in range(len(damaged))]
+    unpacked = unpack(spark, *damaged).selectExpr("archive_id", "members", "reason IS NOT NULL")
+    assert rows_of(unpacked) == [(number, [], True) for number in range(len(damaged))]

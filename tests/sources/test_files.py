@@ -2,9 +2,9 @@ from datetime import datetime
 
 from lastro.sinks.files import land_files
 from lastro.sources.files import as_text, read_files
-from lastro.sources.text_tables import fixed_width_rows, headed_rows
+from lastro.sources.text_tables import Delimited, FixedWidth, side_by_side, side_by_side_with_counts
 from tests.support.builders import table
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 
 FILE_COLUMNS = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, content binary"
 
@@ -35,10 +35,23 @@ def test_plain_files_are_found_by_name_at_any_depth(spark, tmp_path):
 
 def test_each_file_is_read_by_its_own_header(spark):
     texts = ["a,b\n1,2\n\n3", '\r\nb,x,a\r\n"4,5",,6\r\n', "\N{BYTE ORDER MARK}a\n7,8", "a,b", ""]
-    rows = headed_rows(table(spark, "file int, content string", enumerate(texts)), {"a": "a", "b": "b"}, ",", True)
+    files = table(spark, "file int, content string", enumerate(texts))
+    rows = side_by_side(files, {"content": Delimited({"a": "a", "b": "b"}, ",")})
     assert rows_of(rows) == [(0, 1, "1", "2"), (0, 2, "3", None), (1, 1, "6", "4,5"), (2, 1, "7", None)]
 
 
 def test_fixed_width_rows_are_numbered_without_blank_lines(spark):
     files = table(spark, "content string", [("ab c\n  \nd",)])
-    assert rows_of(fixed_width_rows(files, {"x": (1, 2), "y": (3, 9)})) == [(1, "ab", "c"), (2, "d", None)]
+    rows = side_by_side(files, {"content": FixedWidth({"x": (1, 2), "y": (3, 9)})})
+    assert rows_of(rows) == [(1, "ab", "c"), (2, "d", None)]
+
+
+def test_shorter_and_missing_files_give_nulls_and_nothing_is_shuffled(spark):
+    texts = [(1, "h\na\n,\nc", "z"), (2, None, "y"), (3, "h", None)]
+    files = table(spark, "pair int, left string, right string", texts)
+    layouts = {"left": Delimited({"x": "h"}, ","), "right": FixedWidth({"y": (1, 1)})}
+    rows = side_by_side(files, layouts)
+    assert rows_of(rows) == [(1, 1, "a", "z"), (1, 2, None, None), (1, 3, "c", None), (2, 1, None, "y")]
+    assert "Exchange" not in plan_of(rows)
+    counts = side_by_side_with_counts(files, layouts).select("pair", *layouts).distinct()
+    assert rows_of(counts) == [(1, 3, 1), (2, None, 1), (3, 0, None)]
