@@ -78,7 +78,8 @@ def net_income_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
         "root", "period", F.col(NET_INCOME).alias("net_income"), month_number("period").alias("month")
     )
     # Periods a whole number of quarters apart form one series; a stray month belongs to another.
-    series = Window.partitionBy("root", F.col("month") % 3).orderBy("month")
+    incomes = incomes.withColumn("series", F.col("month") % 3)
+    series = Window.partitionBy("root", "series").orderBy("month")
     loss = F.col("net_income") < 0
     follows_loss = (F.lag("net_income").over(series) < 0) & (F.lag("month").over(series) == F.col("month") - 3)
     compared = incomes.withColumns(
