@@ -30,6 +30,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def each_evaluated_once(*values: ColumnOrName) -> Column:
+    """`evaluated_once` for several named values, which become as many columns."""
+    return F.inline(F.array(F.struct(*values)))
+
+
 def record(columns: Iterable[str]) -> Column:
     """The named columns as one struct. Structs compare field by field, with null equal to null and lowest."""
     return F.expr(f"struct({', '.join(f'`{column}`' for column in columns)})")

@@ -36,6 +36,6 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, columns: Sequence[str])
     if fits_broadcast(incoming):
         checksum = F.xxhash64(*columns).alias("_checksum")
         stored = stored.select("*", checksum).join(F.broadcast(incoming.select(checksum)), "_checksum", "left_semi")
-    digest = F.unhex(record_hash(columns)).alias("_digest")
+    digest = evaluated_once(F.unhex(record_hash(columns))).alias("_digest")
     known = stored.select(digest).distinct()
     return incoming.select("*", digest).join(known, "_digest", "left_anti").drop("_digest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.columns import each_evaluated_once
 from lastro.functions.dates import parse_day
 from lastro.functions.tax_ids import branch_code, tax_root
 from lastro.functions.text import trimmed
@@ -46,13 +47,14 @@ def branch_network_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The leader has the most branches there; of equals, the one with the least tax root.
     """
-    sightings = read_table(spark, data_dir, BRANCHES.table).select(
+    parsed = each_evaluated_once(
         tax_root("cnpj").alias("root"),
         branch_code("sequencial_cnpj").alias("branch_code"),
         parse_day("data").alias("day"),
         trimmed("cod_ibge_municipio").alias("city_code"),
     )
-    branches = greatest_per_key(sightings.dropna(), ["root", "branch_code"], ["day", "city_code"])
+    sightings = read_table(spark, data_dir, BRANCHES.table).select(parsed).dropna()
+    branches = greatest_per_key(sightings, ["root", "branch_code"], ["day", "city_code"])
     networks = branches.groupBy("city_code", "root").agg(F.count("*").alias("size"))
     return networks.groupBy("city_code").agg(
         F.sum("size").alias("branches"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.columns import record
+from lastro.functions.columns import each_evaluated_once, record
 from lastro.functions.tax_ids import tax_root
 from lastro.operators.combine import broadcast_if_few, union_all
+from lastro.runtime import packed_files
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.statements import MEASURES, NET_INCOME, REPORT_KEY, REPORTS, STATEMENT_FILES, STATEMENTS
 from lastro.sources.reports import (
@@ -52,7 +53,8 @@ def stored_reports(warehouse: Warehouse) -> DataFrame:
 
 def load_report_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load the quarterly reports found under a folder, and return all stored lines."""
-    load_reports(read_statement_files(warehouse.spark, folder, REPORT_GLOB), warehouse)
+    with packed_files(warehouse.spark):
+        load_reports(read_statement_files(warehouse.spark, folder, REPORT_GLOB), warehouse)
     return stored_reports(warehouse)
 
 
@@ -68,7 +70,8 @@ def load_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def load_export_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load the headed exports found under a folder, and return all stored rows."""
-    return load_exports(read_statement_files(warehouse.spark, folder, EXPORT_NAME), warehouse)
+    with packed_files(warehouse.spark):
+        return load_exports(read_statement_files(warehouse.spark, folder, EXPORT_NAME), warehouse)
 
 
 def restatements(files: DataFrame) -> DataFrame:
@@ -77,9 +80,12 @@ def restatements(files: DataFrame) -> DataFrame:
     download = record(DOWNLOAD_ORDER)
     ends = reports.groupBy(*REPORT_KEY).agg(F.min(download).alias("old"), F.max(download).alias("new"))
     sides = ends.where("old != new").selectExpr("stack(2, old.file_id, false, new.file_id, true) AS (file_id, is_new)")
-    lines = report_rows(reports.join(broadcast_if_few(sides), "file_id")).withColumn("root", tax_root("codigo"))
+    figures = F.struct("line_no", F.array(*MEASURES).alias("amounts"), F.col(NET_INCOME).alias("net_income"))
+    lines = report_rows(reports.join(broadcast_if_few(sides), "file_id")).select(
+        *REPORT_KEY, "is_new", each_evaluated_once(tax_root("codigo").alias("root"), figures.alias("line"))
+    )
 
-    line = F.struct("line_no", F.array(*MEASURES).alias("amounts"), F.col(NET_INCOME).alias("net_income"))
+    line = F.col("line")
     paired = (
         lines.where("root IS NOT NULL")
         .groupBy(*REPORT_KEY, "root")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.functions.lines import split_lines
 from lastro.plans.tolls.deliveries import LAYOUTS
 from lastro.plans.tolls.extracts import write_csv
-from lastro.runtime import materialize, run_together
+from lastro.runtime import materialize, packed_files, run_together
 from lastro.schemas.rejects import REJECTED_ARCHIVES
 from lastro.schemas.tolls import DELIVERY_FILES
 from lastro.sources.archives import member_named, unpack_archives
@@ -26,10 +26,11 @@ def consolidate(deliveries: DataFrame) -> DataFrame:
 
 def unpack_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     """Unpack every archive under a folder, once, and return their `members`. Unreadable archives are set aside."""
-    archives = read_files(warehouse.spark, folder).withColumnRenamed("file_id", "archive_id")
-    unpacked = materialize(unpack_archives(archives))
-    unreadable = unpacked.where("reason IS NOT NULL").select("archive_id", "reason")
-    warehouse.set_aside(REJECTED_ARCHIVES, archives.drop("content").join(unreadable, "archive_id"))
+    with packed_files(warehouse.spark):
+        archives = read_files(warehouse.spark, folder).withColumnRenamed("file_id", "archive_id")
+        unpacked = materialize(unpack_archives(archives))
+        unreadable = unpacked.where("reason IS NOT NULL").select("archive_id", "reason")
+        warehouse.set_aside(REJECTED_ARCHIVES, archives.drop("content").join(unreadable, "archive_id"))
     return unpacked.drop("reason")
 
 

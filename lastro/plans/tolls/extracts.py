@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.plans.tolls.deliveries import LAYOUTS, with_types
+from lastro.runtime import packed_files
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.tolls import DELIVERY_FILES
 from lastro.sources.files import as_text, read_files
@@ -33,5 +34,6 @@ def extract_folder(folder: str, warehouse: Warehouse, kind: str, layout: Layout
 
     One row per data line. Pass a `layout` to read other fields or positions than the usual ones.
     """
-    rows = side_by_side(read_delivery_files(warehouse.spark, folder, kind), {kind: layout or LAYOUTS[kind]})
-    return write_csv(with_types(rows), warehouse, f"toll_{kind}")
+    with packed_files(warehouse.spark):
+        rows = side_by_side(read_delivery_files(warehouse.spark, folder, kind), {kind: layout or LAYOUTS[kind]})
+        return write_csv(with_types(rows), warehouse, f"toll_{kind}")

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.columns import evaluated_once, record
+from lastro.functions.columns import each_evaluated_once
 from lastro.functions.text import trimmed
 from lastro.plans.tolls.deliveries import LAYOUTS, gather_deliveries, with_types
 from lastro.schemas.tolls import PAYMENT_ROWID_SPAN, TOLL_FILES, VEHICLE_HEADERS
@@ -42,9 +42,9 @@ def toll_plaza_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     A passage needs a valid time and plaza. One without a payment row counts under the null code.
     """
     rows = with_types(side_by_side(gather_deliveries(read_table(spark, data_dir, TOLL_FILES)), LAYOUTS))
-    placed = rows.withColumn("at", evaluated_once(record(["plaza_id", "passage_time"])))
-    passages = placed.where("at.plaza_id IS NOT NULL AND at.passage_time IS NOT NULL")
-    return passages.groupBy("at.plaza_id", F.col("at.passage_time").cast("date").alias("day"), "payment_code").agg(
+    needed = each_evaluated_once("plaza_id", "passage_time", "payment_code", "vehicle_number", "axles", "vehicle_type")
+    passages = rows.select(needed).where("plaza_id IS NOT NULL AND passage_time IS NOT NULL")
+    return passages.groupBy("plaza_id", F.col("passage_time").cast("date").alias("day"), "payment_code").agg(
         F.count("*").alias("passages"),
         F.count_distinct("vehicle_number").alias("vehicles"),
         F.zeroifnull(F.sum("axles")).alias("axles"),

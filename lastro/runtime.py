@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+
+# Opening a file takes about as long as parsing this much text.
+OPEN_COST_BYTES = 2048
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,20 +31,20 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have readers list folders with one task per core, unless the session has its own setting for that.
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers list folders with one task per core.
 
     By default Spark starts a task for every folder, which costs far more than listing it.
     """
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(LISTING_TASKS_SETTING)
+    return _unless_set(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+
+
+def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside share out files among tasks by their size.
+
+    By default a task gets at most 32 files, however small they are, and then writes a tiny file of its own.
+    """
+    return _unless_set(spark, OPEN_COST_SETTING, OPEN_COST_BYTES)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,3 +82,16 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Give a tuning setting a value for a while, unless the session has its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

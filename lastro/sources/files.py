@@ -2,6 +2,7 @@
 
 Reports, archives and API replies only make sense whole: lines are numbered and footers found within one
 file. So each file becomes one row, files are read in parallel, and one file must fit in a task's memory.
+Jobs that may meet many small files run inside `packed_files`.
 
 A file may lie under its own name, or under a stamped one, `<id>@<arrival time>@<name>`, which lets a folder
 keep several downloads of the same name. In a stamped path, folder and name are percent-encoded.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lastro import filesystem
 from lastro.functions.columns import evaluated_once
-from lastro.runtime import batched_listing, materialize, task_count
+from lastro.runtime import batched_listing, materialize
 
 # File systems refuse colons, so a stamp spells `2024-06-01 08:30:00` as `2024-06-01T08_30_00`.
 TIME_MARKS, STAMP_MARKS = " :", "T_"
@@ -37,8 +38,7 @@ def read_files(spark: SparkSession, root: str, name_glob: str = "*", folders: Se
     reader = spark.read.format("binaryFile")
     with batched_listing(spark):
         found = reader.load(paths, recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
-    # Spark puts at most 32 files in a task, however small they are, and each task would write a file of its own.
-    scanned = found.select(_uri_path("_metadata.file_path"), "modificationTime", "content").coalesce(task_count(spark))
+    scanned = found.select(_uri_path("_metadata.file_path"), "modificationTime", "content")
     files = scanned.unionByName(_empty_files(found, scanned))
 
     root_path = re.sub(URI_PREFIX, "", filesystem.qualified(spark, root)).rstrip("/")

@@ -27,3 +27,8 @@ def test_unseen_rows_are_compared_exactly(spark, monkeypatch, broadcast_rows):
     news = [(None, "a"), ("A", None), ("a", ""), ("bc", "")]
     incoming = table(spark, "x string, y string", [("a", None), ("b", "c"), *news])
     assert rows_of(unseen_rows(incoming, stored, ["x", "y"])) == news
+
+
+def test_a_digest_is_computed_once_on_each_side(spark):
+    stored = spark.range(9).selectExpr("string(id) AS x")
+    assert plan_of(unseen_rows(table(spark, "x string", [("1",)]), stored, ["x"])).count("sha2") == 2

@@ -52,6 +52,14 @@ def test_repeats_add_nothing_and_a_return_is_a_new_version(dimension):
     assert versions(dimension) == [("k", 1, 9, "A"), ("k", 10, 19, None), ("k", 20, None, "A")]
 
 
+def test_a_key_with_nearly_all_rows_is_reduced_to_its_days_before_any_window(spark, dimension):
+    copies = spark.range(200_000).selectExpr(
+        "'hot' AS key", "date_add('2024-01-01', int(id % 3)) AS day", "string(id % 3) AS value", "int(id) AS precedence"
+    )
+    assert dimension.merge(copies).count() == 3
+    assert versions(dimension) == [("hot", 1, 1, "0"), ("hot", 2, 2, "1"), ("hot", 3, None, "2")]
+
+
 def test_a_late_row_splits_a_run_of_unchanged_days(dimension):
     merge(dimension, ("k", 1, "A", 0), ("k", 9, "A", 0))
     merge(dimension, ("k", 5, "B", 0))

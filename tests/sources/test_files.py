@@ -1,10 +1,12 @@
+from collections import Counter
 from datetime import datetime
 
+from lastro.runtime import packed_files
 from lastro.sinks.files import land_files
 from lastro.sources.files import as_text, read_files
 from lastro.sources.text_tables import Delimited, FixedWidth, side_by_side, side_by_side_with_counts
 from tests.support.builders import table
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import configured, plan_of, rows_of
 
 FILE_COLUMNS = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, content binary"
 
@@ -33,6 +35,20 @@ def test_plain_files_are_found_by_name_at_any_depth(spark, tmp_path):
     assert rows_of(files) == [("", "dados_2.csv", ""), ("2024/q1", "dados_1.csv", "ok \N{REPLACEMENT CHARACTER}")]
 
 
+def test_small_files_are_shared_out_by_size(spark, tmp_path):
+    sizes = [200_000] * 16 + [10] * 600
+    for number, size in enumerate(sizes):
+        (tmp_path / f"{number}.csv").write_bytes(b"x" * size)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500000"}), packed_files(spark):
+        read = rows_of(read_files(spark, str(tmp_path)).selectExpr("spark_partition_id()", "length(content)"))
+    tasks = Counter()
+    for task, size in read:
+        tasks[task] += size
+    assert tasks.total() == sum(sizes)
+    assert max(tasks.values()) <= 500_000
+    assert len(tasks) < len(sizes) / 2
+
+
 def test_each_file_is_read_by_its_own_header(spark):
     texts = ["a,b\n1,2\n\n3", '\r\nb,x,a\r\n"4,5",,6\r\n', "\N{BYTE ORDER MARK}a\n7,8", "a,b", ""]
     files = table(spark, "file int, content string", enumerate(texts))
