@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from lastro.commands import COMMANDS, STREAMS, Command
+from lastro.operators.quality import ConstraintViolation
 from lastro.plans.star.reports import REPORT_ATTRIBUTES
 from lastro.queries import all_queries
 from lastro.schemas.feeds import FEEDS_BY_NAME
@@ -67,7 +68,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output, file_format = options.pop("output", None), options.pop("format", None)
     if "warehouse" in options:
         options["warehouse"] = Warehouse(spark, options["warehouse"])
-    result = COMMANDS[options.pop("command")](spark, **options)
+    try:
+        result = COMMANDS[options.pop("command")](spark, **options)
+    except (ConstraintViolation, FileNotFoundError) as error:
+        raise SystemExit(f"lastro: {error}") from error
     if output:
         result.write.save(output, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
     elif result is not None:

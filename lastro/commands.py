@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastro.functions.dates import within_days
 from lastro.plans.addresses.daily_run import run_days
@@ -196,7 +197,7 @@ def update_star(spark: SparkSession, data: str, warehouse: Warehouse) -> None:
 @command
 def report(spark: SparkSession, warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
     """Report the star's revenue and profit per period and the given attributes."""
-    return star_report(current_star(warehouse), by)
+    return star_report(current_star(warehouse), by).orderBy(F.desc("date"), *by)
 
 
 @command

@@ -15,7 +15,7 @@ from lastro.plans.companies.timelines import companies_by_root, head_offices_by_
 from lastro.plans.star.build import load_star
 from lastro.plans.star.fact import unlinked_facts
 from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, FACT_LINES, FACTS, FOREIGN_KEYS
-from lastro.sources.tables import read_head_offices, read_registry, read_statements
+from lastro.sources.tables import read_head_offices, read_registry, read_statements, read_table
 from lastro.warehouse import Warehouse
 
 REVENUE_MEASURES = [measure for measure in FACT_LINES if measure != "net_income"]
@@ -28,7 +28,7 @@ REPORT_ATTRIBUTES = (*ADDRESS_HISTORY.attributes, *COMPANY_HISTORY.attributes, "
 
 def star_report(star: Warehouse, by: Sequence[str]) -> DataFrame:
     """Institutions, revenue and net income of a stored star per period and any of the `REPORT_ATTRIBUTES`."""
-    facts = star.table(FACTS).read()
+    facts = read_table(star.spark, star.root, FACTS)
     for key, attributes in LINKED_ATTRIBUTES.items():
         if wanted := [attribute for attribute in attributes if attribute in by]:
             versions = star.table(FOREIGN_KEYS[key]).read().select(F.col("id").alias(key), *wanted)

@@ -76,7 +76,10 @@ def _identity(path: str, modified_at: str) -> Column:
 
 
 def _empty_files(found: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Spark lists empty files but scans none, and an empty download must still be seen and reported."""
+    """Spark lists empty files but scans none, and an empty download must still be seen and reported.
+
+    The listing has no times, so an empty file without a stamp counts as older than any other.
+    """
     listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(found), "string")}))
     empty = materialize(listed.select(_uri_path("uri")).join(scanned.select("path"), "path", "left_anti"))
     return empty.withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})

@@ -75,6 +75,11 @@ def test_loads_fill_their_tables(spark, data_root, tmp_path, arguments, written)
     assert spark.read.load(str(tmp_path / written), file_format, header=True).count() > 0
 
 
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    with pytest.raises(SystemExit, match=f"no table {FACTS.name}"):
+        main(["report", "--warehouse", str(tmp_path / "nowhere")])
+
+
 def test_a_query_is_written_whole_and_never_over_existing_files(spark, data_root, tmp_path):
     arguments = ["query", "earliest_registry_rows", "--data", str(data_root / "sf0.001"), "--output", f"{tmp_path}/out"]
     main(arguments)
