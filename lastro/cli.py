@@ -11,7 +11,7 @@ from datetime import date
 from lastro.commands import COMMANDS, STREAMS, Command
 from lastro.operators.quality import ConstraintViolation
 from lastro.plans.star.reports import REPORT_ATTRIBUTES
-from lastro.queries import all_queries
+from lastro.queries import all_queries, parameters_of
 from lastro.schemas.feeds import FEEDS_BY_NAME
 from lastro.schemas.inputs import STAGED_TABLES
 from lastro.session import build_session
@@ -25,7 +25,6 @@ ARGUMENTS = {
     "load": {"choices": list(STREAMS)},
     "feed": {"choices": list(FEEDS_BY_NAME)},
     "statement": {"help": "the SQL text"},
-    "tax_id": {"help": "the 14 digits of a head office's tax ID"},
 }
 
 OPTIONS = {
@@ -42,6 +41,7 @@ OPTIONS = {
     "branches": {"action": "store_true", "help": "load branch addresses as well"},
     "full": {"action": "store_true", "help": "read all of staging, not only the rows from the mark on"},
     "label": {"help": "the name of the build, such as its date"},
+    "params": {"nargs": "+", "metavar": "NAME=VALUE", "help": "other values for the parameters listed below"},
     "by": {"nargs": "+", "choices": REPORT_ATTRIBUTES},
     "files": {"type": int, "help": "the most files of each table to take in one batch; default: all that are new"},
     "every": {"help": "keep running at an interval such as '5 minutes'; default: take what is there and end"},
@@ -79,8 +79,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list_queries(parser: ArgumentParser) -> None:
-    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in sorted(all_queries().items()))
-    parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, "\n".join(["queries:", *summaries])
+    lines = ["queries:"]
+    for name, query in sorted(all_queries().items()):
+        defaults = (f"[{parameter}={value}]" for parameter, value in parameters_of(query).items())
+        lines += [f"  {' '.join([name, *defaults])}", f"      {query.__doc__.splitlines()[0]}"]
+    parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, "\n".join(lines)
 
 
 def _add_parameters(parser: ArgumentParser, command: Command) -> None:

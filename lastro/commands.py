@@ -22,11 +22,11 @@ from lastro.plans.ingest.feeds import ingest_daily
 from lastro.plans.ingest.staging import load_head_offices
 from lastro.plans.star.build import build_star, copy_star, current_star, load_star
 from lastro.plans.star.reports import star_report
-from lastro.plans.statements.cleaning import export_sorted, institution_lookup, load_clean_statements
+from lastro.plans.statements.cleaning import export_sorted, load_clean_statements
 from lastro.plans.statements.loading import load_export_folder, load_report_folder
 from lastro.plans.tolls.consolidation import archive_lines, consolidate_folder
 from lastro.plans.tolls.extracts import extract_folder
-from lastro.queries import all_queries
+from lastro.queries import all_queries, parse_parameters
 from lastro.schemas.feeds import BRANCHES, FEEDS, FEEDS_BY_NAME, REGISTRY, REPLIES
 from lastro.schemas.inputs import INPUT_TABLES, STAGED_TABLES
 from lastro.schemas.rejects import REJECT_TABLES
@@ -263,15 +263,10 @@ def compact(spark: SparkSession, warehouse: Warehouse) -> None:
 
 
 @command
-def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+def query(spark: SparkSession, name: str, data: str, params: Sequence[str] = ()) -> DataFrame:
     """Run one of the named queries."""
-    return all_queries()[name](spark, data)
-
-
-@command
-def lookup(spark: SparkSession, tax_id: str, data: str) -> DataFrame:
-    """List the names, control types and groups under which a tax ID has reported."""
-    return institution_lookup(spark, data, tax_id)
+    chosen = all_queries()[name]
+    return chosen(spark, data, **parse_parameters(chosen, params))
 
 
 @command

@@ -18,9 +18,8 @@ from lastro.schemas.feeds import FEEDS
 from lastro.schemas.statements import LINES, SUBTOTALS, TOTAL
 from lastro.sources.tables import read_registry, read_statements, read_table
 
-# The quarters for which statements are published.
+# The first quarter for which statements were published.
 FIRST_PERIOD = date(2000, 3, 1)
-LAST_PERIOD = date(2024, 3, 1)
 
 # A subtotal that is off by no more than this was rounded, not broken.
 ROUNDING_TOLERANCE = Decimal("1.00")
@@ -98,8 +97,8 @@ def coverage(expected: DataFrame, loaded: DataFrame, label_format: str) -> DataF
     )
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry snapshots and quarterly reports that should exist, labelled as they are asked for.
+def calendar_coverage(spark: SparkSession, data_dir: str, last_day: date = LAST_SNAPSHOT) -> DataFrame:
+    """The registry snapshots and quarterly reports that should exist by a day, labelled as they are asked for.
 
     `gap_length` is the length of the run of missing entries that an entry lies in, or 0 if it is loaded.
     """
@@ -107,8 +106,8 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_statements(spark, data_dir).select(parse_period("data").alias("day"))
     entries = tagged_union(
         {
-            "registry": coverage(calendar(spark, FIRST_SNAPSHOT, LAST_SNAPSHOT), snapshots, "MM-dd-yyyy"),
-            "statements": coverage(calendar(spark, FIRST_PERIOD, LAST_PERIOD, "3 months"), reports, "MM/yyyy"),
+            "registry": coverage(calendar(spark, FIRST_SNAPSHOT, last_day), snapshots, "MM-dd-yyyy"),
+            "statements": coverage(calendar(spark, FIRST_PERIOD, last_day, "3 months"), reports, "MM/yyyy"),
         },
         "series",
     )

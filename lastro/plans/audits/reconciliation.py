@@ -104,7 +104,7 @@ def head_office_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where("feed_city != registry_city")
 
 
-def match_unregistered_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_unregistered_statements(spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """For each statement name whose code is malformed or unregistered, the registry's nearest name, if any is near.
 
     These are suggestions for a person to confirm; `distance` counts the characters that have to change.
@@ -113,7 +113,7 @@ def match_unregistered_statements(spark: SparkSession, data_dir: str) -> DataFra
     reported = _named_roots(read_statements(spark, data_dir), "codigo", "instituicao")
     names = salted_join(reported, registered_roots(registry), ["root"], "left_anti")
     candidates = _named_roots(registry, "cnpj_raiz", "nome_entidade").where("root IS NOT NULL")
-    matches = nearest_matches(names, candidates.selectExpr("name AS candidate", "root AS label"), MAX_NAME_EDITS)
+    matches = nearest_matches(names, candidates.selectExpr("name AS candidate", "root AS label"), max_edits)
     return matches.selectExpr("name AS statement_name", "label AS root", "candidate AS registry_name", "distance")
 
 

@@ -106,12 +106,12 @@ def company_address_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline(companies, head_office_history(read_head_offices(spark, data_dir)))
 
 
-def institutions_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def institutions_by_quarter(spark: SparkSession, data_dir: str, last_quarter_end: date = LAST_QUARTER_END) -> DataFrame:
     """The supervised institutions at each quarter's end, as they then stood.
 
     One row per quarter, entity type, control type and status; `newcomers` were first listed in that quarter.
     """
-    return census(company_history(read_registry(spark, data_dir)), FIRST_QUARTER_END, LAST_QUARTER_END)
+    return census(company_history(read_registry(spark, data_dir)), FIRST_QUARTER_END, last_quarter_end)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,23 +127,23 @@ def next_quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook(read_statements(spark, data_dir), scratch_folder(spark, "outlook-models"))
 
 
-def loss_next_quarter_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_next_quarter_model(spark: SparkSession, data_dir: str, cut_off: date = LAST_TRAINING_PERIOD) -> DataFrame:
     """The chance of a loss in the next quarter, for the held-out periods, beside what then happened.
 
     The model is stored and the stored copy does the scoring, as it would in later quarters.
     """
-    past, held_out = _split_in_time(loss_examples(read_statements(spark, data_dir)))
+    past, held_out = _split_in_time(loss_examples(read_statements(spark, data_dir)), cut_off)
     model_path = scratch_folder(spark, "loss-model")
     train_loss_model(past, model_path)
     return score_losses(held_out.where("next_loss IS NOT NULL"), model_path)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, cut_off: date = LAST_TRAINING_PERIOD) -> DataFrame:
     """Next quarter's forecast revenue, for the held-out periods, beside what was then reported.
 
     It predicts growth rather than level, so that one model serves institutions of every size.
     """
-    past, held_out = _split_in_time(revenue_examples(read_statements(spark, data_dir)))
+    past, held_out = _split_in_time(revenue_examples(read_statements(spark, data_dir)), cut_off)
     model_path = scratch_folder(spark, "revenue-model")
     train_revenue_model(past, model_path)
     return forecast_revenue(held_out.where("next_revenue IS NOT NULL"), model_path)
@@ -161,10 +161,10 @@ def _quarter_away(column: str, quarters: int) -> Column:
     return F.max(column).over(_history().rangeBetween(3 * quarters, 3 * quarters))
 
 
-def _split_in_time(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_in_time(examples: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
     """Scoring starts a quarter after training ends, when the last training outcome has been reported."""
-    period, cut_off = F.col("period"), day_literal(LAST_TRAINING_PERIOD)
-    return examples.where(period <= cut_off), examples.where(period >= F.add_months(cut_off, 3))
+    period, last = F.col("period"), day_literal(cut_off)
+    return examples.where(period <= last), examples.where(period >= F.add_months(last, 3))
 
 
 def _with_features(examples: DataFrame, features: tuple[str, ...]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,22 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def parameters_of(query: Query) -> dict[str, object]:
+    """The query's optional parameters with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def parse_parameters(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn `name=value` texts into arguments for the query, each of the type of its default."""
+    defaults, arguments = parameters_of(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it has {list(defaults)}.")
+        kind = type(defaults[name])
+        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+    return arguments
+
+
 def _is_query(name: str, signature: inspect.Signature) -> bool:
     takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
     return takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_")

@@ -1,4 +1,4 @@
-"""The toll jobs, from real folders to CSV files."""
+"""The toll jobs, from folders to CSV files. The delivery and its damaged copies are made up for the test."""
 
 from datetime import datetime
 from pathlib import Path

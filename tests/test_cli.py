@@ -1,6 +1,7 @@
 """The command line, from recorded replies and report files to a report over the published star."""
 
 import json
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from lastro.cli import build_parser, main
 from lastro.commands import COMMANDS
 from lastro.plans.ingest.database import embedded_database
+from lastro.queries import all_queries, parse_parameters
 from lastro.schemas.feeds import BANKS, FEEDS, REGISTRY, REPLIES
 from lastro.schemas.star import FACTS
 from tests.support.builders import entity, reply, report_line, report_text, write_tables
@@ -80,9 +82,18 @@ def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_pat
         main(["report", "--warehouse", str(tmp_path / "nowhere")])
 
 
+def test_query_parameters_take_the_types_of_their_defaults():
+    queries = all_queries()
+    assert parse_parameters(queries["registry_sample"], ["fraction=1", "seed=7"]) == {"fraction": 1.0, "seed": 7}
+    assert parse_parameters(queries["calendar_coverage"], ["last_day=2025-01-31"]) == {"last_day": date(2025, 1, 31)}
+    assert parse_parameters(queries["institution_lookup"], ["tax_id=001"]) == {"tax_id": "001"}
+    with pytest.raises(ValueError, match="no parameter"):
+        parse_parameters(queries["load_marks"], ["count=1"])
+
+
 def test_a_query_is_written_whole_and_never_over_existing_files(spark, data_root, tmp_path):
     arguments = ["query", "earliest_registry_rows", "--data", str(data_root / "sf0.001"), "--output", f"{tmp_path}/out"]
-    main(arguments)
+    main([*arguments, "--params", "count=60"])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(arguments)
-    assert pq.read_table(tmp_path / "out").num_rows == 50
+    assert pq.read_table(tmp_path / "out").num_rows == 60
