@@ -23,7 +23,7 @@ def groups_sharing_tokens(holdings: DataFrame) -> DataFrame:
     held = holdings.where("token IS NOT NULL")
     least_holders = held.groupBy("token").agg(F.min("node").alias("low"))
     links = salted_join(held, least_holders, ["token"]).selectExpr("node AS high", "low").where("high != low")
-    stars = _contract_to_stars(links)
+    stars = contract_to_stars(links)
     sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("size"))
     members = holdings.select("node").distinct().join(stars, F.col("node") == F.col("high"), "left")
     placed = members.select("node", F.coalesce("low", "node").alias("component"))
@@ -74,7 +74,7 @@ def resolve_hierarchy(parents: DataFrame) -> DataFrame:
     )
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links from `high` to `low` nodes until each node has one, to the least node of its group.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
@@ -20,6 +27,9 @@ OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 # Opening a file takes about as long as parsing this much text.
 OPEN_COST_BYTES = 2048
 
+_shipping = threading.Lock()
+_contexts_with_library: weakref.WeakSet = weakref.WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this one Spark process."""
@@ -74,6 +84,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` as a Parquet table, so that each later step reads only the columns that it needs."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A package that is not a folder came in an archive, which `spark-submit` has already shipped.
+        if spark.sparkContext in _contexts_with_library or not package.is_dir():
+            return
+        with zipfile.ZipFile(packed := io.BytesIO(), "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = filesystem.qualified(spark, f"{scratch_folder(spark, package.name)}.zip")
+        filesystem.create_file(spark, path, packed.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _contexts_with_library.add(spark.sparkContext)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle.
 

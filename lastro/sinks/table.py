@@ -120,7 +120,7 @@ class Table:
         if check:
             check(written)
         for marker in (*labels, kind):
-            filesystem.create_marker(self.spark, f"{self._folder(number)}/_{marker}")
+            filesystem.create_file(self.spark, f"{self._folder(number)}/_{marker}")
         logger.info("Committed %s (%s)", self._folder(number), kind)
         return written
 

@@ -16,12 +16,12 @@ from lastro.schemas.spec import TableSpec
 @contextmanager
 def stopped_before_commit(spec: TableSpec) -> Iterator[None]:
     """The job inside must fail when it has written its files to the table but not yet made them count."""
-    create_marker = filesystem.create_marker
+    create_file = filesystem.create_file
 
     def stop_or_create(spark: SparkSession, path: str) -> None:
         if f"/{spec.name}/commit=" in path and "/_batch-" not in path:
             raise InterruptedError("stopped by the test")
-        create_marker(spark, path)
+        create_file(spark, path)
 
-    with patch.object(filesystem, "create_marker", stop_or_create), pytest.raises(Exception, match="stopped by the"):
+    with patch.object(filesystem, "create_file", stop_or_create), pytest.raises(Exception, match="stopped by the"):
         yield
