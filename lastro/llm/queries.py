@@ -10,10 +10,13 @@ from lastro.llm.chat import format_conversations, summarise_conversations
 from lastro.llm.corpus import DOCUMENTS, LABELS
 from lastro.llm.exact_dedup import DigestIndex
 from lastro.llm.host_rules import METRICS, apply_host_rules
+from lastro.llm.licenses import scan_licenses
 from lastro.llm.mixing import count_words, mix, topic_by_cues
 from lastro.llm.near_dedup.groups import group_near_copies
 from lastro.llm.near_dedup.shingles import Similarity
 from lastro.llm.packing import pack_sequences, unpack_pieces
+from lastro.llm.pii import scan as pii
+from lastro.llm.pii.patterns import BASE_KINDS
 from lastro.llm.token_files import read_tokens, write_tokens
 from lastro.llm.tokens import tokenizer_file
 from lastro.runtime import scratch_folder
@@ -63,6 +66,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 2048) -> D
     return unpack_pieces(pack_sequences(docs, tokenizer_file(DOCUMENT_TOKENIZER), capacity, end_id=0)).drop("tokens")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per license statement with its coverage and span, and one row of nulls for a document without any."""
+    return scan_licenses(read_table(spark, data_dir, DOCUMENTS)).select("doc_id", F.inline_outer("licenses"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell, its calibrated probability and whether it is drawn into the mixture."""
     mixed = mix_documents(read_table(spark, data_dir, DOCUMENTS))
@@ -89,3 +97,21 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, DOCUMENTS), folder, tokenizer_file(DOCUMENT_TOKENIZER), end_id=1)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the checked patterns find."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    found = pii.find_personal_data(docs, pii.train(pii.invented_annotations(docs)))
+    base = F.filter("spans", lambda span: span["base"])
+    counts = ((F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("bigint") for kind in BASE_KINDS)
+    return found.select(
+        "doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(BASE_KINDS, counts, strict=True)),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
