@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from lastro.llm.batches import boundaries, owners_of, per_text, ranges
@@ -31,6 +32,8 @@ TERM = re.compile(r"[^\W_]+")
 MATCH, MISMATCH, GAP = 3, -1, -1
 # Fingerprints belong to one occurrence if they place its start within this many letters of each other.
 DRIFT = 200
+# So many of them in a row may be out of line.
+STRAYS = 4
 # The index is broadcast. It takes about 25 bytes for each character of the templates.
 MAX_TEMPLATE_CHARS = 8_000_000
 
@@ -153,7 +156,7 @@ class TemplateIndex:
         for cluster in np.flatnonzero(np.diff(bounds) >= self.needed[holders[bounds[:-1]]]):
             begin = bounds[cluster]
             order = begin + np.argsort(own_places[begin : bounds[cluster + 1]], kind="stable")
-            yield rows[begin], self.templates[holders[begin]], own_places[order], diagonals[order]
+            yield rows[begin], self.templates[holders[begin]], own_places[order], _without_strays(diagonals[order])
 
     def _examine(self, text: str, template: Template, expected: np.ndarray, reach: np.ndarray) -> Finding | None:
         """Align a template whose words are `expected` at these code points with the words within `reach`."""
@@ -208,6 +211,11 @@ def align(pattern: Sequence[str], required: Sequence[bool], words: Sequence[str]
     return best
 
 
+def _without_strays(diagonals: np.ndarray) -> np.ndarray:
+    """A running median, so that a fingerprint which also occurs nearby does not pull the band away."""
+    return np.median(sliding_window_view(np.pad(diagonals, STRAYS, "reflect"), 2 * STRAYS + 1), axis=1)
+
+
 def _best_of_overlapping(findings: list[Finding], length: int) -> list[Finding]:
     taken, kept = np.zeros(length, bool), []
     for finding in sorted(findings, key=lambda own: (-own.score * own.coverage, own.license, own.start)):

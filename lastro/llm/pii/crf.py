@@ -23,6 +23,8 @@ OUTSIDE = 0
 
 LINES_PER_STEP = 16
 LEARNING_RATE = 0.4
+# Training starts from the belief that entities are rare. Otherwise its first steps would be spent on learning that.
+FIRST_ENTRY_WEIGHT = -7.0
 
 # A line with all its entities.
 Example = tuple[str, Sequence[Span]]
@@ -86,6 +88,7 @@ class SemiCrf:
 def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int) -> SemiCrf:
     """Maximise the examples' conditional likelihood with AdaGrad."""
     model = SemiCrf.untrained(kinds)
+    model.weights[FEATURES:, OUTSIDE + 1 :] = FIRST_ENTRY_WEIGHT
     lattices = [Lattice(examples[at : at + LINES_PER_STEP], kinds) for at in range(0, len(examples), LINES_PER_STEP)]
     squares = np.full_like(model.weights, 0.1)
     for lattice in lattices * epochs:

@@ -46,7 +46,7 @@ def invented_annotations(docs: DataFrame, lines: int = 8000, prose_lines: int =
 
 
 def train(
-    annotated: DataFrame, kinds: Sequence[str] = KINDS, max_lines: int = 8000, shards: int = 4, epochs: int = 2
+    annotated: DataFrame, kinds: Sequence[str] = KINDS, max_lines: int = 8000, shards: int = 4, epochs: int = 3
 ) -> crf.SemiCrf:
     """Fit a model to rows of `line` and `spans`, which have a `kind`, a `start` and an `end`.
 

@@ -99,6 +99,9 @@ class Tokens:
                 (own["word"][first],),
                 (own["word"][last],),
                 (own["shape"][first], own["shape"][last]),
+                (own["outline"][first], *(outline[np.minimum(first + step, last)] for step in (1, 2))),
+                (*(outline[np.maximum(last - step, first)] for step in (2, 1)), outline[last]),
+                (marks[first], spaces),
                 (own["outline"][first - 1], outline[first]),
                 (own["outline"][last], outline[last + 1]),
                 (two_before[first], spaced[first]),
