@@ -65,12 +65,16 @@ class ChatCodec:
         self.encoder, self.template, tokenizer = encoder, template, encoder.tokenizer
         if self._text(encoder.encode(pa.array([SPACING_PROBE]))[0]) != SPACING_PROBE:
             raise ValueError("Chat formatting needs a tokenizer that decodes to the very text that it encoded.")
-        special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items() if token.special}
+        special = {
+            token.content: number for number, token in tokenizer.get_added_tokens_decoder().items() if token.special
+        }
         self.start_id = special.get(template.start, tokenizer.get_vocab_size())
         self.end_id = special.get(template.end, tokenizer.get_vocab_size() + 1)
         self.line_feed = encoder.encode(pa.array(["\n"]))[0]
         # A control string gets a backslash after its first character; one that has backslashes there gets one more.
-        controls = [(re.escape(text[0]), re.escape(text[1:])) for text in sorted({template.start, template.end, *special})]
+        controls = [
+            (re.escape(text[0]), re.escape(text[1:])) for text in sorted({template.start, template.end, *special})
+        ]
         self._control = re.compile("|".join(rf"{head}(?=\\*{tail})" for head, tail in controls))
         self._escaped = re.compile("|".join(rf"{head}\\(?=\\*{tail})" for head, tail in controls))
 
@@ -151,7 +155,9 @@ def format_conversations(
     @F.arrow_udf("input_ids array<int>, loss_mask array<boolean>")
     def assemble(conversations: pa.Array) -> pa.Array:
         codec, step = ChatCodec(encoder.value, template), CONVERSATIONS_PER_SLICE
-        return pa.concat_arrays([codec.assemble(conversations[at : at + step]) for at in range(0, len(conversations), step)])
+        return pa.concat_arrays(
+            [codec.assemble(conversations[at : at + step]) for at in range(0, len(conversations), step)]
+        )
 
     turns = turns.selectExpr("bigint(conv_id)", "bigint(turn)", "nvl(role, '') AS role", "nvl(text, '') AS text")
     long = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
@@ -164,10 +170,13 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
     parts = placed.withColumn("overflow", overflow).groupBy(*keys, "overflow").agg(in_order)
     part = F.struct("stretch", "overflow").alias("part")
-    return parts.select("conv_id", "whole", part, assemble("turns").alias("own")).select("conv_id", "whole", "part", "own.*")
+    assembled = parts.select("conv_id", "whole", part, assemble("turns").alias("example"))
+    return assembled.select("conv_id", "whole", "part", "example.*")
 
 
-def summarise_conversations(examples: DataFrame, tokenizer_path: str, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
+def summarise_conversations(
+    examples: DataFrame, tokenizer_path: str, template: Template = DEFAULT_TEMPLATE
+) -> DataFrame:
     """Decode formatted examples into one row of `SUMMARIES` per conversation, to audit them against their source.
 
     `turns_sha256` covers role, line feed, text, line feed for each turn, and `loss_sha256` the text under the mask.
@@ -182,14 +191,15 @@ def summarise_conversations(examples: DataFrame, tokenizer_path: str, template:
         while some := list(islice(summaries, CONVERSATIONS_PER_SLICE)):
             yield pa.RecordBatch.from_pylist(some, SUMMARIES)
 
-    spread = examples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return per_partition(examples.where("whole"), summarise, SUMMARIES).union(per_partition(spread, summarise, SUMMARIES))
+    whole = examples.where("whole")
+    cut = examples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return per_partition(whole, summarise, SUMMARIES).union(per_partition(cut, summarise, SUMMARIES))
 
 
 def _parts(batches: Batches) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for conv_id, ids, mask in zip(batch["conv_id"].to_pylist(), batch["input_ids"], batch["loss_mask"], strict=True):
-            yield conv_id, ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+        for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"], strict=True):
+            yield conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
 
 
 def _summary(codec: ChatCodec, conv_id: int | None, parts: Iterable[tuple]) -> dict:

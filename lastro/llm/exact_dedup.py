@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import filesystem
-from lastro.llm.joins import attach
+from lastro.llm.joins import attach, without_ids
 from lastro.runtime import materialize, task_count
 
 
@@ -91,7 +91,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFr
     """Add a batch to the index and give the rows that stay by `DigestIndex.add`, with all their columns."""
     verdicts = materialize(index.add(docs, batch))
     losers = verdicts.where("NOT kept").select("doc_id").distinct()
-    untouched = attach(docs, losers, ["doc_id"], "left_anti")
+    untouched = without_ids(docs, losers)
     # An id that is null or repeated can name both a row that stays and one that goes.
     contested = materialize(attach(verdicts.where("kept").select("doc_id", "digest"), losers, ["doc_id"], "left_semi"))
     if contested.isEmpty():

@@ -75,7 +75,8 @@ def judge_hosts(checked: DataFrame, rules: Sequence[str], trust_below: float, bl
     `<rule>_rate` is that of one rule and `failure_rate` that of failing any. By the latter a host is `trusted`,
     `ordinary` or `blocked`.
     """
-    failures = {name: F.array_contains("failed_rules", name) for name in rules} | {"failure": F.size("failed_rules") > 0}
+    failures = {name: F.array_contains("failed_rules", name) for name in rules}
+    failures["failure"] = F.size("failed_rules") > 0
     counts = materialize(
         checked.where("host IS NOT NULL")
         .groupBy("host")

@@ -29,6 +29,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(rows, lookup, keys, how)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is not among the distinct `ids`, whatever other columns they have.
+
+    Few ids are broadcast. Otherwise it is a plain anti-join, in which adaptive execution splits a much repeated id.
+    """
+    ids = materialize(ids.select(F.col("doc_id").alias("unwanted")))
+    strategy = "broadcast" if _size_of(ids) <= BROADCAST_BYTES else "merge"
+    return docs.join(ids.hint(strategy), docs["doc_id"].eqNullSafe(ids["unwanted"]), "left_anti")
+
+
 def _size_of(rows: DataFrame) -> int:
     varying = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     fixed = F.lit(ROW_BYTES + COLUMN_BYTES * len(rows.columns)).cast("bigint")

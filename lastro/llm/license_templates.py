@@ -14,7 +14,10 @@ NAMES = {
     "BSD-2-Clause": ["the {BSD} {2}-Clause License"],
     "BSD-3-Clause": ["the {BSD} {3}-Clause License"],
     "CC-BY-4.0": ["{CC} {BY} {4}.0", "a Creative {Commons} {Attribution} {4}.0 International License"],
-    "CC-BY-NC-4.0": ["{CC} BY-{NC} {4}.0", "a Creative {Commons} Attribution-{NonCommercial} {4}.0 International License"],
+    "CC-BY-NC-4.0": [
+        "{CC} BY-{NC} {4}.0",
+        "a Creative {Commons} Attribution-{NonCommercial} {4}.0 International License",
+    ],
     "CC-BY-NC-ND-4.0": [
         "{CC} BY-{NC}-{ND} {4}.0",
         "a Creative {Commons} Attribution-{NonCommercial}-{NoDerivatives} {4}.0 International License",
@@ -23,7 +26,10 @@ NAMES = {
         "{CC} BY-{NC}-{SA} {4}.0",
         "a Creative {Commons} Attribution-{NonCommercial}-{ShareAlike} {4}.0 International License",
     ],
-    "CC-BY-ND-4.0": ["{CC} BY-{ND} {4}.0", "a Creative {Commons} Attribution-{NoDerivatives} {4}.0 International License"],
+    "CC-BY-ND-4.0": [
+        "{CC} BY-{ND} {4}.0",
+        "a Creative {Commons} Attribution-{NoDerivatives} {4}.0 International License",
+    ],
     "CC-BY-SA-4.0": ["{CC} BY-{SA} {4}.0", "a Creative {Commons} Attribution-{ShareAlike} {4}.0 International License"],
     "CC0-1.0": ["{CC0} 1.0 Universal"],
     "GPL-2.0": ["the {GNU} {General} Public License, version {2}", "the GNU {GPLv2}"],
@@ -40,15 +46,15 @@ GNU_NOTICE = """This program is free software: you can redistribute it and/or mo
     option) any later version."""
 
 BSD_NOTICE = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
-    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
-    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
-    with the distribution."""
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
 
 NOTICES = {
     "AGPL-3.0": GNU_NOTICE.format("{Affero}", "{3}"),
-    "Apache-2.0": """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use this file except
-        in compliance with the License. You may obtain a copy of the License at
+    "Apache-2.0": """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations

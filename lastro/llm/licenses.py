@@ -38,7 +38,13 @@ STRAYS = 4
 MAX_TEMPLATE_CHARS = 8_000_000
 
 FINDING = pa.struct(
-    {"license": pa.string(), "coverage": pa.float64(), "matched_words": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+    {
+        "license": pa.string(),
+        "coverage": pa.float64(),
+        "matched_words": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+    }
 )
 FINDINGS_DDL = "array<struct<license: string, coverage: double, matched_words: bigint, start: bigint, end: bigint>>"
 
@@ -71,7 +77,7 @@ def scan_licenses(
     min_shared: float = 0.25,
     band: int = 12,
 ) -> DataFrame:
-    """One row per document: its `doc_id` and, in order of appearance, the `licenses` that it states. Nothing is shuffled.
+    """One row per document: its `doc_id` and the `licenses` that it states, in order. Nothing is shuffled.
 
     `templates` are pairs of a license and a text. A place is aligned if it has `min_shared` of a template's
     fingerprints, and reported if `min_coverage` of the template's words match, all those in braces among them. Of
@@ -143,7 +149,7 @@ class TemplateIndex:
         return [_best_of_overlapping(own, len(text)) if own else own for own, text in zip(found, texts, strict=True)]
 
     def _candidates(self, letters: np.ndarray, origins: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        """Each text and template that share enough fingerprints on about one diagonal, with their places and diagonals."""
+        """Each text and template that share enough fingerprints near one diagonal, with their places and diagonals."""
         hashes, places = winnow(letters)
         sifted = self.sieve[hashes & (len(self.sieve) - 1)]
         first, end = (np.searchsorted(self.fingerprints, hashes[sifted], side) for side in ("left", "right"))
@@ -169,7 +175,9 @@ class TemplateIndex:
         coverage = best.matched / len(template.words)
         if not best.matched or coverage < self.min_coverage or best.required < sum(template.required):
             return None
-        return Finding(best.score, template.license, coverage, best.matched, terms[best.first].start(), terms[best.last].end())
+        return Finding(
+            best.score, template.license, coverage, best.matched, terms[best.first].start(), terms[best.last].end()
+        )
 
 
 def letters_of(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +200,9 @@ def winnow(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return least[places], places
 
 
-def align(pattern: Sequence[str], required: Sequence[bool], words: Sequence[str], centres: Sequence[int], band: int) -> Alignment:
+def align(
+    pattern: Sequence[str], required: Sequence[bool], words: Sequence[str], centres: Sequence[int], band: int
+) -> Alignment:
     """The best Smith-Waterman alignment in which each word of the pattern stays within `band` words of its centre."""
     best, above = Alignment(), {}
     for wanted, must, centre in zip(pattern, required, centres, strict=True):
@@ -204,7 +214,9 @@ def align(pattern: Sequence[str], required: Sequence[bool], words: Sequence[str]
             if words[place] == wanted:
                 score, matched, musts, first = above.get(place - 1) or (0, 0, 0, place)
                 options.append((score + MATCH, matched + 1, musts + must, first))
-                best = max(best, Alignment(*options[-1], place), key=lambda own: (own[:3], -abs(own.first - centres[0])))
+                best = max(
+                    best, Alignment(*options[-1], place), key=lambda own: (own[:3], -abs(own.first - centres[0]))
+                )
             if options:
                 row[place] = max(options)
         above = row
@@ -227,6 +239,6 @@ def _best_of_overlapping(findings: list[Finding], length: int) -> list[Finding]:
 
 @cache
 def _folding() -> np.ndarray:
-    """A byte for each letter or digit of the basic plane, 0 for any other character. Beyond ASCII, letters share bytes."""
+    """A byte for each letter or digit of the basic plane, 0 for all else. Beyond ASCII, letters share bytes."""
     codes = (ord(character.lower()[0]) if character.isalnum() else 0 for character in map(chr, range(0x10000)))
     return np.array([code if code < 128 else 128 + code % 128 for code in codes], np.uint8)

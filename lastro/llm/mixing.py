@@ -85,7 +85,9 @@ def mix(
     weighted = attach(placed.withColumns(keys), rake(totals, targets, fraction), list(keys), "left")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "n_tokens"), 11) / float(1 << 53)
     probability = F.zeroifnull("probability")
-    return weighted.select("doc", "cell", "n_tokens", probability.alias("probability"), (lot < probability).alias("kept"))
+    return weighted.select(
+        "doc", "cell", "n_tokens", probability.alias("probability"), (lot < probability).alias("kept")
+    )
 
 
 def sampled(mixed: DataFrame) -> DataFrame:
@@ -105,7 +107,9 @@ def tempered_shares(totals: DataFrame, dimension: str, exponent: float, named: i
     return {value: float(size) ** exponent for value, size in {**largest, None: rest}.items() if size}
 
 
-def rake(totals: DataFrame, targets: Targets, fraction: float, tolerance: float = 1e-4, max_sweeps: int = 60) -> DataFrame:
+def rake(
+    totals: DataFrame, targets: Targets, fraction: float, tolerance: float = 1e-4, max_sweeps: int = 60
+) -> DataFrame:
     """The sampling `probability` of each cell of named values, given rows of `cell` and `n_tokens`.
 
     Stops when no marginal is off by more than `tolerance` of the sample. Targets that contradict each other cannot

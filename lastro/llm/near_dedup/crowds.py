@@ -73,12 +73,16 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.sum("count").alias("holders"), F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
+        .agg(
+            F.sum("count").alias("holders"),
+            F.max_by("component", "count").alias("largest"),
+            F.count("*").alias("parts"),
+        )
         .where("parts > 1")
         .drop("parts")
     )
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
-    ranked = attach(postings, shared, ["shingle"]).withColumn("left", F.row_number().over(commonest_first).cast("bigint"))
+    left = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle"))
+    ranked = attach(postings, shared, ["shingle"]).withColumn("left", left.cast("bigint"))
     return ranked.where(similarity.reached(F.col("left"), F.col("size")))
 
 

@@ -54,7 +54,7 @@ class Forest:
 
 
 def search(signed: DataFrame, forest: Forest, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Search rows of `doc_id`, `n_shingles` and `signature`. Gives pairs of `high` and `low` ids, and the ids in crowds.
+    """Search rows of `doc_id`, `n_shingles` and `signature`. Gives pairs of `high` and `low`, and the ids in crowds.
 
     Outside crowds, each document is paired with its few neighbours in every tree. In crowds it is paired with the
     neighbour that shares the most over all trees, and with each crowd's hub. Either way the number of pairs is
@@ -148,7 +148,10 @@ class _Leaves:
         count = max(len(self.ids) - distance, 0)
         return np.min([self.shared[step : step + count] for step in range(distance)], axis=0)
 
-    def _report(self, at: np.ndarray, neighbours: np.ndarray | None, depths: np.ndarray, in_crowd: bool) -> pa.RecordBatch:
-        crowds = as_binaries(self.labels[at, : 1 + self.forest.min_depth]) if in_crowd else pa.nulls(len(at), pa.binary())
+    def _report(
+        self, at: np.ndarray, neighbours: np.ndarray | None, depths: np.ndarray, in_crowd: bool
+    ) -> pa.RecordBatch:
+        prefixes = self.labels[at, : 1 + self.forest.min_depth]
+        crowds = as_binaries(prefixes) if in_crowd else pa.nulls(len(at), pa.binary())
         neighbours = pa.nulls(len(at), pa.int64()) if neighbours is None else neighbours
         return pa.record_batch([self.ids[at], neighbours, crowds, depths], FINDINGS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.batches import Batches, as_binaries, per_partition, per_text, text_slices, without_nulls
-from lastro.llm.joins import attach
+from lastro.llm.joins import attach, without_ids
 from lastro.llm.near_dedup.crowds import missed_pairs
 from lastro.llm.near_dedup.forest import Forest, search
 from lastro.llm.near_dedup.shingles import Similarity, shingle_sets
@@ -68,7 +68,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows that `group_near_copies` keeps, with all their columns."""
     dropped = group_near_copies(docs, similarity, forest).where("NOT kept").select("doc_id")
-    return attach(docs, dropped, ["doc_id"], "left_anti")
+    return without_ids(docs, dropped.distinct())
 
 
 def _sign(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:

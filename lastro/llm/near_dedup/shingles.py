@@ -63,7 +63,7 @@ class ShingleSets:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Each text's distinct runs of `width` words, with A-Z in lower case. Fewer words are one shingle, and none are none."""
+    """Each text's distinct runs of `width` words, with A-Z in lower case. A shorter text with a word is one shingle."""
     words = split_words(pc.ascii_lower(texts))
     # Zeros after each text keep it apart from the next and fill up a short one.
     gap = width - 1

@@ -14,10 +14,15 @@ from lastro.llm.pii.crf import Example
 from lastro.llm.pii.patterns import Span, base_spans, passes_luhn
 
 # In a form, `#` is a digit, `^` a capital, `~` a hexadecimal digit, `$` a letter or digit, and `{name}` a filler.
-ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "~": "0123456789abcdef", "$": string.ascii_letters + string.digits * 2}
+ALPHABETS = {
+    "#": string.digits,
+    "^": string.ascii_uppercase,
+    "~": "0123456789abcdef",
+    "$": string.ascii_letters + string.digits * 2,
+}
 FILLERS = {
-    "given": "Ana Anna Carlos David Emma Hans James Jean João John Julia Laura Lucas Maria Marie Mary Paul Pedro Sarah".split(),
-    "family": "Brown Costa Dubois García Johnson Jones López Martin Müller Oliveira Santos Schmidt Silva Smith {Word} {Word}".split(),
+    "given": "Ana Anna Carlos David Emma Hans James Jean João John Julia Laura Lucas Maria Mary Paul Pedro".split(),
+    "family": "Brown Costa Dubois García Jones López Martin Müller Santos Schmidt Silva Smith {Word} {Word}".split(),
     "user": ["{word}", "{word}.{word}", "{word}##", "{word}.##", "{word}_{word}"],
     "top": ["com", "org", "net", "example"],
     "byte": [str(number) for number in range(256)],
@@ -31,11 +36,19 @@ FILLERS = {
 ENTITIES = {
     "email": (
         ["", "", "email: ", "write to "],
-        ["{user}@{word}.{top}", "{user}@{word}#.{word}.{top}", "{user} [at] {word} [dot] {top}", "{user}(at){word}(dot){top}",
-         "{user} at {word} dot {top}"],
+        [
+            "{user}@{word}.{top}",
+            "{user}@{word}#.{word}.{top}",
+            "{user} [at] {word} [dot] {top}",
+            "{user}(at){word}(dot){top}",
+            "{user} at {word} dot {top}",
+        ],
     ),
     "ip": (["", "", "IP ", "host "], ["{byte}.{byte}.{byte}.{byte}", "2001:db8:~~~~:~~~~:~~~:~~~~:~~~~:~~~#"]),
-    "card": (["", "", "card ", "Visa "], ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"]),
+    "card": (
+        ["", "", "card ", "Visa "],
+        ["################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"],
+    ),
     "phone": (
         ["", "", "call ", "phone: ", "Tel. "],
         ["+# (###) ###-####", "+## ## #### ####", "+############", "(###) ###-####", "###-###-####", "(##) 9####-####"],
@@ -47,7 +60,12 @@ ENTITIES = {
     "person": (["", "Dear ", "Mr. ", "Mrs. ", "Dr. ", "name: ", "my name is ", "signed, "], ["{given} {family}"]),
     "address": (
         ["", "", "lives at ", "address: "],
-        ["{small} {Word} {way}", "{small} {Word} {Word} {way}", "Rua {Word} {Word}, {small}", "Avenida {Word}, {small}"],
+        [
+            "{small} {Word} {way}",
+            "{small} {Word} {Word} {way}",
+            "Rua {Word} {Word}, {small}",
+            "Avenida {Word}, {small}",
+        ],
     ),
     "birth_date": (["born ", "born on ", "date of birth: ", "DOB ", "birthday "], ["{date}"]),
     "national_id": (["", "SSN ", "CPF ", "tax ID: "], ["###-##-####", "###.###.###-##"]),
@@ -57,13 +75,15 @@ KINDS = tuple(ENTITIES)
 
 # Numbers, codes and capitalised words that are nobody's personal data.
 LOOK_ALIKES = [
-    "{small}", "{small}, {small}, {small}", "#.#", "##.##", "#,###,###", "##%", "19##", "20##-20##", "{date}", "on {date}",
-    "1#:##", "1#:##:##", "version #", "Version #.#", "v#.##.#", "^^ ^^-^^ #.#", "page {small}", "({small})", "[##]",
-    "{small} {word}", "{small} {Word}", "order ########", "ISBN 978-#-###-#####-#", "################",
-    "#### #### #### ####", "####-####-####-####", "9##.{byte}.3##.{byte}", "+##", "+# ###", "##########", "{word}#",
-    "^^^-####", "@{word}", "{word} @ {word}", "{word} dot {word}", "commit " + "~" * 40, "md5 " + "~" * 32, "~" * 40,
-    "{Word} {Word}", "{Word}. {Word} {Word}", "{word}, {Word} {Word}", "the {Word} {Word}", "the ^^^ {Word} {Word} {Word}, version #",
-    "the {Word} {Word}, {Word} #.#", "{word}.{top}/{word}/#####", '{word} = "{word}#"',
+    *("{small}", "{small}, {small}, {small}", "#.#", "##.##", "#,###,###", "##%", "+##", "+# ###"),
+    *("19##", "20##-20##", "{date}", "on {date}", "1#:##", "1#:##:##"),
+    *("version #", "Version #.#", "v#.##.#", "^^ ^^-^^ #.#", "page {small}", "({small})", "[##]"),
+    *("{small} {word}", "{small} {Word}", "{word}#", "^^^-####", "order ########", "ISBN 978-#-###-#####-#"),
+    *("##########", "################", "#### #### #### ####", "####-####-####-####", "9##.{byte}.3##.{byte}"),
+    *("@{word}", "{word} @ {word}", "{word} dot {word}", "{word}.{top}/{word}/#####", '{word} = "{word}#"'),
+    *("commit " + "~" * 40, "md5 " + "~" * 32, "~" * 40),
+    *("{Word} {Word}", "{Word}. {Word} {Word}", "{word}, {Word} {Word}", "the {Word} {Word}"),
+    *("the ^^^ {Word} {Word} {Word}, version #", "the {Word} {Word}, {Word} #.#"),
 ]
 ENDINGS = ["", "", "", "", ".", ",", ";", "!", "!!", ")", "...", " |"]
 SHARE_OF_ENTITIES = 0.55

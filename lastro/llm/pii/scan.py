@@ -60,7 +60,9 @@ def train(
     def fit(batches: Batches) -> Batches:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if rows:
-            examples = [(row["line"], [Span(*map(span.get, Span._fields)) for span in row["spans"] or ()]) for row in rows]
+            examples = [
+                (row["line"], [Span(*map(span.get, Span._fields)) for span in row["spans"] or ()]) for row in rows
+            ]
             weights = crf.fit(examples, kinds, epochs).weights
             # The last row is always sent, so its count tells how many models there are.
             used = np.append(np.flatnonzero(weights[:-1].any(axis=1)), len(weights) - 1)
@@ -80,8 +82,9 @@ def train(
 def find_personal_data(docs: DataFrame, model: crf.SemiCrf) -> DataFrame:
     """One row per document: its `doc_id` and its `spans` of personal data. Nothing is shuffled.
 
-    A span has a `kind`, a `start`, an `end`, and `base` if a checked pattern found it. Base spans always stay; the model
-    adds those of its entities that overlap none. Spans are ordered by kind, the base kinds first, and then by start.
+    A span has a `kind`, a `start`, an `end`, and `base` if a checked pattern found it. Base spans always stay; the
+    model adds those of its entities that overlap none. Spans are ordered by kind, the base kinds first, and then by
+    start.
 
     Only `doc_id` and `text` are read. A null or empty text has an empty list. Every row is returned, also one with a
     null or repeated id. No documents give no rows.
@@ -99,7 +102,9 @@ def scan_texts(texts: pa.Array, model: crf.SemiCrf) -> pa.ListArray:
     owners, ends = owners_of(counts), boundaries(pc.utf8_length(lines).to_numpy() + 1)
     line_starts = ends[:-1] - ends[boundaries(counts)[owners]]
     likely = np.flatnonzero(pc.match_substring_regex(lines, MAYBE_ANCHOR).to_numpy(zero_copy_only=False))
-    anchored = {at: line for at, line in zip(likely, lines.take(likely).to_pylist(), strict=True) if ANCHOR.search(line)}
+    anchored = {
+        at: line for at, line in zip(likely, lines.take(likely).to_pylist(), strict=True) if ANCHOR.search(line)
+    }
 
     joined = "\n".join(["", *anchored.values(), ""])
     tokens, covered = Tokens(joined), np.zeros(len(joined), bool)

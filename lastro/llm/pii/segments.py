@@ -29,6 +29,8 @@ MAYBE_ANCHOR = r"[0-9@]|[\[( ]dot[\]) ]|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
 SPELT_MARKS = ("at", "dot")
 MARKS = {mark: 1 << place for place, mark in enumerate([*string.punctuation, *SPELT_MARKS])}
 
+# Of one token. `word`, `shape` and `outline` hash its spelling, its kind of characters with their number, and the kind
+# alone. `opens` and `closes` tell whether a segment may begin or end with it, and `breaks` that it ends a line.
 TRAITS = np.dtype(
     [(name, np.uint64) for name in ("word", "shape", "outline", "mark")]
     + [("digits", np.int64)]
@@ -68,8 +70,11 @@ class Tokens:
         spaced = self.starts > np.roll(self.ends, 1)
         shape, outline = _mix(own["shape"], spaced), _mix(own["outline"], spaced)
         counted = {name: own[name] for name in ("digits", "lettered", "is_lower", "breaks")}
-        sums = {name: boundaries(flags) for name, flags in {**counted, "spaces": spaced, "anchors": self.anchored}.items()}
-        cues, base = self._cues(), np.array([(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base])
+        sums = {
+            name: boundaries(flags) for name, flags in {**counted, "spaces": spaced, "anchors": self.anchored}.items()
+        }
+        cues = self._cues()
+        base = np.array([(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base])
         # What lies two tokens away counts only within the line.
         two_before = np.where(np.roll(own["breaks"], 1), 0, _mix(np.roll(own["outline"], 2), np.roll(outline, 1)))
         two_after = np.where(np.roll(own["breaks"], -1), 0, _mix(np.roll(outline, -1), np.roll(outline, -2)))
@@ -89,6 +94,7 @@ class Tokens:
             digits, lettered = inside["digits"][first], inside["lettered"][first] > 0
             spaces = inside["spaces"][first] - spaced[first]
             features = [
+                # The span as a whole.
                 (size,),
                 (shapes[first],),
                 (outlines[first],),
@@ -96,22 +102,27 @@ class Tokens:
                 (np.minimum(digits, 24), lettered, spaces),
                 (marks[first], digits > 0, lettered),
                 (inside["is_lower"][first], spaces > 0),
+                (marks[first], spaces),
+                # How it begins and ends.
                 (own["word"][first],),
                 (own["word"][last],),
                 (own["shape"][first], own["shape"][last]),
                 (own["outline"][first], *(outline[np.minimum(first + step, last)] for step in (1, 2))),
                 (*(outline[np.maximum(last - step, first)] for step in (2, 1)), outline[last]),
-                (marks[first], spaces),
+                # What it is set off from.
                 (own["outline"][first - 1], outline[first]),
                 (own["outline"][last], outline[last + 1]),
                 (two_before[first], spaced[first]),
                 (two_after[last],),
+                # The words that lead up to it.
                 (cues[0][first],),
                 (cues[1][first],),
                 (cues[0][first], own["outline"][first]),
                 (cues[0][first], cues[1][first]),
             ]
-            hashed = np.stack([_mix(np.full(len(first), number), *parts) for number, parts in enumerate(features, 1)], 1)
+            hashed = np.stack(
+                [_mix(np.full(len(first), number), *parts) for number, parts in enumerate(features, 1)], 1
+            )
             yield count, first, (hashed >> (64 - FEATURE_BITS)).astype(np.int32)
 
     def _cues(self) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +147,8 @@ def _traits(token: str) -> tuple:
         outline = shape = "Aa" if token.istitle() else "AA" if token.isupper() else "aa"
     hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (lowered, shape, outline))
     flags = token.isalnum() and digits < len(token), token.isalpha(), outline == "aa"
-    return *hashes, MARKS.get(lowered, 0), digits, *flags, token.isalnum() or token in "+(", token.isalnum(), token == "\n"
+    edges = token.isalnum() or token in "+(", token.isalnum(), token == "\n"
+    return *hashes, MARKS.get(lowered, 0), digits, *flags, *edges
 
 
 def _mix(*parts: np.ndarray) -> np.ndarray:

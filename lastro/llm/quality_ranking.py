@@ -128,7 +128,7 @@ def cut_at_quantile(model: QualityModel, described: DataFrame, quantile: float)
 
 
 def best_quantile(model: QualityModel, described: DataFrame, labels: DataFrame) -> float:
-    """The quantile of all documents at which a cut contradicts the fewest labels; the middle one of equally good cuts."""
+    """The quantile of all documents at which a cut contradicts the fewest labels; of several, the middle one."""
     votes = [F.count_if(F.col("quality") == label).alias(name) for name, label in (("good", 1), ("bad", 0))]
     judged = attach(described, labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(*votes), ["doc_id"], "left")
     bins, counts, good, bad = _histogram(model, judged, F.count("*"), F.sum("good"), F.sum("bad"))

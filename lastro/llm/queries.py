@@ -46,7 +46,9 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule metrics, and whether it stays given the record of its source."""
     judged = apply_host_rules(read_table(spark, data_dir, DOCUMENTS), host="source")
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *METRICS, "base_failed", "kept", failed_rules, "host", "failure_rate", "host_verdict")
+    return judged.select(
+        "doc_id", *METRICS, "base_failed", "kept", failed_rules, "host", "failure_rate", "host_verdict"
+    )
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -114,4 +116,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )

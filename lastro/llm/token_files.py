@@ -76,15 +76,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     per_partition(ordered, encode, SEGMENTS).write.options(**WRITER_OPTIONS).parquet(f"{folder}/segments")
 
     # One row per task that wrote.
-    sizes = _read_segments(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size")).toArrow().sort_by("shard")
+    per_shard = _read_segments(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    sizes = per_shard.toArrow().sort_by("shard")
     shards = pa.table({"shard": sizes["shard"], "shard_start": boundaries(sizes["size"].to_numpy())[:-1]})
     spark.createDataFrame(shards).coalesce(1).write.parquet(f"{folder}/shards")
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_id: int | None = None) -> DataFrame:
-    """The written documents: `doc_id`, `start` in the whole stream, `n_tokens` and `tokens` as little-endian 32-bit ids.
+    """The written documents: `doc_id`, `start` in the whole stream, `n_tokens` and `tokens`.
 
-    With a `doc_id`, only its segment is read and only its blocks are unpacked.
+    The tokens are little-endian 32-bit ids. With a `doc_id`, only its segment is read and only its blocks are unpacked.
     """
     segments = _read_segments(spark, folder)
     if doc_id is not None:
@@ -103,7 +104,9 @@ def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(SEGMENTS)).parquet(f"{folder}/segments")
 
 
-def _segments(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, offset: int, percentile: float) -> Iterator[dict]:
+def _segments(
+    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, offset: int, percentile: float
+) -> Iterator[dict]:
     bounds = boundaries(lengths)
     cuts = np.flatnonzero(np.diff(bounds[1:] // SEGMENT_TOKENS)) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(lengths)]):

@@ -28,7 +28,7 @@ ENCODING_SLICE_BYTES = 4 << 20
 TEXTS_PER_CALL = 512
 
 # A tokenizer that gives this text the ids of its words, one by one, is taken to ignore white space.
-SPACING_PROBE = " It's  a\ttest,\n\nof 12 34 \r\n(spacing) \x0b é ́x\x0c ΟΔΟΣ . . "
+SPACING_PROBE = " It's  a\ttest,\n\nof 12 34 \r\n(spacing) \x0b é \u0301x\x0c ΟΔΟΣ . . "
 
 
 class Encoder:
@@ -70,7 +70,9 @@ class Encoder:
         for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown]), strict=True):
             encoded[place] = ids
         room = REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[at], encoded[at]) for at in unknown[:room] if len(words[at]) <= REMEMBERED_LENGTH)
+        self._remembered.update(
+            (words[at], encoded[at]) for at in unknown[:room] if len(words[at]) <= REMEMBERED_LENGTH
+        )
         return encoded
 
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
@@ -95,7 +97,9 @@ def share_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
     return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
 
 
-def encoded_documents(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def encoded_documents(
+    batches: Batches, encoder: Encoder, end_id: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For runs of documents: their `doc_id`s, their ids with `end_id` after each text's, and their lengths."""
     for rows, texts in text_slices(batches, ENCODING_SLICE_BYTES):
         ids, counts = encoder.encode(texts)

@@ -80,7 +80,9 @@ def test_odd_and_long_conversations_come_back_whole_and_in_order(spark, as_if_la
         4: [(1, "assistant", f"same turn {number:02}") for number in range(30)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
-    turns = spark.createDataFrame(rows, CONVERSATIONS.ddl).withColumns(dict.fromkeys(["count", "whole", "part"], F.lit(1)))
+    turns = spark.createDataFrame(rows, CONVERSATIONS.ddl).withColumns(
+        dict.fromkeys(["count", "whole", "part"], F.lit(1))
+    )
     examples = format_conversations(turns, tokenizer_file(CHAT_TOKENIZER), max_turns=8)
     parts = examples.collect()
     assert max(row.input_ids.count(50257) for row in parts) == 8

@@ -52,7 +52,12 @@ def test_a_hosts_record_decides_only_when_there_is_enough_of_it(spark, as_if_lar
     result = apply_host_rules(documents(spark, rows, "source")).collect()
     assert len(result) == len(rows)
     verdicts = {row.host: row.host_verdict for row in result}
-    assert [verdicts[host] for host in ("spam", "unlucky", "careful", "usual0")] == ["blocked", "ordinary", "trusted", "ordinary"]
+    assert [verdicts[host] for host in ("spam", "unlucky", "careful", "usual0")] == [
+        "blocked",
+        "ordinary",
+        "trusted",
+        "ordinary",
+    ]
     kept = {(row.host, row.doc_id) for row in result if row.kept}
     assert kept == {(host, len(clean)) for host in hosts if host != "spam"} | {("careful", len(blemished))}
 
@@ -70,5 +75,10 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_hosts_of_urls(spark):
-    hosts = {"https://WWW.Example.org:8/a?b": "example.org", "http://m.example": "m.example", "no url": None, None: None}
+    hosts = {
+        "https://WWW.Example.org:8/a?b": "example.org",
+        "http://m.example": "m.example",
+        "no url": None,
+        None: None,
+    }
     assert evaluate(spark, host_of, hosts) == hosts

@@ -6,7 +6,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lastro.llm.license_templates import NOTICES, TEMPLATES
-from lastro.llm.licenses import GAP, GRAM, MATCH, MISMATCH, WINDOW, TemplateIndex, align, letters_of, scan_licenses, winnow
+from lastro.llm.licenses import (
+    GAP,
+    GRAM,
+    MATCH,
+    MISMATCH,
+    WINDOW,
+    TemplateIndex,
+    align,
+    letters_of,
+    scan_licenses,
+    winnow,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 INDEX = TemplateIndex(TEMPLATES, min_coverage=0.7, min_shared=0.25, band=12)
@@ -39,15 +50,24 @@ def test_a_wide_band_scores_as_the_full_table_does(pattern, words):
 
 
 def test_every_template_is_found_as_itself_in_a_wrapped_comment():
-    comments = [textwrap.indent(textwrap.fill(plain(text).upper(), 40, break_long_words=False), " * ") for _, text in TEMPLATES]
+    comments = [
+        textwrap.indent(textwrap.fill(plain(text).upper(), 40, break_long_words=False), " * ") for _, text in TEMPLATES
+    ]
     texts = [f"😀 {prose(number, 30)}\n{comment}\n{prose(0, 30)}" for number, comment in enumerate(comments)]
-    found = [[(own.license, own.coverage, text[own.start : own.end]) for own in some] for text, some in zip(texts, INDEX.scan(texts), strict=True)]
-    assert found == [[(spdx, 1.0, comment.strip(" *./"))] for (spdx, _), comment in zip(TEMPLATES, comments, strict=True)]
+    found = [
+        [(own.license, own.coverage, text[own.start : own.end]) for own in some]
+        for text, some in zip(texts, INDEX.scan(texts), strict=True)
+    ]
+    assert found == [
+        [(spdx, 1.0, comment.strip(" *./"))] for (spdx, _), comment in zip(TEMPLATES, comments, strict=True)
+    ]
 
 
 def test_a_reworded_notice_has_a_lower_coverage_and_half_a_notice_is_not_reported():
     words = plain(NOTICES["MIT"]).split()
-    reworded = " ".join([*words[:20], "and", "also", "many", "further", "inserted", "words", *words[20:50], *words[58:]])
+    reworded = " ".join(
+        [*words[:20], "and", "also", "many", "further", "inserted", "words", *words[20:50], *words[58:]]
+    )
     assert found_in(f"{prose(1, 20)} {reworded}") == [("MIT", 0.91, reworded.rstrip("."))]
     assert found_in(" ".join(words[:40])) == []
 

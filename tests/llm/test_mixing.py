@@ -44,7 +44,9 @@ def test_all_marginals_are_met_in_expectation_and_nearly_by_the_draw(spark, as_i
 
 def test_a_scarce_value_gives_all_it_has_and_the_draw_ignores_partitioning(spark):
     docs = documents(spark, [(number, "w", "web" if number >= 100 else "books") for number in range(1000)], "source")
-    draws = [mix(own, {"source": "source"}, count_words(), fraction=0.55, exponent=0) for own in (docs, docs.repartition(5))]
+    draws = [
+        mix(own, {"source": "source"}, count_words(), fraction=0.55, exponent=0) for own in (docs, docs.repartition(5))
+    ]
     assert dict(rows_of(draws[0], "cell.source", "probability")) == pytest.approx({"books": 1.0, "web": 0.5})
     assert rows_of(sampled(draws[0])) == rows_of(sampled(draws[1]))
 
@@ -73,5 +75,11 @@ def test_a_corpus_without_tokens_gives_no_sample(spark, rows):
 
 
 def test_topics(spark):
-    topics = {'x = "MIT License"': "code", "MIT License": "legal", "Contact us": "contact", "a": "general", None: "general"}
+    topics = {
+        'x = "MIT License"': "code",
+        "MIT License": "legal",
+        "Contact us": "contact",
+        "a": "general",
+        None: "general",
+    }
     assert evaluate(spark, topic_by_cues, topics) == topics

@@ -25,7 +25,9 @@ def shingles_of(text):
 
 def all_links(rows, threshold):
     sets = [(doc_id, shingles_of(text)) for doc_id, text in rows if doc_id is not None]
-    near = ((a, b) for (a, x), (b, y) in combinations(sets, 2) if x & y and len(x & y) >= Fraction(threshold) * len(x | y))
+    near = (
+        (a, b) for (a, x), (b, y) in combinations(sets, 2) if x & y and len(x & y) >= Fraction(threshold) * len(x | y)
+    )
     return {(max(pair), min(pair)) for pair in near if pair[0] != pair[1]}
 
 
@@ -89,7 +91,11 @@ def test_the_exact_search_proposes_every_link_between_components_and_little_else
 def test_the_forest_proposes_few_pairs_in_a_large_group_and_finds_its_original(spark):
     texts = [prose(1, 200)] + [edited(prose(1, 200), 3, seed) for seed in range(600)]
     sets, forest = shingle_sets(pa.array(texts), 5), Forest()
-    signed = {"doc_id": range(len(texts)), "n_shingles": sets.sizes, "signature": as_binaries(sets.min_hashes(forest.digits))}
+    signed = {
+        "doc_id": range(len(texts)),
+        "n_shingles": sets.sizes,
+        "signature": as_binaries(sets.min_hashes(forest.digits)),
+    }
     pairs = rows_of(search(spark.createDataFrame(pa.table(signed)), forest, Similarity())[0])
     assert len(pairs) < forest.region_size * len(texts)
     assert {(number, 0) for number in range(1, len(texts))} <= set(pairs)
@@ -100,7 +106,14 @@ def test_odd_rows_and_ties(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "École", "école", long, long + " more", long[:200_000]]
     # Sets of 20, 16 and 12 shingles: the first two are exactly at the threshold.
     texts += [" ".join(numbers[:24]), " ".join(numbers[:20]), " ".join(numbers[:16])]
-    rows = [*enumerate(texts, -3), (None, "one"), (50, prose(6, 40)), (50, prose(6, 40)), (50, prose(7, 40)), (49, prose(7, 41))]
+    rows = [
+        *enumerate(texts, -3),
+        (None, "one"),
+        (50, prose(6, 40)),
+        (50, prose(6, 40)),
+        (50, prose(7, 40)),
+        (49, prose(7, 41)),
+    ]
     docs = documents(spark, rows, clashing=["component", "low", "signature", "kept", "n_shingles"])
     assert rows_of(group_near_copies(docs)) == brute_force(rows, "0.8")
 

@@ -45,7 +45,7 @@ def encoder(request):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aΣ's1.́  \n\x0b\x1c") | st.sampled_from(ODD_TEXTS[1:]), max_size=4))
+@given(st.lists(st.text() | st.text("aΣ's1.\u0301\u00a0 \n\x0b\x1c") | st.sampled_from(ODD_TEXTS[1:]), max_size=4))
 def test_remembering_words_changes_no_id(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder.encode(pa.array(texts, pa.string()))

@@ -18,7 +18,25 @@ from lastro.llm.pii.segments import Tokens
 from lastro.llm.queries import personal_data_spans
 from tests.llm.support import ODD_TEXTS, documents, prose
 
-FRAGMENTS = ["a", "b.c", "_", "@", ".", "-", " ", "\n", "+1", "(", ")", "0", "255", "256", "1.2", "4111111111111111", "٣"]
+FRAGMENTS = [
+    "a",
+    "b.c",
+    "_",
+    "@",
+    ".",
+    "-",
+    " ",
+    "\n",
+    "+1",
+    "(",
+    ")",
+    "0",
+    "255",
+    "256",
+    "1.2",
+    "4111111111111111",
+    "٣",
+]
 
 
 def plain_base_spans(text):
@@ -34,18 +52,26 @@ def plain_base_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(digits(found))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *own.span()) for kind, (form, valid) in kinds.items() for own in re.finditer(form, text) if valid(own[0])]
+    return [
+        (kind, *own.span()) for kind, (form, valid) in kinds.items() for own in re.finditer(form, text) if valid(own[0])
+    ]
 
 
 def labellings(model, tokens):
     """Every way to label one line, with its score."""
-    scores = {(first, count): own for count, firsts, features in tokens.candidates() for first, own in zip(firsts, model.scores(features), strict=True)}
+    scores = {
+        (first, count): own
+        for count, firsts, features in tokens.candidates()
+        for first, own in zip(firsts, model.scores(features), strict=True)
+    }
 
     def go_on(place, last):
         if place == len(tokens):
             yield 0.0, []
             return
-        entities = [(count, label, own[label]) for (first, count), own in scores.items() if first == place for label in (1, 2)]
+        entities = [
+            (count, label, own[label]) for (first, count), own in scores.items() if first == place for label in (1, 2)
+        ]
         for count, label, score in [(1, OUTSIDE, 0.0), *entities]:
             spans = [tokens.span(model.kinds[label - 1], place, count)] if label else []
             for rest, later in go_on(place + count, label):
@@ -64,7 +90,9 @@ def random_model(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train(invented_annotations(documents(spark, enumerate([*ODD_TEXTS, *(prose(seed, 50) for seed in range(400))]))))
+    return train(
+        invented_annotations(documents(spark, enumerate([*ODD_TEXTS, *(prose(seed, 50) for seed in range(400))])))
+    )
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -99,7 +127,11 @@ def test_the_loss_sums_all_labellings_and_the_gradient_is_its_slope():
 def test_held_out_entities_are_found_with_their_exact_bounds_and_kinds(model):
     examples = invent_examples(prose(1000, 3000).split("\n"), 600, seed=1000)
     true = {(line, *span) for line, spans in examples for span in spans}
-    found = {(line, kind, start - 1, end - 1) for line, _ in examples for kind, start, end in model.decode(Tokens(f"\n{line}\n"))}
+    found = {
+        (line, kind, start - 1, end - 1)
+        for line, _ in examples
+        for kind, start, end in model.decode(Tokens(f"\n{line}\n"))
+    }
     assert len(true & found) >= 0.95 * max(len(true), len(found))
 
 

@@ -12,7 +12,10 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     # Made-up junk, and copies: the larger id of equal texts stays, and the least id of near ones.
     junk = [(number, prose(number, 120).replace(" ", "### ")) for number in range(100, 120)]
     copies = [clean[1], (-1, clean[2][1]), (200, clean[3][1] + " And more.")]
-    rows = [(*row, ["web", "books", None][len(row[1] or "") % 3], "en") for row in [*clean, *junk, *copies, *enumerate(ODD_TEXTS[:3], 300)]]
+    rows = [
+        (*row, ["web", "books", None][len(row[1] or "") % 3], "en")
+        for row in [*clean, *junk, *copies, *enumerate(ODD_TEXTS[:3], 300)]
+    ]
     labels = [(number, int(number < 100), 0) for number in range(120)]
     spark.createDataFrame(labels, LABELS.ddl).coalesce(1).write.parquet(str(tmp_path / "labels.parquet"))
 

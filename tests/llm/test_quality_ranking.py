@@ -3,7 +3,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.llm.quality_ranking import FEATURES, QualityModel, cut_at_quantile, describe, fit, preferences_from_labels, train
+from lastro.llm.quality_ranking import (
+    FEATURES,
+    QualityModel,
+    cut_at_quantile,
+    describe,
+    fit,
+    preferences_from_labels,
+    train,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import rows_of
 
@@ -63,7 +71,9 @@ def test_features_are_finite_and_see_the_end_of_a_long_text(spark):
 def test_the_cut_follows_the_quantile_and_keeps_ties_together(spark, quantile, rejected):
     utilities = np.array([1, 2, 3, 3, 3, 3, 4, 5, 6, 7])
     first_only = np.eye(len(FEATURES))[0]
-    model = cut_at_quantile(QualityModel(tuple(first_only.tolist())), with_features(spark, np.outer(utilities, first_only)), quantile)
+    model = cut_at_quantile(
+        QualityModel(tuple(first_only.tolist())), with_features(spark, np.outer(utilities, first_only)), quantile
+    )
     assert (utilities < model.threshold).sum() == rejected
 
 
