@@ -2,10 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the last return rows
 of their input with the same columns; how each treats nulls, ties and repeats is told by the operator that it calls.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.llm import quality_ranking
@@ -18,6 +22,7 @@ from lastro.llm.packing import pack_sequences, unpack_pieces
 from lastro.llm.queries import DOCUMENT_TOKENIZER, mix_documents, training_labels
 from lastro.llm.tokens import tokenizer_file
 from lastro.runtime import scratch_folder, store
+from lastro.session import build_session
 from lastro.sources.tables import read_table
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("input", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
