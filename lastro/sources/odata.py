@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import day_literal, parse_day
+from lastro.operators.combine import union_all
 from lastro.runtime import materialize
 from lastro.schemas.feeds import FEEDS, REPLIES, Feed
 from lastro.sinks.files import land_files
@@ -27,7 +29,10 @@ from lastro.sources.replies import (
 )
 from lastro.sources.tables import in_folder, read_table
 
-DEFAULT_ROW_CAP = 100_000
+logger = logging.getLogger(__name__)
+
+WITHIN_CAP = "row_cap IS NULL OR position <= row_cap"
+REQUEST_DDL = "entity_set string, as_of_date date, row_cap int, page bigint, url string"
 
 # A reply's JSON file is `<entity set>/<as-of day or "current">[_top<row cap>][_http<status>].json`.
 RECORDED_NAME = r"\A([^_]*)(?:_top(-?[0-9]+))?(?:_http(-?[0-9]+))?\.json\z"
@@ -40,19 +45,23 @@ class ODataSource:
     `base` is the `http(s)` address that the API's services lie under, or a folder with replies that were kept:
     as a `feed_responses` table, or as JSON files. `entity_sets` and `as_of_dates` choose what is read: by default
     all six entity sets, and every kept day or, live, today's snapshot. `row_cap` is the most records taken from
-    one reply, on top of the cap that a kept request had.
+    one entity set and day, on top of any cap that a kept request had; without either, all are taken. A live read
+    asks for `page_size` records at a time.
     """
 
     base: str
     entity_sets: Sequence[str] = ()
     as_of_dates: Sequence[date] = ()
     row_cap: int | None = None
+    page_size: int = 10_000
     timeout_seconds: float = 120
 
     def __post_init__(self) -> None:
         unknown = set(self.entity_sets) - {feed.entity_set for feed in FEEDS}
         if unknown:
             raise ValueError(f"Unknown entity sets: {sorted(unknown)}")
+        if self.page_size < 1:
+            raise ValueError("A page must hold at least one record.")
 
     @property
     def feeds(self) -> list[Feed]:
@@ -61,28 +70,54 @@ class ODataSource:
     def replies(self, spark: SparkSession) -> DataFrame:
         """One row per request with its raw reply, failed ones included."""
         if self.base.startswith(("http://", "https://")):
-            return fetch_replies(self.requests(spark), self.timeout_seconds)
+            return self.fetch(spark)
         in_table = in_folder(spark, self.base, REPLIES)
         kept = replies_of(read_table(spark, self.base, REPLIES), *self.feeds) if in_table else self._json_files(spark)
         if self.as_of_dates:
             kept = kept.where(F.col("as_of_date").isin([day_literal(day) for day in self.as_of_dates]))
-        return kept.withColumn("row_cap", F.coalesce(F.least("row_cap", F.lit(self.row_cap)), F.lit(DEFAULT_ROW_CAP)))
+        return kept.withColumn("row_cap", F.least("row_cap", F.lit(self.row_cap)))
 
     def records(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """One feed's records with all their fields, up to each request's row cap."""
+        """One feed's records with all their fields. Logs a warning if a reply failed or reached its cap."""
         replies = replace(self, entity_sets=[feed.entity_set]).replies(spark)
-        return feed_records(replies, feed).where("position <= row_cap")
-
-    def requests(self, spark: SparkSession) -> DataFrame:
-        """What a live read asks for: one `url` per entity set and, where the set has snapshots, per day."""
-        cap = DEFAULT_ROW_CAP if self.row_cap is None else self.row_cap
+        for reason, count in incomplete_replies(replies).groupBy("reason").count().collect():
+            logger.warning("Records of %s may be missing: %d replies are %s", feed.entity_set, count, reason)
+        return feed_records(replies, feed).where(WITHIN_CAP)
+
+    def fetch(self, spark: SparkSession) -> DataFrame:
+        """Read each entity set and day page by page, until a page is short or fails. Each page is a reply.
+
+        A feed's length is not known, so each pass fetches twice as many pages side by side as the one before.
+        """
+        fetched, pages, unfinished = [], range(1), None
+        while unfinished is None or unfinished:
+            replies = fetch_replies(self.requests(spark, pages, unfinished), self.timeout_seconds)
+            assessed = assess_replies(replies)
+            fetched.append(assessed.where("page = 0 OR NOT records <=> 0"))
+            full = assessed.where(F.col("records") == self.page_size).groupBy("entity_set", "as_of_date").count()
+            unfinished = {(name, day) for name, day, count in full.collect() if count == len(pages)}
+            pages = range(pages.stop, 2 * pages.stop + 1)
+        return REPLIES.conform(union_all(fetched))
+
+    def requests(self, spark: SparkSession, pages: range = range(1), only: set[tuple] | None = None) -> DataFrame:
+        """One `url` per page, entity set and, where the set has snapshots, day; `only` names the sets and days to keep.
+
+        A page's `row_cap` is what is left of the cap when the page begins.
+        """
         days = self.as_of_dates or [datetime.now(UTC).date()]
-        requests = [
-            (feed.entity_set, day, cap, request_url(self.base, feed, day, cap))
-            for feed in self.feeds
-            for day in (days if feed.dated_requests else [None])
+        wanted = only or [
+            (feed.entity_set, day) for feed in self.feeds for day in (days if feed.dated_requests else [None])
         ]
-        return spark.createDataFrame(requests, "entity_set string, as_of_date date, row_cap int, url string")
+        feeds, requests = {feed.entity_set: feed for feed in self.feeds}, []
+        for page in pages:
+            skip = page * self.page_size
+            left = None if self.row_cap is None else self.row_cap - skip
+            top = self.page_size if left is None else min(left, self.page_size)
+            if top > 0 or page == 0:
+                requests += [
+                    (name, day, left, page, request_url(self.base, feeds[name], day, top, skip)) for name, day in wanted
+                ]
+        return spark.createDataFrame(requests, REQUEST_DDL)
 
     def _json_files(self, spark: SparkSession) -> DataFrame:
         day, cap, status = (F.regexp_extract("file_name", RECORDED_NAME, group) for group in (1, 2, 3))
@@ -110,7 +145,7 @@ def institutions_within_cap(replies: DataFrame) -> DataFrame:
         F.coalesce(*(F.when(F.col("entity_set") == name, F.col(key)) for name, key in own.items())).alias(column)
         for column, own in keys.items()
     )
-    return records.where("position <= row_cap").select("response_id", "position", "entity_set", "as_of_date", *values)
+    return records.where(WITHIN_CAP).select("response_id", "position", "entity_set", "as_of_date", *values)
 
 
 def incomplete_replies(replies: DataFrame) -> DataFrame:
@@ -119,25 +154,26 @@ def incomplete_replies(replies: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isin(HTTP_ERROR, MALFORMED, CAPPED)).drop("body")
 
 
-def request_url(base: str, feed: Feed, as_of: date | None, row_cap: int) -> str:
+def request_url(base: str, feed: Feed, as_of: date | None, top: int, skip: int = 0) -> str:
     """The address of one request. The API wants snapshot days month first."""
     snapshot = f"(dataBase=@dataBase)?@dataBase='{as_of:%m-%d-%Y}'&" if as_of else "?"
-    return f"{base.rstrip('/')}/{feed.service}/odata/{feed.entity_set}{snapshot}$top={row_cap}&$format=json"
+    window = f"$top={top}&$skip={skip}" if skip else f"$top={top}"
+    return f"{base.rstrip('/')}/{feed.service}/odata/{feed.entity_set}{snapshot}{window}&$format=json"
 
 
 def fetch_replies(requests: DataFrame, timeout_seconds: float) -> DataFrame:
     """Fetch the requests and checkpoint the replies, since asking again could give other answers."""
-    fetched = fetch_urls(requests, timeout_seconds)
-    return materialize(REPLIES.conform(fetched.withColumn("response_id", F.xxhash64("url", "fetched_at"))))
+    return materialize(fetch_urls(requests, timeout_seconds).withColumn("response_id", F.xxhash64("url", "fetched_at")))
 
 
 def record_replies(replies: DataFrame, folder: str) -> None:
     """Keep each reply as a JSON file of its own, in the layout that `ODataSource` replays."""
     day = F.coalesce(F.col("as_of_date").cast("string"), F.lit("current"))
+    cap = F.coalesce(F.concat(F.lit("_top"), "row_cap"), F.lit(""))
     files = replies.select(
         F.col("response_id").alias("file_id"),
         F.col("entity_set").alias("folder"),
-        F.format_string("%s_top%d_http%d.json", day, "row_cap", "http_status").alias("file_name"),
+        F.format_string("%s%s_http%d.json", day, cap, "http_status").alias("file_name"),
         F.col("fetched_at").alias("arrived_at"),
         F.col("body").alias("content"),
     )

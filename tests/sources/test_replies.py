@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from lastro.plans.ingest.bronze import scan_feeds
 from lastro.schemas.feeds import BANKS, BRANCHES, REGISTRY, REPLIES
 from lastro.sources import http
-from lastro.sources.odata import ODataSource, fetch_replies, incomplete_replies, record_replies
+from lastro.sources.odata import ODataSource, fetch_replies, incomplete_replies, record_replies, request_url
 from lastro.sources.replies import assess_replies, feed_records
 from tests.support.builders import frame, reply, table, write_tables
 from tests.support.compare import rows_of
@@ -92,3 +93,42 @@ def test_an_error_status_is_kept(monkeypatch):
 
     monkeypatch.setattr(http, "urlopen", refuse)
     assert http.fetch("https://api.example/", 5) == (429, None)
+
+
+def test_numbers_keep_their_spelling_and_text_that_looks_like_one_is_left_alone(spark):
+    values = ["33334444.0", "1.50", "-0", "1E+2", "-2e-07", "17", r'": 1.50, \\"', r'"\": 2.0}"']
+    body = '{"value": [' + ", ".join(f'{{"UF": 0.10, "CNPJ" :\n{value} }}' for value in values * 3000) + "]}"
+    records = feed_records(frame(spark, REPLIES, [reply(BANKS, FETCHED, body=body)]), BANKS)
+    assert [cnpj for _, cnpj in rows_of(records, "position", "cnpj")] == [*values[:6], ": 1.50, \\", '": 2.0}'] * 3000
+
+
+def test_a_kept_reply_without_a_cap_gives_all_its_records(spark, tmp_path):
+    (tmp_path / BANKS.entity_set).mkdir()
+    (tmp_path / BANKS.entity_set / "current.json").write_text(reply(BANKS, FETCHED, [{}] * 100_500)["body"])
+    assert ODataSource(str(tmp_path)).records(spark, BANKS).count() == 100_500
+
+
+def test_reading_records_warns_of_a_capped_reply(spark, recorded, caplog):
+    ODataSource(recorded).records(spark, BANKS)
+    assert "1 replies are capped" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("size", "row_cap", "missing_page", "verdicts"),
+    [
+        (14, None, None, {"ok"}),
+        (9, None, None, {"ok"}),
+        (14, 7, None, {"ok", "capped"}),
+        (14, None, 2, {"ok", "http_error"}),
+    ],
+)
+def test_a_live_feed_is_read_page_by_page(spark, tmp_path, size, row_cap, missing_page, verdicts):
+    records = [{"cnpj": f"{number:02}"} for number in range(size)]
+    for top, skip in ((top, 3 * page) for top in (1, 3) for page in range(7) if page != missing_page):
+        page = Path(request_url(str(tmp_path), BANKS, None, top, skip))
+        page.parent.mkdir(parents=True, exist_ok=True)
+        page.write_text(reply(BANKS, FETCHED, records[skip : skip + top])["body"])
+    replies = ODataSource(tmp_path.as_uri(), [BANKS.entity_set], row_cap=row_cap, page_size=3).fetch(spark)
+    expected = records[: 3 * missing_page if missing_page else row_cap]
+    assert rows_of(feed_records(replies, BANKS), "cnpj") == [(record["cnpj"],) for record in expected]
+    assert {verdict for (verdict,) in rows_of(assess_replies(replies), "verdict")} == verdicts
