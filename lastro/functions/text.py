@@ -16,9 +16,9 @@ ORDINAL_INDICATORS = {"º": "O", "ª": "A"}
 
 
 def _base_letters() -> dict[str, str]:
-    """Map each accented Latin capital to the letter that Unicode decomposes it to."""
+    """Map each accented Latin letter to the letter that Unicode decomposes it to."""
     bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for block in LATIN_BLOCKS for code in block}
-    return {letter: base for letter, base in bases.items() if "A" <= base <= "Z"}
+    return {letter: base for letter, base in bases.items() if base != letter and "LATIN" in unicodedata.name(base)}
 
 
 _REPLACEMENTS = _base_letters() | ORDINAL_INDICATORS

@@ -37,3 +37,10 @@ def test_record_hashes_tell_apart_records_that_read_alike(spark):
     records = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a:1", "b"), ("a", "1:b"), ("-1", None), (None, None)]
     hashes = table(spark, "x string, y string", records * 2).select(record_hash(["x", "y"]))
     assert hashes.dropna().distinct().count() == len(records)
+
+
+def test_every_latin_letter_folds_alike_composed_and_decomposed(spark):
+    letters = [letter for letter in map(chr, range(0x2200)) if unicodedata.name(letter, "").startswith("LATIN")]
+    folded = evaluate(spark, fold, {*letters, *(unicodedata.normalize("NFD", letter) for letter in letters)})
+    assert [letter for letter in letters if folded[letter] != folded[unicodedata.normalize("NFD", letter)]] == []
+    assert (folded["Ǽ"], folded["ǿ"]) == ("Æ", "Ø")
