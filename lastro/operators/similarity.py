@@ -3,8 +3,10 @@
 Number any k + 1 pieces of a name that do not overlap from 0 to k. In a text at most k edits away, some piece
 i is untouched, with at most i edits before it and k - i after it (Li et al., "PASS-JOIN", 2011). That leaves
 few choices for its place and for the text's length, so candidates come from an equi-join on all three.
-Each name uses its rarest pieces, which keeps boilerplate such as "COOPERATIVA DE CREDITO" out of the join,
-and a comparison of bit signatures spares most of the remaining pairs the full computation.
+Pieces grow with the name, and each name uses its rarest ones, which keeps boilerplate such as "COOPERATIVA DE
+CREDITO" out of the join. A comparison of bit signatures spares most of the remaining pairs the full computation.
+
+A name too short for such pieces is joined on what is left of it after up to k deletions (Bocek et al., 2007).
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import evaluated_once
-from lastro.operators.combine import salted_join
+from lastro.operators.combine import salted_join, union_all
 from lastro.operators.dedup import first_per_key
-from lastro.runtime import materialize
+from lastro.runtime import materialize, store
 
-# The length of a piece. Names too short for k + 1 such pieces use shorter ones.
-PIECE_LENGTH = 3
+# The lengths that pieces may have. A name tries all of which it holds k + 1.
+PIECE_LENGTHS = (2, 3, 4, 6, 9, 16)
 PIECE_KEY = ["piece", "place", "length"]
 
 # A signature has this many 64-bit words. One edit removes at most two letter pairs and adds at most two.
@@ -34,25 +36,67 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
     # Each text grows into many pieces, so the texts are spread over all cores however little room they take.
     tasks = names.sparkSession.sparkContext.defaultParallelism
     labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label")).repartition(tasks, "candidate")
-    candidates = materialize(labelled.withColumn("candidate_bits", _signature("candidate")))
+    candidates = materialize(labelled)
     equal = F.col("name") == F.col("candidate")
-    distinct = names.select("name").distinct().join(candidates.drop("candidate_bits"), equal, "left")
-    looked_up = materialize(distinct.repartition(tasks, "name"))
-
-    index = _candidate_pieces(candidates, max_distance)
-    chosen = _rarest_pieces(looked_up.where("candidate IS NULL").select("name"), index, max_distance)
-    probes = _probes(chosen.withColumn("name_bits", evaluated_once(_signature("name"))), max_distance)
-    # Spark would estimate the probes' size from the few names behind them, and might broadcast far too many.
-    pairs = index.join(probes.hint("merge"), PIECE_KEY)
-    flips = sum(F.expr(f"bit_count(name_bits[{word}] ^ candidate_bits[{word}])") for word in range(SIGNATURE_WORDS))
+    looked_up = materialize(names.select("name").distinct().join(candidates, equal, "left").repartition(tasks, "name"))
+
+    pairs = candidate_pairs(looked_up.where("candidate IS NULL").select("name"), candidates, max_distance)
     distance = evaluated_once(F.levenshtein("name", "candidate", max_distance))
-    near = pairs.where(flips <= FLIPS_PER_EDIT * max_distance).withColumn("distance", distance)
+    near = pairs.where(F.col("flips") <= FLIPS_PER_EDIT * max_distance).withColumn("distance", distance)
 
     found = looked_up.withColumn("distance", F.when(equal, 0))
     matches = found.unionByName(near.where("distance >= 0").select(found.columns))
     return first_per_key(matches, ["name"], ["distance", "label", "candidate"])
 
 
+def candidate_pairs(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
+    """All rows of `name`, `candidate` and `label` that the search looks at. Each name's best match is among them.
+
+    `flips` is a lower bound for the number of letter pairs in which the two differ.
+    """
+    shortest_tiled = PIECE_LENGTHS[0] * (max_distance + 1)
+    short = F.length("name") < shortest_tiled
+    within_reach = candidates.where(F.length("candidate") < shortest_tiled + max_distance)
+    parts = [
+        _pairs_by_pieces(names.where(~short), candidates, max_distance),
+        _pairs_by_deletions(names.where(short), within_reach, max_distance).withColumn("flips", F.lit(0)),
+    ]
+    return union_all(part.select("name", "candidate", "label", "flips") for part in parts)
+
+
+def _pairs_by_pieces(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
+    signed = materialize(candidates.withColumn("candidate_bits", _signature("candidate")))
+    index = _pieces(signed, "candidate", F.length("candidate") + max_distance, max_distance).drop("width")
+    chosen = _rarest_pieces(names, index, max_distance).withColumn("name_bits", evaluated_once(_signature("name")))
+    # Stored, the probes have a known size. Spark would otherwise guess it from the few names behind them.
+    probes = store(_probes(chosen, max_distance), "probes")
+    flips = sum(F.expr(f"bit_count(name_bits[{word}] ^ candidate_bits[{word}])") for word in range(SIGNATURE_WORDS))
+    # A candidate has at most one row for each piece, place and length.
+    return salted_join(index, probes, PIECE_KEY, busiest=signed.count()).withColumn("flips", flips)
+
+
+def _pairs_by_deletions(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
+    """Candidates that give one variant by the same cuts align with a name at the same cost, so only the best is kept.
+
+    So the rows that a name meets are bounded by its length, however many candidates there are.
+    """
+    best = first_per_key(_variants(candidates, "candidate", max_distance), ["variant", "cuts"], ["label", "candidate"])
+    return _variants(names, "name", max_distance).drop("cuts").distinct().join(best.hint("merge"), "variant")
+
+
+def _variants(texts: DataFrame, column: str, max_distance: int) -> DataFrame:
+    """Each `variant` that up to k deletions leave, with the text's length and their places as `cuts`.
+
+    A cut past the end deletes nothing.
+    """
+    rows = texts.withColumns({"variant": F.col(column), "cuts": F.length(column).cast("string"), "cut": F.lit(1)})
+    for _ in range(max_distance):
+        rows = rows.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1))).withColumns(
+            {"variant": F.overlay("variant", F.lit(""), "cut", 1), "cuts": F.concat_ws(" ", "cuts", "cut")}
+        )
+    return rows.drop("cut")
+
+
 def _signature(text: str) -> Column:
     """One bit per class of letter pairs, set if the text has an odd number of them. Shared boilerplate cancels out."""
     pairs = F.transform(F.sequence(F.lit(1), F.length(text)), lambda place: F.hash(F.substring(text, place, 2)))
@@ -64,39 +108,39 @@ def _signature(text: str) -> Column:
     return F.aggregate(pairs, F.array_repeat(F.expr("0L"), SIGNATURE_WORDS), flip)
 
 
-def _piece_length(text_length: Column, max_distance: int) -> Column:
-    fitting = F.floor(F.greatest(text_length, F.lit(0)) / (max_distance + 1))
-    return F.least(fitting, F.lit(PIECE_LENGTH)).cast("int")
-
-
-def _pieces(texts: DataFrame, column: str) -> DataFrame:
-    """Every `piece` of length `width` with its `place`. A width of 0 gives one empty piece."""
-    last_place = F.when(F.col("width") == 0, 1).otherwise(F.length(column) - F.col("width") + 1)
-    placed = texts.where(last_place >= 1).withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
+def _pieces(texts: DataFrame, column: str, name_length: Column, max_distance: int) -> DataFrame:
+    """Every `piece` with its `place` and its text's `length`, in each `width` that a name of this length may use."""
+    widths = F.filter(F.lit(list(PIECE_LENGTHS)), lambda width: width * (max_distance + 1) <= name_length)
+    sized = texts.withColumns({"length": F.length(column), "width": F.explode(widths)})
+    placed = sized.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)))
     return placed.withColumn("piece", F.substr(column, "place", "width"))
 
 
-def _candidate_pieces(candidates: DataFrame, max_distance: int) -> DataFrame:
-    """The pieces of each candidate, in every width that a name within reach of it would use."""
-    length = F.length("candidate")
-    widths = F.sequence(*(_piece_length(length + edits, max_distance) for edits in (-max_distance, max_distance)))
-    return _pieces(candidates.withColumns({"length": length, "width": F.explode(widths)}), "candidate").drop("width")
+def _with_uses(pieces: DataFrame, index: DataFrame, max_distance: int, n_names: int) -> DataFrame:
+    """Add `uses`, the most rows of the index that looking a piece up at all places and lengths within reach can give.
+
+    Places and lengths are cut into cells, and a row of the index counts for each cell from which it can be reached.
+    """
+    side, cells = 2 * max_distance + 1, {"place_cell": F.col("place"), "length_cell": F.col("length")}
+    for cell, value in cells.items():
+        reaching = F.sequence(F.floor((value - max_distance) / side), F.floor((value + max_distance) / side))
+        index, pieces = index.withColumn(cell, F.explode(reaching)), pieces.withColumn(cell, F.floor(value / side))
+    uses = index.groupBy("piece", *cells).agg(F.count("*").alias("uses"))
+    return salted_join(pieces, uses, ["piece", *cells], "left", busiest=side * n_names).fillna(0, "uses")
 
 
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
     """Choose k + 1 `tiles` per name: of all ways to tile it, the one whose rarest tiles are rarest in the index."""
     needed = max_distance + 1
-    length = F.length("name")
-    pieces = _pieces(names.withColumns({"length": length, "width": _piece_length(length, max_distance)}), "name")
-    frequencies = index.groupBy(*PIECE_KEY).agg(F.count("*").alias("uses"))
-    priced = salted_join(pieces, frequencies, PIECE_KEY, "left").fillna(0, "uses")
+    pieces = _pieces(names, "name", F.length("name"), max_distance)
+    priced = _with_uses(pieces, index, max_distance, names.count())
     # A group holds the tiles of one name, so it is no larger than that name.
-    tilings = priced.groupBy("name", "width", F.try_mod("place", "width")).agg(
+    tilings = priced.groupBy("name", "width", F.col("place") % F.col("width")).agg(
         F.slice(F.sort_array(F.collect_list(F.struct("uses", "place", "piece"))), 1, needed).alias("tiles")
     )
     cost = F.aggregate("tiles.uses", F.lit(0).cast("bigint"), lambda total, uses: total + uses)
-    usable = tilings.where((F.array_size("tiles") == needed) | (F.col("width") == 0))
-    return usable.groupBy("name").agg(F.min(F.struct(cost, "tiles"))["tiles"].alias("tiles"))
+    usable = tilings.where(F.array_size("tiles") == needed)
+    return usable.groupBy("name").agg(F.min(F.struct(cost, -F.col("width"), "tiles"))["tiles"].alias("tiles"))
 
 
 def _probes(names: DataFrame, max_distance: int) -> DataFrame:

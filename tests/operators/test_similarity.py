@@ -1,11 +1,12 @@
 """The edit-distance search against a comparison of all pairs."""
 
 from random import Random
+from string import ascii_uppercase
 
 import duckdb
 import pytest
 
-from lastro.operators.similarity import nearest_matches
+from lastro.operators.similarity import candidate_pairs, nearest_matches
 from tests.support.builders import table
 from tests.support.compare import in_order, rows_of
 
@@ -38,3 +39,25 @@ def test_no_near_candidate_is_missed(spark, many_partitions, max_distance):
         max_distance,
     )
     assert rows_of(found) == in_order(nearest_by_all_pairs(name, candidates, max_distance) for name in names)
+
+
+def pairs_looked_at(spark, names: list[str], candidates: list[str]) -> int:
+    labelled = table(spark, "label int, candidate string", enumerate(candidates))
+    return candidate_pairs(table(spark, "name string", [(name,) for name in names]), labelled, 4).count()
+
+
+def test_ten_times_the_names_give_about_ten_times_the_pairs(spark):
+    random = Random(1)
+    syllables = [consonant + vowel for consonant in "BCDLMNRST" for vowel in "AEIOU"]
+    texts = [f"BANCO {''.join(random.choices(syllables, k=random.randint(15, 18)))} S.A." for _ in range(5000)]
+    names = [misspelled(random, text, 2) for text in texts]
+    few, many = (pairs_looked_at(spark, names[:size], texts[:size]) for size in (500, 5000))
+    assert many < 12 * few
+
+
+def test_short_names_do_not_meet_all_short_candidates(spark):
+    random = Random(1)
+    names, candidates = (
+        ["".join(random.choices(letters, k=4)) for _ in range(300)] for letters in ("0123456789", ascii_uppercase)
+    )
+    assert pairs_looked_at(spark, names, candidates) <= len(names)
