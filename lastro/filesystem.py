@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,19 +21,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which Python tasks reach the path with Arrow, which has its own name for S3."""
+    return quote(re.sub(r"\As3a:", "s3:", qualified(spark, path)), safe=":/@")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The URIs that `scan.inputFiles()` gives, fetched from the JVM in one call instead of one per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    joined = strings.join("\n", scan._jdf.inputFiles())
-    return joined.split("\n") if joined else []
-
-
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, failing if it exists."""
     system, location = _locate(spark, path)

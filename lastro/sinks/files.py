@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -31,13 +30,12 @@ def land_files(files: DataFrame, root: str) -> None:
     """
     stamped = files.withColumn("stamp", stamp("file_id", "arrived_at"))
     rows = stamped.select("folder", "stamp", "file_name", F.col("content").cast("binary"))
-    uri = re.sub(r"\As3a:", "s3:", filesystem.qualified(files.sparkSession, root))  # Arrow's name for the scheme.
-    write = partial(_write_batches, root=uri)
+    write = partial(_write_batches, root=filesystem.arrow_uri(files.sparkSession, root))
     rows.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
 def _write_batches(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, base = fs.FileSystem.from_uri(quote(root, safe=":/@"))
+    system, base = fs.FileSystem.from_uri(root)
     system.create_dir(base)
     for batch in batches:
         for file in batch.to_pylist():

@@ -13,37 +13,45 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import filesystem
 from lastro.functions.columns import evaluated_once
-from lastro.runtime import batched_listing, materialize
+from lastro.runtime import batched_listing, materialize, run_together
+from lastro.sources.listing import empty_files
 
 # File systems refuse colons, so a stamp spells `2024-06-01 08:30:00` as `2024-06-01T08_30_00`.
 TIME_MARKS, STAMP_MARKS = " :", "T_"
 STAMPED_NAME = r"\A(-?[0-9]{1,19})@([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9_.]+)@(.*)\z"
 URI_PREFIX = r"\A[^/:]+:(//[^/]*)?"
+GLOB_MARKS = {"*": ".*", "?": ".", "{": "(?:", ",": "|", "}": ")"}
 
 
 def read_files(spark: SparkSession, root: str, name_glob: str = "*", folders: Sequence[str] = ()) -> DataFrame:
     """One row per file under `root`: `file_id`, `folder`, `file_name`, `arrived_at` and binary `content`.
 
     `folder` is relative to `root`. A file without a stamp arrived when it was last modified, and its id is a
-    hash of its path and that time. Only files that match the glob are opened, and only in `folders`, if given.
+    hash of its path and that time. Only files that match the glob, which may use `*`, `?` and `{a,b}`, are opened,
+    and only in `folders`, if given.
     """
     wanted = (f"{root}/{folder}" for folder in folders)
     paths = [path for path in wanted if filesystem.exists(spark, path)] if folders else root
-    reader = spark.read.format("binaryFile")
-    with batched_listing(spark):
-        found = reader.load(paths, recursiveFileLookup=True, pathGlobFilter=f"{{{name_glob},*@*@{name_glob}}}")
-    scanned = found.select(_uri_path("_metadata.file_path"), "modificationTime", "content")
-    files = scanned.unionByName(_empty_files(found, scanned))
+    reader, glob = spark.read.format("binaryFile"), f"{{{name_glob},*@*@{name_glob}}}"
+
+    def scan() -> DataFrame:
+        with batched_listing(spark):
+            return reader.load(paths, recursiveFileLookup=True, pathGlobFilter=glob)
+
+    # Spark scans no empty file, yet an empty download must still be seen and reported.
+    empty = empty_files(spark, root, folders).where(F.substring_index("path", "/", -1).rlike(_as_pattern(glob)))
+    found, empty = run_together(spark, scan, lambda: materialize(empty))
 
     root_path = re.sub(URI_PREFIX, "", filesystem.qualified(spark, root)).rstrip("/")
-    relative = files.withColumn("path", evaluated_once(F.substr(_percent_decoded("path"), F.lit(len(root_path) + 2))))
-    return relative.select(F.inline(F.array(_identity("path", "modificationTime"))), "content")
+    full_path = _percent_decoded(F.regexp_replace("_metadata.file_path", URI_PREFIX, ""))
+    relative = evaluated_once(F.substr(full_path, F.lit(len(root_path) + 2))).alias("path")
+    files = found.select(relative, "modificationTime", "content").unionByName(empty.withColumn("content", F.lit(b"")))
+    return files.select(F.inline(F.array(_identity("path", "modificationTime"))), "content")
 
 
 def stamp(file_id: str, arrived_at: str) -> Column:
@@ -75,18 +83,8 @@ def _identity(path: str, modified_at: str) -> Column:
     return F.when(name.rlike(STAMPED_NAME), stamped).otherwise(plain)
 
 
-def _empty_files(found: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Spark lists empty files but scans none, and an empty download must still be seen and reported.
-
-    The listing has no times, so an empty file without a stamp counts as older than any other.
-    """
-    listed = found.sparkSession.createDataFrame(pa.table({"uri": pa.array(filesystem.listed_files(found), "string")}))
-    empty = materialize(listed.select(_uri_path("uri")).join(scanned.select("path"), "path", "left_anti"))
-    return empty.withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")})
-
-
-def _uri_path(uri: str) -> Column:
-    return F.regexp_replace(uri, URI_PREFIX, "").alias("path")
+def _as_pattern(glob: str) -> str:
+    return rf"(?s)\A{''.join(GLOB_MARKS.get(mark, re.escape(mark)) for mark in glob)}\z"
 
 
 def _percent_decoded(text: Column | str) -> Column:
