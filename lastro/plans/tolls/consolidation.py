@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,45 +14,62 @@ from lastro.plans.tolls.extracts import write_csv
 from lastro.runtime import materialize, packed_files, run_together
 from lastro.schemas.rejects import REJECTED_ARCHIVES
 from lastro.schemas.tolls import DELIVERY_FILES
-from lastro.sources.archives import member_named, unpack_archives
+from lastro.sources.archives import LINES_PER_ROW, unpack_archives, unpack_in_step
 from lastro.sources.files import read_files
-from lastro.sources.text_tables import number_lines, side_by_side
+from lastro.sources.text_tables import number_lines, side_by_side, side_by_side_with_counts
 from lastro.warehouse import Warehouse
 
 
 def consolidate(deliveries: DataFrame) -> DataFrame:
     """One nine-column passage per delivery and line, with the vehicle type in upper case and all else as written."""
-    return side_by_side(deliveries, LAYOUTS).withColumn("vehicle_type", F.upper("vehicle_type"))
-
-
-def unpack_folder(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Unpack every archive under a folder, once, and return their `members`. Unreadable archives are set aside."""
-    with packed_files(warehouse.spark):
-        archives = read_files(warehouse.spark, folder).withColumnRenamed("file_id", "archive_id")
-        unpacked = materialize(unpack_archives(archives))
-        unreadable = unpacked.where("reason IS NOT NULL").select("archive_id", "reason")
-        warehouse.set_aside(REJECTED_ARCHIVES, archives.drop("content").join(unreadable, "archive_id"))
-    return unpacked.drop("reason")
+    return _with_upper_type(side_by_side(deliveries, LAYOUTS))
 
 
 def archive_lines(folder: str, warehouse: Warehouse) -> DataFrame:
     """Every line of every file in a folder's archives, numbered within its member, for searching or parsing."""
-    files = unpack_folder(folder, warehouse).select("archive_id", F.inline("members"))
-    return number_lines(files, split_lines("content"))
+    return _numbered_on(number_lines(_unpack_folder(folder, warehouse, unpack_archives), split_lines("content")))
+
+
+def parse_archives(archives: DataFrame, lines_per_row: int = LINES_PER_ROW) -> DataFrame:
+    """One row per archive and line with the fields of its three files, and for each file whether it has that line.
+
+    An archive is a whole delivery, so no line is shuffled. An unreadable one gives a row with only a `reason`.
+    """
+    files = {kind: (DELIVERY_FILES[kind], layout.header_lines) for kind, layout in LAYOUTS.items()}
+    parsed = side_by_side_with_counts(unpack_in_step(archives, files, lines_per_row), LAYOUTS)
+    return _numbered_on(parsed.withColumns({kind: F.col("line_no") <= F.col(kind) for kind in LAYOUTS}))
 
 
 def consolidate_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     """Write the three extracts and the consolidated passages of a folder's archives as CSV tables.
 
-    An archive is a whole delivery, so no line is shuffled. Each run publishes whole new tables, so running it
-    again doubles nothing.
+    Each file is parsed once. Each run publishes whole new tables, so running it again doubles nothing.
     """
-    texts = (member_named(name).alias(kind) for kind, name in DELIVERY_FILES.items())
-    deliveries = unpack_folder(folder, warehouse).select("archive_id", *texts)
-    outputs = {"toll_consolidated": consolidate(deliveries)}
+    lines = _unpack_folder(folder, warehouse, parse_archives)
+    outputs = {"toll_consolidated": _with_upper_type(lines.drop(*LAYOUTS))}
     for kind, layout in LAYOUTS.items():
-        outputs[f"toll_archive_{kind}"] = side_by_side(deliveries.select("archive_id", kind), {kind: layout})
+        outputs[f"toll_archive_{kind}"] = lines.where(kind).select("archive_id", "line_no", *layout.columns)
     consolidated, *_ = run_together(
         warehouse.spark, *(partial(write_csv, rows, warehouse, name) for name, rows in outputs.items())
     )
     return consolidated
+
+
+def _unpack_folder(folder: str, warehouse: Warehouse, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Unpack every archive under a folder, once, and set the unreadable ones aside."""
+    with packed_files(warehouse.spark):
+        archives = read_files(warehouse.spark, folder).selectExpr(
+            "file_id AS archive_id", "folder", "file_name", "content"
+        )
+        unpacked = materialize(unpack(archives))
+    warehouse.table(REJECTED_ARCHIVES).replace(unpacked.where("reason IS NOT NULL"))
+    return unpacked.where("reason IS NULL").drop("folder", "file_name", "reason")
+
+
+def _numbered_on(lines: DataFrame) -> DataFrame:
+    """Number lines within their file instead of within their run."""
+    return lines.withColumn("line_no", F.col("line_no") + F.col("lines_before")).drop("lines_before")
+
+
+def _with_upper_type(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("vehicle_type", F.upper("vehicle_type"))

@@ -1,32 +1,41 @@
-"""Unpacking ZIP and gzipped tar archives inside tasks, in parallel across archives."""
+"""Unpacking ZIP and gzipped tar archives inside tasks, in parallel across archives.
+
+An archive is first read to its end, keeping nothing, so that a damaged one gives no rows at all. Its files are then
+streamed out a few thousand lines at a time. So only the packed bytes must fit in a task, however large the files.
+"""
 
 from __future__ import annotations
 
 import gzip
 import io
 import lzma
+import posixpath
 import struct
 import sys
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import count, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBER = pa.struct({"member": pa.string(), "content": pa.string()})
-UNPACKED = pa.schema({"archive_id": pa.int64(), "members": pa.list_(MEMBER), "reason": pa.string()})
-UNPACKED_DDL = "archive_id bigint, members array<struct<member: string, content: string>>, reason string"
+# For each path in an archive, how to open its file.
+Members = Mapping[str, Callable[[], BinaryIO]]
 
 GZIP_MAGIC = b"\x1f\x8b"
-# Unpacked archives are handed back to Spark whenever they add up to this size.
-BATCH_BYTES = 32_000_000
+LINES_PER_ROW = 5000
+READ_BYTES = 1 << 16
+# Rows are handed back to Spark whenever their texts add up to this length.
+BATCH_CHARS = 8_000_000
 
 # What the standard library raises on damaged, encrypted or unsupported archives.
 DAMAGE = (
@@ -43,51 +52,106 @@ DAMAGE = (
 )
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Turn each `archive_id`'s binary `content` into `members`: its files, as a `member` path and text `content`.
+def unpack_archives(archives: DataFrame, lines_per_row: int = LINES_PER_ROW) -> DataFrame:
+    """Turn each archive's binary `content` into rows of `member`, a run of its lines as `content`, and `lines_before`.
 
-    The kind of archive is told from its bytes. One that cannot be read to its end has no members but a `reason`.
+    Other columns are kept. The kind of archive is told from its bytes. One that cannot be read to its end gives a
+    single row, with a `reason`.
     """
-    return archives.select("archive_id", "content").mapInArrow(_unpack_batches, UNPACKED_DDL)
+    return _unpack(archives, partial(_runs_of_each, size=lines_per_row), ["member", "content"])
+
 
+def unpack_in_step(
+    archives: DataFrame, files: Mapping[str, tuple[str, int]], lines_per_row: int = LINES_PER_ROW
+) -> DataFrame:
+    """`unpack_archives` for chosen files whose nth data lines belong together. Each row has the same run of each.
 
-def member_named(file_name: str) -> Column:
-    """The text of the member with this base name, in whichever folder; of several, the one with the least path."""
-    named = F.filter("members", lambda file: F.substring_index(file["member"], "/", -1) == file_name)
-    return F.array_min(named)["content"]
+    `files` maps a column to a file's base name and its number of header lines, which are repeated before every run.
+    Blank lines are left out. Of several files with a name, that with the least path counts; without any it is empty.
+    """
+    return _unpack(archives, partial(_runs_in_step, files=dict(files), size=lines_per_row), list(files))
 
 
-def read_members(archive: bytes) -> dict[str, bytes]:
-    """The regular files of an archive by path; of two with the same path, the last. Raises on any damage."""
+def list_members(archive: bytes) -> Members:
+    """The regular files of an archive; of two with the same path, the last. Reads it all, raising on any damage."""
     if not archive:
         raise ValueError("the file is empty")
     if archive.startswith(GZIP_MAGIC):
-        return _read_tar(gzip.decompress(archive))
-    with zipfile.ZipFile(io.BytesIO(archive)) as packed:
-        return {member.filename: packed.read(member) for member in packed.infolist() if not member.is_dir()}
-
-
-def _read_tar(data: bytes) -> dict[str, bytes]:
-    with tarfile.open(fileobj=io.BytesIO(data), mode="r:", encoding="utf-8", errors="replace") as packed:
-        members = {member.name: packed.extractfile(member).read() for member in packed if member.isfile()}
+        packed = _open_tar(archive)
+        files = {entry.name: partial(_open_tar_member, archive, entry) for entry in packed if entry.isfile()}
         # A damaged header ends the listing without an error; only zero padding may follow the last member.
-        if data[packed.offset :].strip(b"\0"):
+        packed.fileobj.seek(packed.offset)
+        if any(block.strip(b"\0") for block in _blocks(packed.fileobj)):
             raise tarfile.ReadError("damaged member header")
-    return members
+        return files
+    packed = zipfile.ZipFile(io.BytesIO(archive))
+    entries = [entry for entry in packed.infolist() if not entry.is_dir()]
+    for entry in entries:
+        if sum(map(len, _blocks(packed.open(entry)))) != entry.file_size:
+            raise zipfile.BadZipFile(f"{entry.filename} is cut short")
+    return {entry.filename: partial(_open_zip_member, packed, entry) for entry in entries}
+
+
+def _open_tar(archive: bytes) -> tarfile.TarFile:
+    return tarfile.TarFile(fileobj=gzip.GzipFile(fileobj=io.BytesIO(archive)), encoding="utf-8", errors="replace")
+
+
+def _open_tar_member(archive: bytes, entry: tarfile.TarInfo) -> BinaryIO:
+    """Each member gets a stream of its own, because a gzip stream can only go back by starting again."""
+    return _open_tar(archive).extractfile(entry)
+
+
+def _open_zip_member(packed: zipfile.ZipFile, entry: zipfile.ZipInfo) -> BinaryIO:
+    return io.BufferedReader(packed.open(entry))
+
+
+def _blocks(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(stream.read, READ_BYTES), b"")
+
+
+def _text(lines: Iterable[bytes]) -> str:
+    return b"".join(lines).decode(errors="replace")
+
+
+def _runs_of_each(members: Members, size: int) -> Iterator[dict]:
+    for path, open_member in members.items():
+        lines, before = open_member(), 0
+        while run := list(islice(lines, size)):
+            yield {"member": path, "content": _text(run), "lines_before": before}
+            before += size
+
+
+def _runs_in_step(members: Members, files: Mapping[str, tuple[str, int]], size: int) -> Iterator[dict]:
+    lines, headers = {}, {}
+    for column, (name, header_lines) in files.items():
+        paths = [path for path in members if posixpath.basename(path) == name]
+        stream = members[min(paths)]() if paths else ()
+        lines[column] = (line for line in stream if line.lstrip(b" ") not in (b"", b"\n", b"\r\n"))
+        headers[column] = list(islice(lines[column], header_lines))
+    for before in count(0, size):
+        runs = {column: list(islice(own, size)) for column, own in lines.items()}
+        if not any(runs.values()):
+            return
+        yield {"lines_before": before, **{column: _text(headers[column] + run) for column, run in runs.items()}}
+
 
+def _unpack(archives: DataFrame, runs: Callable[[Members], Iterator[dict]], texts: list[str]) -> DataFrame:
+    added = pa.schema({**dict.fromkeys(texts, pa.string()), "lines_before": pa.int32(), "reason": pa.string()})
+    schema = pa.schema([*to_arrow_schema(archives.drop("content").schema), *added])
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"], strict=True):
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for archive in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
             try:
-                members, reason = read_members(content.as_py()), None
+                parts = runs(list_members(archive.pop("content")))
             except DAMAGE as error:
-                members, reason = {}, f"{type(error).__name__}: {error}"
-            texts = [(path, data.decode(errors="replace")) for path, data in members.items()]
-            rows.append({"archive_id": archive_id, "members": texts, "reason": reason})
-            size += sum(map(len, members.values()))
-            if size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, UNPACKED)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, UNPACKED)
+                parts = [{"reason": f"{type(error).__name__}: {error}"}]
+            for part in parts:
+                rows.append(archive | part)
+                size += sum(len(part.get(column, "")) for column in texts)
+                if size >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return archives.mapInArrow(unpack, from_arrow_schema(schema, prefer_timestamp_ntz=True))

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from lastro.plans.tolls.consolidation import archive_lines, consolidate_folder
+from lastro.plans.tolls.consolidation import archive_lines, consolidate_folder, parse_archives
 from lastro.plans.tolls.extracts import extract_folder
 from lastro.schemas.rejects import REJECTED_ARCHIVES
 from lastro.schemas.tolls import PAYMENT_FILE, PLAZA_FILE, VEHICLE_FILE
-from tests.support.builders import payment_line, tar_archive, zip_archive
+from tests.support.builders import payment_line, table, tar_archive, zip_archive
 from tests.support.compare import in_order, rows_of
 
 DELIVERY = {
@@ -65,3 +65,15 @@ def test_extracts_are_typed_and_keep_rows_with_bad_values(warehouse, tmp_path):
         (17, 2, None, None, None, None),
     ]
     assert rows_of(extract_folder(str(folder), warehouse, "plazas")) == [(17, 1, 2, 4001, "P,1")]
+
+
+def test_cutting_an_archive_into_runs_changes_no_row(spark):
+    archives = table(
+        spark, "content binary", [(tar_archive((name, text.encode()) for name, text in DELIVERY.items()),)]
+    )
+    assert rows_of(parse_archives(archives, lines_per_row=1)) == rows_of(parse_archives(archives))
+    assert rows_of(parse_archives(archives), "line_no", "vehicles", "plazas") == [
+        (1, True, True),
+        (2, True, False),
+        (3, False, False),
+    ]

@@ -1,27 +1,59 @@
+import tracemalloc
+
 import pytest
 
-from lastro.sources.archives import member_named, unpack_archives
+from lastro.sources.archives import list_members, unpack_archives, unpack_in_step
 from tests.support.builders import table, tar_archive, zip_archive
 from tests.support.compare import rows_of
 
+pytestmark = pytest.mark.parametrize("pack", [zip_archive, tar_archive])
+
 
-def unpack(spark, *archives: bytes):
-    return unpack_archives(table(spark, "archive_id bigint, content binary", enumerate(archives)))
+def packed(spark, *archives: bytes):
+    return table(spark, "archive_id bigint, content binary", enumerate(archives))
 
 
-@pytest.mark.parametrize("pack", [zip_archive, tar_archive])
 def test_the_last_member_of_a_path_and_the_least_path_of_a_name_count(spark, pack):
-    archive = pack([("b/x.txt", b"shadowed"), ("a/x.txt", b"first"), ("a/x.txt", b"last \xff"), ("é", b"")])
-    ((members, named),) = unpack(spark, archive).select("members", member_named("x.txt")).collect()
-    assert dict(members) == {"a/x.txt": "last \N{REPLACEMENT CHARACTER}", "b/x.txt": "shadowed", "é": ""}
-    assert named == "last \N{REPLACEMENT CHARACTER}"
+    archive = packed(
+        spark, pack([("b/x.txt", b"shadowed"), ("a/x.txt", b"first"), ("a/x.txt", b"last \xff"), ("é", b"\n")])
+    )
+    last = "last \N{REPLACEMENT CHARACTER}"
+    assert dict(rows_of(unpack_archives(archive), "member", "content")) == {
+        "a/x.txt": last,
+        "b/x.txt": "shadowed",
+        "é": "\n",
+    }
+    assert rows_of(unpack_in_step(archive, {"x": ("x.txt", 0)}), "x") == [(last,)]
 
 
-@pytest.mark.parametrize("pack", [zip_archive, tar_archive])
 def test_a_damaged_archive_gives_a_reason_and_none_of_its_files(spark, pack):
     whole = pack([("intact.txt", b"fine"), ("large.txt", bytes(range(256)) * 50)])
     # Made-up damage: cut off at many places, bytes changed in the middle, and files that are no archives.
     damaged = [*(whole[:end] for end in range(0, len(whole), 37)), whole[:-1], b"<html>error</html>"]
     damaged.append(whole[:200] + b"\0" * 8 + whole[208:])
-    unpacked = unpack(spark, *damaged).selectExpr("archive_id", "members", "reason IS NOT NULL")
-    assert rows_of(unpacked) == [(number, [], True) for number in range(len(damaged))]
+    unpacked = unpack_archives(packed(spark, *damaged), lines_per_row=1).selectExpr(
+        "archive_id", "member", "reason IS NOT NULL"
+    )
+    assert rows_of(unpacked) == [(number, None, True) for number in range(len(damaged))]
+
+
+def test_files_come_in_runs_of_lines_and_stay_in_step(spark, pack):
+    archive = packed(spark, pack([("left", b"\nh\n1\n \r\n2\r\n3"), ("unwanted", b"u"), ("right", b"a\nb\n")]))
+    assert rows_of(unpack_archives(archive, 4).where("member = 'left'"), "lines_before", "content") == [
+        (0, "\nh\n1\n \r\n"),
+        (4, "2\r\n3"),
+    ]
+    files = {"x": ("left", 1), "y": ("right", 0), "z": ("absent", 1)}
+    assert rows_of(unpack_in_step(archive, files, 2), "lines_before", *files) == [
+        (0, "h\n1\n2\r\n", "a\nb\n", ""),
+        (2, "h\n3", "", ""),
+    ]
+
+
+def test_a_large_file_is_never_in_memory_whole(pack):
+    archive = pack([("large.txt", (b"x" * 199 + b"\n") * 200_000)])
+    tracemalloc.start()
+    lines = sum(1 for _ in list_members(archive)["large.txt"]())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (lines, peak < 2_000_000) == (200_000, True)
