@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from lastro.runtime import materialize
+from lastro.schemas.feeds import DATE_COLUMN
+from lastro.schemas.spec import TableSpec
 
 # The environment variable with the database's address, and those with its JDBC properties.
 URL_VARIABLE = "LASTRO_JDBC_URL"
@@ -20,6 +23,9 @@ TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestamp
 # How often the rows of one write are sent before it is given up.
 TRANSFER_ATTEMPTS = 3
 
+# A declared table is read in ranges of the first of these columns that it has.
+SPLIT_COLUMNS = ("id", DATE_COLUMN)
+
 
 def is_database(address: str) -> bool:
     """Tell a database's address from a path."""
@@ -30,13 +36,13 @@ def is_database(address: str) -> bool:
 class Database:
     """A JDBC address with its connection properties. At most `connections` tasks use it at once.
 
-    Writes are all or nothing. Spark's tasks commit one by one, and a task whose executor is lost just after
-    its commit runs again. So they fill a work table, which is counted and then moved in one transaction.
+    Writes are all or nothing. A `prefix` is put before every table's name, which keeps a trial apart from real tables.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    prefix: str = ""
 
     @classmethod
     def from_environment(cls, url: str | None = None) -> Database | None:
@@ -50,42 +56,45 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add the rows to the table, creating it if it is absent."""
-        self._write(rows, table)
+        with self.transaction(rows.sparkSession) as changes:
+            changes.insert(rows, table)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace the table's rows, keeping its definition, indexes and grants."""
-        self._write(rows, table, f"DELETE FROM {table}")
-
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        with self.transaction(rows.sparkSession) as changes:
+            changes.delete(table)
+            changes.insert(rows, table)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Changes]:
+        """Gather changes to any tables, and make them together, in their order, when the block ends well."""
+        with ExitStack() as cleanup:
+            changes = Changes(spark, self, cleanup)
+            yield changes
+            self.execute(spark, *changes.statements)
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None, since: object = None) -> DataFrame:
         """Read the table, in parallel ranges of the column `split_by` if one is named.
 
-        Filters and column choices on the result are sent to the database.
+        With `since`, only rows from that value of the column on are read and shared out. Filters and column choices
+        on the result are sent to the database.
         """
-        ranges = self._ranges(spark, table, split_by) if split_by else None
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties={**TRANSFER_OPTIONS, **self.properties})
+        table = self.prefix + table
+        return self.fetch(spark, table, self._ranges(spark, table, split_by, since) if split_by else None)
 
-    def _write(self, rows: DataFrame, table: str, *preparations: str) -> None:
-        spark, expected = rows.sparkSession, rows.count()
-        columns = ", ".join(self._quoted(spark, column) for column in rows.columns)
-        self._send(rows.limit(0), table)
-        for _ in range(TRANSFER_ATTEMPTS):
-            work = f"lastro_work_{uuid.uuid4().hex}"
-            self._send(rows.limit(0), work)
-            try:
-                self._send(rows, work)
-                if self.read(spark, f"(SELECT COUNT(*) AS sent FROM {work}) counted").first()[0] == expected:
-                    move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {work}"
-                    self._transaction(spark, *preparations, move)
-                    return
-            finally:
-                self._transaction(spark, f"DROP TABLE {work}")
-        raise RuntimeError(f"The {expected} rows for {table} never arrived exactly once.")
+    def fetch(self, spark: SparkSession, source: str, conditions: list[str] | None = None) -> DataFrame:
+        """The rows of a table or a named subquery, with one task per condition."""
+        return spark.read.jdbc(
+            self.url, source, predicates=conditions, properties={**TRANSFER_OPTIONS, **self.properties}
+        )
 
-    def _send(self, rows: DataFrame, table: str) -> None:
+    def send(self, rows: DataFrame, table: str) -> None:
+        """Have tasks add the rows to a table, each in a transaction of its own."""
         options = {**TRANSFER_OPTIONS, **self.properties, "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)
 
-    def _transaction(self, spark: SparkSession, *statements: str) -> None:
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements as one transaction."""
         properties = spark._jvm.java.util.Properties()
         properties.putAll(dict(self.properties))
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
@@ -97,25 +106,97 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _quoted(self, spark: SparkSession, column: str) -> str:
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as this database's SQL writes it."""
         return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
 
-    def _ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
-        """Conditions that every row meets exactly once, nulls included, whatever order the database gives text.
+    def _ranges(self, spark: SparkSession, table: str, column: str, since: object) -> list[str]:
+        """Conditions that every wanted row meets exactly once, nulls included, whatever order the database gives text.
 
-        Each covers about as many distinct values. Spark's own `partitionColumn` cuts equal widths, which one
-        stray date would spoil, and accepts neither text nor times without a zone.
+        The database sorts the column and returns only the values that cut it into about equal parts. Spark's own
+        `partitionColumn` cuts equal widths, which one stray date would spoil, and accepts neither text nor times
+        without a zone.
         """
-        name = self._quoted(spark, column)
-        distinct = f"(SELECT DISTINCT {name} FROM {table} WHERE {name} IS NOT NULL) distinct_values"
-        spread = self.read(spark, distinct).repartitionByRange(self.connections, column)
-        starts = spread.groupBy(F.spark_partition_id()).agg(F.min(column).alias("start")).take(self.connections)
-        cuts = [_literal(start) for start in sorted(row.start for row in starts)[1:]]
-        if not cuts:
-            return None
-        passed = [f"{name} >= {cut}" for cut in cuts]
-        below = (" AND ".join([*passed[:index], f"{name} < {cut}"]) for index, cut in enumerate(cuts))
-        return [*below, f"({' AND '.join(passed)}) OR {name} IS NULL"]
+        name = self.quoted(spark, column)
+        wanted = f"{name} IS NOT NULL" if since is None else f"{name} >= {_literal(since)}"
+        size = self.fetch(spark, f"(SELECT COUNT(*) AS total FROM {table} WHERE {wanted}) counted").first()[0]
+        places = ", ".join(str(size * part // self.connections + 1) for part in range(self.connections))
+        ordered = f"SELECT {name} AS cut FROM {table} WHERE {wanted} ORDER BY {name}"
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) in_order"
+        starts = self.fetch(spark, f"(SELECT cut FROM ({numbered}) numbered WHERE place IN ({places})) cuts").collect()
+        cuts = [_literal(start) for start in sorted({start for (start,) in starts})[1:]]
+        passed = [wanted, *(f"{name} >= {cut}" for cut in cuts)]
+        below = (" AND ".join([*passed[:index], f"{name} < {cut}"]) for index, cut in enumerate(cuts, 1))
+        rest = " AND ".join(passed)
+        return [*below, rest if since is not None else f"({rest}) OR {name} IS NULL"]
+
+
+class Changes:
+    """The statements of one transaction.
+
+    Spark's tasks commit one by one, and a task whose executor is lost just after its commit runs again. So rows are
+    first sent to a work table of their own, which is counted, and the statements take them from there.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, cleanup: ExitStack):
+        self.spark = spark
+        self.database = database
+        self.statements: list[str] = []
+        self._cleanup = cleanup
+
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Add the rows. A table that is absent is created at once, empty."""
+        table = self.database.prefix + table
+        columns = ", ".join(self.database.quoted(self.spark, column) for column in rows.columns)
+        self.database.send(rows.limit(0), table)
+        self.statements.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {self._stage(rows)}")
+
+    def update(self, rows: DataFrame, table: str, key: str) -> None:
+        """Give each stored row the other columns of the one row that has its key, if there is one."""
+        table, work = self.database.prefix + table, self._stage(rows)
+        key, *others = (self.database.quoted(self.spark, column) for column in (key, *rows.drop(key).columns))
+        self.database.execute(self.spark, f"CREATE UNIQUE INDEX {work}_key ON {work} ({key})")
+        values = ", ".join(f"{column} = (SELECT {column} FROM {work} WHERE {key} = {table}.{key})" for column in others)
+        self.statements.append(f"UPDATE {table} SET {values} WHERE {key} IN (SELECT {key} FROM {work})")
+
+    def delete(self, table: str, keys: DataFrame | None = None) -> None:
+        """Remove all rows, or those whose value is in the single column of `keys`."""
+        statement = f"DELETE FROM {self.database.prefix}{table}"
+        if keys is not None:
+            key = self.database.quoted(self.spark, *keys.columns)
+            statement += f" WHERE {key} IN (SELECT {key} FROM {self._stage(keys)})"
+        self.statements.append(statement)
+
+    def _stage(self, rows: DataFrame) -> str:
+        expected = rows.count()
+        for _ in range(TRANSFER_ATTEMPTS):
+            work = f"lastro_work_{uuid.uuid4().hex}"
+            self.database.send(rows.limit(0), work)
+            self._cleanup.callback(self.database.execute, self.spark, f"DROP TABLE {work}")
+            self.database.send(rows, work)
+            if self.database.fetch(self.spark, f"(SELECT COUNT(*) AS sent FROM {work}) counted").first()[0] == expected:
+                return work
+        raise RuntimeError(f"{expected} rows never arrived in the database exactly once.")
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A declared table in a database, which is read and appended to like one in a warehouse."""
+
+    spark: SparkSession
+    database: Database
+    spec: TableSpec
+
+    def read(self, since: object = None) -> DataFrame:
+        """The rows as they are when the result is used; with `since`, those from that id or load time on."""
+        split_by = next((column for column in SPLIT_COLUMNS if column in self.spec.types), None)
+        return self.spec.conform(self.database.read(self.spark, self.spec.name, split_by, since))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows, which may be computed from this table, and return them."""
+        rows = materialize(self.spec.conform(rows))
+        self.database.append(rows, self.spec.name)
+        return rows
 
 
 def _literal(value: object) -> str:

@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import filesystem
 from lastro.operators.combine import tagged_union, union_all
-from lastro.schemas.feeds import ADDRESS_FEEDS, BACKFILLED, DATE_COLUMN, HEAD_OFFICE_FEEDS, REGISTRY
+from lastro.schemas.feeds import ADDRESS_FEEDS, BACKFILLED, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.spec import TableSpec
 from lastro.schemas.statements import REPORTS, STATEMENTS
 from lastro.sinks.table import Table
-from lastro.sources.database import Database, is_database
+from lastro.sources.database import Database, DatabaseTable, is_database
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read the declared columns of a table. Filters and column choices reach its files or its database."""
     if is_database(data_dir):
-        split_by = DATE_COLUMN if DATE_COLUMN in spec.types else None
-        return spec.conform(Database.from_environment(data_dir).read(spark, spec.name, split_by))
+        return DatabaseTable(spark, Database.from_environment(data_dir), spec).read()
     if filesystem.exists(spark, _plain_path(data_dir, spec)):
         return spark.read.schema(spec.ddl).parquet(_plain_path(data_dir, spec))
     if not in_warehouse(spark, data_dir, spec):
@@ -74,12 +73,22 @@ def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_head_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four head-office tables as one, with the table's name in `source`."""
-    return _head_offices(lambda spec: read_table(spark, data_dir, spec))
+    return united_head_offices(lambda spec: read_table(spark, data_dir, spec))
 
 
 def stream_head_offices(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_head_offices` as a stream."""
-    return _head_offices(lambda spec: stream_table(spark, folder, spec, files_per_batch))
+    return united_head_offices(lambda spec: stream_table(spark, folder, spec, files_per_batch))
+
+
+def united_head_offices(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """What `read` gives for each of the four head-office tables, as one."""
+    return tagged_union(
+        {
+            feed.name: read(feed.table).withColumnRenamed(feed.name_column, "nome_instituicao")
+            for feed in HEAD_OFFICE_FEEDS
+        }
+    )
 
 
 def read_address_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -96,12 +105,3 @@ def _together_with(rows: DataFrame, folder: str, spec: TableSpec) -> DataFrame:
     spark = rows.sparkSession
     own = [read_table(spark, folder, spec)] if in_folder(spark, folder, spec) else []
     return union_all([*own, spec.conform(rows)])
-
-
-def _head_offices(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    return tagged_union(
-        {
-            feed.name: read(feed.table).withColumnRenamed(feed.name_column, "nome_instituicao")
-            for feed in HEAD_OFFICE_FEEDS
-        }
-    )

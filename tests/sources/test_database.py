@@ -57,7 +57,7 @@ def test_an_input_table_can_lie_in_a_database_which_then_picks_the_recent_rows(s
 
 
 def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark, database, name, monkeypatch):
-    send, doubled = Database._send, []
+    send, doubled = Database.send, []
 
     def send_twice_the_first_time(self, rows, target):
         send(self, rows, target)
@@ -65,7 +65,7 @@ def test_rows_that_a_retried_task_sends_twice_are_stored_once(spark, database, n
             doubled.append(target)
             send(self, rows, target)
 
-    monkeypatch.setattr(Database, "_send", send_twice_the_first_time)
+    monkeypatch.setattr(Database, "send", send_twice_the_first_time)
     database.append(table(spark, "value int", [(1,), (1,), (2,)]), name)
     assert doubled
     assert rows_of(database.read(spark, name)) == [(1,), (1,), (2,)]
@@ -84,3 +84,18 @@ def test_an_overwritten_table_is_adopted_as_it_now_stands(spark, warehouse, data
     spec = TableSpec(name, BANKS.table.types)
     warehouse.adopt(database.url, spec)
     assert rows_of(warehouse.table(spec).read(), "cnpj", "data") == [("new", None), ("new", datetime(2024, 1, 2))]
+
+
+def test_planning_a_split_fetches_no_more_rows_than_there_are_connections(spark, database, name, monkeypatch):
+    database.append(spark.range(3000), name)
+    fetch, fetched = Database.fetch, []
+
+    def counting_fetch(self, session, source, conditions=None):
+        rows = fetch(self, session, source, conditions)
+        fetched.extend([] if conditions else [rows.count()])
+        return rows
+
+    monkeypatch.setattr(Database, "fetch", counting_fetch)
+    recent = database.read(spark, name, split_by="id", since=2200)
+    assert max(fetched) <= database.connections
+    assert (recent.count(), largest_partition(recent)) == (800, 100)
