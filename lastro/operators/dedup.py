@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lastro.functions.columns import evaluated_once, record, record_hash
 from lastro.operators.combine import fits_broadcast
-from lastro.runtime import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -31,8 +30,8 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, columns: Sequence[str])
 
     The stored side is by far the larger, so only a 32-byte digest of each distinct record is shuffled. If the
     incoming rows are few, their checksums are broadcast, and stored rows that match none never leave the scan.
+    The incoming rows are read several times, so materialize them if they are costly.
     """
-    incoming = materialize(incoming)
     if fits_broadcast(incoming):
         checksum = F.xxhash64(*columns).alias("_checksum")
         stored = stored.select("*", checksum).join(F.broadcast(incoming.select(checksum)), "_checksum", "left_semi")

@@ -29,7 +29,7 @@ def daily_states(observations: DataFrame, spec: HistorySpec) -> DataFrame:
 def build_versions(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per run of days with equal attributes, without ids. A return to old values is a new version."""
     states = daily_states(observations, spec).drop("precedence")
-    return _close_intervals(keep_changes(states, spec.key, "day", spec.attributes), spec.key)
+    return close_intervals(keep_changes(states, spec.key, "day", spec.attributes), spec.key)
 
 
 def merge_versions(stored: DataFrame, states: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -37,7 +37,7 @@ def merge_versions(stored: DataFrame, states: DataFrame, spec: HistorySpec) -> D
 
     Stored versions count as observations of their first day and lose to new ones of that day. A version
     keeps the id of the stored one with the same start, and otherwise has a null id. The result is exact
-    if, for each key, the states are complete from their earliest day on.
+    if, for each key, the states are complete from their earliest day on. Versions before that day always stay.
     """
     old = stored.select(
         *spec.key, F.col(START).alias("day"), "id", *spec.attributes, record(spec.attributes).alias("_stored")
@@ -49,10 +49,11 @@ def merge_versions(stored: DataFrame, states: DataFrame, spec: HistorySpec) -> D
         F.max("id").alias("id"),
         F.max("_stored").alias("_stored"),
     )
-    marked = days.withColumn("_starts", differs_from_previous(spec.key, "day", spec.attributes))
+    settled = F.max("_incoming").over(Window.partitionBy(*spec.key).orderBy("day")).isNull()
+    marked = days.withColumn("_starts", settled | differs_from_previous(spec.key, "day", spec.attributes))
     revised = ~F.when(F.col("_starts"), record(spec.attributes)).eqNullSafe(F.col("_stored"))
     starts = marked.withColumn("_revised", F.max(revised).over(Window.partitionBy(*spec.key)))
-    return _close_intervals(
+    return close_intervals(
         starts.where("_starts AND _revised").select("id", *spec.key, "day", *spec.attributes), spec.key
     )
 
@@ -84,6 +85,7 @@ def label_actions(before: DataFrame, after: DataFrame, compared: Sequence[str],
     return matched.withColumn("action", action).drop("_previous")
 
 
-def _close_intervals(starts: DataFrame, key: Sequence[str]) -> DataFrame:
+def close_intervals(starts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Turn rows that are unique by key and `day` into versions that last until the key's next one."""
     next_start = F.lead("day").over(Window.partitionBy(*key).orderBy("day"))
     return starts.withColumn(END, F.date_sub(next_start, 1)).withColumnRenamed("day", START)

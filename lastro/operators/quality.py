@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.amounts import ratio
+from lastro.operators.combine import union_all
 from lastro.operators.history import END, START
 
 # Metrics with these prefixes count violations and must be 0.
@@ -87,16 +88,24 @@ def interval_metrics(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def foreign_key_metrics(facts: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
-    """How many facts have no value in the column, and how many have one that the dimension lacks."""
-    uses = facts.groupBy(F.col(column).alias("id")).count()
-    matched = uses.join(dimension.select("id", F.lit(True).alias("_known")).distinct(), "id", "left")
-    cases = {
-        f"null_{column}": F.col("id").isNull(),
-        f"orphan_{column}": F.col("id").isNotNull() & F.col("_known").isNull(),
+def foreign_key_metrics(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column that refers to a dimension's `id`: how many facts have no value, and how many an unknown one.
+
+    All columns are checked with one scan of the facts and one shuffle of the distinct ids.
+    """
+    uses = facts.unpivot([], list(dimensions), "key", "id").withColumn("used", F.lit(1))
+    known = (
+        rows.select(F.lit(column).alias("key"), "id", F.lit(1).alias("known")) for column, rows in dimensions.items()
+    )
+    ids = union_all([uses, *known]).groupBy("key", "id").agg(
+        F.count("used").alias("uses"), F.count("known").alias("known")
+    )
+    counts = {
+        f"{fault}_{column}": F.zeroifnull(F.sum(F.when((F.col("key") == column) & F.expr(case), F.col("uses"))))
+        for column in dimensions
+        for fault, case in {"null": "id IS NULL", "orphan": "id IS NOT NULL AND known = 0"}.items()
     }
-    counts = {name: F.zeroifnull(F.sum(F.when(case, F.col("count")))) for name, case in cases.items()}
-    return measure(matched, **counts)
+    return measure(ids, **counts)
 
 
 def require_sound(metrics: DataFrame, subject: str) -> None:

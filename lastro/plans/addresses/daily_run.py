@@ -5,27 +5,30 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import within_days
+from lastro.functions.dates import day_literal, within_days
 from lastro.plans.addresses.dimension import load_addresses
 from lastro.plans.ingest.feeds import ingest_feeds
 from lastro.runtime import run_together
 from lastro.schemas.feeds import HEAD_OFFICE_FEEDS, REPLIES
-from lastro.sinks.load_log import HEAD_OFFICE_LOAD
+from lastro.schemas.spec import TableSpec
+from lastro.sinks.load_log import HEAD_OFFICE_LOAD, latest_day
+from lastro.sources.replies import replies_of
 from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The days whose replies may have added staged rows that the address load has not taken yet.
+HELD_DAYS = TableSpec("held_head_office_days", {"day": "date"})
 
-def collection_span(answered: DataFrame) -> tuple[date | None, date | None]:
-    """The first day on which a head-office request was answered, and the last on which all four feeds were."""
-    days = answered.groupBy(F.col("fetched_at").cast("date").alias("day")).agg(
-        (F.count_distinct("entity_set") == len(HEAD_OFFICE_FEEDS)).alias("complete")
-    )
-    return tuple(days.agg(F.min("day"), F.max(F.when(F.col("complete"), F.col("day")))).first())
+
+def last_complete_day(answered: DataFrame) -> date | None:
+    """The last day on which all four head-office feeds answered."""
+    feeds = answered.groupBy(_fetch_day()).agg(F.count_distinct("entity_set").alias("feeds"))
+    return latest_day(feeds.where(F.col("feeds") == len(HEAD_OFFICE_FEEDS)))
 
 
 def run_days(
@@ -37,15 +40,19 @@ def run_days(
     could hold that day's winning row; later rows wait in staging. A range is done in one pass, which gives the
     same versions as going day by day. Every step can be repeated, so after a stop the same days are run again.
     """
-    ingested = ingest_feeds(replies.where(within_days("fetched_at", first_day, last_day)), HEAD_OFFICE_FEEDS, warehouse)
-    first_fetch, last_complete = collection_span(ingested.answered)
+    replies = replies_of(replies, *HEAD_OFFICE_FEEDS).where(within_days("fetched_at", first_day, last_day))
+    held = warehouse.table(HELD_DAYS)
+    # Days are noted before their rows are staged and struck off after they are loaded, so no stop can lose one.
+    waiting = held.replace(held.read().union(replies.select(_fetch_day())).distinct())
+    last_complete = last_complete_day(ingest_feeds(replies, HEAD_OFFICE_FEEDS, warehouse).answered)
     if last_complete is None:
         logger.warning("On none of these days did all four feeds answer, so their addresses wait in staging")
         return
-    # Days may be run late or again, so the load goes back to the last one logged before these replies.
-    since = warehouse.log.mark(HEAD_OFFICE_LOAD, not_after=first_fetch)
+    mark = warehouse.log.mark(HEAD_OFFICE_LOAD)
+    since = mark and min(mark, waiting.agg(F.min("day")).first()[0])
     staged = read_head_offices(warehouse.spark, warehouse.root)
     load_addresses(staged.where(within_days("data", since, last_complete)), warehouse)
+    held.replace(waiting.where(F.col("day") > day_literal(last_complete)))
 
 
 def daily_head_office_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +68,7 @@ def daily_head_office_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_days(read_table(spark, data_dir, REPLIES), warehouse)
     return warehouse.addresses.read()
+
+
+def _fetch_day() -> Column:
+    return F.col("fetched_at").cast("date").alias("day")

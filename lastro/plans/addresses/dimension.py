@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import record
-from lastro.functions.dates import end_of, within_days, written_since
+from lastro.functions.dates import day_literal, end_of, within_days, written_since
 from lastro.functions.text import digits_to_int, is_filled
 from lastro.operators.cleaning import standardize_addresses
+from lastro.operators.combine import union_all
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.history import END, START, build_versions, label_actions, open_versions
 from lastro.operators.quality import Screened, screen
@@ -33,6 +34,9 @@ CURRENT_ADDRESSES = TableSpec(
     {column: ADDRESS_HISTORY.table.types[column] for column in ("cnpj", START, *ADDRESS_HISTORY.attributes)},
 )
 
+# If the dimension was taken over from another tool: the last day that the tool loaded, for each kind of address.
+INHERITED = TableSpec(f"{ADDRESS_HISTORY.table.name}_inherited", {"address_type": "string", "through": "date"})
+
 
 def screen_head_offices(head_offices: DataFrame) -> Screened:
     """Split head-office rows into those that can be placed in a history and those that cannot."""
@@ -68,24 +72,40 @@ def head_office_history(head_offices: DataFrame) -> DataFrame:
     return build_versions(head_office_observations(head_offices), ADDRESS_HISTORY)
 
 
-def load_addresses(head_offices: DataFrame, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
-    """Merge staged rows into the dimension, then log the latest day of each kind. The first load is such a merge."""
-    observations = head_office_observations(head_offices)
-    rejections = [partial(warehouse.set_aside, REJECTED_HEAD_OFFICES, screen_head_offices(head_offices).rejected)]
-    if branches is not None:
-        observations = observations.unionByName(branch_observations(branches))
-        rejections.append(partial(warehouse.set_aside, REJECTED_BRANCHES, screen_branches(branches).rejected))
-    batch, *_ = run_together(warehouse.spark, partial(warehouse.addresses.merge, observations), *rejections)
+def merge_addresses(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """`Dimension.merge`, but days that were inherited from another tool stay as that tool left them."""
+    inherited = warehouse.table(INHERITED)
+    for kind, through in inherited.read().take(len(LOADS)) if inherited.exists() else ():
+        observations = observations.where((F.col("address_type") != kind) | (F.col("day") > day_literal(through)))
+    return warehouse.addresses.merge(observations)
+
+
+def load_addresses(head_offices: DataFrame | None, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
+    """Merge staged rows of one kind or both into the dimension, then log the latest day of each kind.
+
+    The first load is such a merge.
+    """
+    kinds = [
+        (head_offices, head_office_observations, screen_head_offices, REJECTED_HEAD_OFFICES),
+        (branches, branch_observations, screen_branches, REJECTED_BRANCHES),
+    ]
+    observations, rejections = [], []
+    for rows, observe, sift, rejects in kinds:
+        if rows is not None:
+            observations.append(observe(rows))
+            rejections.append(partial(warehouse.set_aside, rejects, sift(rows).rejected, rows))
+    batch, *_ = run_together(warehouse.spark, partial(merge_addresses, union_all(observations), warehouse), *rejections)
     for address_type, day in batch.groupBy("address_type").agg(F.max("day")).take(len(LOADS)):
         warehouse.log.record(LOADS[address_type], day)
 
 
-def load_new_addresses(head_offices: DataFrame, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
+def load_new_addresses(head_offices: DataFrame | None, warehouse: Warehouse, branches: DataFrame | None = None) -> None:
     """The daily load: merge the staged rows from their mark's day on, or all of them if there is no mark.
 
     The mark's own day is read again, because rows of that day may have come after it was logged.
     """
-    head_offices = head_offices.where(within_days("data", first=warehouse.log.mark(HEAD_OFFICE_LOAD)))
+    if head_offices is not None:
+        head_offices = head_offices.where(within_days("data", first=warehouse.log.mark(HEAD_OFFICE_LOAD)))
     if branches is not None:
         branches = branches.where(written_since("data", warehouse.log.mark(BRANCH_LOAD)))
     load_addresses(head_offices, warehouse, branches)
@@ -168,6 +188,20 @@ def address_dimension_daily_load(spark: SparkSession, data_dir: str) -> DataFram
     return label_actions(before, warehouse.addresses.read(), [END], revised="closed")
 
 
+def branch_address_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dimension whose branches stood at their own mark, after their daily load, with what that did to each version.
+
+    `action` is `inserted`, `closed` or `kept`. Head offices share the dimension and its ids, and are left alone.
+    """
+    branches = read_table(spark, data_dir, BRANCHES.table)
+    warehouse = Warehouse.scratch(spark).adopt(data_dir, LOAD_LOG)
+    loaded = branch_observations(branches).where(F.col("day") <= day_literal(warehouse.log.mark(BRANCH_LOAD)))
+    warehouse.addresses.merge(head_office_observations(read_head_offices(spark, data_dir)).unionByName(loaded))
+    before = warehouse.addresses.read()
+    load_new_addresses(None, warehouse, branches)
+    return label_actions(before, warehouse.addresses.read(), [END], revised="closed")
+
+
 def pending_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the daily load: per institution, whether the rows past the mark are news.
 

@@ -57,8 +57,8 @@ def deliver_reconciliation(registry: DataFrame, statements: DataFrame, warehouse
     stored, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.table(RECONCILIATION).replace(reconcile(registry, statements)),
-        lambda: warehouse.set_aside(REJECTED_REGISTRY, screen_registry(registry).rejected),
-        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected),
+        lambda: warehouse.set_aside(REJECTED_REGISTRY, screen_registry(registry).rejected, registry),
+        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected, statements),
     )
     return stored
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import written_since
+from lastro.functions.dates import day_literal, written_since
 from lastro.functions.tax_ids import head_office_tax_id
 from lastro.functions.text import normalize
 from lastro.operators.history import END, build_versions, label_actions
@@ -14,8 +14,8 @@ from lastro.runtime import run_together
 from lastro.schemas.feeds import REGISTRY, REPLIES
 from lastro.schemas.rejects import REJECTED_RECORDS, REJECTED_REGISTRY
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.star import COMPANY_HISTORY
-from lastro.sinks.load_log import COMPANY_LOAD, latest_day
+from lastro.schemas.star import COMPANY_HISTORY, LOAD_LOG
+from lastro.sinks.load_log import COMPANY_LOAD, SNAPSHOT_MERGE, Target, latest_day
 from lastro.sources.replies import feed_records
 from lastro.sources.tables import read_registry, read_table
 from lastro.warehouse import Warehouse
@@ -54,7 +54,7 @@ def company_history(registry: DataFrame) -> DataFrame:
 
 def load_companies(registry: DataFrame, warehouse: Warehouse) -> None:
     """Merge staged registry rows into the dimension, then log their latest day."""
-    _merge(registry, warehouse, STAGED, REJECTED_REGISTRY)
+    _merge(registry, warehouse, STAGED, REJECTED_REGISTRY, COMPANY_LOAD)
 
 
 def load_new_companies(registry: DataFrame, warehouse: Warehouse) -> None:
@@ -64,8 +64,7 @@ def load_new_companies(registry: DataFrame, warehouse: Warehouse) -> None:
 
 def merge_snapshots(replies: DataFrame, warehouse: Warehouse) -> None:
     """Merge registry replies of any age into the dimension. Companies that they do not change are not rewritten."""
-    records = feed_records(replies, REGISTRY)
-    _merge(records, warehouse, REFETCHED, REJECTED_RECORDS)
+    _merge(feed_records(replies, REGISTRY), warehouse, REFETCHED, REJECTED_RECORDS, SNAPSHOT_MERGE)
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,20 @@ def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.companies.read()
 
 
+def company_dimension_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A company history that stood at the logged mark, after the daily load, with what that did to each version.
+
+    `action` is `inserted`, `closed` or `kept`. Apart from ids, the versions equal those of a full load.
+    """
+    registry = read_registry(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).adopt(data_dir, LOAD_LOG)
+    through_mark = F.col("day") <= day_literal(warehouse.log.mark(COMPANY_LOAD))
+    warehouse.companies.merge(company_observations(registry).where(through_mark))
+    before = warehouse.companies.read()
+    load_new_companies(registry, warehouse)
+    return label_actions(before, warehouse.companies.read(), [END], revised="closed")
+
+
 def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company history after new and late snapshots are merged in, with what that did to each version.
 
@@ -90,10 +103,10 @@ def company_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_actions(before, warehouse.companies.read(), [END, *COMPANY_HISTORY.attributes], revised="updated")
 
 
-def _merge(records: DataFrame, warehouse: Warehouse, precedence: int, rejects: TableSpec) -> None:
+def _merge(records: DataFrame, warehouse: Warehouse, precedence: int, rejects: TableSpec, target: Target) -> None:
     batch, _ = run_together(
         warehouse.spark,
         lambda: warehouse.companies.merge(company_observations(records, precedence)),
-        lambda: warehouse.set_aside(rejects, screen_registry(records).rejected),
+        lambda: warehouse.set_aside(rejects, screen_registry(records).rejected, records),
     )
-    warehouse.log.record(COMPANY_LOAD, latest_day(batch))
+    warehouse.log.record(target, latest_day(batch))

@@ -13,6 +13,7 @@ from lastro.operators.cleaning import normalize_text
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.quality import Screened, screen
 from lastro.schemas.feeds import REGISTRY
+from lastro.sources.database import is_database
 from lastro.sources.tables import read_registry, read_table
 
 ENTITY_CODE = "codigo_cadastro_bacen"
@@ -105,8 +106,18 @@ def earliest_registry_rows(spark: SparkSession, data_dir: str, count: int = 50)
 def registry_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A sample of staged registry rows without replacement, drawn during the scan.
 
-    A row's lot depends on the seed and its place in its file, so the same files give the same sample on any
-    cluster. Spark's own `sample` would give another one whenever the files are split differently.
+    A row's lot depends on the seed, its file's path inside the table and its place in that file, so the same files
+    give the same sample on any cluster. Spark's own `sample` would give another one whenever the files are split
+    differently. Rows of a database have no place, so there each copy of a record draws by its values and its number.
     """
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index") / 2.0**64 + 0.5
-    return read_table(spark, data_dir, REGISTRY.table).where(lot < fraction)
+    rows = read_table(spark, data_dir, REGISTRY.table)
+    if is_database(data_dir):
+        copies = rows.groupBy(*rows.columns).count()
+        rows, place = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))), [
+            record_hash(rows.columns),
+            "copy",
+        ]
+    else:
+        place = [F.substring_index("_metadata.file_path", f"/{REGISTRY.name}", -1), "_metadata.row_index"]
+    lot = F.xxhash64(F.lit(seed), *place) / 2.0**64 + 0.5
+    return rows.where(lot < fraction).select(REGISTRY.table.columns)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from lastro.functions.columns import record_hash
 from lastro.functions.dates import day_literal
-from lastro.operators.dedup import first_per_key
 from lastro.plans.ingest.bronze import append_new_replies
-from lastro.plans.ingest.feeds import set_aside_unusable
+from lastro.plans.ingest.feeds import parse_replies, set_aside_unusable
 from lastro.runtime import run_together
-from lastro.schemas.feeds import BACKFILLED, DATE_COLUMN, REGISTRY, REPLIES
+from lastro.schemas.feeds import BACKFILLED, REGISTRY, REPLIES
+from lastro.schemas.spec import TableSpec
 from lastro.sinks.load_log import Target, logged_days
-from lastro.sources.replies import feed_records, replies_of
+from lastro.sources.replies import replies_of
 from lastro.sources.tables import read_table
 from lastro.warehouse import Warehouse
 
@@ -27,6 +27,7 @@ LAST_SNAPSHOT = date(2024, 5, 8)
 
 SNAPSHOTS = replace(REPLIES, name="registry_snapshots", partition_by=("as_of_date",))
 BACKFILL_LOAD = Target(BACKFILLED.name, "snapshot")
+BACKFILLED_REPLIES = TableSpec("registry_backfill_replies", {"response_id": "bigint"})
 
 
 def land_snapshots(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -38,29 +39,35 @@ def land_snapshots(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
 def backfill(snapshots: DataFrame, warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Load the landed snapshots of a range of days, keeping each record once with its earliest snapshot.
 
-    A day is logged once its records are stored, and logged days are not read again; a day with only failed
-    replies stays open for a new fetch. Ranges may be loaded in any order, as an earlier sighting of a stored
-    record takes its place.
+    Only days with a reply that no earlier run finished are read, so a day whose reply failed or was capped is taken
+    up again when another lands. Ranges may be loaded in any order, as an earlier sighting of a stored record takes
+    its place.
     """
+    finished = warehouse.table(BACKFILLED_REPLIES)
     pending = snapshots.where(F.col("as_of_date").between(day_literal(first_day), day_literal(last_day)))
-    if warehouse.log.exists():
-        # At most one entry per calendar day. As literals they keep the scan out of finished days' folders.
-        finished = logged_days(warehouse.log.read(), BACKFILL_LOAD).distinct().collect()
-        pending = pending.where(~F.col("as_of_date").isin([row.load_date for row in finished]))
+    unread = pending.select("response_id", "as_of_date")
+    if finished.exists():
+        unread = unread.join(finished.read(), "response_id", "left_anti")
+        # At most one row per calendar day. As literals they keep the scan of bodies out of other days' folders.
+        open_days = [day for (day,) in unread.select("as_of_date").distinct().collect()]
+        pending = pending.where(F.col("as_of_date").isin(open_days))
 
     target = warehouse.table(BACKFILLED)
-    records = feed_records(pending, REGISTRY).withColumnRenamed("as_of_date", "first_snapshot")
-    earliest = first_per_key(records, REGISTRY.business_columns, ["first_snapshot", DATE_COLUMN])
+    records, unusable = parse_replies(pending, REGISTRY, first_by="as_of_date")
     known = target.read().select("record_hash", F.col("first_snapshot").alias("known_since"))
     news = (
-        earliest.withColumn("record_hash", record_hash(REGISTRY.business_columns))
+        records.withColumns(
+            {"record_hash": record_hash(REGISTRY.business_columns), "first_snapshot": F.col("as_of_date")}
+        )
         .join(known, "record_hash", "left")
         .where("known_since IS NULL OR first_snapshot < known_since")
     )
     _, answered = run_together(
-        warehouse.spark, partial(target.upsert, news), partial(set_aside_unusable, pending, warehouse)
+        warehouse.spark, partial(target.upsert, news), partial(set_aside_unusable, pending, unusable, warehouse)
     )
-    warehouse.log.record_days(BACKFILL_LOAD, answered.select(F.col("as_of_date").alias("load_date")).distinct())
+    loaded_days = answered.select(F.col("as_of_date").alias("load_date"))
+    warehouse.log.record_days(BACKFILL_LOAD, loaded_days.subtract(logged_days(warehouse.log.read(), BACKFILL_LOAD)))
+    finished.append(unread)
 
 
 def backfill_registry(spark: SparkSession, data_dir: str) -> DataFrame:

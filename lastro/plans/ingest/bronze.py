@@ -60,7 +60,7 @@ def collect_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
 def scan_feeds(source: ODataSource, warehouse: Warehouse) -> DataFrame:
     """List the institution behind each of a source's records, setting failed and capped requests aside."""
     replies = source.replies(warehouse.spark)
-    warehouse.set_aside(REJECTED_REQUESTS, incomplete_replies(replies))
+    warehouse.set_aside(REJECTED_REQUESTS, incomplete_replies(replies), replies)
     return institutions_within_cap(replies)
 
 

@@ -18,9 +18,11 @@ from lastro.plans.addresses.dimension import load_addresses
 from lastro.plans.companies.dimension import load_companies
 from lastro.plans.star.conglomerates import load_conglomerates
 from lastro.plans.star.fact import key_metrics, load_facts
+from lastro.plans.star.profiles import load_company_groups
+from lastro.plans.statements.cleaning import current_statements
 from lastro.runtime import materialize, run_together
 from lastro.schemas.spec import TableSpec
-from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, FACTS, STAR_TABLES
+from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_GROUPS, COMPANY_HISTORY, FACTS, STAR_TABLES
 from lastro.sinks.load_log import COMPANY_LOAD, CONGLOMERATE_LOAD, FACT_LOAD, HEAD_OFFICE_LOAD, Target
 from lastro.sources.database import Database
 from lastro.sources.tables import read_head_offices, read_registry, read_statements, read_table
@@ -42,7 +44,13 @@ def dimension_loads(data_dir: str, warehouse: Warehouse) -> dict[Target, Callabl
 def load_star(data_dir: str, warehouse: Warehouse) -> DataFrame:
     """Bring a warehouse's dimensions and then its facts up to date in place, and return the facts written."""
     run_together(warehouse.spark, *dimension_loads(data_dir, warehouse).values())
-    return load_facts(read_statements(warehouse.spark, data_dir), warehouse)
+    return load_facts(current_statements(warehouse.spark, data_dir), warehouse)
+
+
+def refresh_company_groups(data_dir: str, warehouse: Warehouse) -> None:
+    """Bring the table of groups and their leaders, which lies beside the star, up to date."""
+    spark = warehouse.spark
+    load_company_groups(current_statements(spark, data_dir), read_registry(spark, data_dir), warehouse)
 
 
 def star_metrics(warehouse: Warehouse) -> DataFrame:
@@ -62,9 +70,11 @@ def build_star(data_dir: str, warehouse: Warehouse, name: str) -> DataFrame:
     """
     build = _build_warehouse(warehouse, name)
     unfinished = [load for target, load in dimension_loads(data_dir, build).items() if build.log.mark(target) is None]
+    if not build.table(COMPANY_GROUPS).exists():
+        unfinished.append(partial(refresh_company_groups, data_dir, build))
     run_together(build.spark, *unfinished)
     if build.log.mark(FACT_LOAD) is None:
-        load_facts(read_statements(build.spark, data_dir), build)
+        load_facts(current_statements(build.spark, data_dir), build)
     metrics = materialize(star_metrics(build))
     require_sound(metrics, f"Build {name}")
     warehouse.table(PUBLISHED).replace(build.spark.range(1, numPartitions=1).select(F.lit(name).alias("build")))
@@ -78,10 +88,15 @@ def current_star(warehouse: Warehouse) -> Warehouse:
 
 
 def copy_star(star: Warehouse, database: Database) -> None:
-    """Replace the star's four tables in a relational database, dimensions first, for tools that read from there."""
-    tables = {spec.name: read_table(star.spark, star.root, spec) for spec in STAR_TABLES}  # All four, or nothing.
-    for name, rows in tables.items():
-        database.overwrite(rows, name)
+    """Replace the star's four tables in a relational database, for tools that read from there.
+
+    It is one transaction, and the facts go first and come last, so foreign keys in the database hold throughout.
+    """
+    with database.transaction(star.spark) as changes:
+        for spec in reversed(STAR_TABLES):
+            changes.delete(spec.name)
+        for spec in STAR_TABLES:
+            changes.insert(read_table(star.spark, star.root, spec), spec.name)
 
 
 def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:

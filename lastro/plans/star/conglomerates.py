@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.tax_ids import head_office_tax_id, tax_root
+from lastro.functions.tax_ids import head_office_tax_id
 from lastro.functions.text import is_filled, trimmed
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import greatest_per_key, unseen_rows
@@ -23,23 +23,18 @@ MEMBERSHIP = ["institution_cnpj", "institution_name", "name"]
 
 def memberships(statements: DataFrame) -> DataFrame:
     """Each distinct tax ID, institution name and group name that a statement of any period shows."""
-    members = statements.where(is_filled("conglomerado")).select(
-        tax_root("codigo").alias("root"),
-        F.col("instituicao").alias("institution_name"),
-        F.col("conglomerado").alias("name"),
-    )
-    distinct = members.where("root IS NOT NULL").distinct()
-    return distinct.withColumn("institution_cnpj", head_office_tax_id("root")).select(MEMBERSHIP)
+    return _identified(_sightings(statements))
 
 
 def load_conglomerates(statements: DataFrame, warehouse: Warehouse) -> None:
     """Add the memberships that the dimension lacks, continuing its ids, then log the latest period."""
     table = warehouse.table(CONGLOMERATES)
-    added, last_id = memberships(statements), 0
+    sightings = materialize(_sightings(statements))
+    added, last_id = _identified(sightings), 0
     if table.exists():
         added, last_id = unseen_rows(added, table.read(), MEMBERSHIP), highest_id(table.read())
     table.append(number_rows(added, MEMBERSHIP, "id", after=last_id).withColumn("conglomerate_cnpj", F.lit(None)))
-    warehouse.log.record(CONGLOMERATE_LOAD, latest_day(with_root_and_period(statements), "period"))
+    warehouse.log.record(CONGLOMERATE_LOAD, latest_day(sightings, "period"))
 
 
 def leaders(statements: DataFrame, registry: DataFrame) -> DataFrame:
@@ -87,3 +82,16 @@ def conglomerate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     led = salted_join(members, leaders(statements, read_registry(spark, data_dir)), ["conglomerate"], "left")
     is_leader = F.col("institution_cnpj").eqNullSafe(F.col("conglomerate_cnpj"))
     return led.drop("conglomerate").withColumn("is_conglomerate_leader", is_leader)
+
+
+def _sightings(statements: DataFrame) -> DataFrame:
+    """Each membership with its latest period. All statements outside any group share one row without a root."""
+    columns = {"root": "root", "instituicao": "institution_name", "conglomerado": "name"}
+    if_member = (F.when(is_filled("conglomerado"), F.col(column)).alias(name) for column, name in columns.items())
+    return with_root_and_period(statements).groupBy(*if_member).agg(F.max("period").alias("period"))
+
+
+def _identified(sightings: DataFrame) -> DataFrame:
+    return sightings.where("root IS NOT NULL").withColumn(
+        "institution_cnpj", head_office_tax_id("root")
+    ).select(MEMBERSHIP)

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.tax_ids import head_office_tax_id
-from lastro.operators.combine import null_safe_join, union_all
-from lastro.operators.history import START
+from lastro.operators.combine import null_safe_join
+from lastro.operators.history import END, START
+from lastro.operators.numbering import number_rows
 from lastro.operators.quality import foreign_key_metrics, require_sound
 from lastro.operators.temporal import valid_on
 from lastro.plans.companies.timelines import companies_by_root, head_offices_by_root
 from lastro.plans.statements.cleaning import one_per_period
+from lastro.runtime import materialize
 from lastro.schemas.star import CONGLOMERATES, FACT_LINES, FACTS, FOREIGN_KEYS
 from lastro.schemas.statements import LINES
+from lastro.sinks.id_series import IdSeries
 from lastro.sinks.load_log import FACT_LOAD, latest_day
 from lastro.warehouse import Warehouse
 
+FACT_KEY = ["cnpj", "date"]
+
 
 def unlinked_facts(statements: DataFrame) -> DataFrame:
     """One row per `root` and `date` with the fact's measures and the names that its group is found by."""
@@ -29,7 +34,7 @@ def unlinked_facts(statements: DataFrame) -> DataFrame:
 def link_facts(statements: DataFrame, addresses: DataFrame, companies: DataFrame, groups: DataFrame) -> DataFrame:
     """Facts with the ids of the dimension rows valid on their date; null where there is none yet.
 
-    A fact's own id spells its root, year and month, so it needs no sort and survives a reload of its period.
+    A fact's own id spells its root, year and month, so the first and largest load needs no sort.
     """
     versions = {"address": head_offices_by_root(addresses, "id"), "company": companies_by_root(companies, "id")}
     dated = valid_on(unlinked_facts(statements), "root", "date", versions).withColumns(
@@ -48,19 +53,54 @@ def link_facts(statements: DataFrame, addresses: DataFrame, companies: DataFrame
 
 def key_metrics(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Null and orphaned values of the three foreign keys, against the warehouse's stored dimensions."""
-    return union_all(
-        foreign_key_metrics(facts, column, warehouse.table(spec).read()) for column, spec in FOREIGN_KEYS.items()
-    )
+    return foreign_key_metrics(facts, {column: warehouse.table(spec).read() for column, spec in FOREIGN_KEYS.items()})
 
 
-def load_facts(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_facts(statements: DataFrame, warehouse: Warehouse, keep_others: bool = False) -> DataFrame:
     """Link the statements to the stored dimensions and store them in place of their periods' earlier facts.
 
-    The foreign keys are checked before the facts become visible, and the latest period is logged after.
+    With `keep_others`, the facts of other institutions in those periods stay. A fact that is stored already keeps its
+    id, and a later load numbers new ones above all earlier ids. The foreign keys are checked before the facts become
+    visible, and the latest period is logged after. Returns all facts of the periods written.
     """
+    table = warehouse.table(FACTS)
     dimensions = warehouse.addresses.read(), warehouse.companies.read(), warehouse.table(CONGLOMERATES).read()
-    stored = warehouse.table(FACTS).upsert(
-        link_facts(statements, *dimensions), lambda facts: require_sound(key_metrics(facts, warehouse), FACTS.name)
-    )
+    facts = link_facts(statements, *dimensions)
+    if table.exists():
+        facts = materialize(facts.drop("id"))
+        earlier = _in_periods_of(facts, table.read())
+        added = number_rows(facts.join(earlier, FACT_KEY, "left_anti"), FACT_KEY, "id", IdSeries(table).last_issued())
+        others = earlier.join(facts, FACT_KEY, "left_anti").where(F.lit(keep_others))
+        facts = facts.join(earlier.select("id", *FACT_KEY), FACT_KEY).unionByName(added).unionByName(others)
+    stored = _store(facts, warehouse)
     warehouse.log.record(FACT_LOAD, latest_day(stored, "date"))
     return stored
+
+
+def relink_companies(warehouse: Warehouse) -> None:
+    """Point each stored fact at the company version that is now valid on its date. Nothing else about it changes.
+
+    All facts are compared, by their keys alone, and only periods with a change are rewritten.
+    """
+    facts = warehouse.table(FACTS).read()
+    versions = {"company": warehouse.companies.read().select("cnpj", START, END, "id")}
+    linked = valid_on(facts.select(*FACT_KEY, "company_id"), "cnpj", "date", versions)
+    moved = materialize(
+        linked.where("NOT company_id <=> company.id").select(*FACT_KEY, "company", F.lit(True).alias("moved"))
+    )
+    if moved.isEmpty():
+        return
+    links = {"company_id": F.col("company.id"), "company_from": F.col("company")[START]}
+    revised = {column: F.when(F.col("moved"), link).otherwise(F.col(column)) for column, link in links.items()}
+    _store(_in_periods_of(moved, facts).join(moved, FACT_KEY, "left").withColumns(revised), warehouse)
+
+
+def _in_periods_of(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """There is at most one period per calendar month. As literals they keep the scan out of the others' folders."""
+    return facts.where(F.col("date").isin([period for (period,) in rows.select("date").distinct().collect()]))
+
+
+def _store(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(FACTS).upsert(
+        facts, lambda written: require_sound(key_metrics(written, warehouse), FACTS.name)
+    )

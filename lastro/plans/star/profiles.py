@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions.tax_ids import head_office_tax_id
 from lastro.functions.text import trimmed
 from lastro.operators.combine import salted_join
 from lastro.operators.dedup import greatest_per_key
@@ -15,8 +16,11 @@ from lastro.plans.companies.timelines import companies_by_root, head_offices_by_
 from lastro.plans.star.conglomerates import leaders
 from lastro.plans.statements.cleaning import one_per_period
 from lastro.runtime import materialize
-from lastro.schemas.star import COMPANY_HISTORY
+from lastro.schemas.star import COMPANY_GROUPS, COMPANY_HISTORY
 from lastro.sources.tables import read_head_offices, read_registry, read_statements
+from lastro.warehouse import Warehouse
+
+LEADS = "cnpj <=> conglomerate_cnpj AS is_conglomerate_leader"
 
 
 def latest_standing(statements: DataFrame, registry: DataFrame) -> DataFrame:
@@ -32,6 +36,12 @@ def latest_standing(statements: DataFrame, registry: DataFrame) -> DataFrame:
     return salted_join(materialize(latest), groups, ["conglomerate"], "left")
 
 
+def load_company_groups(statements: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store each reporting company's latest standing and whether it leads its group. It joins the star by `cnpj`."""
+    standing = latest_standing(statements, registry).withColumn("cnpj", head_office_tax_id("root"))
+    return warehouse.table(COMPANY_GROUPS).replace(standing.selectExpr("*", LEADS))
+
+
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered company as it stands now: who it is, where it sits, how it reports and whether it leads."""
     registry = read_registry(spark, data_dir)
@@ -41,5 +51,4 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(head_offices_by_root(addresses, "city", "state").drop(START, END), "root", "left")
         .join(latest_standing(read_statements(spark, data_dir), registry), "root", "left")
     )
-    is_leader = F.col("cnpj").eqNullSafe(F.col("conglomerate_cnpj"))
-    return profiles.drop("root", START, END).withColumn("is_conglomerate_leader", is_leader)
+    return profiles.drop("root", START, END).selectExpr("*", LEADS)

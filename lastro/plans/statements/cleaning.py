@@ -15,8 +15,8 @@ from lastro.operators.quality import Screened, screen
 from lastro.runtime import run_together
 from lastro.schemas.rejects import REJECTED_STATEMENTS
 from lastro.schemas.spec import TableSpec, text_columns
-from lastro.schemas.statements import AMOUNT, MEASURES, NET_INCOME, REVENUE_COLUMNS, STATEMENTS
-from lastro.sources.tables import read_statements
+from lastro.schemas.statements import AMOUNT, MEASURES, NET_INCOME, REPORTS, REVENUE_COLUMNS, STATEMENTS
+from lastro.sources.tables import in_folder, in_warehouse, read_statements, read_table
 from lastro.warehouse import Warehouse
 
 CLEAN_STATEMENTS = TableSpec(
@@ -51,6 +51,16 @@ def screen_statements(statements: DataFrame) -> Screened:
     )
 
 
+def current_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that count: where a loaded report has a root and period, the statement table's rows give way."""
+    if not (in_warehouse(spark, data_dir, REPORTS) and in_folder(spark, data_dir, STATEMENTS)):
+        return read_statements(spark, data_dir)
+    reported = with_root_and_period(read_table(spark, data_dir, REPORTS).where("line_no IS NOT NULL"))
+    given = screen_statements(read_table(spark, data_dir, STATEMENTS)).accepted
+    standing = given.join(reported.select("root", "period").distinct(), ["root", "period"], "left_anti")
+    return STATEMENTS.conform(standing).union(STATEMENTS.conform(reported))
+
+
 def one_per_period(statements: DataFrame, *aggregates: Column, through: str = MEASURES[-1]) -> DataFrame:
     """One statement per root and period, with its columns up to `through` and any aggregates of the rows behind it.
 
@@ -75,8 +85,8 @@ def load_clean_statements(statements: DataFrame, warehouse: Warehouse) -> DataFr
     )
     stored, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.table(CLEAN_STATEMENTS).upsert(cleaned),
-        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected),
+        lambda: warehouse.table(CLEAN_STATEMENTS).reload(cleaned, with_root_and_period(statements)),
+        lambda: warehouse.set_aside(REJECTED_STATEMENTS, screen_statements(statements).rejected, statements),
     )
     return stored
 

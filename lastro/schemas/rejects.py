@@ -9,7 +9,8 @@ from collections.abc import Mapping
 
 from lastro.schemas.feeds import BRANCHES, DATE_COLUMN, HEAD_OFFICE_COLUMNS, REGISTRY, REPLIES
 from lastro.schemas.spec import TableSpec, text_columns
-from lastro.schemas.statements import STATEMENTS
+from lastro.schemas.star import ADDRESS_HISTORY
+from lastro.schemas.statements import REPORT_KEY, REPORTS, STATEMENTS
 
 
 def _with_reason(name: str, types: Mapping[str, str], *key: str) -> TableSpec:
@@ -28,6 +29,8 @@ REJECTED_BRANCHES = _with_reason("branches", BRANCHES.table.types, DATE_COLUMN)
 REJECTED_REGISTRY = _with_reason("registry", REGISTRY.table.types, DATE_COLUMN)
 REJECTED_RECORDS = _with_reason("snapshot_records", {"response_id": "bigint", **REGISTRY.table.types}, "response_id")
 REJECTED_STATEMENTS = _with_reason("statements", STATEMENTS.types, DATE_COLUMN)
+REJECTED_REPORT_LINES = _with_reason("report_lines", REPORTS.types, *REPORT_KEY)
+REJECTED_VERSIONS = _with_reason("inherited_addresses", ADDRESS_HISTORY.table.types)
 REJECTED_ARCHIVES = _with_reason("archives", {"archive_id": "bigint", "folder": "string", "file_name": "string"})
 
 REJECT_TABLES = (
@@ -38,5 +41,7 @@ REJECT_TABLES = (
     REJECTED_REGISTRY,
     REJECTED_RECORDS,
     REJECTED_STATEMENTS,
+    REJECTED_REPORT_LINES,
+    REJECTED_VERSIONS,
     REJECTED_ARCHIVES,
 )

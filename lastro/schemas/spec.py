@@ -20,6 +20,7 @@ class TableSpec:
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @classmethod

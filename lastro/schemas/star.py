@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.statements import AMOUNT
@@ -29,6 +29,12 @@ class HistorySpec:
         types = {column: self.table.types[column] for column in (*self.key, *self.attributes)}
         return TableSpec(f"{self.table.name}_observations", types | {"day": "date", "precedence": self.precedence_type})
 
+    @property
+    def stored_observations(self) -> TableSpec:
+        """By year and, inside a year's files, by day, so that a merge skips all that is older than its batch."""
+        rows = self.observations
+        return replace(rows, types={**rows.types, "year": "int"}, partition_by=("year",), sort_by=("day",))
+
 
 ADDRESS_HISTORY = HistorySpec(
     TableSpec(
@@ -120,4 +126,12 @@ FOREIGN_KEYS = {
 
 STAR_TABLES = (*FOREIGN_KEYS.values(), FACTS)
 
+# Beside the star: how each company last reported, and whether it leads its group.
+COMPANY_GROUPS = TableSpec(
+    "company_groups",
+    {"cnpj": "string", "last_period": "date"}
+    | text_columns(("consolidation_type", "conglomerate", "conglomerate_cnpj"))
+    | {"is_conglomerate_leader": "boolean"},
+)
+
 LOAD_LOG = TableSpec("dw_load_control", {"load_date": "date", "table_name": "string", "data_type": "string"})

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import day_literal
 from lastro.operators.combine import null_safe_join
-from lastro.operators.history import START, build_versions, daily_states, merge_versions
-from lastro.operators.numbering import highest_id, number_rows
-from lastro.operators.quality import interval_metrics, require_sound
+from lastro.operators.history import START, build_versions, close_intervals, daily_states, merge_versions
+from lastro.operators.numbering import number_rows
+from lastro.operators.quality import id_metrics, interval_metrics, require_sound
 from lastro.runtime import materialize, run_together
 from lastro.schemas.star import HistorySpec
+from lastro.sinks.id_series import IdSeries
 from lastro.sinks.table import Table
 
 
@@ -25,7 +26,8 @@ class Dimension:
     def __init__(self, spark: SparkSession, root: str, spec: HistorySpec):
         self.spec = spec
         self.versions = Table(spark, root, spec.table)
-        self.observations = Table(spark, root, spec.observations)
+        self.observations = Table(spark, root, spec.stored_observations)
+        self.ids = IdSeries(self.versions)
 
     def read(self) -> DataFrame:
         """All versions as of now."""
@@ -38,7 +40,7 @@ class Dimension:
         keeps its id for as long as it keeps its start, and new ids continue the series. Merging a batch
         again changes nothing, so a stopped load is simply run again.
         """
-        batch = self.observations.append(daily_states(observations, self.spec))
+        batch = self.observations.append(daily_states(observations, self.spec).withColumn("year", F.year("day")))
         if self.versions.exists():
             self._revise(batch)
         else:
@@ -47,23 +49,33 @@ class Dimension:
             self.versions.replace(self._with_ids(build_versions(in_order, self.spec), after=0), self._check)
         return batch
 
+    def inherit(self, versions: DataFrame, last_id: int) -> None:
+        """Start from versions that were made elsewhere, one per key and start, and end each where the next begins.
+
+        They keep their ids, and no id up to `last_id` will be given out.
+        """
+        closed = materialize(close_intervals(versions.withColumnRenamed(START, "day"), self.spec.key))
+        require_sound(id_metrics(closed), self.spec.table.name)
+        self.ids.retire_through(last_id)
+        self.versions.replace(closed, self._check)
+
     def _revise(self, batch: DataFrame) -> None:
         revised, last_id = run_together(
             batch.sparkSession,
             lambda: materialize(self._revised_histories(batch)),
-            lambda: highest_id(self.versions.read_with_hidden()),
+            self.ids.last_issued,
         )
         if not revised.isEmpty():
             added = self._with_ids(revised.where("id IS NULL"), after=last_id)
             self.versions.upsert(revised.where("id IS NOT NULL").unionByName(added), self._check)
 
     def _revised_histories(self, batch: DataFrame) -> DataFrame:
-        """Rebuild the batch's keys from its first day on. Older observations are skipped by the scan."""
-        first_day = batch.agg(F.min("day")).first()[0]
-        recent = self.observations.read().where(F.col("day") >= day_literal(first_day))
-        keys = batch.select(*self.spec.key).distinct()
-        stored, states = (null_safe_join(rows, keys, self.spec.key, "left_semi") for rows in (self.read(), recent))
-        return merge_versions(stored, states, self.spec)
+        """Rebuild each of the batch's keys from its own first day on. The scan skips what is older than all of them."""
+        first_day = day_literal(batch.agg(F.min("day")).first()[0])
+        recent = self.observations.read().where((F.col("year") >= F.year(first_day)) & (F.col("day") >= first_day))
+        keys = batch.groupBy(*self.spec.key).agg(F.min("day").alias("_since"))
+        states = null_safe_join(recent, keys, self.spec.key).where("day >= _since")
+        return merge_versions(null_safe_join(self.read(), keys, self.spec.key, "left_semi"), states, self.spec)
 
     def _with_ids(self, versions: DataFrame, after: int) -> DataFrame:
         return number_rows(versions, [*self.spec.key, START], "id", after)

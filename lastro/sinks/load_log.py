@@ -26,6 +26,8 @@ class Target(NamedTuple):
 HEAD_OFFICE_LOAD = Target(ADDRESS_HISTORY.table.name, "sede")
 BRANCH_LOAD = Target(ADDRESS_HISTORY.table.name, "agencia")
 COMPANY_LOAD = Target(COMPANY_HISTORY.table.name, "cadastro")
+# Merged snapshots have a mark of their own, as they say nothing about how much of staging is loaded.
+SNAPSHOT_MERGE = Target(COMPANY_HISTORY.table.name, "snapshot")
 CONGLOMERATE_LOAD = Target(CONGLOMERATES.name, "trimestral")
 FACT_LOAD = Target(FACTS.name, "trimestral")
 
@@ -46,6 +48,11 @@ def mark_of(log: DataFrame, target: Target) -> date | None:
     return latest_day(logged_days(log, target), "load_date")
 
 
+def log_entry(spark: SparkSession, target: Target, day: date) -> DataFrame:
+    """The row that says that the target is loaded through the day."""
+    return spark.range(1, numPartitions=1).select(day_literal(day), *map(F.lit, target)).toDF(*LOAD_LOG.columns)
+
+
 class LoadLog(Table):
     """The stored load log. Jobs write to it last, so a logged day is always a finished one."""
 
@@ -62,7 +69,7 @@ class LoadLog(Table):
     def record(self, target: Target, day: date | None) -> None:
         """Log that the target is loaded through the day. An empty load (None) or a replay logs nothing."""
         if day is not None and self.mark(target, not_after=day) != day:
-            self.record_days(target, self.spark.range(1, numPartitions=1).select(day_literal(day).alias("load_date")))
+            self.append(log_entry(self.spark, target, day))
             logger.info("%s (%s) is loaded through %s", *target, day)
 
     def record_days(self, target: Target, days: DataFrame) -> None:

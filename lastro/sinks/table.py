@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lastro import filesystem
 from lastro.operators.combine import null_safe_join
-from lastro.runtime import batched_listing, task_count
+from lastro.runtime import batched_listing, materialize
 from lastro.schemas.spec import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -55,6 +55,7 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.root = root
         self.path = f"{root}/{spec.name}"
         self._options = CSV_OPTIONS if spec.file_format == "csv" else {}
 
@@ -83,10 +84,14 @@ class Table:
         return self._write(rows, APPEND, check)
 
     def append_once(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's batch unless it was added before, as it is when a stopped stream replays it."""
+        """Add a stream's batch unless it was added before, as it is when a stopped stream replays it.
+
+        If the batch's own folder has since been compacted and expired, the rows returned are all that were compacted.
+        """
         label = f"batch-{batch_id}"
-        earlier = self._marked(label).keys() & self._marked(APPEND).keys()
-        return self._rows(earlier) if earlier else self._write(rows, APPEND, None, label)
+        labelled = self._marked(label).keys()
+        earlier = labelled and labelled & self._marked(APPEND, REPLACE).keys()
+        return self._rows([min(earlier)]) if earlier else self._write(rows, APPEND, None, label)
 
     def upsert(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Put the rows in the place of all stored rows that have one of their keys."""
@@ -94,14 +99,33 @@ class Table:
             raise ValueError(f"{self.spec.name} declares no key to upsert by.")
         return self._write(rows, UPSERT, check)
 
+    def reload(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Upsert rows that were made from `source`, and empty those of its keys for which there are no rows now.
+
+        Emptying a key takes a rewrite of the table, so that is done only if one of them has stored rows.
+        """
+        existed, key = self.exists(), self.spec.key
+        written = self.upsert(rows)
+        if existed:
+            rowless = source.select(*key).distinct().subtract(written.select(*key).distinct())
+            emptied = materialize(self.read().select(*key).distinct().intersect(rowless))
+            if not emptied.isEmpty():
+                self.replace(null_safe_join(self.read(), emptied, key, "left_anti"))
+        return written
+
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Make the rows, which may be computed from this table, its whole contents."""
         return self._write(rows, REPLACE, check)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, so that readers no longer have to put several together."""
-        if len(self._live_commits()) > 1:
-            self.replace(self.read())
+        """Rewrite the table as one commit, so that readers no longer have to put several together.
+
+        The commit takes over the label of a stream's last batch, the only one that can still be replayed.
+        """
+        live = self._live_commits()
+        if len(live) > 1:
+            labels = [label for number, label in self._marked("batch-*").items() if number in live]
+            self._write(self.read(), REPLACE, None, *labels[-1:])
 
     def folders(self) -> list[str]:
         """The folders that readers use, oldest first."""
@@ -126,9 +150,9 @@ class Table:
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         """Give each task few partition folders to write, while a huge folder is shared by many tasks."""
-        if not self.spec.partition_by:
-            return rows
-        return rows.repartitionByRange(task_count(self.spark), *self.spec.partition_by, F.xxhash64(*self.spec.columns))
+        if self.spec.partition_by:
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+        return rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by) if self.spec.sort_by else rows
 
     def _rows(self, commits: Iterable[int]) -> DataFrame:
         return self._scan(commits).selectExpr(*self.spec.columns)

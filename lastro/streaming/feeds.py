@@ -10,7 +10,7 @@ from lastro.functions.dates import day_literal, week_start
 from lastro.functions.text import is_filled
 from lastro.operators.combine import tagged_union
 from lastro.operators.dedup import greatest_per_key
-from lastro.plans.addresses.dimension import head_office_observations
+from lastro.plans.addresses.dimension import head_office_observations, merge_addresses
 from lastro.plans.companies.registry import ENTITY_CODE, dated_entities
 from lastro.plans.ingest.feeds import ingest_feeds
 from lastro.schemas.feeds import FEEDS, REGISTRY, REPLIES
@@ -42,7 +42,12 @@ WEEKLY_VOLUME = TableSpec(
     key=WEEK,
 )
 # Each batch's figures per week and institution, from which a week's distinct institutions are counted exactly.
-WEEKLY_PARTS = TableSpec("weekly_feed_volume_parts", {"cnpj": "string", **WEEKLY_VOLUME.types_without("institutions")})
+WEEKLY_PARTS = TableSpec(
+    "weekly_feed_volume_parts", {
+        "cnpj": "string",
+        **WEEKLY_VOLUME.types_without("institutions"),
+    }, sort_by=("week_start",)
+)
 
 
 def start_feed_ingest(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -58,7 +63,7 @@ def start_address_history(head_offices: DataFrame, warehouse: Warehouse, every:
     """Merge a stream of head-office rows into the address dimension; late rows take their place in the past."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.addresses.merge(batch)
+        merge_addresses(batch, warehouse)
 
     return start_stream(head_office_observations(head_offices), warehouse, "address_history", apply_batch, every)
 

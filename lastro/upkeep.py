@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from lastro.plans.addresses.daily_run import HELD_DAYS
+from lastro.plans.ingest.backfill import BACKFILLED_REPLIES
 from lastro.plans.ingest.staging import HEAD_OFFICES, compact_branches
 from lastro.plans.star.build import current_star
+from lastro.plans.star.updates import MERGED_REPORTS
 from lastro.plans.statements.cleaning import CLEAN_STATEMENTS
 from lastro.schemas.feeds import BACKFILLED, BRANCHES, HEAD_OFFICE_FEEDS, REGISTRY
 from lastro.schemas.rejects import REJECT_TABLES
-from lastro.schemas.star import LOAD_LOG, STAR_TABLES
+from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_GROUPS, COMPANY_HISTORY, LOAD_LOG, STAR_TABLES
 from lastro.schemas.statements import REPORTS
-from lastro.streaming.feeds import REGISTRY_STATE, WEEKLY_VOLUME
-from lastro.streaming.files import PERIOD_TOTALS, REPORT_TOTALS, WAITING_FILES
+from lastro.sinks.id_series import IdSeries
+from lastro.streaming.feeds import REGISTRY_STATE, WEEKLY_PARTS, WEEKLY_VOLUME
+from lastro.streaming.files import DELIVERED, PASSAGES, PERIOD_TOTALS, REPORT_TOTALS, WAITING_FILES
 from lastro.warehouse import Warehouse
 
-# Tables that are read whole. Bronze and the observations are read by day, so their daily commits do no harm.
+# Every table that loads or batches keep adding to, except the raw replies, which are never rewritten.
 REWRITTEN = (
     *(feed.table for feed in (*HEAD_OFFICE_FEEDS, REGISTRY)),
-    *(BACKFILLED, HEAD_OFFICES, REPORTS, CLEAN_STATEMENTS, LOAD_LOG),
-    *(REGISTRY_STATE, WEEKLY_VOLUME, REPORT_TOTALS, PERIOD_TOTALS, WAITING_FILES),
-    *STAR_TABLES,
+    *(BACKFILLED, HEAD_OFFICES, REPORTS, CLEAN_STATEMENTS),
+    *(LOAD_LOG, HELD_DAYS, BACKFILLED_REPLIES, MERGED_REPORTS),
+    *(REGISTRY_STATE, WEEKLY_VOLUME, WEEKLY_PARTS, REPORT_TOTALS, PERIOD_TOTALS, WAITING_FILES, PASSAGES, DELIVERED),
+    *(*STAR_TABLES, COMPANY_GROUPS, ADDRESS_HISTORY.stored_observations, COMPANY_HISTORY.stored_observations),
     *REJECT_TABLES,
 )
 
@@ -28,11 +33,12 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
 
     Returns the folders of these tables that no new reader will open. No load or stream may run at the same time.
     """
-    places = {place.root: place for place in (warehouse, current_star(warehouse))}
-    tables = [place.table(spec) for place in places.values() for spec in REWRITTEN]
+    places = {place.root: place for place in (warehouse, current_star(warehouse))}.values()
+    tables = [place.table(spec) for place in places for spec in REWRITTEN]
     for table in tables:
         table.compact()
     branches = warehouse.table(BRANCHES.table)
     if branches.exists():
         compact_branches(warehouse)
-    return [folder for table in (*tables, branches) for folder in table.superseded()]
+    noted_ids = [IdSeries(place.table(spec)).noted for place in places for spec in STAR_TABLES]
+    return [folder for table in (*tables, *noted_ids, branches) for folder in table.superseded()]

@@ -42,10 +42,9 @@ class Warehouse:
         )
         return self
 
-    def set_aside(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Keep rows that a load could not use, in place of those that an earlier run set aside from that input."""
-        table = self.table(spec)
-        return table.upsert(rows) if spec.key else table.replace(rows)
+    def set_aside(self, spec: TableSpec, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Keep the rows of `source` that a load could not use, in place of what an earlier run set aside from it."""
+        return self.table(spec).reload(rows, source)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the named stream keeps its progress: beside the tables that it writes."""

@@ -48,5 +48,5 @@ def test_broken_intervals_are_found(spark, intervals, broken):
 
 def test_a_null_foreign_key_is_no_orphan(spark):
     facts = table(spark, "link bigint", [(1,), (7,), (7,), (None,)])
-    metrics = foreign_key_metrics(facts, "link", table(spark, "id bigint", [(1,), (1,)]))
+    metrics = foreign_key_metrics(facts, {"link": table(spark, "id bigint", [(1,), (1,)])})
     assert dict(rows_of(metrics)) == {"null_link": 1, "orphan_link": 2}

@@ -15,7 +15,7 @@ from lastro.schemas.feeds import BANKS, BRANCHES, HEAD_OFFICE_FEEDS, REPLIES
 from lastro.schemas.rejects import REJECTED_HEAD_OFFICES
 from lastro.schemas.star import ADDRESS_HISTORY, LOAD_LOG
 from lastro.sinks.load_log import BRANCH_LOAD, HEAD_OFFICE_LOAD
-from lastro.sources.tables import read_head_offices
+from lastro.sources.tables import read_head_offices, read_table
 from lastro.warehouse import Warehouse
 from tests.support.builders import frame, head_offices, office, reply
 from tests.support.compare import plan_of, rows_of
@@ -95,3 +95,23 @@ def test_the_mark_reaches_the_scans_and_a_history_takes_two_shuffles(spark, data
     assert plan.count("GreaterThanOrEqual(data,2023-06-30") == len(HEAD_OFFICE_FEEDS)
     assert plan.count("Exchange") == 2
     assert "telefone" not in plan
+
+
+def test_held_rows_from_before_the_mark_are_loaded_on_the_next_complete_day(spark, warehouse):
+    load_addresses(head_offices(spark, office("2", "2024-06-05")), warehouse)
+    replies = frame(spark, REPLIES, [*collection(3, 30, complete=False), *collection(6, 30)])
+    for day in (3, 6):
+        run_days(replies, warehouse, date(2024, 6, day), date(2024, 6, day))
+    assert versions(warehouse) == [(1, "2", 1, 5, None), (2, "1", 30, 3, None)]
+
+
+def test_running_day_by_day_equals_running_the_range(spark, data_root, tmp_path):
+    sample, days = str(data_root / "sf0.01"), [date(2024, 6, day) for day in range(1, 7)]
+    replies = read_table(spark, sample, REPLIES)
+    stepwise, at_once = (Warehouse(spark, str(tmp_path / name)) for name in ("stepwise", "at once"))
+    for warehouse, ranges in [(stepwise, zip(days, days, strict=True)), (at_once, [(days[0], days[-1])])]:
+        warehouse.adopt(sample, *(feed.table for feed in HEAD_OFFICE_FEEDS))
+        warehouse.log.record(HEAD_OFFICE_LOAD, days[3])
+        for first, last in ranges:
+            run_days(replies, warehouse, first, last)
+    assert rows_of(stepwise.addresses.read().drop("id")) == rows_of(at_once.addresses.read().drop("id")) != []

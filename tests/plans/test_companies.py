@@ -1,9 +1,16 @@
-"""Merging late registry snapshots into the company history."""
+"""Merging late registry snapshots into the company history, and sampling the registry."""
 
-from lastro.plans.companies.dimension import load_companies, merge_snapshots
+import shutil
+import uuid
+
+import pyarrow.parquet as pq
+
+from lastro.plans.companies.dimension import load_companies, load_new_companies, merge_snapshots
+from lastro.plans.companies.registry import registry_sample
+from lastro.plans.ingest.database import embedded_database
 from lastro.schemas.feeds import REGISTRY, REPLIES
 from lastro.schemas.rejects import REJECTED_REGISTRY
-from tests.support.builders import entity, frame, reply
+from tests.support.builders import arrow_table, entity, frame, reply
 from tests.support.compare import rows_of
 
 
@@ -20,3 +27,31 @@ def test_snapshots_beat_staged_rows_of_their_day_and_a_replay_changes_nothing(sp
             (4, "A", 2, 8),
         ]
     assert rows_of(warehouse.table(REJECTED_REGISTRY).read(), "reason") == [("no tax root",), ("no valid date",)]
+
+
+def test_a_snapshot_merge_does_not_make_the_daily_load_skip_staged_rows(spark, warehouse):
+    staged = [entity("1", "2024-06-01", "OLD"), entity("1", "2024-06-02", "NEW")]
+    load_new_companies(frame(spark, REGISTRY.table, staged[:1]), warehouse)
+    merge_snapshots(
+        frame(spark, REPLIES, [reply(REGISTRY, "2024-06-05", [entity("2", "2024-06-05", "OTHER")])]), warehouse
+    )
+    load_new_companies(frame(spark, REGISTRY.table, staged), warehouse)
+    assert rows_of(warehouse.companies.read(), "id", "registration_name") == [(1, "OLD"), (2, "OTHER"), (3, "NEW")]
+
+
+def test_equally_named_files_draw_their_own_lots_wherever_the_table_lies(spark, tmp_path):
+    for number in range(300):
+        folder = tmp_path / "here" / f"{REGISTRY.name}.parquet" / f"part={number}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table(REGISTRY.table, [entity(str(number), None)] * 3), folder / "part-0.parquet")
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    here, there = (rows_of(registry_sample(spark, str(tmp_path / place)), "cnpj_raiz") for place in ("here", "there"))
+    assert here == there
+    assert 60 <= len(here) <= 120
+
+
+def test_each_copy_of_a_record_in_a_database_draws_its_own_lot(spark):
+    database = embedded_database(spark, f"sample_{uuid.uuid4().hex}")
+    writer = frame(spark, REGISTRY.table, [entity("1", "2024-01-01")] * 900).write
+    writer.option("createTableColumnTypes", "data VARCHAR(10)").jdbc(database.url, REGISTRY.name)
+    assert 60 <= registry_sample(spark, database.url).count() <= 120

@@ -119,3 +119,11 @@ def test_an_advanced_log_has_nothing_pending(spark, warehouse):
     backlogs = [rows_of(advance_marks(days, warehouse), "old_mark", "pending_rows", "new_mark") for _ in range(2)]
     assert backlogs == [[(None, 2, date(2024, 1, 2))], [(date(2024, 1, 2), 0, date(2024, 1, 2))]]
     assert warehouse.log.read().count() == 1
+
+
+def test_a_backfilled_day_is_taken_up_again_when_another_reply_lands(spark, warehouse):
+    for answer in (snapshot("2020-01-01", "a", row_cap=1), snapshot("2020-01-01", "a", "b")):
+        land_snapshots(frame(spark, REPLIES, [answer]), warehouse)
+        backfill(warehouse.table(SNAPSHOTS).read(), warehouse, date(2020, 1, 1), date(2020, 1, 1))
+    assert rows_of(warehouse.table(BACKFILLED).read(), "cnpj_raiz") == [("a",), ("b",)]
+    assert logged_days(warehouse.log.read(), BACKFILL_LOAD).count() == 1

@@ -1,5 +1,6 @@
 """Building, reloading and publishing the star."""
 
+import uuid
 from datetime import date
 from unittest.mock import patch
 
@@ -7,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.operators.quality import ConstraintViolation
+from lastro.plans.ingest.database import embedded_database
 from lastro.plans.star import fact
-from lastro.plans.star.build import build_star, current_star, load_star
+from lastro.plans.star.build import build_star, copy_star, current_star, load_star
 from lastro.plans.star.conglomerates import load_conglomerates
 from lastro.plans.star.fact import link_facts, load_facts
 from lastro.plans.star.reports import star_report
-from lastro.schemas.feeds import BANKS, REGISTRY
-from lastro.schemas.star import CONGLOMERATES, FACTS, STAR_TABLES
+from lastro.plans.star.updates import repair_star, run_quarter
+from lastro.plans.statements.cleaning import current_statements
+from lastro.schemas.feeds import BANKS, REGISTRY, REPLIES
+from lastro.schemas.rejects import REJECTED_REPORT_LINES
+from lastro.schemas.star import COMPANY_GROUPS, CONGLOMERATES, FACTS, FOREIGN_KEYS, STAR_TABLES
 from lastro.schemas.statements import STATEMENTS
-from tests.support.builders import entity, frame, office, statement, write_tables
+from tests.support.builders import entity, frame, office, reply, report_line, report_text, statement, write_tables
 from tests.support.compare import rows_of
 from tests.support.stops import stopped_before_commit
 
@@ -40,6 +45,7 @@ def test_a_stopped_build_is_not_published_and_resumes_without_rebuilding(data_di
     build_star(data_dir, warehouse, "monday")
     star = current_star(warehouse)
     assert [len(table.folders()) for table in (star.addresses.observations, *map(star.table, STAR_TABLES))] == [1] * 5
+    assert rows_of(star.table(COMPANY_GROUPS).read(), "conglomerate", "is_conglomerate_leader") == [("GRUPO", True)]
     assert rows_of(star_report(star, ["state", "registration_name"]), "date", "state", "registration_name") == [
         (date(2022, 12, 1), None, None),
         (date(2023, 3, 1), "SP", "BANCO A"),
@@ -68,3 +74,52 @@ def test_memberships_keep_their_ids(spark, warehouse):
     for statements in (first, first, [*first, statement("05", "?", conglomerado="A", instituicao=None)]):
         load_conglomerates(frame(spark, STATEMENTS, statements), warehouse)
     assert rows_of(warehouse.table(CONGLOMERATES).read(), "id", "name") == [(1, "B"), (2, "A")]
+
+
+def test_reports_are_merged_into_the_star_once_despite_a_stop(data_dir, warehouse, tmp_path):
+    ids = [number for (number,) in rows_of(load_star(data_dir, warehouse.adopt(data_dir, STATEMENTS)), "id")]
+    (tmp_path / "reports").mkdir()
+    lines = report_line("01", "03/2023", "-5,00"), report_line("0", "06/2023", "7,00"), report_line("x")
+    (tmp_path / "reports" / "dados_06-2023.csv").write_text(report_text(*lines))
+    with stopped_before_commit(FACTS):
+        run_quarter(str(tmp_path / "reports"), warehouse)
+    expected = [(ids[0], 1), (ids[1], -5), (ids[2], 1), (ids[2] + 1, 7)]
+    for _ in range(2):
+        run_quarter(str(tmp_path / "reports"), warehouse)
+        assert rows_of(warehouse.table(FACTS).read(), "id", "net_income") == expected
+    assert len(warehouse.table(FACTS).folders()) == 2
+    assert rows_of(warehouse.table(REJECTED_REPORT_LINES).read(), "line_no", "reason") == [(6, "no tax root")]
+    assert rows_of(
+        load_facts(current_statements(warehouse.spark, warehouse.root), warehouse), "id", "net_income"
+    ) == expected
+
+
+def test_facts_follow_a_company_version_that_a_late_snapshot_has_moved(spark, data_dir, warehouse):
+    before = load_star(data_dir, warehouse)
+    late = frame(
+        spark, REPLIES, [reply(REGISTRY, "2024-06-01", [entity("1", "2023-01-01"), entity("1", "2023-06-01", "B")])]
+    )
+    with stopped_before_commit(FACTS):
+        repair_star(late, warehouse)
+    for _ in range(2):
+        repair_star(late, warehouse)
+    after = warehouse.table(FACTS).read()
+    assert rows_of(after, "company_id", "company_from") == [(None, None), (2, date(2023, 1, 1)), (3, date(2023, 6, 1))]
+    assert rows_of(after.drop("company_id", "company_from")) == rows_of(before.drop("company_id", "company_from"))
+    assert len(warehouse.table(FACTS).folders()) == 2
+
+
+def test_an_export_is_all_or_nothing_and_respects_foreign_keys(spark, data_dir, warehouse):
+    database = embedded_database(spark, f"star_{uuid.uuid4().hex}")
+    load_star(data_dir, warehouse)
+    copy_star(warehouse, database)
+    for column, spec in FOREIGN_KEYS.items():
+        unique = f'ALTER TABLE {spec.name} ADD UNIQUE ("id")'
+        database.execute(
+            spark, unique, f'ALTER TABLE {FACTS.name} ADD FOREIGN KEY ("{column}") REFERENCES {spec.name} ("id")'
+        )
+    copy_star(warehouse, database)
+    warehouse.table(CONGLOMERATES).replace(frame(spark, CONGLOMERATES, []))
+    with pytest.raises(Exception, match="foreign key constraint"):
+        copy_star(warehouse, database)
+    assert [database.read(spark, spec.name).count() for spec in STAR_TABLES] == [2, 1, 1, 3]

@@ -1,6 +1,7 @@
 """Loading statement files, and storing and exporting statements."""
 
 import csv
+import os
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -90,3 +91,22 @@ def test_exported_files_are_in_order_when_read_by_name(spark, warehouse, many_pa
     assert len(files) > 1
     assert [int(row["position"]) for row in rows] == list(range(1, len(codes) + 1))
     assert [row["cnpj"] for row in rows] == sorted((row["cnpj"] for row in rows), reverse=True)
+
+
+def test_an_empty_newer_file_withdraws_the_rows_of_the_older_one(warehouse, tmp_path):
+    report = tmp_path / "downloads" / "2024" / "q1" / "dados_03-2024.csv"
+    report.parent.mkdir(parents=True)
+    counts = []
+    for second, text in enumerate([report_text(report_line("1")), ""], 1_700_000_000):
+        report.write_text(text)
+        os.utime(report, (second, second))
+        counts.append(load_report_folder(str(tmp_path / "downloads"), warehouse).count())
+    assert counts == [1, 0]
+
+
+def test_a_corrected_rerun_leaves_each_row_either_clean_or_set_aside(spark, warehouse):
+    for codes in (("1", "x"), ("y", "2")):
+        rows = [statement(code, period) for code, period in zip(codes, ("12/2023", "03/2024"), strict=True)]
+        load_clean_statements(frame(spark, STATEMENTS, rows), warehouse)
+    assert rows_of(warehouse.table(CLEAN_STATEMENTS).read(), "root") == [("00000002",)]
+    assert rows_of(warehouse.table(REJECTED_STATEMENTS).read(), "codigo") == [("y",)]

@@ -1,5 +1,6 @@
 """A stored history must not depend on how its observations were cut into batches."""
 
+import re
 from datetime import date
 from itertools import groupby
 from random import Random
@@ -10,7 +11,7 @@ from lastro.schemas.spec import TableSpec
 from lastro.schemas.star import HistorySpec
 from lastro.sinks.dimension import Dimension
 from tests.support.builders import table
-from tests.support.compare import rows_of
+from tests.support.compare import configured, plan_of, rows_of
 from tests.support.stops import stopped_before_commit
 
 COLUMNS = {"id": "bigint", "key": "string", "registration_date": "date", "date_end": "date", "value": "string"}
@@ -109,3 +110,19 @@ def test_batches_in_any_order_equal_a_replay_and_keep_their_ids(dimension, many_
         for version, number in current_ids.items():
             assert number == earlier_ids[version] if version in earlier_ids else number not in earlier_ids.values()
         earlier_ids = current_ids
+
+
+def test_compaction_does_not_free_the_id_of_a_removed_version(dimension):
+    merge(dimension, ("k", 1, "A", 0), ("k", 5, "B", 0))
+    merge(dimension, ("k", 5, "A", 1))
+    dimension.versions.compact()
+    merge(dimension, ("other", 7, "C", 0))
+    assert ids(dimension) == {("k", 1): 1, ("other", 7): 3}
+
+
+def test_a_merge_does_not_open_the_observations_of_earlier_years(spark, dimension):
+    merge(dimension, ("k", 5, "A", 0))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(dimension._revised_histories(dimension.observations.read()))
+    assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ >= 2024", plan)
+    assert "GreaterThanOrEqual(day,2024-01-05)" in plan

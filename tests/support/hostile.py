@@ -84,6 +84,8 @@ BAD_BODIES = [
     '{"value": [{"CNPJ": "5"}, null]}',
     '{"value": [{"CNPJ": "5"}]',
     '{"value": [{"CNPJ": "5"}]} trailing',
+    '{"value":[{}]},{"_end":"x"}] junk',
+    '{"value": [{"CNPJ": 01.5}]}',
     '[{"value": []}]',
     "{'value': []}",
 ]

@@ -2,9 +2,13 @@ import shutil
 from urllib.parse import urlparse
 
 from lastro.plans.addresses.dimension import load_addresses
+from lastro.schemas.tolls import DELIVERY_FILES, TOLL_FILES
+from lastro.sources.tables import stream_table
+from lastro.streaming.files import DELIVERED, PASSAGES, start_toll_deliveries
 from lastro.upkeep import compact_warehouse
-from tests.support.builders import head_offices, office
+from tests.support.builders import add_part, head_offices, office, payment_line, toll_file
 from tests.support.compare import rows_of
+from tests.support.stops import stopped_before_commit
 
 
 def test_nothing_is_lost_when_the_listed_folders_are_expired(spark, warehouse):
@@ -18,3 +22,18 @@ def test_nothing_is_lost_when_the_listed_folders_are_expired(spark, warehouse):
     assert (rows_of(warehouse.addresses.read()), rows_of(warehouse.log.read())) == before
     load_addresses(head_offices(spark, office("1", "2024-01-05", "RUA A, 5")), warehouse)
     assert rows_of(warehouse.addresses.read(), "id", "number") == [(1, 1), (2, 9), (3, 5)]
+
+
+def test_a_stopped_stream_replays_its_batch_once_after_compaction(spark, warehouse, tmp_path):
+    def deliver(number: int) -> None:
+        add_part(tmp_path, TOLL_FILES, [toll_file(number, name, payment_line(1)) for name in DELIVERY_FILES.values()])
+        start_toll_deliveries(stream_table(spark, str(tmp_path), TOLL_FILES), warehouse).awaitTermination()
+
+    deliver(1)
+    with stopped_before_commit(DELIVERED):
+        deliver(2)
+    for folder in compact_warehouse(warehouse):
+        shutil.rmtree(urlparse(folder).path)
+    assert len(warehouse.table(PASSAGES).folders()) == 1
+    deliver(3)
+    assert rows_of(warehouse.table(PASSAGES).read(), "delivery_id") == [(1,), (2,), (3,)]
