@@ -14,6 +14,7 @@ from lastro.plans.star.reports import REPORT_ATTRIBUTES
 from lastro.queries import all_queries, parameters_of
 from lastro.schemas.feeds import FEEDS_BY_NAME
 from lastro.schemas.inputs import STAGED_TABLES
+from lastro.schemas.star import ADDRESS_HISTORY
 from lastro.session import build_session
 from lastro.sinks.table import CSV_OPTIONS
 from lastro.warehouse import Warehouse
@@ -33,9 +34,13 @@ OPTIONS = {
     "folder": {"help": "a folder of files, with any subfolders"},
     "base": {"help": "the address that the API's services lie under, or a folder of kept replies"},
     "feeds": {"nargs": "+", "choices": list(FEEDS_BY_NAME), "help": "default: all"},
-    "tables": {"nargs": "+", "choices": [spec.name for spec in STAGED_TABLES], "help": "default: all"},
+    "tables": {
+        "nargs": "+",
+        "choices": [spec.name for spec in (*STAGED_TABLES, ADDRESS_HISTORY.table)],
+        "help": "default: all but the dimension; tables that the warehouse has are kept",
+    },
     "as_of": {"nargs": "+", "type": date.fromisoformat, "help": "the days of the registry snapshots to ask for"},
-    "row_cap": {"type": int, "help": "the most records to ask for in one request"},
+    "row_cap": {"type": int, "help": "the most records to take of one feed and day; default: all"},
     "first_day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "last_day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "branches": {"action": "store_true", "help": "load branch addresses as well"},
@@ -70,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["warehouse"] = Warehouse(spark, options["warehouse"])
     try:
         result = COMMANDS[options.pop("command")](spark, **options)
-    except (ConstraintViolation, FileNotFoundError) as error:
+    except (ConstraintViolation, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"lastro: {error}") from error
     if output:
         result.write.save(output, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import within_days
 from lastro.plans.addresses.daily_run import run_days
+from lastro.plans.addresses.database_run import run_in_database
 from lastro.plans.addresses.dimension import load_addresses, load_new_addresses, refresh_current_addresses
+from lastro.plans.addresses.takeover import take_over_addresses
 from lastro.plans.audits.reconciliation import deliver_reconciliation
 from lastro.plans.companies.dimension import load_companies, load_new_companies, merge_snapshots
 from lastro.plans.ingest.backfill import SNAPSHOTS, backfill, land_snapshots
 from lastro.plans.ingest.bronze import collect_feeds, read_replies
 from lastro.plans.ingest.feeds import ingest_daily
 from lastro.plans.ingest.staging import load_head_offices
-from lastro.plans.star.build import build_star, copy_star, current_star, load_star
+from lastro.plans.star.build import build_star, copy_star, current_star, load_star, refresh_company_groups
 from lastro.plans.star.reports import star_report
+from lastro.plans.star.updates import repair_star, run_quarter
 from lastro.plans.statements.cleaning import export_sorted, load_clean_statements
 from lastro.plans.statements.loading import load_export_folder, load_report_folder
 from lastro.plans.tolls.consolidation import archive_lines, consolidate_folder
@@ -30,7 +33,7 @@ from lastro.queries import all_queries, parse_parameters
 from lastro.schemas.feeds import BRANCHES, FEEDS, FEEDS_BY_NAME, REGISTRY, REPLIES
 from lastro.schemas.inputs import INPUT_TABLES, STAGED_TABLES
 from lastro.schemas.rejects import REJECT_TABLES
-from lastro.schemas.star import STAR_TABLES
+from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_GROUPS, LOAD_LOG, STAR_TABLES
 from lastro.schemas.statements import STATEMENT_FILES
 from lastro.schemas.tolls import DELIVERY_FILES, TOLL_FILES
 from lastro.sources.database import URL_VARIABLE, Database
@@ -126,8 +129,12 @@ def load_exports(spark: SparkSession, folder: str, warehouse: Warehouse) -> None
 
 @command
 def adopt(spark: SparkSession, data: str, warehouse: Warehouse, tables: Sequence[str] = ()) -> None:
-    """Start the warehouse's staging and statement tables as copies of existing ones. Tables that it has are kept."""
+    """Start the warehouse from existing staging and statement tables, or an address dimension with its load log."""
     warehouse.adopt(data, *(spec for spec in STAGED_TABLES if not tables or spec.name in tables))
+    if ADDRESS_HISTORY.table.name in tables:
+        take_over_addresses(
+            read_table(spark, data, ADDRESS_HISTORY.table), read_table(spark, data, LOAD_LOG), warehouse
+        )
 
 
 @command
@@ -160,6 +167,14 @@ def daily(
     run_days(read_replies(spark, data, first_day, last_day), warehouse)
 
 
+@command
+def daily_in_database(
+    spark: SparkSession, data: str, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+) -> None:
+    """Load the head-office feeds and their addresses into the configured database. Rejects go to the warehouse."""
+    run_in_database(read_replies(spark, data, first_day, last_day), _configured_database(), warehouse)
+
+
 @command
 def companies(spark: SparkSession, data: str, warehouse: Warehouse, full: bool = False) -> None:
     """Bring the company history up to date from the staged registry."""
@@ -191,7 +206,23 @@ def build(spark: SparkSession, data: str, warehouse: Warehouse, label: str) -> D
 @command
 def update_star(spark: SparkSession, data: str, warehouse: Warehouse) -> None:
     """Bring the current star up to date in place, table by table, keeping its ids."""
-    load_star(data, current_star(warehouse))
+    star = current_star(warehouse)
+    load_star(data, star)
+    refresh_company_groups(data, star)
+
+
+@command
+def quarterly(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
+    """Load the quarterly reports under a folder and merge them into the current star, keeping its ids."""
+    run_quarter(folder, warehouse)
+
+
+@command
+def relink_facts(
+    spark: SparkSession, data: str, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+) -> None:
+    """Merge late registry snapshots into the current star, and point each fact at the version now valid."""
+    repair_star(read_replies(spark, data, first_day, last_day), warehouse)
 
 
 @command
@@ -273,7 +304,7 @@ def query(spark: SparkSession, name: str, data: str, params: Sequence[str] = ())
 def sql(spark: SparkSession, statement: str, data: str) -> DataFrame:
     """Run Spark SQL over the input, reject and star tables of a folder, each under its own name."""
     create_views(spark, data, (*INPUT_TABLES, *REJECT_TABLES))
-    create_views(spark, current_star(Warehouse(spark, data)).root, STAR_TABLES)
+    create_views(spark, current_star(Warehouse(spark, data)).root, (*STAR_TABLES, COMPANY_GROUPS))
     return spark.sql(statement)
 
 
