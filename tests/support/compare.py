@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -71,12 +72,37 @@ def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, dat
         try:
             result = query(elsewhere if dataset == "hostile" else spark, str(folder))
             assert_matches_sql(result, sql, folder)
-            assert not [step for step in FORBIDDEN_STEPS if step in plan_of(result)]
+            assert_sound_plan(result)
         except Exception as error:
             error.add_note(f"on the {dataset} tables")
             raise
 
-    run_together(spark, *(partial(check, *dataset) for dataset in datasets.items()))
+    with checking_stored_plans(elsewhere):
+        run_together(spark, *(partial(check, *dataset) for dataset in datasets.items()))
+
+
+def assert_sound_plan(rows: DataFrame) -> DataFrame:
+    """The rows' plan has none of the `FORBIDDEN_STEPS`."""
+    plan = plan_of(rows)
+    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+    return rows
+
+
+@contextmanager
+def checking_stored_plans(session: SparkSession) -> Iterator[None]:
+    """Check the plan of all that a session writes or checkpoints, as a job's result only reads that back."""
+    frame_class = type(session.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+
+    def checked(rows: DataFrame) -> DataFrame:
+        return assert_sound_plan(rows) if rows.sparkSession is session else rows
+
+    replacements = {
+        "write": property(lambda rows: write(checked(rows))),
+        "checkpoint": lambda rows: checkpoint(checked(rows)),
+    }
+    with patch.multiple(frame_class, **replacements):
+        yield
 
 
 def largest_partition(rows: DataFrame) -> int:
