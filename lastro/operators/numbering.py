@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,9 +33,15 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after
     return stored.withColumn(name, F.lit(starts)[partition] + row_index).drop("_slot")
 
 
+def greatest(rows: DataFrame, column: str) -> Any:
+    """The greatest value in a column, or None. As a top-1 it takes one stage, where an aggregate takes two."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top and top[0]
+
+
 def highest_id(rows: DataFrame) -> int:
     """The number after which a table's `id` series continues."""
-    return rows.agg(F.max("id")).first()[0] or 0
+    return greatest(rows, "id") or 0
 
 
 def rank_descending(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import day_literal
+from lastro.operators.numbering import greatest
 from lastro.schemas.star import ADDRESS_HISTORY, COMPANY_HISTORY, CONGLOMERATES, FACTS, LOAD_LOG
 from lastro.sinks.table import Table
 
@@ -34,7 +35,7 @@ FACT_LOAD = Target(FACTS.name, "trimestral")
 
 def latest_day(rows: DataFrame, column: str = "day") -> date | None:
     """The latest date in a column, or None if there is none."""
-    return rows.agg(F.max(column)).first()[0]
+    return greatest(rows, column)
 
 
 def logged_days(log: DataFrame, target: Target) -> DataFrame:

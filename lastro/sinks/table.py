@@ -42,6 +42,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Whether a write counts is told by its marker.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 Check = Callable[[DataFrame], None]
 
 
@@ -139,7 +142,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, check: Check | None, *labels: str) -> DataFrame:
         number = max(max(self._started_commits(), default=0) + 1, time.time_ns())
         writer = self._cluster(self.spec.conform(rows)).write.format(self.spec.file_format).options(**self._options)
-        writer.partitionBy(*self.spec.partition_by).save(self._folder(number))
+        writer.partitionBy(*self.spec.partition_by).save(self._folder(number), **NO_SUCCESS_FILE)
         written = self._rows([number])
         if check:
             check(written)
