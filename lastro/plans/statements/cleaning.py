@@ -51,12 +51,12 @@ def screen_statements(statements: DataFrame) -> Screened:
     )
 
 
-def current_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The statements that count: where a loaded report has a root and period, the statement table's rows give way."""
-    if not (in_warehouse(spark, data_dir, REPORTS) and in_folder(spark, data_dir, STATEMENTS)):
-        return read_statements(spark, data_dir)
-    reported = with_root_and_period(read_table(spark, data_dir, REPORTS).where("line_no IS NOT NULL"))
-    given = screen_statements(read_table(spark, data_dir, STATEMENTS)).accepted
+    if not (in_warehouse(spark, folder, REPORTS) and in_folder(spark, folder, STATEMENTS)):
+        return read_statements(spark, folder)
+    reported = with_root_and_period(read_table(spark, folder, REPORTS).where("line_no IS NOT NULL"))
+    given = screen_statements(read_table(spark, folder, STATEMENTS)).accepted
     standing = given.join(reported.select("root", "period").distinct(), ["root", "period"], "left_anti")
     return STATEMENTS.conform(standing).union(STATEMENTS.conform(reported))
 
