@@ -87,6 +87,8 @@ LOOK_ALIKES = [
 ]
 ENDINGS = ["", "", "", "", ".", ",", ";", "!", "!!", ")", "...", " |"]
 SHARE_OF_ENTITIES = 0.55
+# How many words of prose stand on either side. Entities often begin or end a line.
+WORDS_AROUND = [0, 1, 3, 3]
 
 
 def invent_examples(prose: Sequence[str], count: int, seed: int) -> list[Example]:
@@ -98,7 +100,7 @@ def invent_examples(prose: Sequence[str], count: int, seed: int) -> list[Example
     for _ in range(count):
         words = random.choice(phrases)
         cut = random.randint(0, len(words))
-        line, spans = " ".join(words[max(cut - 3, 0) : cut]), []
+        line, spans = " ".join(words[max(cut - random.choice(WORDS_AROUND), 0) : cut]), []
         for _ in range(random.choice([1, 1, 1, 2])):
             kind, cue, value = _draw(random, vocabulary)
             line = f"{line} {cue}".lstrip()
@@ -106,7 +108,7 @@ def invent_examples(prose: Sequence[str], count: int, seed: int) -> list[Example
                 spans.append(Span(kind, len(line), len(line) + len(value)))
             ending = random.choice([*ENDINGS, random.choice(string.punctuation) * 3])
             line += value + '"' * cue.endswith('"') + ending
-        examples.append((" ".join([line, *words[cut : cut + 3]]), spans))
+        examples.append((" ".join([line, *words[cut : cut + random.choice(WORDS_AROUND)]]), spans))
     return examples
 
 
