@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -88,4 +88,6 @@ def joined_bytes(values: pa.BinaryArray) -> np.ndarray:
 def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
     slice_of_row = boundaries(pc.binary_length(texts).to_numpy())[1:] // size
     cuts = np.flatnonzero(np.diff(slice_of_row)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from starmap(slice, pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep the memory that the slices took.
+    pa.default_memory_pool().release_unused()

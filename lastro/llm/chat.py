@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm.batches import Batches, as_lists, boundaries, per_partition, ranges
 from lastro.llm.joins import attach
-from lastro.llm.tokens import SPACING_PROBE, Encoder, share_encoder
+from lastro.llm.tokens import PROBE, Encoder, share_encoder
 from lastro.runtime import ship_library
 
 SUMMARIES = pa.schema(
@@ -63,7 +63,7 @@ class ChatCodec:
 
     def __init__(self, encoder: Encoder, template: Template) -> None:
         self.encoder, self.template, tokenizer = encoder, template, encoder.tokenizer
-        if self._text(encoder.encode(pa.array([SPACING_PROBE]))[0]) != SPACING_PROBE:
+        if self._text(encoder.encode(pa.array([PROBE]))[0]) != PROBE:
             raise ValueError("Chat formatting needs a tokenizer that decodes to the very text that it encoded.")
         special = {
             token.content: number for number, token in tokenizer.get_added_tokens_decoder().items() if token.special

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,29 @@ from lastro.llm.words import split_words
 # Ids travel as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-# How many words a worker remembers the ids of, and how long they may be: about 120 MB for ordinary words.
-REMEMBERED_WORDS = 750_000
-REMEMBERED_LENGTH = 32
+# What a worker may spend on remembering the ids of words: enough for about a million.
+REMEMBERED_BYTES = 40 << 20
 # Larger slices hold fewer different words per byte.
 ENCODING_SLICE_BYTES = 4 << 20
 TEXTS_PER_CALL = 512
+WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
-# A tokenizer that gives this text the ids of its words, one by one, is taken to ignore white space.
-SPACING_PROBE = " It's  a\ttest,\n\nof 12 34 \r\n(spacing) \x0b é \u0301x\x0c ΟΔΟΣ . . "
+# A tokenizer that gives this text the same ids whole and word by word is taken to do so for any text.
+PROBE = " It's  A\tTest,\n\nOF 12 34 \r\n(spacing) \x0b é \u0301x\x0c ΟΔΟΣ. . " + " ".join(
+    f"Word{mark} and{mark * 2}" for mark in punctuation
+)
 
 
 class Encoder:
     """A tokenizer of the `tokenizers` library that adds no special tokens and never cuts or pads a text.
 
-    If the tokenizer ignores white space, each different word is encoded only once, which is several times faster.
+    If the tokenizer ignores white space and case, and parts letters from punctuation, each different word is encoded
+    only once. That gives the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = WORD_IDS.empty_table()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -51,29 +55,31 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def ignores_spacing(self) -> bool:
-        return self._encode_each([SPACING_PROBE])[0] == b"".join(self._encode_each(SPACING_PROBE.split()))
+    def goes_by_word(self) -> bool:
+        return self._encode_each([PROBE])[0] == self._encode_by_word(pa.array([PROBE]))[0].tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        if not self.ignores_spacing:
-            encoded = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-            return joined_bytes(encoded).view(TOKEN), pc.binary_length(encoded).to_numpy() // TOKEN.itemsize
+        if self.goes_by_word:
+            return self._encode_by_word(texts)
+        encoded = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+        return joined_bytes(encoded).view(TOKEN), pc.binary_length(encoded).to_numpy() // TOKEN.itemsize
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        encoded = pa.array(self._encode_words(words.distinct.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        halves = self._encode_words(pa.concat_arrays(_stems_and_endings(words.distinct)).cast(pa.string()))
+        encoded = pc.binary_join_element_wise(halves[: len(words.distinct)], halves[len(words.distinct) :], b"")
         counts = words.total_by_spelling(pc.binary_length(encoded)) // TOKEN.itemsize
         return joined_bytes(encoded.take(words.codes)).view(TOKEN), counts
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown]), strict=True):
-            encoded[place] = ids
-        room = REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update(
-            (words[at], encoded[at]) for at in unknown[:room] if len(words[at]) <= REMEMBERED_LENGTH
-        )
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"]))).unique()
+        learnt = pa.table([unknown, self._encode_each(unknown.to_pylist())], schema=WORD_IDS)
+        if len(learnt) and self._remembered.nbytes + learnt.nbytes <= REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, learnt])
+        known = pa.concat_tables([known, learnt])
+        return known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
 
     def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
         calls = (texts[start : start + TEXTS_PER_CALL] for start in range(0, len(texts), TEXTS_PER_CALL))
@@ -104,3 +110,12 @@ def encoded_documents(
     for rows, texts in text_slices(batches, ENCODING_SLICE_BYTES):
         ids, counts = encoder.encode(texts)
         yield rows["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts.astype(np.int64) + 1
+
+
+def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Part each word of letters from the punctuation after it, and put its A-Z in lower case. Others stay whole."""
+    stems = pc.ascii_rtrim(words, punctuation)
+    plain = pc.utf8_is_alpha(stems)
+    punctuated = pc.if_else(pc.and_(plain, pc.not_equal(stems, words)), words, None)
+    endings = pc.replace_substring_regex(punctuated, "^[^[:punct:]]+", "").fill_null("")
+    return pc.if_else(plain, pc.ascii_lower(stems), words), endings

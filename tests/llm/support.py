@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "no\u00a0break\u2003wide\x1cunit\x85next \x00 nul",
-    "ÉCOLE e\u0301cole İ ΟΔΟΣ 😀😀 漢字 it's <|endoftext|>x",
+    "ÉCOLE e\u0301cole İ ΟΔΟΣ 😀😀 漢字 it's <|endoftext|>x <|ENDOFTEXT|>",
 ]
 
 

@@ -40,12 +40,12 @@ def test_the_bitset_chooses_as_a_search_of_all_open_bins_does(sizes, open_bins):
 def encoder(request):
     with open(tokens.tokenizer_file(request.param), encoding="utf-8") as definition:
         encoder = tokens.Encoder(definition.read())
-    assert encoder.ignores_spacing == (request.param == DOCUMENT_TOKENIZER)
+    assert encoder.goes_by_word == (request.param == DOCUMENT_TOKENIZER)
     return encoder
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aΣ's1.\u0301\u00a0 \n\x0b\x1c") | st.sampled_from(ODD_TEXTS[1:]), max_size=4))
+@given(st.lists(st.text() | st.text("aIÉ!<Σ's1.\u0301\u00a0 \n\x0b\x1c") | st.sampled_from(ODD_TEXTS[1:]), max_size=4))
 def test_remembering_words_changes_no_id(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
