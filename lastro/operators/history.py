@@ -28,8 +28,12 @@ def daily_states(observations: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def build_versions(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per run of days with equal attributes, without ids. A return to old values is a new version."""
-    states = daily_states(observations, spec).drop("precedence")
-    return close_intervals(keep_changes(states, spec.key, "day", spec.attributes), spec.key)
+    return versions_of_states(daily_states(observations, spec), spec)
+
+
+def versions_of_states(states: DataFrame, spec: HistorySpec) -> DataFrame:
+    """`build_versions` for observations that are already one per key and day."""
+    return close_intervals(keep_changes(states.drop("precedence"), spec.key, "day", spec.attributes), spec.key)
 
 
 def merge_versions(stored: DataFrame, states: DataFrame, spec: HistorySpec) -> DataFrame:

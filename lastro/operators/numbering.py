@@ -39,6 +39,12 @@ def greatest(rows: DataFrame, column: str) -> Any:
     return top and top[0]
 
 
+def least(rows: DataFrame, column: str) -> Any:
+    """The least value in a column, or None."""
+    top = rows.select(column).orderBy(F.asc_nulls_last(column)).first()
+    return top and top[0]
+
+
 def highest_id(rows: DataFrame) -> int:
     """The number after which a table's `id` series continues."""
     return greatest(rows, "id") or 0

@@ -97,9 +97,8 @@ def foreign_key_metrics(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -
     known = (
         rows.select(F.lit(column).alias("key"), "id", F.lit(1).alias("known")) for column, rows in dimensions.items()
     )
-    ids = union_all([uses, *known]).groupBy("key", "id").agg(
-        F.count("used").alias("uses"), F.count("known").alias("known")
-    )
+    tallies = F.count("used").alias("uses"), F.count("known").alias("known")
+    ids = union_all([uses, *known]).groupBy("key", "id").agg(*tallies)
     counts = {
         f"{fault}_{column}": F.zeroifnull(F.sum(F.when((F.col("key") == column) & F.expr(case), F.col("uses"))))
         for column in dimensions

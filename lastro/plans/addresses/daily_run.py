@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import day_literal, within_days
+from lastro.operators.numbering import least
 from lastro.plans.addresses.dimension import load_addresses
 from lastro.plans.ingest.feeds import ingest_feeds
 from lastro.runtime import run_together
@@ -49,7 +50,7 @@ def run_days(
         logger.warning("On none of these days did all four feeds answer, so their addresses wait in staging")
         return
     mark = warehouse.log.mark(HEAD_OFFICE_LOAD)
-    since = mark and min(mark, waiting.agg(F.min("day")).first()[0])
+    since = mark and min(mark, least(waiting, "day"))
     staged = read_head_offices(warehouse.spark, warehouse.root)
     load_addresses(staged.where(within_days("data", since, last_complete)), warehouse)
     held.replace(waiting.where(F.col("day") > day_literal(last_complete)))

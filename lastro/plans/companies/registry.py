@@ -112,11 +112,8 @@ def registry_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, s
     """
     rows = read_table(spark, data_dir, REGISTRY.table)
     if is_database(data_dir):
-        copies = rows.groupBy(*rows.columns).count()
-        rows, place = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))), [
-            record_hash(rows.columns),
-            "copy",
-        ]
+        place = [record_hash(rows.columns), "copy"]
+        rows = rows.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     else:
         place = [F.substring_index("_metadata.file_path", f"/{REGISTRY.name}", -1), "_metadata.row_index"]
     lot = F.xxhash64(F.lit(seed), *place) / 2.0**64 + 0.5

@@ -92,6 +92,5 @@ def _sightings(statements: DataFrame) -> DataFrame:
 
 
 def _identified(sightings: DataFrame) -> DataFrame:
-    return sightings.where("root IS NOT NULL").withColumn(
-        "institution_cnpj", head_office_tax_id("root")
-    ).select(MEMBERSHIP)
+    members = sightings.where("root IS NOT NULL")
+    return members.withColumn("institution_cnpj", head_office_tax_id("root")).select(MEMBERSHIP)

@@ -23,6 +23,7 @@ from lastro import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+LEAST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 # Opening a file takes about as long as parsing this much text.
 OPEN_COST_BYTES = 2048
@@ -57,6 +58,14 @@ def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, OPEN_COST_SETTING, OPEN_COST_BYTES)
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside use all cores even for few rows.
+
+    By default a task gets at least a megabyte, and may then have hundreds of partition folders to write by itself.
+    """
+    return _unless_set(spark, LEAST_TASK_SETTING, OPEN_COST_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as the session names it.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import day_literal
 from lastro.operators.combine import null_safe_join
-from lastro.operators.history import START, build_versions, close_intervals, daily_states, merge_versions
-from lastro.operators.numbering import number_rows
+from lastro.operators.history import START, close_intervals, daily_states, merge_versions, versions_of_states
+from lastro.operators.numbering import least, number_rows
 from lastro.operators.quality import id_metrics, interval_metrics, require_sound
 from lastro.runtime import materialize, run_together
 from lastro.schemas.star import HistorySpec
@@ -40,13 +40,16 @@ class Dimension:
         keeps its id for as long as it keeps its start, and new ids continue the series. Merging a batch
         again changes nothing, so a stopped load is simply run again.
         """
+        had_observations = self.observations.exists()
         batch = self.observations.append(daily_states(observations, self.spec).withColumn("year", F.year("day")))
         if self.versions.exists():
             self._revise(batch)
-        else:
-            # One shuffle by ranges of the key serves both the windows and the order of the ids.
-            in_order = self.observations.read().repartitionByRange(*self.spec.key)
-            self.versions.replace(self._with_ids(build_versions(in_order, self.spec), after=0), self._check)
+            return batch
+        # A first load that was stopped has left observations. Otherwise the batch is all there is, and is reduced.
+        states = daily_states(self.observations.read(), self.spec) if had_observations else batch
+        # One shuffle by ranges of the key serves both the windows and the order of the ids.
+        versions = versions_of_states(states.repartitionByRange(*self.spec.key), self.spec)
+        self.versions.replace(self._with_ids(versions, after=0), self._check)
         return batch
 
     def inherit(self, versions: DataFrame, last_id: int) -> None:
@@ -71,7 +74,7 @@ class Dimension:
 
     def _revised_histories(self, batch: DataFrame) -> DataFrame:
         """Rebuild each of the batch's keys from its own first day on. The scan skips what is older than all of them."""
-        first_day = day_literal(batch.agg(F.min("day")).first()[0])
+        first_day = day_literal(least(batch, "day"))
         recent = self.observations.read().where((F.col("year") >= F.year(first_day)) & (F.col("day") >= first_day))
         keys = batch.groupBy(*self.spec.key).agg(F.min("day").alias("_since"))
         states = null_safe_join(recent, keys, self.spec.key).where("day >= _since")

@@ -18,13 +18,14 @@ import logging
 import re
 import time
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import filesystem
 from lastro.operators.combine import null_safe_join
-from lastro.runtime import batched_listing, materialize
+from lastro.runtime import batched_listing, materialize, small_tasks
 from lastro.schemas.spec import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -142,7 +143,8 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, check: Check | None, *labels: str) -> DataFrame:
         number = max(max(self._started_commits(), default=0) + 1, time.time_ns())
         writer = self._cluster(self.spec.conform(rows)).write.format(self.spec.file_format).options(**self._options)
-        writer.partitionBy(*self.spec.partition_by).save(self._folder(number), **NO_SUCCESS_FILE)
+        with small_tasks(self.spark) if self.spec.partition_by and not self.spec.sort_by else nullcontext():
+            writer.partitionBy(*self.spec.partition_by).save(self._folder(number), **NO_SUCCESS_FILE)
         written = self._rows([number])
         if check:
             check(written)
@@ -152,10 +154,13 @@ class Table:
         return written
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Give each task few partition folders to write, while a huge folder is shared by many tasks."""
-        if self.spec.partition_by:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        return rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by) if self.spec.sort_by else rows
+        """Give each task few partition folders to write, while a huge folder is shared by many tasks.
+
+        A table that is sorted inside its files has only a few folders, so its rows are not shuffled for that.
+        """
+        if self.spec.sort_by:
+            return rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
+        return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
 
     def _rows(self, commits: Iterable[int]) -> DataFrame:
         return self._scan(commits).selectExpr(*self.spec.columns)
