@@ -36,9 +36,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample, texts):
 
 
 def test_sequences_are_nearly_as_few_as_the_tokens_allow(spark, sample):
-    tokens, sequences = queries.packed_pieces(spark, str(sample)).selectExpr(
-        "sum(length)", "count(DISTINCT sequence_id)"
-    ).first()
+    pieces = queries.packed_pieces(spark, str(sample))
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert sequences <= 1.01 * tokens / 2048 + 1
 
 
