@@ -43,10 +43,9 @@ WEEKLY_VOLUME = TableSpec(
 )
 # Each batch's figures per week and institution, from which a week's distinct institutions are counted exactly.
 WEEKLY_PARTS = TableSpec(
-    "weekly_feed_volume_parts", {
-        "cnpj": "string",
-        **WEEKLY_VOLUME.types_without("institutions"),
-    }, sort_by=("week_start",)
+    "weekly_feed_volume_parts",
+    {"cnpj": "string", **WEEKLY_VOLUME.types_without("institutions")},
+    sort_by=("week_start",),
 )
 
 

@@ -89,9 +89,8 @@ def test_reports_are_merged_into_the_star_once_despite_a_stop(data_dir, warehous
         assert rows_of(warehouse.table(FACTS).read(), "id", "net_income") == expected
     assert len(warehouse.table(FACTS).folders()) == 2
     assert rows_of(warehouse.table(REJECTED_REPORT_LINES).read(), "line_no", "reason") == [(6, "no tax root")]
-    assert rows_of(
-        load_facts(current_statements(warehouse.spark, warehouse.root), warehouse), "id", "net_income"
-    ) == expected
+    reloaded = load_facts(current_statements(warehouse.spark, warehouse.root), warehouse)
+    assert rows_of(reloaded, "id", "net_income") == expected
 
 
 def test_facts_follow_a_company_version_that_a_late_snapshot_has_moved(spark, data_dir, warehouse):

@@ -58,9 +58,8 @@ def test_an_inherited_dimension_keeps_its_ids_and_is_continued_after_its_mark(sp
         assert summary(warehouse.addresses.read()) == expected
     rejected = rows_of(warehouse.table(REJECTED_VERSIONS).read(), "id", "reason")
     assert rejected == [(20, "superseded on the same day"), (50, "no start date"), (90, "no tax root")]
-    assert [
-        warehouse.log.mark(load) for load in (HEAD_OFFICE_LOAD, BRANCH_LOAD, COMPANY_LOAD)
-    ] == [date(2024, 1, 8), None, None]
+    marks = [warehouse.log.mark(load) for load in (HEAD_OFFICE_LOAD, BRANCH_LOAD, COMPANY_LOAD)]
+    assert marks == [date(2024, 1, 8), None, None]
 
 
 def test_a_dimension_that_was_built_here_is_not_taken_over(spark, warehouse):
