@@ -71,11 +71,12 @@ class DigestIndex:
         groups = materialize(rows.groupBy("digest").agg(last, F.count("*").alias("group_size")))
         self._append(self.unseen(groups).select("digest", "last.doc_id", F.lit(batch)))
 
-        keepers = groups.join(self.entries().hint("merge"), "digest").select(
-            "digest", "keep_id", "group_size", F.when(F.col("batch") == batch, F.col("last.row")).alias("keep_row")
-        )
-        kept = F.col("row").eqNullSafe(F.col("keep_row")).alias("kept")
-        return attach(rows, keepers, ["digest"]).select("doc_id", "keep_id", "group_size", kept, "digest")
+        indexed = groups.join(self.entries().hint("merge"), "digest")
+        # Most texts occur once, and their group is their row. Only the others are joined back.
+        single = indexed.where("group_size = 1").select("*", "last.*")
+        judged = single.unionByName(attach(rows, indexed.where("group_size > 1"), ["digest"]))
+        kept = (F.col("batch") == batch) & (F.col("row") == F.col("last.row"))
+        return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
     def compact_to(self, folder: str, buckets: int | None = None) -> DigestIndex:
         """Copy the index to a new folder with one file a bucket, where each batch has added one."""
