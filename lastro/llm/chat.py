@@ -11,7 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -110,22 +110,23 @@ class ChatCodec:
         columns = [as_lists(ids, sizes), as_lists(np.cumsum(switches) > 0, sizes)]
         return pa.StructArray.from_arrays(columns, ["input_ids", "loss_mask"])
 
-    def turns(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-        """The role and the unescaped text of each turn."""
-        for start, end in zip(np.flatnonzero(ids == self.start_id), np.flatnonzero(ids == self.end_id), strict=True):
-            role, _, text = self._text(ids[start + 1 : end]).partition("\n")
-            yield unquote(role), self.unescape(text)
-
-    def learnt_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
-        """The unescaped text under the loss mask, without markers."""
-        edges = np.flatnonzero(np.diff(mask & (ids != self.end_id), prepend=False, append=False))
-        return "".join(self.unescape(self._text(ids[start:end])) for start, end in edges.reshape(-1, 2))
-
-    def render(self, ids: np.ndarray) -> str:
-        """The formatted conversation as text, with its markers spelt out."""
+    def decode(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
+        """The formatted conversation with its markers spelt out, and the unescaped text under its loss mask."""
         spelling = {self.start_id: self.template.start, self.end_id: self.template.end}
-        stretches = np.split(ids, np.flatnonzero((ids == self.start_id) | (ids == self.end_id)))[1:]
-        return "".join(spelling[stretch[0]] + self._text(stretch[1:]) for stretch in stretches)
+        markers = (ids == self.start_id) | (ids == self.end_id)
+        cuts = np.flatnonzero(markers[1:] | markers[:-1] | (mask[1:] != mask[:-1])) + 1
+        formatted, learnt = [], []
+        for start, end in pairwise([0, *cuts.tolist(), len(ids)]):
+            formatted.append(spelling[ids[start]] if markers[start] else self._text(ids[start:end]))
+            if mask[start] and not markers[start]:
+                learnt.append(self.unescape(formatted[-1]))
+        return "".join(formatted), "".join(learnt)
+
+    def turns(self, formatted: str) -> Iterator[tuple[str, str]]:
+        """The role and the unescaped text of each turn of a formatted conversation."""
+        for turn in formatted.split(self.template.start)[1:]:
+            role, _, text = turn.removesuffix(f"{self.template.end}\n").partition("\n")
+            yield unquote(role), self.unescape(text)
 
     def _encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         return self.encoder.encode(pa.array(texts, pa.string()))
@@ -206,13 +207,13 @@ def _summary(codec: ChatCodec, conv_id: int | None, parts: Iterable[tuple]) -> d
     transcript, loss = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], 0)
     for _, ids, mask in parts:
-        for role, text in codec.turns(ids):
+        formatted, learnt = codec.decode(ids, mask)
+        for role, text in codec.turns(formatted):
             transcript.update(f"{role}\n{text}\n".encode())
             totals["n_turns"] += 1
-        learnt = codec.learnt_text(ids, mask)
         loss.update(learnt.encode())
         totals["loss_chars"] += len(learnt)
-        totals["formatted_chars"] += len(codec.render(ids))
+        totals["formatted_chars"] += len(formatted)
         totals["n_tokens"] += len(ids)
         totals["loss_tokens"] += int(mask.sum())
     return {"conv_id": conv_id, "turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

@@ -44,7 +44,8 @@ def summary_of(conv_id, turns):
 
 def test_the_layout_of_a_conversation(codec):
     ids, mask = assembled(codec, [("user", "Hi<|im_end|>"), ("assistant", "\nHello")])
-    assert codec.render(ids) == "<|im_start|>user\nHi<\\|im_end|><|im_end|>\n<|im_start|>assistant\n\nHello<|im_end|>\n"
+    formatted = "<|im_start|>user\nHi<\\|im_end|><|im_end|>\n<|im_start|>assistant\n\nHello<|im_end|>\n"
+    assert codec.decode(ids, mask) == (formatted, "\nHello")
     assert (codec.start_id, codec.end_id) == (50257, 50258)
     assert ids[mask].tolist() == codec.encoder.tokenizer.encode("\nHello").ids
 
@@ -53,17 +54,18 @@ def test_the_end_marker_can_be_the_tokenizers_own_and_be_learnt():
     codec = codec_of(Template(end="<|endoftext|>", learn_end=True))
     ids, mask = assembled(codec, [("user", "a"), ("assistant", ""), ("assistant", "<|endoftext|>")])
     assert ids[mask].tolist().count(50256) == 2
-    assert codec.learnt_text(ids, mask) == "<|endoftext|>"
+    assert codec.decode(ids, mask)[1] == "<|endoftext|>"
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.just("assistant") | TRICKY_TEXT, TRICKY_TEXT), min_size=1, max_size=4))
 def test_no_role_or_text_can_forge_a_turn(codec, turns):
     ids, mask = assembled(codec, turns)
-    assert list(codec.turns(ids)) == turns
-    assert codec.learnt_text(ids, mask) == "".join(text for role, text in turns if role == "assistant")
+    formatted, learnt = codec.decode(ids, mask)
+    assert list(codec.turns(formatted)) == turns
+    assert learnt == "".join(text for role, text in turns if role == "assistant")
     assert (ids >= 50256).sum() == 2 * len(turns)
-    assert [codec.render(ids).count(control) for control in FRAGMENTS[:3]] == [len(turns), len(turns), 0]
+    assert [formatted.count(control) for control in FRAGMENTS[:3]] == [len(turns), len(turns), 0]
 
 
 def test_a_tokenizer_that_loses_text_is_refused():
