@@ -17,13 +17,23 @@ from lastro.runtime import ship_library
 
 # Array code makes temporaries many times the size of its texts. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+# By default Spark sends up to 64 MB at a time, which both the executor and its worker hold several copies of.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have the session send Python tasks small batches unless it has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_text(spark: SparkSession, text: ColumnOrName, work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `work` computes from slices of texts, in which nulls have become empty."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def run(values: pa.Array) -> pa.Array:
         texts = without_nulls(values)
@@ -34,7 +44,7 @@ def per_text(spark: SparkSession, text: ColumnOrName, work: Callable[[pa.Array],
 
 def per_partition(rows: DataFrame, work: Callable[[Batches], Batches], returns: pa.Schema) -> DataFrame:
     """The rows that `work` makes from each partition's stream of batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, from_arrow_schema(returns))
 
 

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lastro.llm.batches import Batches, joined_bytes, text_slices
+from lastro.llm.batches import BATCH_BYTES, Batches, joined_bytes, text_slices
 from lastro.llm.words import split_words
 
 # Ids travel as little-endian unsigned 32-bit integers.
@@ -23,8 +23,8 @@ TOKEN = np.dtype("<u4")
 
 # What a worker may spend on remembering the ids of words: enough for about a million.
 REMEMBERED_BYTES = 40 << 20
-# Larger slices hold fewer different words per byte.
-ENCODING_SLICE_BYTES = 4 << 20
+# Larger slices hold fewer different words per byte, so a usual batch is not cut.
+ENCODING_SLICE_BYTES = 2 * BATCH_BYTES
 TEXTS_PER_CALL = 512
 WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
