@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ BROADCAST_ROWS = 2_000_000
 ROWS_PER_SLICE = 1_000_000
 # Only the heaviest keys are cut, which bounds their broadcast. Any other key holds under 1/10,000 of the rows.
 MAX_SLICED_KEYS = 10_000
+# Spark hashes no type that holds a map or a variant.
+UNHASHABLE = re.compile(r"\bmap<|\bvariant(?=[,>]|$)")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -70,7 +73,8 @@ def salted_join(
         .limit(MAX_SLICED_KEYS)
     )
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = null_safe_join(rows, hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
+    values = [name for name, kind in rows.dtypes if not UNHASHABLE.search(kind)]
+    sliced = null_safe_join(rows, hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*values), slices))
     repeated = null_safe_join(lookup, hot, keys, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )

@@ -21,6 +21,13 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, many_pa
     assert largest_partition(joined) < 100
 
 
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, many_partitions):
+    unhashable = ["map('n', id) AS tags", "struct(map('n', id) AS tags) AS whole", "parse_json(string(id)) AS json"]
+    rows = spark.range(200).selectExpr("'hot' AS key", "id", *unhashable)
+    joined = salted_join(rows, table(spark, "key string, label int", [("hot", 1)]), ["key"])
+    assert rows_of(joined, "id", "tags.n", "label") == [(n, n, 1) for n in range(200)]
+
+
 def test_ids_are_broadcast_only_up_to_the_bound(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(combine, "BROADCAST_ROWS", 3)
     plans = {size: plan_of(spark.range(9).join(broadcast_if_few(spark.range(size)), "id")) for size in (3, 4)}
