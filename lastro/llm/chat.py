@@ -18,13 +18,14 @@ from urllib.parse import quote, unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.batches import Batches, as_lists, boundaries, per_partition, ranges
-from lastro.llm.joins import attach
+from lastro.llm.batches import Batches, as_lists, boundaries, per_partition, prepare_workers, ranges
+from lastro.llm.joins import attach, without_keys
 from lastro.llm.tokens import PROBE, Encoder, share_encoder
-from lastro.runtime import ship_library
+from lastro.operators.numbering import number_rows
+from lastro.runtime import materialize
 
 SUMMARIES = pa.schema(
     {
@@ -39,6 +40,7 @@ SUMMARIES = pa.schema(
     }
 )
 CONVERSATIONS_PER_SLICE = 256
+TURN_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,11 @@ class ChatCodec:
 def format_conversations(
     turns: DataFrame, tokenizer_path: str, template: Template = DEFAULT_TEMPLATE, max_turns: int = 128
 ) -> DataFrame:
-    """Assemble rows of `conv_id`, `turn`, `role` and `text` into training examples, with one shuffle.
+    """Assemble rows of `conv_id`, `turn`, `role` and `text` into training examples.
 
     Gives `conv_id`, `whole`, `part`, `input_ids` and `loss_mask`. A conversation of up to `max_turns` is one `whole`
-    row. A longer one is spread over tasks and comes in several rows of at most that many turns, which follow each
-    other in the order of `part`.
+    row and is shuffled once. A longer one is spread over tasks and comes in rows of that many turns and a rest,
+    which `part` numbers from 0.
 
     Other columns are not read. A null role or text is empty, and a null `conv_id` names one conversation. Every row
     is a turn, also a repeated one. Turns without a number come last; ties go by role, then text. No rows give none.
@@ -150,7 +152,7 @@ def format_conversations(
     if max_turns < 1:
         raise ValueError("A row must be allowed at least one turn.")
     spark = turns.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     encoder = share_encoder(spark, tokenizer_path)
 
     @F.arrow_udf("input_ids array<int>, loss_mask array<boolean>")
@@ -160,18 +162,11 @@ def format_conversations(
             [codec.assemble(conversations[at : at + step]) for at in range(0, len(conversations), step)]
         )
 
-    turns = turns.selectExpr("bigint(conv_id)", "bigint(turn)", "nvl(role, '') AS role", "nvl(text, '') AS text")
-    long = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    whole, turn = F.col("count").isNull(), F.coalesce("turn", F.lit(np.iinfo(np.int64).max))
-    stretch = F.when(whole, 0).otherwise(F.floor(turn / max_turns))
-    placed = attach(turns, long, ["conv_id"], "left").withColumns({"whole": whole, "stretch": stretch, "turn": turn})
-    # A stretch of turn numbers has more than `max_turns` rows only if numbers repeat.
-    keys, order = ["conv_id", "whole", "stretch"], ["turn", "role", "text"]
-    overflow = F.floor((F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1) / max_turns)
-    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    parts = placed.withColumn("overflow", overflow).groupBy(*keys, "overflow").agg(in_order)
-    part = F.struct("stretch", "overflow").alias("part")
-    assembled = parts.select("conv_id", "whole", part, assemble("turns").alias("example"))
+    turn = f"nvl(bigint(turn), {np.iinfo(np.int64).max}) AS turn"
+    turns = turns.selectExpr("bigint(conv_id)", turn, "nvl(role, '') AS role", "nvl(text, '') AS text")
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
+    parts = _with_parts(turns, max_turns).groupBy("conv_id", "whole", "part").agg(in_order)
+    assembled = parts.select("conv_id", "whole", "part", assemble("turns").alias("example"))
     return assembled.select("conv_id", "whole", "part", "example.*")
 
 
@@ -197,6 +192,23 @@ def summarise_conversations(
     return per_partition(whole, summarise, SUMMARIES).union(per_partition(cut, summarise, SUMMARIES))
 
 
+def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Tell of each turn whether its conversation stays `whole`, and which `part` of it the turn is in.
+
+    Long conversations are numbered by a range sort, which spreads them over tasks even if their turn numbers repeat.
+    """
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
+    uncut = {"whole": F.lit(True), "part": F.lit(0).cast("bigint")}
+    if long.isEmpty():
+        return turns.withColumns(uncut)
+    numbered = number_rows(attach(turns, long, ["conv_id"], "left_semi"), ["conv_id", *TURN_ORDER], "position")
+    starts = numbered.groupBy("conv_id").agg(F.min("position").alias("start"))
+    cut = attach(numbered, starts, ["conv_id"]).selectExpr(
+        *turns.columns, "false AS whole", f"(position - start) div {max_turns} AS part"
+    )
+    return without_keys(turns, [turns["conv_id"]], long).withColumns(uncut).unionByName(cut)
+
+
 def _parts(batches: Batches) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
     for batch in batches:
         for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"], strict=True):

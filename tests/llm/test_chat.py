@@ -15,7 +15,7 @@ from lastro.llm.corpus import CONVERSATIONS
 from lastro.llm.queries import CHAT_TOKENIZER, DOCUMENT_TOKENIZER, chat_round_trip
 from lastro.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support.compare import in_order, rows_of
+from tests.support.compare import in_order, largest_partition, rows_of
 
 FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<", "\\", "|im_end|>", "\n", " ", "assistant", "é😀"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -94,5 +94,14 @@ def test_odd_and_long_conversations_come_back_whole_and_in_order(spark, as_if_la
     assert rows_of(summaries, *summaries.columns[:5]) == in_order(expected)
 
 
+def test_a_conversation_without_turn_numbers_is_cut_into_full_parts_by_many_tasks(spark, many_partitions):
+    columns = ["if(id < 3, 1, 2) AS conv_id", "NULL AS turn", "'user' AS role", "'the same words' AS text"]
+    examples = format_conversations(spark.range(405).selectExpr(*columns), tokenizer_file(CHAT_TOKENIZER), max_turns=4)
+    n_turns = F.size(F.filter("input_ids", lambda token: token == 50257))
+    expected = [(1, 0, 3), *((2, part, 4) for part in range(100)), (2, 100, 2)]
+    assert rows_of(examples.select("conv_id", "part", n_turns)) == expected
+    assert largest_partition(examples) < 34
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_round_trip(spark.createDataFrame([], CONVERSATIONS.ddl)).collect() == []
