@@ -5,6 +5,8 @@ Words in braces tell a license from its relatives, so a match must include all o
 
 from __future__ import annotations
 
+import re
+
 # Ways of stating a license by its name.
 STATEMENTS = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
 
@@ -83,7 +85,11 @@ NOTICES = {
         binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
 
+# The machine-readable line at the top of a source file. Every word of the identifier is required.
+TAGS = {spdx: "{SPDX}-License-Identifier: " + re.sub(r"\w+", r"{\g<0>}", spdx) for spdx in sorted({*NAMES, *NOTICES})}
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *NOTICES.items(),
+    *TAGS.items(),
     *((spdx, statement.format(name)) for spdx, names in NAMES.items() for name in names for statement in STATEMENTS),
 )

@@ -93,3 +93,13 @@ def test_odd_rows(spark):
 def test_a_template_too_short_to_be_found_is_refused(spark):
     with pytest.raises(ValueError, match="too short"):
         scan_licenses(documents(spark, []), [("MIT", "MIT")])
+
+
+@pytest.mark.parametrize("spdx", ["MIT", "GPL-3.0", "LGPL-3.0", "BSD-2-Clause", "CC-BY-4.0", "CC-BY-NC-SA-4.0"])
+def test_an_identifier_line_is_told_from_those_of_related_licenses(spdx):
+    tag = f"SPDX-License-Identifier: {spdx}"
+    assert found_in(f"// {tag}\n{prose(1, 30)}") == [(spdx, 1.0, tag)]
+
+
+def test_an_unknown_identifier_is_not_taken_for_a_known_one():
+    assert found_in(f"// SPDX-License-Identifier: EPL-2.0\n{prose(1, 30)}") == []
