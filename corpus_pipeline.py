@@ -28,7 +28,8 @@ from lastro.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a ranking model, trained on the folder's labels, rejects. Null and empty texts always go."""
-    return quality_ranking.train(quality_ranking.describe(docs), training_labels(spark, sf_dir)).keep(docs)
+    described = quality_ranking.describe(docs)
+    return quality_ranking.train(described, training_labels(spark, sf_dir)).keep_described(docs, described)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.combine import null_safe_join, salted_join
@@ -30,13 +30,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not among the distinct `ids`, whatever other columns they have.
+    """The rows whose `doc_id` is not among the distinct `ids`, whatever other columns they have."""
+    return without_keys(docs, [docs["doc_id"]], ids.select("doc_id"))
 
-    Few ids are broadcast. Otherwise it is a plain anti-join, in which adaptive execution splits a much repeated id.
+
+def without_keys(docs: DataFrame, keys: Sequence[Column], unwanted: DataFrame) -> DataFrame:
+    """The rows whose keys equal no row of `unwanted`, which has distinct rows and a column for each key.
+
+    Few keys are broadcast. Otherwise it is a plain anti-join, in which adaptive execution splits a much repeated key.
     """
-    ids = materialize(ids.select(F.col("doc_id").alias("unwanted")))
-    strategy = "broadcast" if _size_of(ids) <= BROADCAST_BYTES else "merge"
-    return docs.join(ids.hint(strategy), docs["doc_id"].eqNullSafe(ids["unwanted"]), "left_anti")
+    unwanted = materialize(unwanted.toDF(*(f"unwanted_{place}" for place in range(len(keys)))))
+    strategy = "broadcast" if _size_of(unwanted) <= BROADCAST_BYTES else "merge"
+    equal = [key.eqNullSafe(unwanted[place]) for place, key in enumerate(keys)]
+    return docs.join(unwanted.hint(strategy), equal, "left_anti")
 
 
 def _size_of(rows: DataFrame) -> int:

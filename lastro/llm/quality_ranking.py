@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.batches import as_lists, per_text
-from lastro.llm.joins import attach
+from lastro.llm.joins import attach, without_keys
 from lastro.llm.words import split_lines, split_words
 from lastro.runtime import materialize
 
@@ -72,10 +72,19 @@ class QualityModel:
         """The rows whose text scores at least one half, with all their columns. Nothing is shuffled."""
         return docs.where(self.score(_features_of_text(docs)) >= 0.5)
 
+    def keep_described(self, docs: DataFrame, described: DataFrame) -> DataFrame:
+        """`keep` for the documents that `describe` was given: a join costs far less than their features do.
+
+        A rejected row is known by its id and its text's hash, since an id may be null or name a good text as well.
+        """
+        rejected = described.where(self.score(F.col("features")) < 0.5).select("doc_id", "text_hash").distinct()
+        return without_keys(docs, [docs["doc_id"], F.xxhash64(docs["text"])], rejected)
+
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Compute and keep each row's `doc_id` and `features`, which depend on nothing but its whole text."""
-    return materialize(docs.select("doc_id", _features_of_text(docs).alias("features")))
+    """Compute and keep each row's `doc_id`, `text_hash` and `features`, which depend on nothing but its whole text."""
+    features = _features_of_text(docs).alias("features")
+    return materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), features))
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = 50_000, draws: int = 16) -> DataFrame:

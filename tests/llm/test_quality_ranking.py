@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.llm import joins
 from lastro.llm.quality_ranking import (
     FEATURES,
     QualityModel,
@@ -13,7 +14,7 @@ from lastro.llm.quality_ranking import (
     train,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support.compare import rows_of
+from tests.support.compare import in_order, plan_of, rows_of
 
 # Made-up ways of spoiling a text.
 SPOILERS = [
@@ -88,3 +89,15 @@ def test_pairs_from_labels_are_bounded_and_point_the_right_way(spark):
 def test_without_both_labels_every_text_with_a_word_stays(spark, rows):
     docs = documents(spark, rows)
     assert rows_of(train(describe(docs), labelled(spark, [(1, 1)])).keep(docs)) == rows[:2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_described_documents_are_kept_by_their_own_text_whatever_their_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    staying = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (None, prose(3, 50))]
+    going = [(2, "too short"), (None, "too short"), (None, None), (3, ""), (4, "short"), (4, "short")]
+    docs = documents(spark, staying + going, clashing=["text_hash", "features", "unwanted_0"])
+    by_length = QualityModel(tuple(float(name == "log_words") for name in FEATURES), threshold=3.0)
+    kept = by_length.keep_described(docs, describe(docs))
+    assert kept.columns == docs.columns and "Python" not in plan_of(kept)
+    assert rows_of(kept, "doc_id", "text") == rows_of(by_length.keep(docs), "doc_id", "text") == in_order(staying)
