@@ -64,8 +64,9 @@ def mix(
     gives all it has, and the others make up for it. The documents are read twice and never shuffled.
 
     Gives one row per document: all its columns in the struct `doc`, its `cell` as a struct of the dimensions,
-    `n_tokens`, its calibrated `probability` and whether it is `kept`. The draw is a hash of `seed`, `doc_id` and
-    `n_tokens`, so it repeats, and repeated rows share their fate.
+    `n_tokens`, its calibrated `probability` and whether it is `kept`. The draw is a hash of `seed`, `doc_id` and,
+    if there is one, `text`. So it repeats, repeated rows share their fate, and different texts under a null or
+    repeated id are drawn apart. `sampled` need not count the tokens again.
 
     A null value belongs to the unnamed rest of its dimension. A null or negative count is 0 tokens; such a document
     is drawn with its cell, and never if the cell has no tokens at all. No documents give no rows.
@@ -76,14 +77,15 @@ def mix(
     if not dimensions or set(given) - set(dimensions):
         raise ValueError(f"Targets for {list(given)} do not fit the dimensions {list(dimensions)}.")
     cell = F.struct(*(as_column(value).cast("string").alias(name) for name, value in dimensions.items()))
-    measures = F.struct(cell.alias("cell"), F.greatest(as_column(tokens).cast("bigint"), F.lit(0)).alias("n_tokens"))
-    placed = docs.select(F.struct("*").alias("doc"), evaluated_once(measures).alias("own")).select("doc", "own.*")
+    n_tokens = F.greatest(as_column(tokens).cast("bigint"), F.lit(0)).alias("n_tokens")
+    placed = docs.select(F.struct("*").alias("doc"), evaluated_once(cell).alias("cell"), n_tokens)
 
     totals = materialize(placed.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")))
     targets = {name: given[name] if name in given else tempered_shares(totals, name, exponent) for name in dimensions}
     keys = _value_numbers(targets)
     weighted = attach(placed.withColumns(keys), rake(totals, targets, fraction), list(keys), "left")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", "n_tokens"), 11) / float(1 << 53)
+    identity = ["doc.doc_id", "doc.text"] if "text" in docs.columns else ["doc.doc_id"]
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
     probability = F.zeroifnull("probability")
     return weighted.select(
         "doc", "cell", "n_tokens", probability.alias("probability"), (lot < probability).alias("kept")

@@ -51,6 +51,13 @@ def test_a_scarce_value_gives_all_it_has_and_the_draw_ignores_partitioning(spark
     assert rows_of(sampled(draws[0])) == rows_of(sampled(draws[1]))
 
 
+def test_equally_long_texts_without_ids_are_drawn_apart_and_not_counted_again(spark):
+    docs = documents(spark, [(None, f"text {number}", "web") for number in range(2000)], "source")
+    drawn = sampled(mix(docs, {"source": "source"}, count_words(), fraction=0.5))
+    assert "regexp" not in plan_of(drawn)
+    assert drawn.count() == pytest.approx(1000, abs=70)
+
+
 def test_contradicting_targets_are_reported(spark):
     docs = documents(spark, [(1, "w", "web", "en"), (2, "w", "books", "pt")], "source", "lang")
     targets = {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "pt": 3}}
