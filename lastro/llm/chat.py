@@ -165,9 +165,9 @@ def format_conversations(
     turn = f"nvl(bigint(turn), {np.iinfo(np.int64).max}) AS turn"
     turns = turns.selectExpr("bigint(conv_id)", turn, "nvl(role, '') AS role", "nvl(text, '') AS text")
     in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
-    parts = _with_parts(turns, max_turns).groupBy("conv_id", "whole", "part").agg(in_order)
-    assembled = parts.select("conv_id", "whole", "part", assemble("turns").alias("example"))
-    return assembled.select("conv_id", "whole", "part", "example.*")
+    parts = _with_parts(turns, max_turns).groupBy("conv_id", "part").agg(in_order)
+    assembled = parts.select("conv_id", "part", assemble("turns").alias("example"))
+    return assembled.selectExpr("conv_id", "part IS NULL AS whole", "nvl(part, 0) AS part", "example.*")
 
 
 def summarise_conversations(
@@ -193,19 +193,18 @@ def summarise_conversations(
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Tell of each turn whether its conversation stays `whole`, and which `part` of it the turn is in.
+    """Add the `part` of its conversation that each turn is in; null if the conversation stays whole.
 
     Long conversations are numbered by a range sort, which spreads them over tasks even if their turn numbers repeat.
     """
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
-    uncut = {"whole": F.lit(True), "part": F.lit(0).cast("bigint")}
+    uncut = {"part": F.lit(None).cast("bigint")}
     if long.isEmpty():
         return turns.withColumns(uncut)
     numbered = number_rows(attach(turns, long, ["conv_id"], "left_semi"), ["conv_id", *TURN_ORDER], "position")
     starts = numbered.groupBy("conv_id").agg(F.min("position").alias("start"))
-    cut = attach(numbered, starts, ["conv_id"]).selectExpr(
-        *turns.columns, "false AS whole", f"(position - start) div {max_turns} AS part"
-    )
+    part = f"(position - start) div {max_turns} AS part"
+    cut = attach(numbered, starts, ["conv_id"]).selectExpr(*turns.columns, part)
     return without_keys(turns, [turns["conv_id"]], long).withColumns(uncut).unionByName(cut)
 
 

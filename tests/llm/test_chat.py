@@ -103,5 +103,11 @@ def test_a_conversation_without_turn_numbers_is_cut_into_full_parts_by_many_task
     assert largest_partition(examples) < 34
 
 
+def test_short_conversations_alone_come_back(spark):
+    turns = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", "a")], CONVERSATIONS.ddl)
+    summaries = chat_round_trip(turns)
+    assert rows_of(summaries, *summaries.columns[:5]) == [summary_of(1, [("user", "a"), ("assistant", "b")])]
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_round_trip(spark.createDataFrame([], CONVERSATIONS.ddl)).collect() == []
