@@ -11,7 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from itertools import groupby, islice, pairwise, starmap
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -39,7 +39,7 @@ SUMMARIES = pa.schema(
         "loss_tokens": pa.int64(),
     }
 )
-CONVERSATIONS_PER_SLICE = 256
+CONVERSATIONS_PER_SLICE = 4096
 TURN_ORDER = ("turn", "role", "text")
 
 
@@ -65,13 +65,14 @@ class ChatCodec:
 
     def __init__(self, encoder: Encoder, template: Template) -> None:
         self.encoder, self.template, tokenizer = encoder, template, encoder.tokenizer
-        if self._text(encoder.encode(pa.array([PROBE]))[0]) != PROBE:
+        if encoder.decode(*encoder.encode(pa.array([PROBE]))) != [PROBE]:
             raise ValueError("Chat formatting needs a tokenizer that decodes to the very text that it encoded.")
         special = {
             token.content: number for number, token in tokenizer.get_added_tokens_decoder().items() if token.special
         }
-        self.start_id = special.get(template.start, tokenizer.get_vocab_size())
-        self.end_id = special.get(template.end, tokenizer.get_vocab_size() + 1)
+        first_free = tokenizer.get_vocab_size()
+        self.start_id = special.get(template.start, first_free)
+        self.end_id = special.get(template.end, first_free + 1)
         self.line_feed = encoder.encode(pa.array(["\n"]))[0]
         # A control string gets a backslash after its first character; one that has backslashes there gets one more.
         controls = [
@@ -89,9 +90,9 @@ class ChatCodec:
     def assemble(self, conversations: pa.ListArray) -> pa.StructArray:
         """The `input_ids` and `loss_mask` of each list of turns."""
         turns = conversations.flatten()
-        roles, texts = turns.field("role"), turns.field("text").to_pylist()
-        headers, header_sizes = self._encode(f"{quote(role)}\n" for role in roles.to_pylist())
-        contents, content_sizes = self._encode(map(self.escape, texts))
+        roles, texts = turns.field("role"), turns.field("text").to_numpy(zero_copy_only=False)
+        headers, header_sizes = self.encoder.encode(_headers(roles))
+        contents, content_sizes = self.encoder.encode(pa.array(map(self.escape, texts), pa.string()))
         trailer_sizes = np.full(len(turns), len(self.line_feed))
 
         bounds = boundaries(1 + header_sizes + content_sizes + 1 + trailer_sizes)
@@ -114,15 +115,19 @@ class ChatCodec:
 
     def decode(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, str]:
         """The formatted conversation with its markers spelt out, and the unescaped text under its loss mask."""
-        spelling = {self.start_id: self.template.start, self.end_id: self.template.end}
-        markers = (ids == self.start_id) | (ids == self.end_id)
-        cuts = np.flatnonzero(markers[1:] | markers[:-1] | (mask[1:] != mask[:-1])) + 1
-        formatted, learnt = [], []
-        for start, end in pairwise([0, *cuts.tolist(), len(ids)]):
-            formatted.append(spelling[ids[start]] if markers[start] else self._text(ids[start:end]))
-            if mask[start] and not markers[start]:
-                learnt.append(self.unescape(formatted[-1]))
-        return "".join(formatted), "".join(learnt)
+        return next(self.decode_each(ids, mask, np.array([len(ids)])))
+
+    def decode_each(self, ids: np.ndarray, mask: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[str, str]]:
+        """`decode` consecutive conversations of these sizes."""
+        markers, bounds = (ids == self.start_id) | (ids == self.end_id), boundaries(sizes)
+        cuts = np.union1d(np.flatnonzero(markers[1:] | markers[:-1] | (mask[1:] != mask[:-1])) + 1, bounds)
+        starts, is_text = cuts[:-1], ~markers[cuts[:-1]]
+        runs = np.array(self.encoder.decode(ids[~markers], np.diff(cuts) * is_text), object)
+        runs[ids[starts] == self.start_id] = self.template.start
+        runs[ids[starts] == self.end_id] = self.template.end
+        learnt = mask[starts] & is_text
+        for own in starmap(slice, pairwise(np.searchsorted(cuts, bounds).tolist())):
+            yield "".join(runs[own]), "".join(map(self.unescape, runs[own][learnt[own]]))
 
     def turns(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The role and the unescaped text of each turn of a formatted conversation."""
@@ -130,12 +135,6 @@ class ChatCodec:
             role, _, text = turn.removesuffix(f"{self.template.end}\n").partition("\n")
             yield unquote(role), self.unescape(text)
 
-    def _encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        return self.encoder.encode(pa.array(texts, pa.string()))
-
-    def _text(self, ids: np.ndarray) -> str:
-        return self.encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
 
 def format_conversations(
     turns: DataFrame, tokenizer_path: str, template: Template = DEFAULT_TEMPLATE, max_turns: int = 128
@@ -156,11 +155,10 @@ def format_conversations(
     encoder = share_encoder(spark, tokenizer_path)
 
     @F.arrow_udf("input_ids array<int>, loss_mask array<boolean>")
-    def assemble(conversations: pa.Array) -> pa.Array:
+    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec, step = ChatCodec(encoder.value, template), CONVERSATIONS_PER_SLICE
-        return pa.concat_arrays(
-            [codec.assemble(conversations[at : at + step]) for at in range(0, len(conversations), step)]
-        )
+        for batch in batches:
+            yield pa.concat_arrays([codec.assemble(batch[at : at + step]) for at in range(0, len(batch), step)])
 
     turn = f"nvl(bigint(turn), {np.iinfo(np.int64).max}) AS turn"
     turns = turns.selectExpr("bigint(conv_id)", turn, "nvl(role, '') AS role", "nvl(text, '') AS text")
@@ -183,7 +181,8 @@ def summarise_conversations(
 
     def summarise(batches: Batches) -> Batches:
         codec = ChatCodec(encoder.value, template)
-        summaries = (_summary(codec, conv_id, parts) for conv_id, parts in groupby(_parts(batches), itemgetter(0)))
+        conversations = groupby(_decoded_parts(batches, codec), itemgetter(0))
+        summaries = (_summary(codec, conv_id, parts) for conv_id, parts in conversations)
         while some := list(islice(summaries, CONVERSATIONS_PER_SLICE)):
             yield pa.RecordBatch.from_pylist(some, SUMMARIES)
 
@@ -208,23 +207,33 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     return without_keys(turns, [turns["conv_id"]], long).withColumns(uncut).unionByName(cut)
 
 
-def _parts(batches: Batches) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"], strict=True):
-            yield conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+def _headers(roles: pa.Array) -> pa.Array:
+    """The line that names each role, quoted so that it holds neither a line feed nor a control string."""
+    coded = roles.dictionary_encode()
+    return pa.array([f"{quote(role)}\n" for role in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+
+
+def _decoded_parts(batches: Batches, codec: ChatCodec) -> Iterator[tuple]:
+    """For each example: its `conv_id`, what it decodes to, and how many tokens it has in all and under the mask."""
+    step = CONVERSATIONS_PER_SLICE
+    for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        ids, sizes = rows["input_ids"].flatten().to_numpy(), rows["input_ids"].value_lengths().to_numpy()
+        mask = rows["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+        masked = np.diff(boundaries(mask)[boundaries(sizes)])
+        decoded = codec.decode_each(ids, mask, sizes)
+        yield from zip(rows["conv_id"].to_pylist(), decoded, sizes.tolist(), masked.tolist(), strict=True)
 
 
 def _summary(codec: ChatCodec, conv_id: int | None, parts: Iterable[tuple]) -> dict:
     transcript, loss = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], 0)
-    for _, ids, mask in parts:
-        formatted, learnt = codec.decode(ids, mask)
+    for _, (formatted, learnt), n_tokens, loss_tokens in parts:
         for role, text in codec.turns(formatted):
             transcript.update(f"{role}\n{text}\n".encode())
             totals["n_turns"] += 1
         loss.update(learnt.encode())
         totals["loss_chars"] += len(learnt)
         totals["formatted_chars"] += len(formatted)
-        totals["n_tokens"] += len(ids)
-        totals["loss_tokens"] += int(mask.sum())
+        totals["n_tokens"] += n_tokens
+        totals["loss_tokens"] += loss_tokens
     return {"conv_id": conv_id, "turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

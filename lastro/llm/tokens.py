@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from string import punctuation
 
@@ -15,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lastro.llm.batches import BATCH_BYTES, Batches, joined_bytes, text_slices
+from lastro.llm.batches import BATCH_BYTES, Batches, as_lists, boundaries, joined_bytes, text_slices
+from lastro.llm.byte_level import is_byte_level, spaced_words, token_bytes
 from lastro.llm.words import split_words
 
 # Ids travel as little-endian unsigned 32-bit integers.
@@ -37,8 +39,8 @@ PROBE = " It's  A\tTest,\n\nOF 12 34 \r\n(spacing) \x0b é \u0301x\x0c ΟΔΟΣ.
 class Encoder:
     """A tokenizer of the `tokenizers` library that adds no special tokens and never cuts or pads a text.
 
-    If the tokenizer ignores white space and case, and parts letters from punctuation, each different word is encoded
-    only once. That gives the same ids several times faster.
+    If the tokenizer is byte-level, or ignores white space and case and parts letters from punctuation, each different
+    word is encoded only once. That gives the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,13 +60,37 @@ class Encoder:
     def goes_by_word(self) -> bool:
         return self._encode_each([PROBE])[0] == self._encode_by_word(pa.array([PROBE]))[0].tobytes()
 
+    @cached_property
+    def goes_by_byte(self) -> bool:
+        return is_byte_level(self.tokenizer)
+
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        return token_bytes(self.tokenizer)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
+        if self.goes_by_byte:
+            return self._encode_by_spaced_word(texts)
         if self.goes_by_word:
             return self._encode_by_word(texts)
         encoded = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
         return joined_bytes(encoded).view(TOKEN), pc.binary_length(encoded).to_numpy() // TOKEN.itemsize
 
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts of consecutive runs of ids with these lengths, special tokens included."""
+        if self.goes_by_byte:
+            spelt = pc.binary_join(as_lists(self._token_bytes.take(ids), counts), b"")
+            return [text.decode(errors="replace") for text in spelt.to_numpy(zero_copy_only=False)]
+        runs = (ids[start:end].tolist() for start, end in pairwise(boundaries(counts)))
+        return [self.tokenizer.decode(run, skip_special_tokens=False) for run in runs]
+
+    def _encode_by_spaced_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = spaced_words(texts, self.tokenizer)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        sizes = np.diff(boundaries(pc.binary_length(encoded).to_numpy())[bounds])
+        return joined_bytes(encoded).view(TOKEN), sizes // TOKEN.itemsize
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         halves = self._encode_words(pa.concat_arrays(_stems_and_endings(words.distinct)).cast(pa.string()))
