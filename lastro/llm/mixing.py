@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import ColumnOrName, as_column, evaluated_once
 from lastro.llm.joins import attach
 from lastro.llm.words import WORD
-from lastro.runtime import materialize
+from lastro.operators.combine import union_all
+from lastro.runtime import materialize, store
 
 # For each dimension, the weight of each value. `None` stands for null and all values that are not named;
 # without it they get no share. Weights need not add up to 1.
@@ -36,6 +37,8 @@ OTHER_TOPIC = "general"
 SWEEPS_PER_CHECK = 4
 # The factor of a cell that cannot fill its share would grow without end.
 MAX_FACTOR = 1e12
+# Up to this many cells are raked in one task, which saves a shuffle per step. More are spread out; the fit is the same.
+ONE_TASK_CELLS = 50_000
 
 
 def count_words(text: ColumnOrName = "text") -> Column:
@@ -60,15 +63,16 @@ def mix(
 ) -> DataFrame:
     """Draw about `fraction` of all tokens so that each dimension's values get their target shares.
 
-    A dimension without `targets` gets `tempered_shares` with the exponent. A value with too few tokens for its share
-    gives all it has, and the others make up for it. The documents are read twice and never shuffled.
+    In a dimension without `targets` every value, null too, weighs its tokens to the power of `exponent`: 1 keeps the
+    shares as they are and 0 levels them. A value with too few tokens for its share gives all it has, and the others
+    make up for it. The documents are read twice and not shuffled, unless the cells are too many to broadcast.
 
     Gives one row per document: all its columns in the struct `doc`, its `cell` as a struct of the dimensions,
     `n_tokens`, its calibrated `probability` and whether it is `kept`. The draw is a hash of `seed`, `doc_id` and,
     if there is one, `text`. So it repeats, repeated rows share their fate, and different texts under a null or
     repeated id are drawn apart. `sampled` need not count the tokens again.
 
-    A null value belongs to the unnamed rest of its dimension. A null or negative count is 0 tokens; such a document
+    Under `targets` a null value belongs to the unnamed rest. A null or negative count is 0 tokens; such a document
     is drawn with its cell, and never if the cell has no tokens at all. No documents give no rows.
     """
     if not 0 < fraction <= 1:
@@ -81,9 +85,8 @@ def mix(
     placed = docs.select(F.struct("*").alias("doc"), evaluated_once(cell).alias("cell"), n_tokens)
 
     totals = materialize(placed.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")))
-    targets = {name: given[name] if name in given else tempered_shares(totals, name, exponent) for name in dimensions}
-    keys = _value_numbers(targets)
-    weighted = attach(placed.withColumns(keys), rake(totals, targets, fraction), list(keys), "left")
+    keys = _value_keys(list(dimensions), given)
+    weighted = attach(placed.withColumns(keys), rake(totals, given, fraction, exponent), list(keys), "left")
     identity = ["doc.doc_id", "doc.text"] if "text" in docs.columns else ["doc.doc_id"]
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
     probability = F.zeroifnull("probability")
@@ -97,76 +100,93 @@ def sampled(mixed: DataFrame) -> DataFrame:
     return mixed.where("kept").select("doc.*")
 
 
-def tempered_shares(totals: DataFrame, dimension: str, exponent: float, named: int = 100) -> dict[str | None, float]:
-    """Weights in proportion to each value's tokens to a power: 1 keeps the shares as they are and 0 levels them.
-
-    The `named` largest values get a weight of their own. All others count as one, which bounds the number of cells.
-    """
-    value = F.col("cell")[dimension].alias("value")
-    sizes = totals.where("n_tokens > 0").groupBy(value).agg(F.sum("n_tokens").alias("size"))
-    largest = dict(sizes.dropna().orderBy(F.desc("size"), "value").limit(named).collect())
-    rest = (totals.agg(F.sum("n_tokens")).first()[0] or 0) - sum(largest.values())
-    return {value: float(size) ** exponent for value, size in {**largest, None: rest}.items() if size}
-
-
 def rake(
-    totals: DataFrame, targets: Targets, fraction: float, tolerance: float = 1e-4, max_sweeps: int = 60
+    totals: DataFrame, targets: Targets, fraction: float, exponent: float, tolerance: float = 1e-4, max_sweeps: int = 60
 ) -> DataFrame:
-    """The sampling `probability` of each cell of named values, given rows of `cell` and `n_tokens`.
+    """The sampling `probability` of each cell, given rows of `cell` and `n_tokens`.
 
-    Stops when no marginal is off by more than `tolerance` of the sample. Targets that contradict each other cannot
-    all be met; then it warns after `max_sweeps` and gives the last fit.
+    Stops when in each dimension the misses of all values add up to no more than `tolerance` of the sample. Targets
+    that contradict each other cannot all be met; then it warns after `max_sweeps` and gives the last fit.
     """
     if any(weight < 0 for weights in targets.values() for weight in weights.values()):
         raise ValueError("A target weight cannot be negative.")
-    keys = _value_numbers(targets)
+    dimensions = totals.schema["cell"].dataType.names
+    keys = _value_keys(dimensions, targets)
+    given = {key: _weight_of(key, targets[name]) for key, name in zip(keys, dimensions, strict=True) if name in targets}
+    wanted = reduce(and_, (weight > 0 for weight in given.values()), F.lit(True))
     cells = totals.where("n_tokens > 0").withColumns(keys).groupBy(*keys).agg(F.sum("n_tokens").alias("n_tokens"))
-    weights = {key: _weights_by_number(own) for key, own in zip(keys, targets.values(), strict=True)}
-    wanted = reduce(and_, (F.lit(own)[F.col(key)] > 0 for key, own in weights.items()))
-    # The targets, not the corpus, bound the number of cells. In one partition a sweep needs no shuffle.
-    cells = materialize(cells.withColumn("factor", F.when(wanted, fraction).otherwise(0.0)).repartition(1))
+    cells = materialize(cells.withColumn("factor", F.when(wanted, fraction).otherwise(0.0)))
 
-    budget = fraction * (cells.agg(F.sum("n_tokens")).first()[0] or 0)
-    quotas = {}
-    for key, own in weights.items():
-        supply = dict(cells.coalesce(1).where("factor > 0").groupBy(key).sum("n_tokens").collect())
-        quotas[key] = F.lit(_fill_quotas(own, supply, budget))[F.col(key)]
+    n_cells, n_tokens = cells.agg(F.count("*"), F.sum("n_tokens")).first()
+    budget, few = fraction * (n_tokens or 0), n_cells <= ONE_TASK_CELLS
+    if few:
+        cells = materialize(cells.repartition(1)).coalesce(1)
+    quotas = {key: _quotas(cells, key, given.get(key, F.pow("size", float(exponent))), budget) for key in keys}
+    for key, own in quotas.items():
+        cells = attach(cells, own, [key])
 
     probability = F.least("factor", F.lit(1.0))
-    drawn = {key: F.sum(probability * F.col("n_tokens")).over(Window.partitionBy(key)) for key in keys}
-    miss = F.greatest(F.lit(0.0), *(F.abs(drawn[key] - quotas[key]) for key in keys))
+    drawn = F.sum(probability * F.col("n_tokens"))
     for _ in range(0, max_sweeps, SWEEPS_PER_CHECK):
-        cells = cells.coalesce(1)
+        cells = cells.coalesce(1) if few else cells
         for key in [*keys] * SWEEPS_PER_CHECK:
-            adjusted = F.col("factor") * F.zeroifnull(F.try_divide(quotas[key], drawn[key]))
-            cells = cells.withColumn("factor", F.least(adjusted, F.lit(MAX_FACTOR)))
-        cells = materialize(cells.withColumn("miss", miss))
-        if (cells.agg(F.max("miss")).first()[0] or 0) <= tolerance * budget:
+            adjusted = F.col("factor") * F.zeroifnull(F.try_divide(f"{key}_quota", "drawn"))
+            cells = _with_drawn(cells, key, drawn, few).withColumn("factor", F.least(adjusted, F.lit(MAX_FACTOR)))
+            cells = cells.drop("drawn")
+        cells = materialize(cells)
+        if _greatest_miss(cells, list(keys), drawn) <= tolerance * budget:
             break
     else:
         warnings.warn(f"The target shares were not all met after {max_sweeps} sweeps.", stacklevel=2)
     return cells.select(*keys, probability.alias("probability"))
 
 
-def _value_numbers(targets: Targets) -> dict[str, Column]:
-    """For each dimension, the place of a cell's value among the named ones, from 1, or 0 for the rest."""
-    numbers = {}
-    for place, (dimension, weights) in enumerate(targets.items()):
-        named = F.lit([value for value in weights if value is not None]).cast("array<string>")
-        numbers[f"value_{place}"] = F.zeroifnull(F.array_position(named, F.col("cell")[dimension])).cast("int")
-    return numbers
+def _value_keys(dimensions: Sequence[str], targets: Targets) -> dict[str, Column]:
+    """For each dimension a cell's value or, under targets, its place among the named ones from 1; the rest has 0."""
+    keys = {}
+    for place, dimension in enumerate(dimensions):
+        value = F.col("cell")[dimension]
+        if dimension in targets:
+            named = F.lit([name for name in targets[dimension] if name is not None]).cast("array<string>")
+            value = F.zeroifnull(F.array_position(named, value)).cast("int")
+        keys[f"value_{place}"] = value
+    return keys
+
 
+def _weight_of(key: str, weights: Mapping[str | None, float]) -> Column:
+    named = (float(weight) for value, weight in weights.items() if value is not None)
+    return F.lit([float(weights.get(None, 0)), *named])[F.col(key)]
 
-def _weights_by_number(weights: Mapping[str | None, float]) -> list[float]:
-    return [float(weights.get(None, 0)), *(float(weight) for value, weight in weights.items() if value is not None)]
 
+def _quotas(cells: DataFrame, key: str, weight: Column, budget: float) -> DataFrame:
+    """One row per value with its part of the budget by `weight`, which may refer to the value's `size` in tokens.
 
-def _fill_quotas(weights: Sequence[float], supply: Mapping[int, int], budget: float) -> list[float]:
-    """Share out the budget by weight. What a value cannot supply goes to the others, the scarcest first."""
-    quotas = [0.0] * len(weights)
-    waiting = sorted(supply, key=lambda number: supply[number] / weights[number])
-    for place, number in enumerate(waiting):
-        share = weights[number] / sum(weights[other] for other in waiting[place:])
-        quotas[number] = float(min(supply[number], budget * share))
-        budget -= quotas[number]
-    return quotas
+    What a value cannot supply goes to the others: the tokens per unit of weight rise until no more values run out.
+    """
+    supply = F.sum(F.when(F.col("factor") > 0, F.col("n_tokens")).otherwise(0)).alias("supply")
+    sizes = cells.groupBy(key).agg(F.sum("n_tokens").alias("size"), supply)
+    values = materialize(sizes.withColumn("weight", weight))
+    level, n_spent = 0.0, -1
+    while True:
+        spent = F.col("supply") <= level * F.col("weight")
+        count, supplied, open_weight = values.agg(
+            F.count_if(spent), F.sum(F.when(spent, F.col("supply"))), F.sum(F.when(~spent, F.col("weight")))
+        ).first()
+        if count == n_spent or not open_weight:
+            return values.select(key, F.least("supply", level * F.col("weight")).alias(f"{key}_quota"))
+        level, n_spent = max(level, (budget - (supplied or 0)) / open_weight), count
+
+
+def _with_drawn(cells: DataFrame, key: str, drawn: Column, in_one_task: bool) -> DataFrame:
+    """Add the sum `drawn` over all cells that share a cell's value."""
+    if in_one_task:
+        return cells.withColumn("drawn", drawn.over(Window.partitionBy(key)))
+    # A checkpoint would keep Spark's size estimate, whose digits double with each join of the cells to their own sums.
+    cells = store(cells, "cells")
+    return attach(cells, cells.groupBy(key).agg(drawn.alias("drawn")), [key])
+
+
+def _greatest_miss(cells: DataFrame, keys: Sequence[str], drawn: Column) -> float:
+    """The most tokens by which the values of one dimension together miss their quotas."""
+    misses = (cells.groupBy(key).agg(F.abs(drawn - F.max(f"{key}_quota")).alias("miss")) for key in keys)
+    return union_all(own.agg(F.sum("miss").alias("miss")) for own in misses).agg(F.max("miss")).first()[0] or 0

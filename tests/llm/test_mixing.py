@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.llm import mixing
 from lastro.llm.mixing import count_words, mix, sampled, topic_by_cues
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 from tests.support.compare import evaluate, in_order, plan_of, rows_of
@@ -30,6 +31,15 @@ def tokens_by(rows, dimension, weight):
     return +totals
 
 
+def tempered_quotas(sizes, budget):
+    quotas, waiting = {}, sorted(sizes, key=sizes.get)
+    for place, value in enumerate(waiting):
+        share = sizes[value] ** 0.7 / sum(sizes[other] ** 0.7 for other in waiting[place:])
+        quotas[value] = min(sizes[value], budget * share)
+        budget -= quotas[value]
+    return quotas
+
+
 def test_all_marginals_are_met_in_expectation_and_nearly_by_the_draw(spark, as_if_large):
     mixed = mix(skewed_corpus(spark, 20_000), DIMENSIONS, count_words(), TARGETS, fraction=0.3)
     assert not any(step in plan_of(mixed) for step in ("Python", "Arrow", "Pandas"))
@@ -42,6 +52,27 @@ def test_all_marginals_are_met_in_expectation_and_nearly_by_the_draw(spark, as_i
         assert tokens_by(rows, dimension, "kept") == pytest.approx(quotas, rel=0.06)
 
 
+@pytest.mark.parametrize("spread_out", [False, True])
+def test_each_of_a_thousand_sources_gets_its_own_tempered_share(spark, monkeypatch, spread_out):
+    if spread_out:
+        monkeypatch.setattr(mixing, "ONE_TASK_CELLS", 0)
+    cells = [
+        (None if rank == 300 else f"site {rank}", lang, size // rank)
+        for rank in range(1, 1001)
+        for lang, size in (("en", 100_000), ("pt", 30_000 * (1 + rank % 3)))
+    ]
+    columns = "doc_id bigint, source string, lang string, size bigint"
+    docs = spark.createDataFrame([(doc_id, *cell) for doc_id, cell in enumerate(cells)], columns)
+    rows = mix(docs, {"source": "source", "lang": "lang"}, "size").collect()
+    assert len(rows) == len(cells)
+    for dimension in ("source", "lang"):
+        sizes, drawn = Counter(), Counter()
+        for row in rows:
+            sizes[row.cell[dimension]] += row.n_tokens
+            drawn[row.cell[dimension]] += row.n_tokens * row.probability
+        assert drawn == pytest.approx(tempered_quotas(sizes, sizes.total() / 2), rel=2e-3)
+
+
 def test_a_scarce_value_gives_all_it_has_and_the_draw_ignores_partitioning(spark):
     docs = documents(spark, [(number, "w", "web" if number >= 100 else "books") for number in range(1000)], "source")
     draws = [
