@@ -8,8 +8,9 @@ over the bounded segments sums all labellings for training, and finds the best b
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +26,8 @@ LINES_PER_STEP = 16
 LEARNING_RATE = 0.4
 # Training starts from the belief that entities are rare. Otherwise its first steps would be spent on learning that.
 FIRST_ENTRY_WEIGHT = -7.0
+# Bounds are summed in single precision. This is far more than their rounding can take away.
+BOUND_SLACK = 0.01
 
 # A line with all its entities.
 Example = tuple[str, Sequence[Span]]
@@ -56,18 +59,37 @@ class SemiCrf:
         scores[:, OUTSIDE] = -np.inf
         return scores
 
+    def contenders(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
+        """The first token, length, label and score of every segment that could beat leaving its tokens outside.
+
+        A score is the sum of three parts: for the segment's opening, its form and its closing. The best label of each
+        part gives an upper bound, so a segment that the bound rules out is in no best labelling.
+        """
+        moves = self.transitions
+        most_gained = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
+        opening, closing = tokens.opening(), tokens.closing()
+        opened, closed = self._part(opening), self._part(closing)
+        opened += (most_gained + BOUND_SLACK).astype(np.float32)
+        best_opened, best_closed = _best_entity(opened), _best_entity(closed)
+        for count, firsts, forms, features in tokens.forms():
+            formed = self._part(features)
+            hopeful = best_opened[firsts] + _best_entity(formed)[forms] + best_closed[count - 1 :][firsts] > 0
+            firsts, forms = firsts[hopeful], forms[hopeful]
+            hopeful = _best_entity(opened[firsts] + formed[forms] + closed[firsts + count - 1]) > 0
+            firsts, forms = firsts[hopeful], forms[hopeful]
+            scores = self.scores(np.hstack([features[forms], opening[firsts], closing[firsts + count - 1]]))
+            for segment, label in np.argwhere(scores + most_gained > 0).tolist():
+                yield int(firsts[segment]), count, label, scores[segment, label]
+
     def decode(self, tokens: Tokens) -> list[Span]:
         """The entities of the best labelling, by Viterbi's algorithm.
 
-        An outside token scores 0, so only segments that could beat leaving their tokens outside are visited.
+        An outside token scores 0, so only the `contenders` are visited.
         """
         moves = self.transitions
-        most_gained = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
         starting = defaultdict(list)
-        for count, firsts, features in tokens.candidates():
-            scores = self.scores(features)
-            for segment, label in np.argwhere(scores + most_gained > 0).tolist():
-                starting[int(firsts[segment])].append((count, label, scores[segment, label]))
+        for first, count, label, score in self.contenders(tokens):
+            starting[first].append((count, label, score))
 
         # A path is its score, its last label and its entities, linked from the last back to the first.
         outside, ending = (0.0, OUTSIDE, None), defaultdict(list)
@@ -84,6 +106,12 @@ class SemiCrf:
             spans.append(tokens.span(*entity))
         return spans[::-1]
 
+    def _part(self, features: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(features), len(self.kinds) + 1), np.float32)
+        for column in features.T:
+            sums += self.weights.take(column, axis=0)
+        return sums
+
 
 def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int) -> SemiCrf:
     """Maximise the examples' conditional likelihood with AdaGrad."""
@@ -101,7 +129,8 @@ def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int) -> SemiC
 class Lattice:
     """All candidate segments of a few examples, side by side, and which of them are true.
 
-    An entity that is no candidate counts as outside, since the model could never find it.
+    An entity that is no candidate counts as outside, since the model could never find it: one of over `MAX_TOKENS`
+    tokens, one that ends with a mark, or one that begins with a mark other than a plus sign or a parenthesis.
     """
 
     def __init__(self, examples: Sequence[Example], kinds: Sequence[str]) -> None:
@@ -158,6 +187,10 @@ class Lattice:
         return loss, np.concatenate([self.rows, FEATURES + np.arange(n_labels)]), np.concatenate([by_feature, by_move])
 
 
+def _best_entity(scores: np.ndarray) -> np.ndarray:
+    return reduce(np.maximum, scores.T[OUTSIDE + 1 :], np.full(len(scores), -np.inf, scores.dtype))
+
+
 def _best_step(paths: list[tuple], label: int, moves: np.ndarray) -> tuple:
     return max(((score + moves[last, label], label, entities) for score, last, entities in paths), key=itemgetter(0))
 

@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.batches import Batches, as_lists, boundaries, owners_of, per_partition, per_text
+from lastro.llm.batches import Batches, as_lists, boundaries, per_partition, per_text, text_slices
 from lastro.llm.pii import crf
 from lastro.llm.pii.examples import KINDS, invent_examples
 from lastro.llm.pii.patterns import BASE_KINDS, Span
-from lastro.llm.pii.segments import ANCHOR, MAYBE_ANCHOR, Tokens
+from lastro.llm.pii.segments import Tokens
 
 SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
 ANNOTATED = pa.schema({"line": pa.string(), "spans": pa.list_(pa.struct(SPAN_FIELDS))})
@@ -24,18 +24,20 @@ FOUND_DDL = "array<struct<kind: string, start: bigint, end: bigint, base: boolea
 
 # A few words around an entity are all that its features see.
 PROSE_CHARS = 120
+# Signs that a line may hold real personal data. They only keep it out of the prose for invented training lines.
+MAYBE_PERSONAL = r"[0-9@]|[\[( ]dot[\]) ]|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
 
 
 def invented_annotations(docs: DataFrame, lines: int = 8000, prose_lines: int = 2000, tasks: int = 4) -> DataFrame:
     """About `lines` rows of `line` and `spans` to train on: invented entities and look-alikes in the corpus' own prose.
 
-    The prose comes from one line each of at most `prose_lines` documents, chosen by hash. A line with an anchor might
-    hold real personal data, which would be taught as harmless, so it is not used.
+    The prose comes from one line each of at most `prose_lines` documents, chosen by hash. Real personal data in it
+    would be taught as harmless, so a line that matches `MAYBE_PERSONAL` is not used.
     """
     lot, own_lines = F.pmod(F.xxhash64("text"), F.lit(1 << 40)), F.split("text", "\n")
     chosen = docs.select("text").where(lot / float(1 << 40) * docs.count() < 2 * prose_lines)
     line = F.left(F.get(own_lines, F.pmod(lot, F.size(own_lines)).cast("int")), F.lit(PROSE_CHARS)).alias("line")
-    harmless = chosen.select(line).where(~F.col("line").rlike(MAYBE_ANCHOR)).distinct()
+    harmless = chosen.select(line).where(~F.col("line").rlike(MAYBE_PERSONAL)).distinct()
     prose = [row.line for row in harmless.orderBy(F.xxhash64("line")).limit(prose_lines).collect()]
 
     def invent(batches: Batches) -> Batches:
@@ -96,27 +98,25 @@ def find_personal_data(docs: DataFrame, model: crf.SemiCrf) -> DataFrame:
 
 
 def scan_texts(texts: pa.Array, model: crf.SemiCrf) -> pa.ListArray:
-    """The spans of each text. A line without an anchor has no candidate segment, so only the others are tokenized."""
+    """The spans of each text. The model reads every line; those of a long text a slice at a time."""
     split = pc.split_pattern(texts, "\n")
     lines, counts = split.flatten(), split.value_lengths().to_numpy()
-    owners, ends = owners_of(counts), boundaries(pc.utf8_length(lines).to_numpy() + 1)
-    line_starts = ends[:-1] - ends[boundaries(counts)[owners]]
-    likely = np.flatnonzero(pc.match_substring_regex(lines, MAYBE_ANCHOR).to_numpy(zero_copy_only=False))
-    anchored = {
-        at: line for at, line in zip(likely, lines.take(likely).to_pylist(), strict=True) if ANCHOR.search(line)
-    }
-
-    joined = "\n".join(["", *anchored.values(), ""])
-    tokens, covered = Tokens(joined), np.zeros(len(joined), bool)
-    for span in tokens.base:
-        covered[span.start : span.end] = True
-    added = [span for span in model.decode(tokens) if not covered[span.start : span.end].any()]
+    # Places count through all texts, with a line feed before each line.
+    starts = boundaries(pc.utf8_length(lines).to_numpy() + 1)[boundaries(counts)] + 1
+    spans, offset = [], 0
+    for _, some in text_slices([pa.record_batch({"text": lines})]):
+        joined = "\n".join(["", *some.to_pylist(), ""])
+        tokens, covered = Tokens(joined), np.zeros(len(joined), bool)
+        for span in tokens.base:
+            covered[span.start : span.end] = True
+        added = [span for span in model.decode(tokens) if not covered[span.start : span.end].any()]
+        for kind, start, end in [*tokens.base, *added]:
+            spans.append((kind, offset + start, offset + end, bool(covered[start])))
+        offset += len(joined) - 1
 
     order = [*BASE_KINDS, *model.kinds]
-    numbers, offsets = list(anchored), boundaries([len(line) + 1 for line in anchored.values()]) + 1
     found = [[] for _ in counts]
-    for kind, start, end in sorted([*tokens.base, *added], key=lambda span: (order.index(span.kind), span.start)):
-        place = np.searchsorted(offsets, start, "right") - 1
-        shift = line_starts[numbers[place]] - offsets[place]
-        found[owners[numbers[place]]].append((kind, start + shift, end + shift, bool(covered[start])))
+    for kind, start, end, base in sorted(spans, key=lambda span: (order.index(span[0]), span[1])):
+        owner = np.searchsorted(starts, start, "right") - 1
+        found[owner].append((kind, start - starts[owner], end - starts[owner], base))
     return pa.array(found, FOUND)

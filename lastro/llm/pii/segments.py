@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import string
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
-import regex
+import pyarrow as pa
 import xxhash
 
 from lastro.llm.batches import boundaries
@@ -19,20 +19,14 @@ MAX_TOKENS = 16
 FEATURE_BITS = 18
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-TOKEN = re.compile(r"[^\W_]+|\S|\n")
-# Every entity holds an anchor: a digit, an at sign, a spelt-out dot or the first of two different capitalised words.
-ANCHOR = regex.compile(r"[0-9]+|@|(?<=[\[( ])dot(?=[\]) ])|\b(\p{Lu}\p{Ll}++)(?= (?!\1\b)\p{Lu}\p{Ll})")
-# A wider pattern that Arrow can run over whole batches.
-MAYBE_ANCHOR = r"[0-9@]|[\[( ]dot[\]) ]|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
-
 # Words that stand for punctuation in a disguised address, and so are a shape of their own.
 SPELT_MARKS = ("at", "dot")
 MARKS = {mark: 1 << place for place, mark in enumerate([*string.punctuation, *SPELT_MARKS])}
 
-# Of one token. `word`, `shape` and `outline` hash its spelling, its kind of characters with their number, and the kind
-# alone. `opens` and `closes` tell whether a segment may begin or end with it, and `breaks` that it ends a line.
+# Of one token. `shape` and `outline` hash its kind of characters with their number, and the kind alone.
+# `opens` and `closes` tell whether a segment may begin or end with it, and `breaks` that it ends a line.
 TRAITS = np.dtype(
-    [(name, np.uint64) for name in ("word", "shape", "outline", "mark")]
+    [(name, np.uint64) for name in ("shape", "outline", "mark")]
     + [("digits", np.int64)]
     + [(name, bool) for name in ("lettered", "is_word", "is_lower", "opens", "closes", "breaks")]
 )
@@ -45,12 +39,29 @@ class Tokens:
     """
 
     def __init__(self, text: str) -> None:
-        self.base = base_spans(text)
-        self.starts, self.ends = np.fromiter(map(re.Match.span, TOKEN.finditer(text)), (np.int64, 2)).T
-        self.traits = np.fromiter(map(_traits, TOKEN.findall(text)), TRAITS)
-        anchors = np.fromiter((found.start() for found in ANCHOR.finditer(text)), np.int64)
-        self.anchored = np.zeros(len(self), bool)
-        self.anchored[np.searchsorted(self.ends, anchors, "right")] = True
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        self.base = _base_spans(text, codes)
+        in_run, visible = (table.take(codes) for table in _character_classes())
+        cuts = np.concatenate([[True], ~(in_run[:-1] & in_run[1:]), [True]])
+        self.starts, self.ends = np.flatnonzero(visible & cuts[:-1]), np.flatnonzero(visible & cuts[1:]) + 1
+        self.spaced = self.starts > np.roll(self.ends, 1)
+
+        # Each different token is looked at once. Lower-case words differ in nothing but their spelling.
+        buffers = [None, *map(pa.py_buffer, (4 * boundaries(self.ends - self.starts), codes[visible]))]
+        numbers, samples = _distinct(pa.Array.from_buffers(pa.large_binary(), len(self), buffers))
+        bounds = zip(self.starts[samples].tolist(), self.ends[samples].tolist(), strict=True)
+        words = [text[start:end] for start, end in bounds]
+        spellings = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, map(str.lower, words))), np.uint64)
+        kinds = {_traits("a"): 0}
+        kind_of_word = [
+            0
+            if word.isalpha() and word.islower() and word not in SPELT_MARKS
+            else kinds.setdefault(_traits(word), len(kinds))
+            for word in words
+        ]
+        self.kinds, table = np.array(kind_of_word)[numbers], np.array(list(kinds), TRAITS)
+        self.traits = {name: table[name].take(self.kinds) for name in TRAITS.names} | {"word": spellings[numbers]}
+        self.spaced_outline = _mix(self.traits["outline"], self.spaced)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -66,64 +77,76 @@ class Tokens:
 
     def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each number of tokens: where the candidate segments of that length start, and their hashed features."""
-        own = self.traits
-        spaced = self.starts > np.roll(self.ends, 1)
-        shape, outline = _mix(own["shape"], spaced), _mix(own["outline"], spaced)
-        counted = {name: own[name] for name in ("digits", "lettered", "is_lower", "breaks")}
-        sums = {
-            name: boundaries(flags) for name, flags in {**counted, "spaces": spaced, "anchors": self.anchored}.items()
-        }
-        cues = self._cues()
-        base = np.array([(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base])
+        opening, closing = self.opening(), self.closing()
+        for count, firsts, forms, features in self.forms():
+            yield count, firsts, np.hstack([features[forms], opening[firsts], closing[firsts + count - 1]])
+
+    def opening(self) -> np.ndarray:
+        """For each token, the hashed features of any segment that begins with it."""
+        own, outline, cues = self.traits, self.spaced_outline, self._cues()
         # What lies two tokens away counts only within the line.
         two_before = np.where(np.roll(own["breaks"], 1), 0, _mix(np.roll(own["outline"], 2), np.roll(outline, 1)))
-        two_after = np.where(np.roll(own["breaks"], -1), 0, _mix(np.roll(outline, -1), np.roll(outline, -2)))
-
-        shapes, outlines, marks = own["shape"], own["outline"], own["mark"]
+        return _hashed(
+            first_word=(own["word"],),
+            before=(np.roll(own["outline"], 1), outline),
+            two_before=(two_before, self.spaced),
+            cue=(cues[0],),
+            earlier_cue=(cues[1],),
+            cued_outline=(cues[0], own["outline"]),
+            cues=cues,
+        )
+
+    def closing(self) -> np.ndarray:
+        """For each token, the hashed features of any segment that ends with it."""
+        own, after = self.traits, np.roll(self.spaced_outline, -1)
+        two_after = np.where(np.roll(own["breaks"], -1), 0, _mix(after, np.roll(after, -1)))
+        return _hashed(last_word=(own["word"],), after=(own["outline"], after), two_after=(two_after,))
+
+    def forms(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of tokens: where the candidates start, which form each has, and each form's hashed features.
+
+        Segments have the same form if their tokens have the same traits and spacing. Prose has few different forms.
+        """
+        own, spaced, outline = self.traits, self.spaced, self.spaced_outline
+        shape, steps = _mix(own["shape"], spaced), 2 * self.kinds + spaced
+        counted = {name: own[name] for name in ("digits", "lettered", "is_lower")}
+        sums = {name: boundaries(flags) for name, flags in {**counted, "spaces": spaced}.items()}
+        lines, n_steps = boundaries(own["breaks"]), steps.max() + 1
+        located = [(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base]
+        base = np.array(located, np.int64).reshape(-1, 3)
+
+        numbers, samples = _distinct(pa.array(steps))
+        shapes, outlines, marks = (own[name][samples] for name in ("shape", "outline", "mark"))
         for count in range(1, min(MAX_TOKENS, len(self)) + 1):
             if count > 1:
-                shapes, outlines = _mix(shapes[:-1], shape[count - 1 :]), _mix(outlines[:-1], outline[count - 1 :])
-                marks = marks[:-1] | own["mark"][count - 1 :]
-            inside = {name: running[count:] - running[:-count] for name, running in sums.items()}
-            bounded = own["opens"][: len(marks)] & own["closes"][count - 1 :]
-            first = np.flatnonzero(bounded & (inside["anchors"] > 0) & (inside["breaks"] == 0))
-            last, size = first + count - 1, np.full(len(first), count)
-            checked = np.zeros(len(self), np.int64)
-            if len(base):
-                checked[base[base[:, 1] == count, 0]] = base[base[:, 1] == count, 2]
-            digits, lettered = inside["digits"][first], inside["lettered"][first] > 0
-            spaces = inside["spaces"][first] - spaced[first]
-            features = [
-                # The span as a whole.
-                (size,),
-                (shapes[first],),
-                (outlines[first],),
-                (checked[first],),
-                (np.minimum(digits, 24), lettered, spaces),
-                (marks[first], digits > 0, lettered),
-                (inside["is_lower"][first], spaces > 0),
-                (marks[first], spaces),
-                # How it begins and ends.
-                (own["word"][first],),
-                (own["word"][last],),
-                (own["shape"][first], own["shape"][last]),
-                (own["outline"][first], *(outline[np.minimum(first + step, last)] for step in (1, 2))),
-                (*(outline[np.maximum(last - step, first)] for step in (2, 1)), outline[last]),
-                # What it is set off from.
-                (own["outline"][first - 1], outline[first]),
-                (own["outline"][last], outline[last + 1]),
-                (two_before[first], spaced[first]),
-                (two_after[last],),
-                # The words that lead up to it.
-                (cues[0][first],),
-                (cues[1][first],),
-                (cues[0][first], own["outline"][first]),
-                (cues[0][first], cues[1][first]),
-            ]
-            hashed = np.stack(
-                [_mix(np.full(len(first), number), *parts) for number, parts in enumerate(features, 1)], 1
+                longer, samples = _distinct(pa.array(numbers[:-1] * n_steps + steps[count - 1 :]))
+                numbers, stems, added = longer, numbers[samples], samples + count - 1
+                shapes, outlines = _mix(shapes[stems], shape[added]), _mix(outlines[stems], outline[added])
+                marks = marks[stems] | own["mark"][added]
+            bounded = own["opens"][: len(numbers)] & own["closes"][count - 1 :] & (lines[count:] == lines[:-count])
+            # One segment stands for each form. One that a checked pattern found is a form of its own.
+            usual, checked = samples[bounded[samples]], base[base[:, 1] == count]
+            forms = (np.cumsum(bounded[samples]) - 1)[numbers]
+            forms[checked[:, 0]] = len(usual) + np.arange(len(checked))
+            first = np.concatenate([usual, checked[:, 0]])
+            last, number = first + count - 1, numbers[first]
+            inside = {name: running[last + 1] - running[first] for name, running in sums.items()}
+            digits, lettered, spaces = inside["digits"], inside["lettered"] > 0, inside["spaces"] - spaced[first]
+            features = _hashed(
+                size=(np.full(len(first), count),),
+                shapes=(shapes[number],),
+                outlines=(outlines[number],),
+                checked=(np.pad(checked[:, 2], (len(usual), 0)),),
+                digits=(np.minimum(digits, 24), lettered, spaces),
+                marks=(marks[number], digits > 0, lettered),
+                lower_case=(inside["is_lower"], spaces > 0),
+                spacing=(marks[number], spaces),
+                edges=(own["shape"][first], own["shape"][last]),
+                head=(own["outline"][first], *(outline[np.minimum(first + step, last)] for step in (1, 2))),
+                tail=(*(outline[np.maximum(last - step, first)] for step in (2, 1)), outline[last]),
             )
-            yield count, first, (hashed >> (64 - FEATURE_BITS)).astype(np.int32)
+            firsts = np.flatnonzero(bounded)
+            yield count, firsts, forms[firsts], features
 
     def _cues(self) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the nearest word before it and the one before that; the line's start stands in for either."""
@@ -133,6 +156,33 @@ class Tokens:
         return own["word"][nearest], own["word"][np.where(own["breaks"][nearest], nearest, nearest[nearest])]
 
 
+def _base_spans(text: str, codes: np.ndarray) -> list[Span]:
+    """`base_spans` line by line. Each of the patterns needs a digit or an at sign to match."""
+    feeds = np.flatnonzero(codes == ord("\n"))
+    needed = np.flatnonzero((codes >= ord("0")) & (codes <= ord("9")) | (codes == ord("@")))
+    lines = np.unique(np.searchsorted(feeds, needed))
+    return [
+        Span(kind, begin + start, begin + end)
+        for begin, stop in zip(feeds[lines - 1].tolist(), feeds[lines].tolist(), strict=True)
+        for kind, start, end in base_spans(text[begin:stop])
+    ]
+
+
+@cache
+def _character_classes() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: whether it is a letter or digit, and whether it belongs to any token."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalnum(characters), ~np.strings.isspace(characters) | (characters == "\n")
+
+
+def _distinct(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number the different values. Gives the number at each place, and one place for each number."""
+    coded = values.dictionary_encode()
+    numbers, samples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+    samples[numbers] = np.arange(len(numbers))
+    return numbers, samples
+
+
 @lru_cache(maxsize=1 << 16)
 def _traits(token: str) -> tuple:
     lowered, digits = token.lower(), sum(map(str.isdigit, token))
@@ -145,14 +195,22 @@ def _traits(token: str) -> tuple:
         shape = f"a9x{min(len(token).bit_length(), 6)}"
     else:
         outline = shape = "Aa" if token.istitle() else "AA" if token.isupper() else "aa"
-    hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (lowered, shape, outline))
+    hashes = (xxhash.xxh3_64_intdigest(text.encode()) for text in (shape, outline))
     flags = token.isalnum() and digits < len(token), token.isalpha(), outline == "aa"
     edges = token.isalnum() or token in "+(", token.isalnum(), token == "\n"
     return *hashes, MARKS.get(lowered, 0), digits, *flags, *edges
 
 
-def _mix(*parts: np.ndarray) -> np.ndarray:
-    mixed = np.zeros(len(parts[0]), np.uint64)
+def _hashed(**features: tuple[np.ndarray, ...]) -> np.ndarray:
+    """A column for each named feature, with the row of weights that its parts hash to."""
+    columns = (_mix(*parts, salt=xxhash.xxh3_64_intdigest(name.encode())) for name, parts in features.items())
+    return np.stack([(column >> (64 - FEATURE_BITS)).astype(np.int32) for column in columns]).T
+
+
+def _mix(*parts: np.ndarray, salt: int = 0) -> np.ndarray:
+    mixed = np.full(len(parts[0]), salt, np.uint64)
     for part in parts:
-        mixed = (mixed ^ (mixed >> 29) ^ part.astype(np.uint64)) * MULTIPLIER
+        mixed ^= mixed >> 29
+        mixed ^= part.astype(np.uint64, copy=False)
+        mixed *= MULTIPLIER
     return mixed

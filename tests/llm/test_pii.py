@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lastro.llm.pii.crf import FEATURES, OUTSIDE, Lattice, SemiCrf
+from lastro.llm.pii import segments
+from lastro.llm.pii.crf import FEATURES, OUTSIDE, Lattice, SemiCrf, fit
 from lastro.llm.pii.examples import invent_examples
 from lastro.llm.pii.patterns import Span, base_spans
 from lastro.llm.pii.scan import find_personal_data, invented_annotations, scan_texts, train
@@ -107,6 +108,47 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
     assert model.decode(tokens) == max(labellings(model, tokens))[1]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_the_bound_drops_no_segment_that_could_win(seed):
+    model, tokens = random_model(seed), Tokens(f"\n{prose(seed, 300)}\nMr. Smith (x@example.org), 192.0.2.7\n")
+    model.weights[:FEATURES] -= 0.15
+    moves = model.transitions
+    gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
+    expected = {
+        (firsts[segment], count, label)
+        for count, firsts, features in tokens.candidates()
+        for segment, label in np.argwhere(model.scores(features) + gain > 0)
+    }
+    assert expected and {contender[:3] for contender in model.contenders(tokens)} == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.text())
+def test_tokens_are_runs_of_letters_and_digits_or_single_characters(line):
+    tokens = Tokens(text := f"\n{line}\n")
+    expected = [found.span() for found in re.finditer(r"[^\W_]+|\S|\n", text)]
+    assert list(zip(tokens.starts, tokens.ends, strict=True)) == expected
+
+
+def test_segments_of_one_form_have_the_features_that_each_has_alone(monkeypatch):
+    text = "\n".join(["", *(line for line, _ in invent_examples([prose(1, 50)], 200, seed=1)), ""])
+    shared = list(Tokens(text).candidates())
+    monkeypatch.setattr(segments, "_distinct", lambda values: (np.arange(len(values)),) * 2)
+    np.testing.assert_equal(shared, list(Tokens(text).candidates()))
+
+
+def test_annotated_entities_of_plain_words_are_learnt_and_found():
+    examples = [
+        ("ask Mr. Smith about it", [Span("person", 8, 13)]),
+        ("name: JOHN SMITH", [Span("person", 6, 16)]),
+        ("password: correcthorse", [Span("secret", 10, 22)]),
+        ("nothing to see here", []),
+    ]
+    found = scan_texts(pa.array([line for line, _ in examples]), fit(examples * 16, ["person", "secret"], epochs=3))
+    for own, (_, spans) in zip(found.to_pylist(), examples, strict=True):
+        assert [(span["kind"], span["start"], span["end"]) for span in own] == spans
+
+
 def test_the_loss_sums_all_labellings_and_the_gradient_is_its_slope():
     model = random_model(1)
     examples = [("12 ab 3-4 5", [Span("card", 6, 9), Span("phone", 10, 11)]), ("x 7", [])]
@@ -140,6 +182,7 @@ def test_held_out_entities_are_found_with_their_exact_bounds_and_kinds(model):
     [
         ("please call (202) 555-0143 today", [("phone", "(202) 555-0143", False)]),
         ("😀\nsee jane [at] example [dot] org", [("email", "jane [at] example [dot] org", False)]),
+        ("ana [AT] mail [DOT] com", [("email", "ana [AT] mail [DOT] com", False)]),
         ("from 192.0.2.7 by Mr. Tovan Quell", [("ip", "192.0.2.7", True), ("person", "Tovan Quell", False)]),
         ("was born on 1984-03-21 and left on 1999-04-22", [("birth_date", "1984-03-21", False)]),
         ("Apache License, Version 2.0 of 2004, page 12, 4111111111111112, 999.1.300.4", []),
