@@ -11,7 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise, starmap
+from itertools import chain, groupby, islice, pairwise, starmap
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -39,6 +39,11 @@ SUMMARIES = pa.schema(
         "loss_tokens": pa.int64(),
     }
 )
+COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
+# What one example decodes to: the bytes that it adds to each digest, and its counts.
+DECODED = pa.schema(
+    dict.fromkeys(["conv_id", "part", *COUNTS], pa.int64()) | dict.fromkeys(["transcript", "learnt"], pa.binary())
+)
 CONVERSATIONS_PER_SLICE = 4096
 TURN_ORDER = ("turn", "role", "text")
 
@@ -174,21 +179,26 @@ def summarise_conversations(
     """Decode formatted examples into one row of `SUMMARIES` per conversation, to audit them against their source.
 
     `turns_sha256` covers role, line feed, text, line feed for each turn, and `loss_sha256` the text under the mask.
-    Whole conversations are decoded where they lie. A digest must see its input in order, so the parts of a longer one
-    are brought together, and streamed.
+    Every example is decoded and counted where it lies. A digest must see its input in order, so the decoded parts of
+    a longer conversation are brought together, and streamed.
     """
     encoder = share_encoder(examples.sparkSession, tokenizer_path)
 
-    def summarise(batches: Batches) -> Batches:
-        codec = ChatCodec(encoder.value, template)
-        conversations = groupby(_decoded_parts(batches, codec), itemgetter(0))
-        summaries = (_summary(codec, conv_id, parts) for conv_id, parts in conversations)
-        while some := list(islice(summaries, CONVERSATIONS_PER_SLICE)):
-            yield pa.RecordBatch.from_pylist(some, SUMMARIES)
+    def decoded_slices(batches: Batches) -> Iterator[list[dict]]:
+        codec, step = ChatCodec(encoder.value, template), CONVERSATIONS_PER_SLICE
+        for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+            yield list(_decoded_parts(rows, codec))
+
+    def decode(batches: Batches) -> Batches:
+        return (pa.RecordBatch.from_pylist(parts, DECODED) for parts in decoded_slices(batches))
+
+    def digest(batches: Batches) -> Batches:
+        return _summarise(batch.to_pylist() for batch in batches)
 
-    whole = examples.where("whole")
-    cut = examples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return per_partition(whole, summarise, SUMMARIES).union(per_partition(cut, summarise, SUMMARIES))
+    whole = per_partition(examples.where("whole"), lambda batches: _summarise(decoded_slices(batches)), SUMMARIES)
+    cut = per_partition(examples.where("NOT whole"), decode, DECODED)
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(per_partition(in_order, digest, SUMMARIES))
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -213,27 +223,32 @@ def _headers(roles: pa.Array) -> pa.Array:
     return pa.array([f"{quote(role)}\n" for role in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
 
-def _decoded_parts(batches: Batches, codec: ChatCodec) -> Iterator[tuple]:
-    """For each example: its `conv_id`, what it decodes to, and how many tokens it has in all and under the mask."""
-    step = CONVERSATIONS_PER_SLICE
-    for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
-        ids, sizes = rows["input_ids"].flatten().to_numpy(), rows["input_ids"].value_lengths().to_numpy()
-        mask = rows["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-        masked = np.diff(boundaries(mask)[boundaries(sizes)])
-        decoded = codec.decode_each(ids, mask, sizes)
-        yield from zip(rows["conv_id"].to_pylist(), decoded, sizes.tolist(), masked.tolist(), strict=True)
-
-
-def _summary(codec: ChatCodec, conv_id: int | None, parts: Iterable[tuple]) -> dict:
-    transcript, loss = hashlib.sha256(), hashlib.sha256()
-    totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"], 0)
-    for _, (formatted, learnt), n_tokens, loss_tokens in parts:
-        for role, text in codec.turns(formatted):
-            transcript.update(f"{role}\n{text}\n".encode())
-            totals["n_turns"] += 1
-        loss.update(learnt.encode())
-        totals["loss_chars"] += len(learnt)
-        totals["formatted_chars"] += len(formatted)
-        totals["n_tokens"] += n_tokens
-        totals["loss_tokens"] += loss_tokens
+def _decoded_parts(rows: pa.RecordBatch, codec: ChatCodec) -> Iterator[dict]:
+    """A row of `DECODED` for each example."""
+    ids, sizes = rows["input_ids"].flatten().to_numpy(), rows["input_ids"].value_lengths().to_numpy()
+    mask = rows["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+    masked = np.diff(boundaries(mask)[boundaries(sizes)])
+    known = {"conv_id": rows["conv_id"], "part": rows["part"], "n_tokens": sizes, "loss_tokens": masked}
+    decoded = codec.decode_each(ids, mask, sizes)
+    for part, (formatted, learnt) in zip(pa.record_batch(known).to_pylist(), decoded, strict=True):
+        turns = [f"{role}\n{text}\n" for role, text in codec.turns(formatted)]
+        counts = {"n_turns": len(turns), "loss_chars": len(learnt), "formatted_chars": len(formatted)}
+        yield {**part, **counts, "transcript": "".join(turns).encode(), "learnt": learnt.encode()}
+
+
+def _summarise(slices: Iterable[list[dict]]) -> Batches:
+    """The `SUMMARIES` of decoded parts that come in order."""
+    conversations = groupby(chain.from_iterable(slices), itemgetter("conv_id"))
+    summaries = starmap(_summary, conversations)
+    while some := list(islice(summaries, CONVERSATIONS_PER_SLICE)):
+        yield pa.RecordBatch.from_pylist(some, SUMMARIES)
+
+
+def _summary(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    transcript, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(COUNTS, 0)
+    for part in parts:
+        transcript.update(part["transcript"])
+        loss.update(part["learnt"])
+        for name in COUNTS:
+            totals[name] += part[name]
     return {"conv_id": conv_id, "turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}

@@ -14,8 +14,9 @@ from lastro.llm.chat import ChatCodec, Template, format_conversations, summarise
 from lastro.llm.corpus import CONVERSATIONS
 from lastro.llm.queries import CHAT_TOKENIZER, DOCUMENT_TOKENIZER, chat_round_trip
 from lastro.llm.tokens import Encoder, tokenizer_file
+from lastro.runtime import materialize
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support.compare import in_order, largest_partition, rows_of
+from tests.support.compare import in_order, largest_partition, plan_of, rows_of
 
 FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<", "\\", "|im_end|>", "\n", " ", "assistant", "é😀"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -103,6 +104,17 @@ def test_a_conversation_without_turn_numbers_is_cut_into_full_parts_by_many_task
     assert largest_partition(examples) < 34
 
 
+def test_the_parts_of_a_long_conversation_are_decoded_before_they_are_brought_together(spark, codec):
+    own = [(["user", "assistant"][turn % 2], f"turn {turn} é") for turn in range(50)]
+    turns = spark.createDataFrame([(1, number, *turn) for number, turn in enumerate(own)], CONVERSATIONS.ddl)
+    examples = materialize(format_conversations(turns, tokenizer_file(CHAT_TOKENIZER), max_turns=4).repartition(3))
+    summaries = summarise_conversations(examples, tokenizer_file(CHAT_TOKENIZER))
+    _, before_the_shuffle = plan_of(summaries).split("Exchange hashpartitioning(conv_id")
+    assert "MapInArrow" in before_the_shuffle
+    ids, mask = assembled(codec, own)
+    assert rows_of(summaries) == [(*summary_of(1, own), len(codec.decode(ids, mask)[0]), len(ids), mask.sum())]
+
+
 def test_short_conversations_alone_come_back(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", "a")], CONVERSATIONS.ddl)
     summaries = chat_round_trip(turns)
