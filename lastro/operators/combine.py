@@ -13,6 +13,8 @@ from lastro.runtime import materialize
 
 # The most rows of a few fixed-width columns that are broadcast: well under 100 MB.
 BROADCAST_ROWS = 2_000_000
+# A Bloom filter has at most this many 64-bit words, a power of two. That suits up to a few million keys.
+FILTER_WORDS = 2**18
 # A join key with more rows than this is cut into slices of about this size.
 ROWS_PER_SLICE = 1_000_000
 # Only the heaviest keys are cut, which bounds their broadcast. Any other key holds under 1/10,000 of the rows.
@@ -45,6 +47,23 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and some others, without shuffling the rows.
+
+    Use it before a join in which most rows find no partner. Only the filter is broadcast, and its size is bounded:
+    with more keys than suit it, it just lets more of the other rows through.
+    """
+    checksum = F.col("_checksum")
+    word = F.shiftright(checksum, 32).bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_checksum, {shift}) & 63))" for shift in (0, 6, 12)))
+    # Equal values hash alike only if they have the same type.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    hashed = wanted.select(F.xxhash64(*typed).alias("_checksum"))
+    words = hashed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.withColumn("_checksum", F.xxhash64(*keys)).join(F.broadcast(words), passes).select(rows.columns)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,6 +7,10 @@ Pieces grow with the name, and each name uses its rarest ones, which keeps boile
 CREDITO" out of the join. A comparison of bit signatures spares most of the remaining pairs the full computation.
 
 A name too short for such pieces is joined on what is left of it after up to k deletions (Bocek et al., 2007).
+
+Texts and their pieces are joined by sorting. Spark would otherwise broadcast them, as it guesses their size from the
+compressed files behind them and does not see that each text grows into many rows. Bloom filters keep the pieces that
+no name asks for out of these shuffles.
 """
 
 from __future__ import annotations
@@ -15,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.columns import evaluated_once
-from lastro.operators.combine import salted_join, union_all
+from lastro.operators.combine import bloom_filtered, salted_join, union_all
 from lastro.operators.dedup import first_per_key
-from lastro.runtime import materialize, store
+from lastro.runtime import materialize
 
 # The lengths that pieces may have. A name tries all of which it holds k + 1.
 PIECE_LENGTHS = (2, 3, 4, 6, 9, 16)
@@ -38,7 +42,8 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
     labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label")).repartition(tasks, "candidate")
     candidates = materialize(labelled)
     equal = F.col("name") == F.col("candidate")
-    looked_up = materialize(names.select("name").distinct().join(candidates, equal, "left").repartition(tasks, "name"))
+    beside_equals = names.select("name").distinct().join(candidates.hint("merge"), equal, "left")
+    looked_up = materialize(beside_equals.repartition(tasks, "name"))
 
     pairs = candidate_pairs(looked_up.where("candidate IS NULL").select("name"), candidates, max_distance)
     distance = evaluated_once(F.levenshtein("name", "candidate", max_distance))
@@ -68,11 +73,11 @@ def _pairs_by_pieces(names: DataFrame, candidates: DataFrame, max_distance: int)
     signed = materialize(candidates.withColumn("candidate_bits", _signature("candidate")))
     index = _pieces(signed, "candidate", F.length("candidate") + max_distance, max_distance).drop("width")
     chosen = _rarest_pieces(names, index, max_distance).withColumn("name_bits", evaluated_once(_signature("name")))
-    # Stored, the probes have a known size. Spark would otherwise guess it from the few names behind them.
-    probes = store(_probes(chosen, max_distance), "probes")
+    probes = _probes(materialize(chosen), max_distance)
+    probed = bloom_filtered(index, probes, PIECE_KEY)
     flips = sum(F.expr(f"bit_count(name_bits[{word}] ^ candidate_bits[{word}])") for word in range(SIGNATURE_WORDS))
     # A candidate has at most one row for each piece, place and length.
-    return salted_join(index, probes, PIECE_KEY, busiest=signed.count()).withColumn("flips", flips)
+    return salted_join(probed, probes.hint("merge"), PIECE_KEY, busiest=signed.count()).withColumn("flips", flips)
 
 
 def _pairs_by_deletions(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
@@ -109,11 +114,14 @@ def _signature(text: str) -> Column:
 
 
 def _pieces(texts: DataFrame, column: str, name_length: Column, max_distance: int) -> DataFrame:
-    """Every `piece` with its `place` and its text's `length`, in each `width` that a name of this length may use."""
+    """Every `piece` with its `place` and its text's `length`, in each `width` that a name of this length may use.
+
+    A piece is given by its hash. Two that collide only add a pair, whose distance is computed like any other's.
+    """
     widths = F.filter(F.lit(list(PIECE_LENGTHS)), lambda width: width * (max_distance + 1) <= name_length)
     sized = texts.withColumns({"length": F.length(column), "width": F.explode(widths)})
     placed = sized.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)))
-    return placed.withColumn("piece", F.substr(column, "place", "width"))
+    return placed.withColumn("piece", F.xxhash64(F.substr(column, "place", "width")))
 
 
 def _with_uses(pieces: DataFrame, index: DataFrame, max_distance: int, n_names: int) -> DataFrame:
@@ -125,8 +133,9 @@ def _with_uses(pieces: DataFrame, index: DataFrame, max_distance: int, n_names:
     for cell, value in cells.items():
         reaching = F.sequence(F.floor((value - max_distance) / side), F.floor((value + max_distance) / side))
         index, pieces = index.withColumn(cell, F.explode(reaching)), pieces.withColumn(cell, F.floor(value / side))
-    uses = index.groupBy("piece", *cells).agg(F.count("*").alias("uses"))
-    return salted_join(pieces, uses, ["piece", *cells], "left", busiest=side * n_names).fillna(0, "uses")
+    key = ["piece", *cells]
+    uses = bloom_filtered(index, pieces, key).groupBy(*key).agg(F.count("*").alias("uses"))
+    return salted_join(pieces, uses.hint("merge"), key, "left", busiest=side * n_names).fillna(0, "uses")
 
 
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:

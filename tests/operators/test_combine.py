@@ -1,7 +1,7 @@
 import pytest
 
 from lastro.operators import combine
-from lastro.operators.combine import broadcast_if_few, null_safe_join, salted_join, tagged_union
+from lastro.operators.combine import bloom_filtered, broadcast_if_few, null_safe_join, salted_join, tagged_union
 from tests.support.builders import table
 from tests.support.compare import largest_partition, plan_of, rows_of
 
@@ -33,3 +33,13 @@ def test_ids_are_broadcast_only_up_to_the_bound(spark, many_partitions, monkeypa
     plans = {size: plan_of(spark.range(9).join(broadcast_if_few(spark.range(size)), "id")) for size in (3, 4)}
     assert "Broadcast" in plans[3]
     assert "Broadcast" not in plans[4]
+
+
+@pytest.mark.parametrize(("words", "others"), [(combine.FILTER_WORDS, 0), (1, 1000)])
+def test_a_bloom_filter_loses_no_wanted_row_even_when_it_is_full(spark, monkeypatch, words, others):
+    monkeypatch.setattr(combine, "FILTER_WORDS", words)
+    keys = [(None, None), ("a", None), (None, 1), *(("a", n) for n in range(1000))]
+    rows = table(spark, "key string, n bigint", [*keys, *keys, *(("other", n) for n in range(1000))])
+    kept = rows_of(bloom_filtered(rows, table(spark, "key string, n int", [*keys, *keys[:9]]), ["key", "n"]))
+    assert [row for row in kept if row[0] != "other"] == rows_of(rows.where("NOT key <=> 'other'"))
+    assert len(kept) == 2 * len(keys) + others

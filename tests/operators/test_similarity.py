@@ -1,14 +1,17 @@
 """The edit-distance search against a comparison of all pairs."""
 
+import re
 from random import Random
 from string import ascii_uppercase
 
 import duckdb
 import pytest
 
+from lastro.operators import similarity
 from lastro.operators.similarity import candidate_pairs, nearest_matches
+from lastro.runtime import materialize, store
 from tests.support.builders import table
-from tests.support.compare import in_order, rows_of
+from tests.support.compare import in_order, plan_of, rows_of
 
 LETTERS = "ABCDE "
 
@@ -61,3 +64,19 @@ def test_short_names_do_not_meet_all_short_candidates(spark):
         ["".join(random.choices(letters, k=4)) for _ in range(300)] for letters in ("0123456789", ascii_uppercase)
     )
     assert pairs_looked_at(spark, names, candidates) <= len(names)
+
+
+def test_texts_and_pieces_are_not_broadcast_however_small_their_files_are(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(similarity, "materialize", recorded)
+    names = store(table(spark, "name string", [("BANCO ABCDE SA",)]), "names")
+    candidates = store(table(spark, "candidate string, label int", [("BANCO ABCDE S.A.", 1)]), "candidates")
+    found = recorded(nearest_matches(names, candidates, 4))
+    assert rows_of(found) == [("BANCO ABCDE SA", 2, 1, "BANCO ABCDE S.A.")]
+    # Only the words of a Bloom filter, whose number is bounded, may be broadcast.
+    assert [join for join in re.findall("BroadcastHashJoin .*", "".join(plans)) if "[_word#" not in join] == []
