op10_personal_data: describe like words and like runs of tokens once

Symptom: Scanning documents for personal data took 459 CPU seconds per GB, nearly all of it in the Python workers.
Evidence: On 0.51 GB the scan stage took 212 task seconds; a profile put the time in Python calls for each distinct word and in numbering the segment forms at every token, 16 times over.
Fix: Traits are worked out once per pattern of letters and digits and forms once per distinct run of token kinds; openings and closings are bounded by one weight per feature, and lines without an at sign skip the e-mail pattern. Every line is still scored, by the same model, with the same spans.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 644 -> 446 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4008 -> 2414 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 95 -> 55 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 328 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -62,22 +62,26 @@ class SemiCrf:
     def contenders(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The first token, length, label and score of every segment that could beat leaving its tokens outside.
 
-        A score is the sum of three parts: for the segment's opening, its form and its closing. The best label of each
-        part gives an upper bound, so a segment that the bound rules out is in no best labelling.
+        A score is the sum of three parts: for the segment's opening, its form and its closing. The best label of the
+        form and of each other feature gives an upper bound, so a segment that the bound rules out is in no best
+        labelling. Forms are worked out for only one of each set of like stretches.
         """
         moves = self.transitions
         most_gained = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
         opening, closing = tokens.opening(), tokens.closing()
-        opened, closed = self._part(opening), self._part(closing)
-        opened += (most_gained + BOUND_SLACK).astype(np.float32)
-        best_opened, best_closed = _best_entity(opened), _best_entity(closed)
-        for count, firsts, forms, features in tokens.forms():
-            formed = self._part(features)
-            hopeful = best_opened[firsts] + _best_entity(formed)[forms] + best_closed[count - 1 :][firsts] > 0
-            firsts, forms = firsts[hopeful], forms[hopeful]
-            hopeful = _best_entity(opened[firsts] + formed[forms] + closed[firsts + count - 1]) > 0
-            firsts, forms = firsts[hopeful], forms[hopeful]
-            scores = self.scores(np.hstack([features[forms], opening[firsts], closing[firsts + count - 1]]))
+        opened, closed = self._bound(opening) + BOUND_SLACK, np.pad(self._bound(closing), (0, MAX_TOKENS))
+        stretches, samples = tokens.stretches()
+        for count, places, forms, features in tokens.forms(samples):
+            best_formed = _best_entity(self._part(features) + most_gained.astype(np.float32))
+            # A stretch that begins no candidate of this length gets a last form, which is never within the bound.
+            form_of_stretch = np.full(len(samples), len(features))
+            form_of_stretch[stretches[places]] = forms
+            formed = np.append(best_formed, np.float32(-np.inf))[form_of_stretch]
+            firsts = np.flatnonzero(opened + formed[stretches] + closed[count - 1 :][: len(tokens)] > 0)
+            if not len(firsts):
+                continue
+            own = features[form_of_stretch[stretches[firsts]]]
+            scores = self.scores(np.hstack([own, opening[firsts], closing[firsts + count - 1]]))
             for segment, label in np.argwhere(scores + most_gained > 0).tolist():
                 yield int(firsts[segment]), count, label, scores[segment, label]
 
@@ -112,6 +116,15 @@ class SemiCrf:
             sums += self.weights.take(column, axis=0)
         return sums
 
+    @cached_property
+    def _best_weights(self) -> np.ndarray:
+        """Each feature's greatest weight for any entity. The weights must be final before the model first decodes."""
+        return self.weights[:FEATURES, OUTSIDE + 1 :].max(axis=1, initial=-np.inf)
+
+    def _bound(self, features: np.ndarray) -> np.ndarray:
+        """The most that each row of features can add to the score of any entity."""
+        return sum(self._best_weights.take(column) for column in features.T)
+
 
 def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int) -> SemiCrf:
     """Maximise the examples' conditional likelihood with AdaGrad."""

@@ -48,6 +48,8 @@ def base_spans(text: str) -> list[Span]:
     return [
         Span(kind, *found.span())
         for kind, (pattern, check) in BASE_KINDS.items()
+        # The e-mail pattern matches every word, and without an at sign each of them fails the check.
+        if kind != "email" or "@" in text
         for found in pattern.finditer(text)
         if check(found[0])
     ]

@@ -5,13 +5,14 @@ from __future__ import annotations
 import string
 import sys
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from lastro.llm.batches import boundaries
+from lastro.llm.batches import boundaries, ranges
 from lastro.llm.pii.patterns import BASE_KINDS, Span, base_spans
 
 # No entity has more tokens; a full IPv6 address has 15.
@@ -46,20 +47,13 @@ class Tokens:
         self.starts, self.ends = np.flatnonzero(visible & cuts[:-1]), np.flatnonzero(visible & cuts[1:]) + 1
         self.spaced = self.starts > np.roll(self.ends, 1)
 
-        # Each different token is looked at once. Lower-case words differ in nothing but their spelling.
+        # Each different token is looked at once, and all of them together as one text with spaces between them.
         buffers = [None, *map(pa.py_buffer, (4 * boundaries(self.ends - self.starts), codes[visible]))]
         numbers, samples = _distinct(pa.Array.from_buffers(pa.large_binary(), len(self), buffers))
-        bounds = zip(self.starts[samples].tolist(), self.ends[samples].tolist(), strict=True)
-        words = [text[start:end] for start, end in bounds]
-        spellings = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, map(str.lower, words))), np.uint64)
-        kinds = {_traits("a"): 0}
-        kind_of_word = [
-            0
-            if word.isalpha() and word.islower() and word not in SPELT_MARKS
-            else kinds.setdefault(_traits(word), len(kinds))
-            for word in words
-        ]
-        self.kinds, table = np.array(kind_of_word)[numbers], np.array(list(kinds), TRAITS)
+        lengths = self.ends[samples] - self.starts[samples]
+        words = np.insert(codes[ranges(self.starts[samples], lengths)], boundaries(lengths)[1:-1], ord(" "))
+        spellings, kind_of_word, table = _describe(words)
+        self.kinds = kind_of_word[numbers]
         self.traits = {name: table[name].take(self.kinds) for name in TRAITS.names} | {"word": spellings[numbers]}
         self.spaced_outline = _mix(self.traits["outline"], self.spaced)
 
@@ -78,7 +72,7 @@ class Tokens:
     def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each number of tokens: where the candidate segments of that length start, and their hashed features."""
         opening, closing = self.opening(), self.closing()
-        for count, firsts, forms, features in self.forms():
+        for count, firsts, forms, features in self.forms(np.arange(len(self))):
             yield count, firsts, np.hstack([features[forms], opening[firsts], closing[firsts + count - 1]])
 
     def opening(self) -> np.ndarray:
@@ -102,8 +96,24 @@ class Tokens:
         two_after = np.where(np.roll(own["breaks"], -1), 0, _mix(after, np.roll(after, -1)))
         return _hashed(last_word=(own["word"],), after=(own["outline"], after), two_after=(two_after,))
 
-    def forms(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each number of tokens: where the candidates start, which form each has, and each form's hashed features.
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Number the runs of `MAX_TOKENS` tokens that begin at each token. Also gives one place for each number.
+
+        Segments of equal length that begin stretches of one number have the same form.
+        """
+        names, span = 2 * self.kinds + self.spaced, 1
+        while span < MAX_TOKENS:
+            # A run is named by pairing the names of its halves, which have to fit in one integer.
+            if names.max() >= np.iinfo(np.int32).max:
+                names, _ = _distinct(pa.array(names))
+            names, span = names * (names.max() + 1) + np.roll(names, -span), 2 * span
+        # A stretch that begins with what a checked pattern found is like no other.
+        checked = self._checked[:, 0]
+        names[checked] = -1 - checked
+        return _distinct(pa.array(names))
+
+    def forms(self, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of tokens: which `places` begin a candidate, its form, and each form's hashed features.
 
         Segments have the same form if their tokens have the same traits and spacing. Prose has few different forms.
         """
@@ -111,25 +121,26 @@ class Tokens:
         shape, steps = _mix(own["shape"], spaced), 2 * self.kinds + spaced
         counted = {name: own[name] for name in ("digits", "lettered", "is_lower")}
         sums = {name: boundaries(flags) for name, flags in {**counted, "spaces": spaced}.items()}
-        lines, n_steps = boundaries(own["breaks"]), steps.max() + 1
-        located = [(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base]
-        base = np.array(located, np.int64).reshape(-1, 3)
+        places, n_steps = np.sort(places[own["opens"][places]]), steps.max() + 1
 
-        numbers, samples = _distinct(pa.array(steps))
-        shapes, outlines, marks = (own[name][samples] for name in ("shape", "outline", "mark"))
+        numbers, samples = _distinct(pa.array(steps[places]))
+        shapes, outlines, marks = (own[name][places[samples]] for name in ("shape", "outline", "mark"))
         for count in range(1, min(MAX_TOKENS, len(self)) + 1):
             if count > 1:
-                longer, samples = _distinct(pa.array(numbers[:-1] * n_steps + steps[count - 1 :]))
-                numbers, stems, added = longer, numbers[samples], samples + count - 1
+                in_line = ~own["breaks"][places + count - 1]
+                places, numbers = places[in_line], numbers[in_line]
+                longer, samples = _distinct(pa.array(numbers * n_steps + steps[places + count - 1]))
+                numbers, stems, added = longer, numbers[samples], places[samples] + count - 1
                 shapes, outlines = _mix(shapes[stems], shape[added]), _mix(outlines[stems], outline[added])
                 marks = marks[stems] | own["mark"][added]
-            bounded = own["opens"][: len(numbers)] & own["closes"][count - 1 :] & (lines[count:] == lines[:-count])
+            bounded = own["closes"][places + count - 1]
+            firsts, forms = places[bounded], (np.cumsum(bounded[samples]) - 1)[numbers[bounded]]
             # One segment stands for each form. One that a checked pattern found is a form of its own.
-            usual, checked = samples[bounded[samples]], base[base[:, 1] == count]
-            forms = (np.cumsum(bounded[samples]) - 1)[numbers]
-            forms[checked[:, 0]] = len(usual) + np.arange(len(checked))
-            first = np.concatenate([usual, checked[:, 0]])
-            last, number = first + count - 1, numbers[first]
+            usual, checked = samples[bounded[samples]], self._checked[self._checked[:, 1] == count]
+            checked = checked[np.isin(checked[:, 0], firsts, kind="table")]
+            forms[np.searchsorted(firsts, checked[:, 0])] = len(usual) + np.arange(len(checked))
+            chosen = np.concatenate([usual, np.searchsorted(places, checked[:, 0])])
+            first, last, number = places[chosen], places[chosen] + count - 1, numbers[chosen]
             inside = {name: running[last + 1] - running[first] for name, running in sums.items()}
             digits, lettered, spaces = inside["digits"], inside["lettered"] > 0, inside["spaces"] - spaced[first]
             features = _hashed(
@@ -145,8 +156,13 @@ class Tokens:
                 head=(own["outline"][first], *(outline[np.minimum(first + step, last)] for step in (1, 2))),
                 tail=(*(outline[np.maximum(last - step, first)] for step in (2, 1)), outline[last]),
             )
-            firsts = np.flatnonzero(bounded)
-            yield count, firsts, forms[firsts], features
+            yield count, firsts, forms, features
+
+    @cached_property
+    def _checked(self) -> np.ndarray:
+        """A row for each base span: its first token, its number of tokens and the number of its kind, from 1."""
+        located = [(*self.locate(span), [*BASE_KINDS].index(span.kind) + 1) for span in self.base]
+        return np.array(located, np.int64).reshape(-1, 3)
 
     def _cues(self) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the nearest word before it and the one before that; the line's start stands in for either."""
@@ -183,6 +199,37 @@ def _distinct(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, samples
 
 
+@cache
+def _stand_ins() -> np.ndarray:
+    """By code point: `a` for a lower-case letter, `A` for a capital, `0` for a digit, and else the character itself."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    letters = np.strings.isalpha(characters)
+    characters[letters & np.strings.islower(characters)] = "a"
+    characters[letters & np.strings.isupper(characters)] = "A"
+    characters[np.strings.isdigit(characters)] = "0"
+    return characters.view(np.uint32)
+
+
+def _describe(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's spelling and kind, and each kind's `TRAITS`, from the code points of words with spaces between them.
+
+    Only the `SPELT_MARKS` owe their traits to their spelling. Other words share them with all of the same pattern of
+    lower-case letters, capitals and digits, and there are few such patterns.
+    """
+    text, patterned = (codes.tobytes().decode("utf-32-le") for codes in (words, _stand_ins().take(words)))
+    lowered = text.lower().encode().split(b" ")
+    spellings = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(lowered))
+
+    patterns = pc.split_pattern(pa.array([patterned], pa.large_string()), " ").flatten()
+    numbers, samples = _distinct(patterns)
+    kinds: dict[tuple, int] = {}
+    kind_of_pattern = [kinds.setdefault(_traits(own), len(kinds)) for own in patterns.take(samples).to_pylist()]
+    kind_of_word = np.array(kind_of_pattern)[numbers]
+    for mark in SPELT_MARKS:
+        kind_of_word[spellings == xxhash.xxh3_64_intdigest(mark.encode())] = kinds.setdefault(_traits(mark), len(kinds))
+    return spellings, kind_of_word, np.array(list(kinds), TRAITS)
+
+
 @lru_cache(maxsize=1 << 16)
 def _traits(token: str) -> tuple:
     lowered, digits = token.lower(), sum(map(str.isdigit, token))
@@ -208,8 +255,9 @@ def _hashed(**features: tuple[np.ndarray, ...]) -> np.ndarray:
 
 
 def _mix(*parts: np.ndarray, salt: int = 0) -> np.ndarray:
-    mixed = np.full(len(parts[0]), salt, np.uint64)
-    for part in parts:
+    mixed = parts[0].astype(np.uint64, copy=False) ^ np.uint64(salt ^ salt >> 29)
+    mixed *= MULTIPLIER
+    for part in parts[1:]:
         mixed ^= mixed >> 29
         mixed ^= part.astype(np.uint64, copy=False)
         mixed *= MULTIPLIER

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -137,6 +138,41 @@ def test_segments_of_one_form_have_the_features_that_each_has_alone(monkeypatch)
     np.testing.assert_equal(shared, list(Tokens(text).candidates()))
 
 
+@settings(deadline=None, database=None)
+@given(st.text())
+def test_tokens_described_together_have_the_traits_and_spelling_that_each_has_alone(line):
+    tokens = Tokens(text := f"\n{line} at DOT Dot ΟΔΟΣ Σ İzmir ǅamija 1º ª x² ٣4 Ⅷ 東京 McCoy a1b2c3d4e5f6\n")
+    words = [text[start:end] for start, end in zip(tokens.starts, tokens.ends, strict=True)]
+    described = zip(*(tokens.traits[name].tolist() for name in segments.TRAITS.names), strict=True)
+    assert list(described) == [segments._traits(word) for word in words]
+    assert tokens.traits["word"].tolist() == [xxhash.xxh3_64_intdigest(word.lower().encode()) for word in words]
+
+
+def test_words_of_one_pattern_are_described_once():
+    segments._traits.cache_clear()
+    Tokens(f"\n{' '.join(f'Item{number} {number}' for number in range(1000, 3000))}\n")
+    assert segments._traits.cache_info().misses < 10
+
+
+def test_like_stretches_have_their_forms_worked_out_once(monkeypatch):
+    tokens, numbered, distinct = Tokens(f"\n{'Some plain words, and some more. ' * 500}\n"), [], segments._distinct
+    monkeypatch.setattr(segments, "_distinct", lambda values: numbered.append(len(values)) or distinct(values))
+    assert SemiCrf.untrained(["phone"]).decode(tokens) == []
+    assert sum(numbered) < 3 * len(tokens)
+
+
+@pytest.mark.parametrize("line", ["", " ", "...", "(", "x", "\n\n", "1.2.3.256 a\n1.2.3.255 a\n" * 9, "_a@b.c +1 202"])
+def test_odd_lines_and_checked_spans_among_their_look_alikes_keep_their_exact_scores(line):
+    model, tokens = random_model(3), Tokens(f"\n{line}\n")
+    moves = model.transitions
+    gain = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[[OUTSIDE]]).max(axis=1)
+    assert list(model.contenders(tokens)) == [
+        (firsts[segment], count, label, model.scores(features)[segment, label])
+        for count, firsts, features in tokens.candidates()
+        for segment, label in np.argwhere(model.scores(features) + gain > 0)
+    ]
+
+
 def test_annotated_entities_of_plain_words_are_learnt_and_found():
     examples = [
         ("ask Mr. Smith about it", [Span("person", 8, 13)]),
