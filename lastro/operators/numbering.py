@@ -56,8 +56,12 @@ def rank_descending(rows: DataFrame, value: str, name: str, within: Sequence[str
     Equal to the `rank` window function, but no group and no run of ties has to fit in one task.
     """
     numbered = number_rows(rows, [*within, F.desc(value)], "_position")
-    ranks = numbered.groupBy(*within, value).agg(F.min("_position").alias(name))
+    ranks, busiest = numbered.groupBy(*within, value).agg(F.min("_position").alias(name)), None
     if within:
-        starts = numbered.groupBy(*within).agg(F.min("_position").alias("_start"))
-        ranks = salted_join(ranks, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-    return salted_join(numbered, ranks, [*within, value]).drop("_position")
+        starts = numbered.groupBy(*within).agg(F.min("_position").alias("_start"), F.count("*").alias("_size"))
+        starts = materialize(starts)
+        # No key of either join has more rows than the largest group.
+        busiest = greatest(starts, "_size")
+        ranks = salted_join(ranks, starts.drop("_size"), within, busiest=busiest)
+        ranks = ranks.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    return salted_join(numbered, ranks, [*within, value], busiest=busiest).drop("_position")

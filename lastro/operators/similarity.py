@@ -10,7 +10,7 @@ A name too short for such pieces is joined on what is left of it after up to k d
 
 Texts and their pieces are joined by sorting. Spark would otherwise broadcast them, as it guesses their size from the
 compressed files behind them and does not see that each text grows into many rows. Bloom filters keep the pieces that
-no name asks for out of these shuffles.
+no name asks for out of these shuffles, and a piece carries only what the step after its shuffle reads.
 """
 
 from __future__ import annotations
@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from lastro.functions.columns import evaluated_once
 from lastro.operators.combine import bloom_filtered, salted_join, union_all
 from lastro.operators.dedup import first_per_key
-from lastro.runtime import materialize
+from lastro.runtime import materialize, small_tasks
 
 # The lengths that pieces may have. A name tries all of which it holds k + 1.
 PIECE_LENGTHS = (2, 3, 4, 6, 9, 16)
 PIECE_KEY = ["piece", "place", "length"]
 
-# A signature has this many 64-bit words. One edit removes at most two letter pairs and adds at most two.
-SIGNATURE_WORDS = 4
-FLIPS_PER_EDIT = 4
+# A signature counts this many classes of characters. One edit removes at most one character and adds at most one.
+CHARACTER_CLASSES = 32
+FLIPS_PER_EDIT = 2
 
 
 def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
@@ -37,19 +37,20 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
 
     Ties go to the least label, then the least candidate. All three are null if no candidate is near enough.
     """
+    offered = candidates.where("candidate IS NOT NULL").selectExpr("candidate AS text", "label", "true AS offered")
+    both = union_all([offered, names.select("name").distinct().selectExpr("name AS text", "true AS asked")])
+    roles = (F.bool_or(role).alias(role) for role in ("offered", "asked"))
     # Each text grows into many pieces, so the texts are spread over all cores however little room they take.
-    tasks = names.sparkSession.sparkContext.defaultParallelism
-    labelled = candidates.groupBy("candidate").agg(F.min("label").alias("label")).repartition(tasks, "candidate")
-    candidates = materialize(labelled)
-    equal = F.col("name") == F.col("candidate")
-    beside_equals = names.select("name").distinct().join(candidates.hint("merge"), equal, "left")
-    looked_up = materialize(beside_equals.repartition(tasks, "name"))
+    with small_tasks(names.sparkSession):
+        texts = materialize(both.groupBy("text").agg(F.min("label").alias("label"), *roles))
+    candidates = texts.where("offered").selectExpr("text AS candidate", "label")
+    looked_up = texts.where("asked").selectExpr("text AS name", "if(offered, text, NULL) AS candidate", "label")
 
     pairs = candidate_pairs(looked_up.where("candidate IS NULL").select("name"), candidates, max_distance)
     distance = evaluated_once(F.levenshtein("name", "candidate", max_distance))
     near = pairs.where(F.col("flips") <= FLIPS_PER_EDIT * max_distance).withColumn("distance", distance)
 
-    found = looked_up.withColumn("distance", F.when(equal, 0))
+    found = looked_up.withColumn("distance", F.when(F.col("candidate").isNotNull(), 0))
     matches = found.unionByName(near.where("distance >= 0").select(found.columns))
     return first_per_key(matches, ["name"], ["distance", "label", "candidate"])
 
@@ -57,7 +58,7 @@ def nearest_matches(names: DataFrame, candidates: DataFrame, max_distance: int)
 def candidate_pairs(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
     """All rows of `name`, `candidate` and `label` that the search looks at. Each name's best match is among them.
 
-    `flips` is a lower bound for the number of letter pairs in which the two differ.
+    `flips` is a lower bound for the number of characters that one of the two has and the other lacks.
     """
     shortest_tiled = PIECE_LENGTHS[0] * (max_distance + 1)
     short = F.length("name") < shortest_tiled
@@ -73,11 +74,12 @@ def _pairs_by_pieces(names: DataFrame, candidates: DataFrame, max_distance: int)
     signed = materialize(candidates.withColumn("candidate_bits", _signature("candidate")))
     index = _pieces(signed, "candidate", F.length("candidate") + max_distance, max_distance).drop("width")
     chosen = _rarest_pieces(names, index, max_distance).withColumn("name_bits", evaluated_once(_signature("name")))
-    probes = _probes(materialize(chosen), max_distance)
-    probed = bloom_filtered(index, probes, PIECE_KEY)
-    flips = sum(F.expr(f"bit_count(name_bits[{word}] ^ candidate_bits[{word}])") for word in range(SIGNATURE_WORDS))
+    key = F.xxhash64(*PIECE_KEY).alias("key")
+    probes = _probes(materialize(chosen), max_distance).select("name", "name_bits", key)
+    probed = bloom_filtered(index.select("candidate", "label", "candidate_bits", key), probes, ["key"])
+    flips = F.expr("bit_count(name_bits ^ candidate_bits)")
     # A candidate has at most one row for each piece, place and length.
-    return salted_join(probed, probes.hint("merge"), PIECE_KEY, busiest=signed.count()).withColumn("flips", flips)
+    return salted_join(probed, probes.hint("merge"), ["key"], busiest=signed.count()).withColumn("flips", flips)
 
 
 def _pairs_by_deletions(names: DataFrame, candidates: DataFrame, max_distance: int) -> DataFrame:
@@ -103,63 +105,79 @@ def _variants(texts: DataFrame, column: str, max_distance: int) -> DataFrame:
 
 
 def _signature(text: str) -> Column:
-    """One bit per class of letter pairs, set if the text has an odd number of them. Shared boilerplate cancels out."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length(text)), lambda place: F.hash(F.substring(text, place, 2)))
+    """Two bits per class of characters, which count them modulo 4. Shared boilerplate cancels out.
 
-    def flip(words: Column, pair: Column) -> Column:
-        word, bit = F.pmod(F.shiftright(pair, 6), SIGNATURE_WORDS), F.call_function("shiftleft", F.expr("1L"), pair)
-        return F.transform(words, lambda bits, index: F.when(index == word, bits.bitwiseXOR(bit)).otherwise(bits))
+    The bits count 00, 01, 11, 10, so that one character more or less flips exactly one of them.
+    """
+    places = F.sequence(F.lit(1), F.length(text))
+    low_bits = F.transform(places, lambda place: 2 * F.pmod(F.ascii(F.substring(text, place, 1)), CHARACTER_CLASSES))
 
-    return F.aggregate(pairs, F.array_repeat(F.expr("0L"), SIGNATURE_WORDS), flip)
+    def count(bits: Column, low: Column) -> Column:
+        flipped = F.when(F.getbit(bits, low) == F.getbit(bits, low + 1), low).otherwise(low + 1)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), flipped))
 
+    return F.aggregate(low_bits, F.expr("0L"), count)
 
-def _pieces(texts: DataFrame, column: str, name_length: Column, max_distance: int) -> DataFrame:
-    """Every `piece` with its `place` and its text's `length`, in each `width` that a name of this length may use.
 
-    A piece is given by its hash. Two that collide only add a pair, whose distance is computed like any other's.
-    """
+def _pieces(texts: DataFrame, column: str, name_length: Column, max_distance: int) -> DataFrame:
+    """Every `piece` with its `place` and its text's `length`, in each `width` that a name of this length may use."""
     widths = F.filter(F.lit(list(PIECE_LENGTHS)), lambda width: width * (max_distance + 1) <= name_length)
     sized = texts.withColumns({"length": F.length(column), "width": F.explode(widths)})
     placed = sized.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("width") + 1)))
-    return placed.withColumn("piece", F.xxhash64(F.substr(column, "place", "width")))
+    return placed.withColumn("piece", _piece(column))
+
+
+def _piece(text: str) -> Column:
+    """A piece is given by its hash. Two that collide only add a pair, whose distance is computed like any other's."""
+    return F.xxhash64(F.substr(text, "place", "width"))
 
 
 def _with_uses(pieces: DataFrame, index: DataFrame, max_distance: int, n_names: int) -> DataFrame:
-    """Add `uses`, the most rows of the index that looking a piece up at all places and lengths within reach can give.
+    """Each piece's `name_id`, `width` and `place` with its `uses`: the most rows that looking it up can give.
 
     Places and lengths are cut into cells, and a row of the index counts for each cell from which it can be reached.
+    A piece in a cell is given by a short hash. Two that collide only seem commoner than they are.
     """
     side, cells = 2 * max_distance + 1, {"place_cell": F.col("place"), "length_cell": F.col("length")}
     for cell, value in cells.items():
         reaching = F.sequence(F.floor((value - max_distance) / side), F.floor((value + max_distance) / side))
         index, pieces = index.withColumn(cell, F.explode(reaching)), pieces.withColumn(cell, F.floor(value / side))
-    key = ["piece", *cells]
-    uses = bloom_filtered(index, pieces, key).groupBy(*key).agg(F.count("*").alias("uses"))
-    return salted_join(pieces, uses.hint("merge"), key, "left", busiest=side * n_names).fillna(0, "uses")
+    key = F.hash("piece", *cells).alias("key")
+    pieces = pieces.select("name_id", "width", "place", key)
+    uses = bloom_filtered(index.select(key), pieces, ["key"]).groupBy("key").agg(F.count("*").alias("uses"))
+    priced = salted_join(pieces, uses.hint("merge"), ["key"], "left", busiest=side * n_names)
+    return priced.drop("key").fillna(0, "uses")
 
 
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
-    """Choose k + 1 `tiles` per name: of all ways to tile it, the one whose rarest tiles are rarest in the index."""
+    """Choose the `width` and the `places` of k + 1 tiles per name.
+
+    Of all ways to tile a name, it is the one whose rarest tiles are rarest in the index.
+    """
     needed = max_distance + 1
-    pieces = _pieces(names, "name", F.length("name"), max_distance)
-    priced = _with_uses(pieces, index, max_distance, names.count())
+    numbered = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
+    pieces = _pieces(numbered, "name", F.length("name"), max_distance)
+    # One shuffle serves both aggregates and the join.
+    priced = _with_uses(pieces, index, max_distance, numbered.count()).repartition("name_id")
     # A group holds the tiles of one name, so it is no larger than that name.
-    tilings = priced.groupBy("name", "width", F.col("place") % F.col("width")).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("uses", "place", "piece"))), 1, needed).alias("tiles")
+    tilings = priced.groupBy("name_id", "width", F.col("place") % F.col("width")).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("uses", "place"))), 1, needed).alias("tiles")
     )
     cost = F.aggregate("tiles.uses", F.lit(0).cast("bigint"), lambda total, uses: total + uses)
     usable = tilings.where(F.array_size("tiles") == needed)
-    return usable.groupBy("name").agg(F.min(F.struct(cost, -F.col("width"), "tiles"))["tiles"].alias("tiles"))
+    best = usable.groupBy("name_id").agg(F.min(F.struct(cost, -F.col("width"), "tiles", "width")).alias("best"))
+    named = best.join(numbered.hint("merge"), "name_id")
+    return named.select("name", "best.width", F.sort_array("best.tiles.place").alias("places"))
 
 
 def _probes(names: DataFrame, max_distance: int) -> DataFrame:
     """For each of a name's tiles, every `place` that it may have in a near text, with that text's `length`."""
-    in_order = F.sort_array(F.transform("tiles", lambda tile: tile.dropFields("uses")))
     before, after = F.col("number"), max_distance - F.col("number")
     return (
-        names.select("name", "name_bits", F.posexplode(in_order).alias("number", "tile"))
+        names.select("name", "name_bits", "width", F.posexplode("places").alias("number", "place"))
+        .withColumn("piece", _piece("name"))
         .withColumn("shift", F.explode(F.sequence(-before, before)))
         .withColumn("stretch", F.explode(F.sequence(-after, after)))
-        .withColumns({"place": F.expr("tile.place + shift"), "length": F.expr("length(name) + shift + stretch")})
-        .select("name", "name_bits", "tile.piece", "place", "length")
+        .withColumns({"place": F.expr("place + shift"), "length": F.expr("length(name) + shift + stretch")})
+        .select("name", "name_bits", *PIECE_KEY)
     )

@@ -111,7 +111,7 @@ def match_unregistered_statements(spark: SparkSession, data_dir: str, max_edits:
     """
     registry = read_registry(spark, data_dir)
     reported = _named_roots(read_statements(spark, data_dir), "codigo", "instituicao")
-    names = salted_join(reported, registered_roots(registry), ["root"], "left_anti")
+    names = salted_join(materialize(reported), registered_roots(registry), ["root"], "left_anti")
     candidates = _named_roots(registry, "cnpj_raiz", "nome_entidade").where("root IS NOT NULL")
     matches = nearest_matches(names, candidates.selectExpr("name AS candidate", "root AS label"), max_edits)
     return matches.selectExpr("name AS statement_name", "label AS root", "candidate AS registry_name", "distance")

@@ -9,10 +9,11 @@ from lastro.functions.amounts import row_total
 from lastro.functions.columns import evaluated_once, record
 from lastro.functions.dates import parse_period
 from lastro.functions.tax_ids import ROOT_DIGITS, head_office_tax_id, tax_root
+from lastro.operators.combine import bloom_filtered
 from lastro.operators.dedup import greatest_per_key
 from lastro.operators.numbering import number_rows
 from lastro.operators.quality import Screened, screen
-from lastro.runtime import run_together
+from lastro.runtime import run_together, store
 from lastro.schemas.rejects import REJECTED_STATEMENTS
 from lastro.schemas.spec import TableSpec, text_columns
 from lastro.schemas.statements import AMOUNT, MEASURES, NET_INCOME, REPORTS, REVENUE_COLUMNS, STATEMENTS
@@ -71,6 +72,24 @@ def one_per_period(statements: DataFrame, *aggregates: Column, through: str = ME
     return kept.drop("codigo", "data")
 
 
+def values_per_period(statements: DataFrame, *values: Column) -> DataFrame:
+    """The `root`, the `period` and a few named values of each statement that `one_per_period` keeps.
+
+    Where all rows of a root and period agree on the values, it does not matter which of them is the greatest. So only
+    the values are shuffled, and whole rows are read and compared just for the keys that are in dispute.
+    """
+    key = ["root", "period"]
+    accepted, packed = screen_statements(statements).accepted, evaluated_once(F.struct(*values))
+    disputed = (F.min("_values") != F.max("_values")).alias("_disputed")
+    compared = store(
+        accepted.withColumn("_values", packed).groupBy(*key).agg(F.max("_values").alias("_values"), disputed), "values"
+    )
+    suspects = bloom_filtered(accepted, compared.where("_disputed"), key)
+    # The filter also lets some undisputed keys through, each with all its rows.
+    settled = one_per_period(suspects.withColumn("_values", packed), disputed).where("_disputed")
+    return compared.where("NOT _disputed").select(*key, "_values.*").unionByName(settled.select(*key, *values))
+
+
 def revenue() -> Column:
     """A statement's revenue: income from intermediation, services, fees and other operations, nulls as 0."""
     return row_total(REVENUE_COLUMNS)

@@ -10,7 +10,7 @@ from lastro.functions.dates import month_number
 from lastro.functions.text import trimmed
 from lastro.operators.combine import null_safe_join
 from lastro.operators.numbering import rank_descending
-from lastro.plans.statements.cleaning import one_per_period, revenue
+from lastro.plans.statements.cleaning import one_per_period, revenue, values_per_period
 from lastro.runtime import materialize
 from lastro.schemas.statements import CREDIT_REVENUE, NET_INCOME
 from lastro.sources.tables import read_statements
@@ -27,10 +27,15 @@ def conglomerate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Group names are matched regardless of case. Institutions without a group count in the market but get no rank.
     """
-    statements = one_per_period(read_statements(spark, data_dir))
+    statements = values_per_period(
+        read_statements(spark, data_dir),
+        F.upper(trimmed("conglomerado")).alias("conglomerate"),
+        revenue().alias("revenue"),
+        F.col(NET_INCOME),
+    )
     groups = materialize(
-        statements.groupBy("period", F.upper(trimmed("conglomerado")).alias("conglomerate")).agg(
-            F.count("*").alias("members"), total(revenue()).alias("revenue"), total(NET_INCOME).alias("net_income")
+        statements.groupBy("period", "conglomerate").agg(
+            F.count("*").alias("members"), total("revenue").alias("revenue"), total(NET_INCOME).alias("net_income")
         )
     )
     market = F.broadcast(groups.groupBy("period").agg(F.sum("revenue").alias("market")))  # One row per month.
