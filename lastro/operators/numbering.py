conglomerate_ranking: look up ranks only for tied values

Symptom: Ranking conglomerates shuffled 25.6 MB for 22.8 MB of statements.
Evidence: After the range sort, every row was shuffled again to meet a rank table with a row for nearly every revenue; the two sides of that join wrote 3.0 and 1.2 MB.
Fix: rank_descending takes a row's rank from its position and joins only the tied values. Spark broadcasts them while they are under its threshold and shuffles them otherwise. address_tail_frequencies shares the operator; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 442 s, shuffle 0.93 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 210 -> 101 MB; at 6 GB of input CPU 1019 -> 850 s, shuffle 5.58 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.05 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 554 -> 268 MB; with hot keys, at 1 GB of input CPU 519 -> 392 s, shuffle 0.93 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 210 -> 101 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.columns import ColumnOrName
 from lastro.operators.combine import salted_join
-from lastro.runtime import materialize
+from lastro.runtime import materialize, store
 
 # `monotonically_increasing_id` holds the partition above this many bits of row index.
 ROW_INDEX_BITS = 33
@@ -54,14 +54,17 @@ def rank_descending(rows: DataFrame, value: str, name: str, within: Sequence[str
     """Rank rows by falling value inside each group: 1 plus the number of rows with a greater value.
 
     Equal to the `rank` window function, but no group and no run of ties has to fit in one task.
+
+    A row's position gives its rank unless it is tied, so only tied values are looked up. The lookups are stored, which
+    tells Spark their size: while they are under its broadcast threshold, the sorted rows are not shuffled again.
     """
     numbered = number_rows(rows, [*within, F.desc(value)], "_position")
-    ranks, busiest = numbered.groupBy(*within, value).agg(F.min("_position").alias(name)), None
+    first, size = F.min("_position"), F.count("*").alias("_size")
+    ties = store(numbered.groupBy(*within, value).agg(first.alias("_tied_at"), size).where("_size > 1"), "ties")
+    ranked = salted_join(numbered, ties.drop("_size"), [*within, value], "left", busiest=greatest(ties, "_size") or 1)
+    rank = F.coalesce("_tied_at", "_position")
     if within:
-        starts = numbered.groupBy(*within).agg(F.min("_position").alias("_start"), F.count("*").alias("_size"))
-        starts = materialize(starts)
-        # No key of either join has more rows than the largest group.
-        busiest = greatest(starts, "_size")
-        ranks = salted_join(ranks, starts.drop("_size"), within, busiest=busiest)
-        ranks = ranks.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-    return salted_join(numbered, ranks, [*within, value], busiest=busiest).drop("_position")
+        starts = store(numbered.groupBy(*within).agg(first.alias("_start"), size), "starts")
+        ranked = salted_join(ranked, starts.drop("_size"), within, busiest=greatest(starts, "_size"))
+        rank = rank - F.col("_start") + 1
+    return ranked.withColumn(name, rank).drop("_position", "_tied_at", "_start")

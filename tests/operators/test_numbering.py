@@ -1,12 +1,14 @@
 from random import Random
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lastro.operators import combine
 from lastro.operators.numbering import highest_id, number_rows, rank_descending
 from tests.support.builders import table
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 
 
 def test_numbers_are_dense_and_in_order_across_partitions(spark, many_partitions):
@@ -43,3 +45,20 @@ def test_ranks_equal_those_of_the_window_function(spark, many_partitions):
     rows = table(spark, "part string, value int", values)
     expected = rows.withColumn("place", F.rank().over(Window.partitionBy("part").orderBy(F.desc("value"))))
     assert rows_of(rank_descending(rows, "value", "place", within=["part"])) == rows_of(expected)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[], [("a", 3), ("a", 1), ("a", None), ("", 2), (None, 2), (None, None), (None, None), *[("a", 2)] * 12]],
+    ids=["no rows", "nulls and a long tie"],
+)
+def test_tied_and_untied_rows_are_ranked_together(spark, many_partitions, monkeypatch, values):
+    monkeypatch.setattr(combine, "ROWS_PER_SLICE", 5)
+    rows = table(spark, "part string, value int", values)
+    expected = rows.withColumn("place", F.rank().over(Window.partitionBy("part").orderBy(F.desc("value"))))
+    assert rows_of(rank_descending(rows, "value", "place", within=["part"])) == rows_of(expected)
+
+
+def test_sorted_rows_with_few_ties_are_not_shuffled_again(spark):
+    rows = table(spark, "part int, value int", [(value % 3, value) for value in [*range(300), 7]])
+    assert "Exchange hashpartitioning" not in plan_of(rank_descending(rows, "value", "place", within=["part"]))
