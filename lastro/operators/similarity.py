match_unregistered_statements: price one tiling for long pieces

Symptom: Suggesting registry names shuffled 24.6 MB, written and read, for 36 MB of tables.
Evidence: About a third of that only chose each name's rarest pieces: 152,154 overlapping pieces were shuffled twice, and their counts took 247,845 rows more.
Fix: Pieces of four or more characters are tiled from the start of the name only. Any five pieces that do not overlap find every match within four edits, so the suggestions are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 484 s, shuffle 0.67 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 145 -> 153 MB; at 6 GB of input CPU 2057 -> 1591 s, shuffle 6.12 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 271 -> 273 MB; with hot keys, at 1 GB of input CPU 491 -> 468 s, shuffle 0.67 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 145 -> 153 MB.

@@ -25,6 +25,9 @@ from lastro.runtime import materialize, small_tasks
 
 # The lengths that pieces may have. A name tries all of which it holds k + 1.
 PIECE_LENGTHS = (2, 3, 4, 6, 9, 16)
+# Pieces up to this length may have to fit in a short word, so their tilings are tried from every offset. Longer ones
+# serve names that are distinctive throughout, where the tiling from the first character does about as well as any.
+LONGEST_SHIFTED = 3
 PIECE_KEY = ["piece", "place", "length"]
 
 # A signature counts this many classes of characters. One edit removes at most one character and adds at most one.
@@ -127,6 +130,13 @@ def _pieces(texts: DataFrame, column: str, name_length: Column, max_distance: in
     return placed.withColumn("piece", _piece(column))
 
 
+def _tiles(names: DataFrame, max_distance: int) -> DataFrame:
+    """The pieces of each name that belong to one of the tilings to choose from."""
+    width = F.col("width")
+    pieces = _pieces(names, "name", F.length("name"), max_distance)
+    return pieces.where((width <= LONGEST_SHIFTED) | ((F.col("place") - 1) % width == 0))
+
+
 def _piece(text: str) -> Column:
     """A piece is given by its hash. Two that collide only add a pair, whose distance is computed like any other's."""
     return F.xxhash64(F.substr(text, "place", "width"))
@@ -152,11 +162,11 @@ def _with_uses(pieces: DataFrame, index: DataFrame, max_distance: int, n_names:
 def _rarest_pieces(names: DataFrame, index: DataFrame, max_distance: int) -> DataFrame:
     """Choose the `width` and the `places` of k + 1 tiles per name.
 
-    Of all ways to tile a name, it is the one whose rarest tiles are rarest in the index.
+    Of the tilings that a name tries, it is the one whose rarest tiles are rarest in the index.
     """
     needed = max_distance + 1
     numbered = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
-    pieces = _pieces(numbered, "name", F.length("name"), max_distance)
+    pieces = _tiles(numbered, max_distance)
     # One shuffle serves both aggregates and the join.
     priced = _with_uses(pieces, index, max_distance, numbered.count()).repartition("name_id")
     # A group holds the tiles of one name, so it is no larger than that name.

@@ -80,3 +80,25 @@ def test_texts_and_pieces_are_not_broadcast_however_small_their_files_are(spark,
     assert rows_of(found) == [("BANCO ABCDE SA", 2, 1, "BANCO ABCDE S.A.")]
     # Only the words of a Bloom filter, whose number is bounded, may be broadcast.
     assert [join for join in re.findall("BroadcastHashJoin .*", "".join(plans)) if "[_word#" not in join] == []
+
+
+def test_long_pieces_of_a_name_are_priced_without_overlap(spark, monkeypatch):
+    priced, with_uses = [], similarity._with_uses
+    monkeypatch.setattr(similarity, "_with_uses", lambda own, *rest: priced.append(own) or with_uses(own, *rest))
+    assert pairs_looked_at(spark, [ascii_uppercase[:22]], [ascii_uppercase[1:23]]) > 0
+    assert rows_of(priced[0].where("width = 4"), "place") == [(1,), (5,), (9,), (13,), (17,)]
+
+
+def test_null_empty_repeated_and_shifted_texts(spark):
+    long = "".join(Random(1).choices(ascii_uppercase, k=83))
+    names = table(spark, "name string", [(None,), ("",), (long[3:],), (long[3:],), (f"1234{long}",), (f"12345{long}",)])
+    candidates = table(spark, "candidate string, label int", [(None, 0), (long, 2), (long, 1), (long, 1), ("AB", 3)])
+    assert rows_of(nearest_matches(names, candidates, 4)) == in_order(
+        [
+            (None, None, None, None),
+            ("", 2, 3, "AB"),
+            (long[3:], 3, 1, long),
+            (f"1234{long}", 4, 1, long),
+            (f"12345{long}", None, None, None),
+        ]
+    )
